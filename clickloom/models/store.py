@@ -1,0 +1,128 @@
+"""Model folders.
+
+Each save writes a new numbered version, and its ``model.json`` last. Loading takes the newest
+version that has one. So a save replaces the model in one step, a failed save leaves the earlier
+model in service, and a job that is still scoring with the earlier one keeps its files.
+"""
+
+import json
+import logging
+import posixpath
+from dataclasses import asdict, dataclass
+
+import numpy as np
+from pyspark.sql import SparkSession
+
+from clickloom.errors import InputError
+from clickloom.models.base import ClickModel
+from clickloom.models.components import PrincipalComponents
+from clickloom.models.scorecard import Scorecard
+from clickloom.models.tree import Node, TreeModel
+from clickloom.operators.cleaning import FEATURE_COLUMNS
+from clickloom.operators.indexing import CategoryIndex
+from clickloom.operators.statistics import CleaningStatistics
+from clickloom.operators.vectors import VectorLayout
+from clickloom.sources import storage
+from clickloom.sources.tables import replace_table
+from clickloom.vocabulary import TagVocabulary
+
+log = logging.getLogger(__name__)
+
+_MANIFEST = "model.json"
+_WEIGHTS_SCHEMA = "feature string, category string, weight double"
+
+
+@dataclass(frozen=True)
+class SavedModel:
+    """A loaded model, with the time zone and the statistics that its rows were cleaned with."""
+
+    model: ClickModel
+    zone: str = "UTC"
+    statistics_path: str | None = None
+
+    def statistics(self, spark: SparkSession) -> CleaningStatistics:
+        if self.statistics_path is None:
+            raise InputError("this model was saved without cleaning statistics")
+        return CleaningStatistics.load(spark, self.statistics_path)
+
+
+def save_model(
+    spark: SparkSession,
+    model: ClickModel,
+    path: str,
+    statistics: CleaningStatistics | None = None,
+    zone: str = "UTC",
+) -> None:
+    """Saves the classifier, its encodings and its vocabulary in place of the folder's last model."""
+    versions = _versions(spark, path)
+    number = int(versions[-1].rsplit("-", 1)[1]) + 1 if versions else 1
+    folder = posixpath.join(path, f"version-{number:06d}")
+
+    manifest = {
+        "threshold": model.threshold,
+        "tags": model.vocabulary.tags,
+        "zone": zone,
+        "has_statistics": statistics is not None,
+    }
+    match model:
+        case Scorecard():
+            replace_table(model.weights, f"{folder}/weights")
+            manifest |= {"kind": "scorecard", "notes": model.notes}
+        case TreeModel():
+            model.index.save(f"{folder}/index")
+            manifest |= {
+                "kind": "tree",
+                "root": asdict(model.root),
+                "loadings": model.components.loadings.tolist(),
+                "explained_shares": model.components.explained_shares.tolist(),
+            }
+        case _:
+            raise TypeError(f"can't save a {type(model).__name__}")
+    if statistics is not None:
+        statistics.save(f"{folder}/statistics")
+    storage.publish_text(spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
+    log.info("model saved in %s", folder)
+
+
+def load_model(
+    spark: SparkSession, path: str, vocabulary: TagVocabulary | None = None
+) -> SavedModel:
+    """Loads a model folder, or a bare Parquet table of weights.
+
+    A model folder has its own vocabulary. A bare table takes the given or the standard one.
+    """
+    if versions := _versions(spark, path):
+        return _load_version(spark, versions[-1])
+    if not storage.exists(spark, path):
+        raise InputError(f"model {path} is missing")
+    pattern = storage.escape_glob(path)
+    if storage.is_file(spark, path) or storage.count_matches(spark, f"{pattern}/*.parquet"):
+        table = spark.read.parquet(pattern)
+        if not table.isEmpty():
+            vocabulary = TagVocabulary() if vocabulary is None else vocabulary
+            return SavedModel(Scorecard.from_table(table, vocabulary))
+    raise InputError(f"model {path} is empty")
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    manifests = storage.glob(spark, f"{storage.escape_glob(path)}/version-*/{_MANIFEST}")
+    return [posixpath.dirname(manifest) for manifest in manifests]
+
+
+def _load_version(spark: SparkSession, folder: str) -> SavedModel:
+    manifest = json.loads(storage.read_text(spark, f"{folder}/{_MANIFEST}"))
+    vocabulary, threshold = TagVocabulary(manifest["tags"]), manifest["threshold"]
+    if manifest["kind"] == "scorecard":
+        reader = spark.read.schema(_WEIGHTS_SCHEMA)
+        weights = reader.parquet(storage.escape_glob(f"{folder}/weights"))
+        model = Scorecard(weights, vocabulary, threshold, manifest["notes"])
+    else:
+        index = CategoryIndex.load(spark, f"{folder}/index", FEATURE_COLUMNS, vocabulary)
+        components = PrincipalComponents(
+            VectorLayout.of_indexes(index),
+            np.array(manifest["loadings"]),
+            np.array(manifest["explained_shares"]),
+        )
+        model = TreeModel(index, components, Node.from_dict(manifest["root"]), threshold)
+    statistics_path = f"{folder}/statistics" if manifest["has_statistics"] else None
+    return SavedModel(model, manifest["zone"], statistics_path)
