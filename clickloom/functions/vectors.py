@@ -1,4 +1,8 @@
-"""Sparse ``pyspark.ml`` vectors from array columns."""
+"""Sparse ``pyspark.ml`` vectors from array columns.
+
+Spark only has a function that makes dense vectors. Its JSON and Parquet readers do accept sparse
+ones, in the form that its writers give them, and that keeps the conversion inside the JVM.
+"""
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
@@ -9,16 +13,21 @@ _HOLDER = StructType([StructField("vector", VectorUDT())])
 _SPARSE = 0
 
 
-def sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """A vector of ``size`` entries with ``values`` at the strictly ascending ``indices``.
-
-    Spark only has a function for dense vectors. Its JSON reader does accept sparse ones, in the
-    form that its writers give them, and that keeps the conversion inside the JVM.
-    """
-    stored = F.struct(
-        F.lit(_SPARSE).alias("type"),
+def stored_vector(size: int, indices: Column, values: Column) -> Column:
+    """The stored form of a vector with ``values`` at the strictly ascending ``indices``."""
+    return F.struct(
+        F.lit(_SPARSE).cast("tinyint").alias("type"),
         F.lit(size).alias("size"),
         indices.alias("indices"),
         values.alias("values"),
     )
+
+
+def stored_indicators(size: int, indices: Column) -> Column:
+    """The stored form of a vector with ones at the strictly ascending ``indices``."""
+    return stored_vector(size, indices, F.array_repeat(F.lit(1.0), F.size(indices)))
+
+
+def as_vector(stored: Column) -> Column:
+    """The vector that has this stored form."""
     return F.from_json(F.to_json(F.struct(stored.alias("vector"))), _HOLDER)["vector"]

@@ -27,7 +27,11 @@ def prediction_table(spark: SparkSession, path: str) -> MergedTable:
 
 
 def merge_new_days(
-    requests: DataFrame, model: ClickModel, statistics: CleaningStatistics, table_path: str
+    requests: DataFrame,
+    model: ClickModel,
+    statistics: CleaningStatistics,
+    table_path: str,
+    zone: str = "UTC",
 ) -> list[str]:
     """Scores the UTC days that the table lacks, merges them one by one, and returns them.
 
@@ -38,7 +42,7 @@ def merge_new_days(
     table = prediction_table(spark, table_path)
     dated = requests.withColumn("day", utc_date("received_at").cast("string"))
     pending = dated.where(~F.col("day").isin(sorted(table.batches())))
-    scored = model.score(clean(pending, statistics, ["request_id", "received_at", "day"]))
+    scored = model.score(clean(pending, statistics, ["request_id", "received_at", "day"], zone))
 
     by_day = work_folder(spark, "scored-days")
     scored.select(

@@ -12,7 +12,7 @@ from clickloom.operators.indexing import CategoryIndex
 from clickloom.vocabulary import TagVocabulary
 
 # Each step of an iterative fit is a Spark job. Tasks smaller than this cost more than they save.
-_MIN_ROWS_PER_TASK = 40_000
+_MIN_ROWS_PER_TASK = 50_000
 
 
 class ClickModel(ABC):

@@ -1,18 +1,17 @@
 """Principal components of feature vectors."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.defaults import N_COMPONENTS
 from clickloom.errors import InputError
 from clickloom.functions.literals import constant
-from clickloom.operators.pinning import pin_counting
 from clickloom.operators.vectors import VectorLayout
 
 
@@ -32,11 +31,12 @@ class PrincipalComponents:
         n_entries = len(layout.names)
         if n_entries < k:
             raise InputError(f"{k} components need as many vector entries, not {n_entries}")
-        vectors, counts = pin_counting(layout.with_vector(rows).select("features"), n_rows="true")
-        if counts["n_rows"] < 2:
-            return cls(layout, np.eye(n_entries, k), np.zeros(k))
-        model = PCA(k=k, inputCol="features").fit(vectors)
-        return cls(layout, model.pc.toArray(), np.nan_to_num(model.explainedVariance.toArray()))
+        variances, directions = np.linalg.eigh(_covariance(rows, layout))
+        variances = np.maximum(variances[::-1], 0.0)
+        loadings = directions[:, ::-1][:, :k]
+        # A direction's sign is arbitrary. Make its largest entry positive, so that runs agree.
+        signs = np.sign(loadings[np.abs(loadings).argmax(axis=0), np.arange(k)])
+        return cls(layout, loadings * signs, variances[:k] / (variances.sum() or 1.0))
 
     @property
     def names(self) -> list[str]:
@@ -67,3 +67,38 @@ class PrincipalComponents:
             "explained_share": np.repeat(self.explained_shares, n_entries),
         }
         return spark.createDataFrame(pa.table(columns))
+
+
+def _covariance(rows: DataFrame, layout: VectorLayout) -> np.ndarray:
+    """The sample covariance matrix of the rows' vectors, from one pass.
+
+    Each task multiplies out its own rows, with a 1 appended to each vector so that the product
+    also holds their sums and their number. Spark adds up the tasks' matrices cell by cell.
+    """
+    width = len(layout.names) + 1
+    number_places = layout.number_places()
+
+    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((width, width))
+        for batch in batches:
+            vectors = np.zeros((batch.num_rows, width))
+            flags = batch.column("flags")
+            vectors[flags.value_parent_indices().to_numpy(), flags.flatten().to_numpy()] = 1.0
+            for name, place in number_places.items():
+                vectors[:, place] = batch.column(name).fill_null(0).to_numpy()
+            vectors[:, -1] = 1.0
+            products += vectors.T @ vectors
+        cells = np.flatnonzero(np.triu(products))
+        yield pa.record_batch({"cell": cells, "product": products.ravel()[cells]})
+
+    sparse_rows = rows.select(layout.flag_places().alias("flags"), *number_places)
+    partial = sparse_rows.mapInArrow(sum_products, "cell bigint, product double")
+    cells, sums = partial.groupBy("cell").sum("product").toArrow().columns
+
+    upper = np.zeros((width, width))
+    upper.flat[cells.to_numpy()] = sums.to_numpy()
+    products = upper + np.triu(upper, 1).T
+    n_rows, totals = products[-1, -1], products[-1, :-1]
+    if n_rows < 2:
+        return np.zeros((width - 1, width - 1))
+    return (products[:-1, :-1] - np.outer(totals, totals / n_rows)) / (n_rows - 1)

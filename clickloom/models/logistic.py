@@ -7,8 +7,10 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom.defaults import (
     CLICK_THRESHOLD,
@@ -21,13 +23,14 @@ from clickloom.defaults import (
 )
 from clickloom.errors import InputError
 from clickloom.functions.fields import class_weight
-from clickloom.functions.vectors import sparse_vector
+from clickloom.functions.vectors import stored_indicators
 from clickloom.models.base import TrainingSet
 from clickloom.models.descent import descend
 from clickloom.models.scorecard import Scorecard
 from clickloom.operators.categories import FLAG_OFF, FLAG_ON, INTERCEPT
 from clickloom.operators.pinning import pin
 from clickloom.operators.vectors import OneHotEncoding, VectorLayout
+from clickloom.sources.storage import escape_glob, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +38,12 @@ log = logging.getLogger(__name__)
 # This many take 32 MB each. A larger model is fitted as a table instead.
 MAX_COEFFICIENTS = 4_000_000
 
-_TOLERANCE = 1e-6
+# How far the standardised coefficients may end from the optimum. With an L2 penalty, that distance
+# is at most the gradient's length over the penalty. Probabilities then differ by about 0.0005.
+_COEFFICIENT_ERROR = 0.003
+
+# A fit as a table stops when a step lowers the objective by less than this share.
+_SMALLEST_GAIN = 1e-6
 
 
 class OneHotLogistic:
@@ -83,8 +91,8 @@ class OneHotLogistic:
         rows = rows.withColumn("tags", self._training.vocabulary.positions_in("interests"))
         copies = [f"transform(tags, tag -> tag + {start})" for start in (first, first + n_tags)]
         rows = rows.selectExpr("label", f"concat(column_positions, {', '.join(copies)}) AS ones")
-        vector = sparse_vector(first + 2 * n_tags, F.col("ones"), F.expr("array_repeat(1, size(ones))"))
-        return _pin_for_fitting(rows.withColumn("features", vector), self._training)
+        vector = stored_indicators(first + 2 * n_tags, F.col("ones"))
+        return _store_for_fitting(rows.withColumn("features", vector), self._training)
 
     def _weight_table(self, coefficients: np.ndarray, intercept: float) -> DataFrame:
         """The dictionaries with the weight of each true indicator, undoing the swap."""
@@ -136,8 +144,8 @@ def fit_scaled_logistic(
     index = training.index
     if training.only_class is not None:
         return Scorecard.constant(index, training.only_class, threshold)
-    vectors = VectorLayout.of_indexes(index).with_vector(index.encode(training.rows))
-    coefficients, intercept, notes = _fit_vectors(_pin_for_fitting(vectors, training), penalty)
+    vectors = VectorLayout.of_indexes(index).with_stored_vector(index.encode(training.rows))
+    coefficients, intercept, notes = _fit_vectors(_store_for_fitting(vectors, training), penalty)
     slopes = dict(zip((*index.columns, *index.vocabulary), coefficients.tolist()))
     return Scorecard.linear_in_indexes(index, slopes, intercept, threshold, notes)
 
@@ -148,9 +156,14 @@ def active_weights(model: Scorecard) -> DataFrame:
     return model.weights.where(is_active).select("feature", "category", "weight")
 
 
-def _pin_for_fitting(vectors: DataFrame, training: TrainingSet) -> DataFrame:
-    weighted = vectors.select("features", "label", class_weight(F.col("label")).alias("weight"))
-    return pin(weighted).coalesce(training.max_tasks)
+def _store_for_fitting(vectors: DataFrame, training: TrainingSet) -> DataFrame:
+    """Writes vectors in their stored form to the shared folder, and reads them back as vectors."""
+    spark = vectors.sparkSession
+    folder = work_folder(spark, "vectors")
+    vectors.select("features", "label").write.parquet(folder)
+    schema = StructType().add("features", VectorUDT()).add("label", "integer")
+    stored = spark.read.schema(schema).parquet(escape_glob(folder))
+    return stored.withColumn("weight", class_weight(F.col("label"))).coalesce(training.max_tasks)
 
 
 def _fit_vectors(
@@ -162,7 +175,7 @@ def _fit_vectors(
         regParam=penalty,
         elasticNetParam=l1_share,
         maxIter=max_iterations,
-        tol=_TOLERANCE,
+        tol=_COEFFICIENT_ERROR * penalty * max(1 - l1_share, 0.01),
     ).fit(vectors)
     iterations = model.summary.totalIterations
     notes = _report(iterations, converged=iterations < max_iterations)
@@ -176,7 +189,7 @@ def _fit_as_table(
     iterations, converged = 0, False
     while iterations < max_iterations and not converged:
         terms, before, after = descend(training.rows, terms, training.vocabulary)
-        iterations, converged = iterations + 1, before - after <= _TOLERANCE * before
+        iterations, converged = iterations + 1, before - after <= _SMALLEST_GAIN * before
 
     table = training.index.table
     fitted = terms.selectExpr("feature AS _feature", "category AS _category", "weight")

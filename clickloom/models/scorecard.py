@@ -19,7 +19,7 @@ from clickloom.operators.categories import FLAG_OFF, FLAG_ON, INTERCEPT, categor
 from clickloom.operators.cleaning import FEATURE_COLUMNS
 from clickloom.operators.columns import require_columns
 from clickloom.operators.indexing import CategoryIndex
-from clickloom.operators.lookups import Lookup, feature_lookups
+from clickloom.operators.lookups import Lookup, feature_lookups, look_up
 from clickloom.vocabulary import TagVocabulary
 
 # Log-odds whose probability is exactly 0 or 1 in doubles.
@@ -89,11 +89,8 @@ class Scorecard(ClickModel):
 
     def with_margin(self, cleaned: DataFrame, name: str = "margin") -> DataFrame:
         """Adds the sum of a row's weights."""
-        weighted = cleaned
-        for column in FEATURE_COLUMNS:
-            category = category_of(cleaned, column)
-            weighted = self.lookups[column].attach(weighted, category, f"_{column}_weight")
-        column_weights = F.expr(" + ".join(f"_{column}_weight" for column in FEATURE_COLUMNS))
+        wanted = {f"_{c}_weight": (self.lookups[c], category_of(cleaned, c)) for c in FEATURE_COLUMNS}
+        weighted, column_weights = look_up(cleaned, wanted), F.expr(" + ".join(wanted))
 
         # Start from a row without any tag, and correct for the few that this row has.
         flags = {tag: self.lookups[tag] for tag in self.vocabulary}

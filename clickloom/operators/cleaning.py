@@ -11,6 +11,7 @@ from clickloom.functions import fields
 from clickloom.functions.times import hour_of_day
 from clickloom.operators.columns import require_columns, select_required, with_label
 from clickloom.operators.frequencies import not_null
+from clickloom.operators.lookups import look_up
 from clickloom.operators.statistics import CleaningStatistics
 
 log = logging.getLogger(__name__)
@@ -49,7 +50,7 @@ def clean(
         raw = not_null(raw, "os")
     network = fields.fill_missing(F.col("network"), fields.INVALID_NETWORK, statistics.network_mode)
     ad_type = fields.fill_missing(F.col("ad_type"), fields.INVALID_AD_TYPE, statistics.type_mode)
-    return statistics.frequent_os.attach(raw, fields.os_name("os"), "os").select(
+    return look_up(raw, {"os": (statistics.frequent_os, fields.os_name("os"))}).select(
         *keep,
         "os",
         fields.carrier(network).alias("network"),

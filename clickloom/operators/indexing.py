@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import Literal, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.categories import (
@@ -14,7 +14,7 @@ from clickloom.operators.categories import (
     category_of,
     category_sums,
 )
-from clickloom.operators.lookups import Lookup, feature_lookups
+from clickloom.operators.lookups import Lookup, feature_lookups, look_up
 from clickloom.operators.ordering import rank_within
 from clickloom.operators.pinning import pin_measured
 from clickloom.sources.storage import escape_glob
@@ -82,15 +82,11 @@ class CategoryIndex:
 
     def encode(self, rows: DataFrame, unseen: Literal["keep", "error"] = "keep") -> DataFrame:
         """Adds ``<column>_index`` for each column; optionally fails on a null or unseen value."""
-        categories = {column: category_of(rows, column) for column in self.columns}
-        for column, category in categories.items():
-            name = index_name(column)
-            rows = self.lookups[column].attach(rows, category, name)
-            if unseen == "error":
-                failure = F.raise_error(F.format_string(f"unseen {column}: %s", category))
-                is_seen = F.col(name) < self.n_values(column)
-                rows = rows.withColumn(name, F.when(is_seen, F.col(name)).otherwise(failure))
-        return rows
+        wanted = {index_name(c): (self.lookups[c], category_of(rows, c)) for c in self.columns}
+        encoded = look_up(rows, wanted)
+        if unseen == "error":
+            encoded = encoded.withColumns({index_name(c): self._if_seen(c) for c in self.columns})
+        return encoded
 
     def standardize(self, rows: DataFrame) -> DataFrame:
         """Adds ``<column>_scaled``: the index less its mean, over its sample standard deviation.
@@ -109,6 +105,11 @@ class CategoryIndex:
                 scaled[column] = (F.col(index_name(column)) - mean) / deviation
         return self.encode(rows).withColumns({f"{c}_scaled": v for c, v in scaled.items()})
 
+    def _if_seen(self, column: str) -> Column:
+        index = F.col(index_name(column))
+        failure = F.raise_error(F.format_string(f"unseen {column}: %s", column))
+        return F.when(index < self.n_values(column), index).otherwise(failure)
+
 
 def index_name(column: str) -> str:
     return f"{column}_index"

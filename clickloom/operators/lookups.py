@@ -28,10 +28,8 @@ class InlineLookup:
     def __getitem__(self, key: str) -> Any:
         return self.entries.get(key, self.default)
 
-    def attach(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
-        """Sets column ``name`` to the key's value, or to the default for a null or unknown key."""
-        value = mapping(self.entries, self.value_type)(key)
-        return rows.withColumn(name, F.coalesce(value, F.lit(self.default)))
+    def value_of(self, key: Column) -> Column:
+        return F.coalesce(mapping(self.entries, self.value_type)(key), F.lit(self.default))
 
 
 @dataclass(frozen=True)
@@ -39,8 +37,7 @@ class JoinedLookup:
     table: Measured
     default: Any
 
-    def attach(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
-        """Sets column ``name`` to the key's value, or to the default for a null or unknown key."""
+    def join(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
         joined = join_measured(rows.withColumn("_key", key), self.table, "_key", "left")
         value = F.coalesce("_value", F.lit(self.default))
         return joined.withColumn(name, value).drop("_key", "_value")
@@ -49,6 +46,17 @@ class JoinedLookup:
 Lookup = InlineLookup | JoinedLookup
 
 
+def look_up(rows: DataFrame, wanted: Mapping[str, tuple[Lookup, Column]]) -> DataFrame:
+    """Sets each named column to its key's value, or to the default for a null or unknown key."""
+    inlined = {}
+    for name, (lookup, key) in wanted.items():
+        if isinstance(lookup, JoinedLookup):
+            rows = lookup.join(rows, key, name)
+        else:
+            inlined[name] = lookup.value_of(key)
+    return rows.withColumns(inlined)
+
+
 def joined_lookup(table: DataFrame, key: str, value: str, default: Any) -> JoinedLookup:
     """The lookup from one column of a table, whose non-null values are distinct, to another."""
     entries = table.select(F.col(key).alias("_key"), F.col(value).alias("_value"))

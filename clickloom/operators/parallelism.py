@@ -19,13 +19,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
+def use_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deals out a scan that has too few partitions for the cluster, ahead of costly row work.
 
-    A large table already has a partition for every core and is returned as it is.
+    A large table already has a partition for every core and is returned as it is. Giving a unique
+    key spares the sort that dealing out rows in turn needs.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    is_narrow = 2 * rows.rdd.getNumPartitions() <= cores
+    return rows.repartition(cores, *unique_key) if is_narrow else rows
 
 
 def side_by_side(spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -4,34 +4,30 @@ Unless said otherwise, ``interests`` is the cleaned list of distinct tags.
 """
 
 import logging
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.literals import constant, mapping
 from clickloom.functions.text import quoted
 from clickloom.operators.frequencies import value_counts
-from clickloom.operators.lookups import collect_if_small, joined_lookup
+from clickloom.operators.lookups import collect_if_small, joined_lookup, look_up
 from clickloom.operators.ordering import rank_within
 from clickloom.operators.pinning import pin_measured
-from clickloom.vocabulary import TagVocabulary
+from clickloom.vocabulary import MAX_TAGS, TagVocabulary
 
 log = logging.getLogger(__name__)
 
-# Spark plans and Parquet footers stop being workable at a few thousand columns.
-MAX_FLAG_COLUMNS = 2_000
-
 
 def with_tag_flags(rows: DataFrame, vocabulary: TagVocabulary) -> DataFrame:
-    """Adds one 0/1 column per vocabulary tag, in its order, whichever tags the rows have."""
-    positioned = rows.withColumn("_positions", vocabulary.positions_in("interests"))
-    return _with_flags(positioned, "_positions", vocabulary.tags).drop("_positions")
-
+    """Adds one 0/1 column per vocabulary tag, in its order, whichever tags the rows have.
 
-def joined_flags(vocabulary: TagVocabulary) -> Column:
-    """The flag columns of :func:`with_tag_flags` as one text of digits."""
-    digits = ", ".join(f"IF({quoted(tag)} = 1, '1', '0')" for tag in vocabulary)
-    return F.expr(f"concat({digits})")
+    The column ``flags`` comes before them and holds the same digits as one text.
+    """
+    positioned = rows.withColumn("_positions", vocabulary.positions_in("interests"))
+    compact = positioned.withColumn("flags", vocabulary.flag_digits("_positions"))
+    return _with_flags(compact, "_positions", vocabulary).drop("_positions")
 
 
 def tag_counts(rows: DataFrame) -> DataFrame:
@@ -49,7 +45,7 @@ def multi_hot(rows: DataFrame, key: str) -> DataFrame:
     numbered = rank_within(tags, "all", [F.col("tag")], "number")
     n_columns = F.lit(tags.n_rows).alias("n_columns")
 
-    listed = collect_if_small(numbered, "tag") if tags.n_rows <= MAX_FLAG_COLUMNS else None
+    listed = collect_if_small(numbered, "tag") if tags.n_rows <= MAX_TAGS else None
     if listed is not None:
         numbers = {row.tag: row.number for row in listed}
         set_columns = F.transform("interests", mapping(numbers, "int")).alias("set_columns")
@@ -58,7 +54,8 @@ def multi_hot(rows: DataFrame, key: str) -> DataFrame:
 
     log.warning("%d tags don't fit into columns; keeping the sparse form only", tags.n_rows)
     pieces = rows.select(key, F.explode_outer("interests").alias("tag"))
-    pieces = joined_lookup(numbered, "tag", "number", None).attach(pieces, F.col("tag"), "number")
+    number_of = joined_lookup(numbered, "tag", "number", default=None)
+    pieces = look_up(pieces, {"number": (number_of, F.col("tag"))})
     set_columns = F.sort_array(F.collect_list("number")).alias("set_columns")
     return pieces.groupBy(key).agg(n_columns, set_columns)
 
@@ -98,6 +95,6 @@ def tag_performance(rows: DataFrame, vocabulary: TagVocabulary) -> DataFrame:
     )
 
 
-def _with_flags(rows: DataFrame, numbers: str, tags) -> DataFrame:
+def _with_flags(rows: DataFrame, numbers: str, tags: Iterable[str]) -> DataFrame:
     flags = [f"int(array_contains({numbers}, {n})) AS {quoted(tag)}" for n, tag in enumerate(tags)]
     return rows.selectExpr("*", *flags)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickloom.defaults import MAX_CATEGORICAL_VALUES
 from clickloom.errors import InputError
 from clickloom.functions.literals import constant, mapping
-from clickloom.functions.vectors import sparse_vector
+from clickloom.functions.vectors import as_vector, stored_indicators, stored_vector
 from clickloom.operators.categories import FLAG_OFF, FLAG_ON
 from clickloom.operators.indexing import CategoryIndex, index_name
 from clickloom.vocabulary import TagVocabulary
@@ -76,15 +76,18 @@ class VectorLayout:
         entries = rows.select(*keep, F.inline(self.entries()))
         return entries.select(*keep, "entry_no", name, "entry_value")
 
+    def with_stored_vector(self, rows: DataFrame, name: str = "features") -> DataFrame:
+        """Adds the vector in its stored form."""
+        parts = F.col("_entries.entry_no"), F.col("_entries.entry_value")
+        vector = stored_vector(len(self.names), *parts).alias(name)
+        return rows.withColumn("_entries", self.entries()).select(*rows.columns, vector)
+
     def with_vector(self, rows: DataFrame, name: str = "features") -> DataFrame:
         """Adds the vector as a ``pyspark.ml`` column whose metadata names the entries."""
-        vector = sparse_vector(
-            len(self.names), F.col("_entries.entry_no"), F.col("_entries.entry_value")
-        )
         attributes = [{"idx": place, "name": entry} for place, entry in enumerate(self.names)]
         metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(self.names)}}
-        with_entries = rows.withColumn("_entries", self.entries())
-        return with_entries.select(*rows.columns, vector.alias(name, metadata=metadata))
+        vectors = self.with_stored_vector(rows, name).withColumn(name, as_vector(F.col(name)))
+        return vectors.withMetadata(name, metadata)
 
 
 class OneHotEncoding:
@@ -119,11 +122,11 @@ class OneHotEncoding:
         )
         chosen = F.concat("column_positions", "tag_positions")
         resting = F.array_except(constant(list(off.values()), "array<int>"), "_cleared")
-        ones = F.array_repeat(F.lit(1), len(self.starts))
+        ones = F.sort_array(F.concat(chosen, resting))
         return positioned.withColumns(
             {
                 "position_sum": _array_sum(chosen) + sum(off.values()) - _array_sum("_cleared"),
-                "features": sparse_vector(self.size, F.sort_array(F.concat(chosen, resting)), ones),
+                "features": as_vector(stored_indicators(self.size, ones)),
             }
         ).drop("_cleared")
 

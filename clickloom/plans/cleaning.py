@@ -1,6 +1,6 @@
 """The cleaning flow, as a whole and step by step."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.defaults import MIN_CATEGORY_ROWS, MIN_CATEGORY_ROWS_SMALL_DATA
@@ -10,8 +10,9 @@ from clickloom.functions.times import hour_of_day
 from clickloom.operators import cleaning
 from clickloom.operators.frequencies import collapse_rare, column_mean, column_mode, with_frequency
 from clickloom.operators.statistics import CleaningStatistics
-from clickloom.operators.tags import joined_flags, with_tag_flags
+from clickloom.operators.tags import with_tag_flags
 from clickloom.plans import sql
+from clickloom.plans.inputs import cleaned_history
 from clickloom.sources.storage import work_folder
 from clickloom.sources.tables import read_table, read_vocabulary
 
@@ -20,10 +21,9 @@ LOCAL_ZONE = "Europe/Paris"
 
 def clean_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models' table: each impression that has an ``os``, cleaned, with its tag flags as digits."""
-    vocabulary = read_vocabulary(spark, data_dir)
-    cleaned = cleaning.clean_batch(read_table(spark, data_dir, "impressions"), keep=["row_id"])
-    wide = with_tag_flags(cleaned, vocabulary)
-    return _as_text(wide, joined_flags(vocabulary)).select(*cleaned.columns, "flags")
+    cleaned = cleaned_history(spark, data_dir)
+    wide = with_tag_flags(cleaned, read_vocabulary(spark, data_dir))
+    return wide.select(*cleaned.columns, "flags").withColumn("interests", comma_joined("interests"))
 
 
 CLEAN_IMPRESSIONS_SQL = f"""
@@ -60,8 +60,9 @@ def clean_with_saved_statistics(spark: SparkSession, data_dir: str) -> DataFrame
     cleaning.learn_statistics(read_table(spark, data_dir, "impressions")).save(path)
     requests = read_table(spark, data_dir, "bid_requests")
     cleaned = cleaning.clean(requests, CleaningStatistics.load(spark, path), keep=["request_id"])
-    flags = read_vocabulary(spark, data_dir).flag_digits("interests")
-    return _as_text(cleaned, flags).drop("label")
+    vocabulary = read_vocabulary(spark, data_dir)
+    flags = vocabulary.flag_digits(vocabulary.positions_in("interests"))
+    return cleaned.withColumns({"flags": flags, "interests": comma_joined("interests")}).drop("label")
 
 
 CLEAN_WITH_SAVED_STATISTICS_SQL = f"""
@@ -227,7 +228,3 @@ SELECT row_id, label, IF(label = 1, 0.985, 0.015)::DOUBLE AS weight,
     1 - count(*) OVER (PARTITION BY label) / count(*) OVER () AS balancing_weight
 FROM (SELECT row_id, {sql.CLICK} AS label FROM impressions)
 """
-
-
-def _as_text(cleaned: DataFrame, flags: Column) -> DataFrame:
-    return cleaned.withColumns({"flags": flags, "interests": comma_joined("interests")})

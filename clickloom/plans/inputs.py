@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.functions.fields import interest_tags
 from clickloom.models.base import TrainingSet
 from clickloom.models.scorecard import Scorecard
-from clickloom.operators.cleaning import clean_batch
+from clickloom.operators.cleaning import clean, learn_statistics
+from clickloom.operators.parallelism import use_all_cores
 from clickloom.operators.pinning import pin
 from clickloom.operators.splitting import parts, with_split
 from clickloom.sources.tables import read_table, read_vocabulary
@@ -28,7 +29,8 @@ def tagged_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impressions, cleaned with their own statistics, with their ``row_id``."""
-    return clean_batch(read_table(spark, data_dir, "impressions"), keep=["row_id"])
+    rows = read_table(spark, data_dir, "impressions")
+    return clean(use_all_cores(rows, "row_id"), learn_statistics(rows), keep=["row_id"])
 
 
 def split_history(spark: SparkSession, data_dir: str) -> DataFrame:

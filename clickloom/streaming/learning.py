@@ -13,6 +13,7 @@ from clickloom.models.naive_bayes import with_parameters
 from clickloom.models.scorecard import Scorecard
 from clickloom.operators.cleaning import clean
 from clickloom.operators.frequencies import not_null
+from clickloom.operators.parallelism import use_all_cores
 from clickloom.operators.statistics import CleaningStatistics
 from clickloom.sources.merged_table import MergedTable
 from clickloom.streaming.aggregates import RunningCounts
@@ -73,12 +74,14 @@ class LogisticRefresh(StreamJob):
         folder: str,
         initial: Scorecard,
         statistics: CleaningStatistics,
+        zone: str = "UTC",
         prior_precision: float = 10.0,
         memory: float = 1.0,
     ):
         super().__init__(spark, folder)
         self._initial = initial
         self._statistics = statistics
+        self._zone = zone
         self._prior_precision = prior_precision
         self._memory = memory
         self._table = MergedTable(spark, self.path("weights"), self._SCHEMA)
@@ -109,7 +112,8 @@ class LogisticRefresh(StreamJob):
                 "friction": F.lit(0.0),
             }
         )
-        step = descend(clean(impressions, self._statistics), terms, self._initial.vocabulary, prior)
+        rows = clean(use_all_cores(impressions), self._statistics, zone=self._zone)
+        step = descend(rows, terms, self._initial.vocabulary, prior)
         weights = step.terms.selectExpr(
             "feature", "category", "weight", "stiffness + curvature AS precision", "n_rows"
         )

@@ -10,7 +10,7 @@ from clickloom.errors import InputError
 from clickloom.functions.literals import mapping
 
 # Each tag is a column of the wide table and a dimension of every model, so there can't be many.
-MAX_TAGS = 10_000
+MAX_TAGS = 2_000
 
 # The IAB content categories used where no vocabulary is given: all top-level codes, then sub-codes.
 STANDARD_TAGS = """
@@ -84,10 +84,10 @@ class TagVocabulary:
         position_of = mapping({tag: position for position, tag in enumerate(self.tags)}, "int")
         return F.sort_array(F.array_compact(F.transform(tags, position_of)))
 
-    def flag_digits(self, tags: Column | str) -> Column:
-        """One digit per known tag: 1 if the list has it, else 0."""
+    def flag_digits(self, positions: Column | str) -> Column:
+        """A text with one digit per known tag: 1 at the listed positions, else 0."""
         return F.aggregate(
-            self.positions_in(tags),
+            positions,
             F.lit("0" * len(self)).cast("binary"),
             lambda digits, position: F.overlay(digits, F.lit(b"1"), position + 1),
         ).cast("string")
