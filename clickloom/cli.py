@@ -181,7 +181,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="clickloom", description="Click prediction for ad impressions.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, arguments: str, **choices: Sequence[str]) -> None:
+    def command(name: str, run: Callable, arguments: str, /, **choices: Sequence[str]) -> None:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         for argument in arguments.split():

@@ -13,7 +13,7 @@ from clickloom.operators.columns import label_first
 from clickloom.operators.curves import ranking_quality, score_curve
 from clickloom.operators.joins import join_salted
 from clickloom.operators.metrics import confusion_cells, confusion_counts, outcomes
-from clickloom.operators.pinning import pin
+from clickloom.operators.pinning import store
 from clickloom.operators.statistics import CleaningStatistics
 
 
@@ -36,7 +36,7 @@ def quality_by_segment(
     """How well each model ranks within each value of a column of the raw rows."""
     by = ["model_name", segment]
     joined = join_salted(outcomes(scores), raw.select(key, segment), key, "inner")
-    curve = score_curve(pin(joined.select(*by, "score", "label")), by)
+    curve = score_curve(store(joined.select(*by, "score", "label")), by)
     return ranking_quality(curve, by, threshold)
 
 

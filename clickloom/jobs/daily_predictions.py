@@ -11,7 +11,7 @@ from clickloom.models.base import ClickModel
 from clickloom.operators.cleaning import clean
 from clickloom.operators.statistics import CleaningStatistics
 from clickloom.sources.merged_table import MergedTable
-from clickloom.sources.storage import escape_glob, glob, work_folder
+from clickloom.sources.storage import ScratchFolder, escape_glob, glob
 
 log = logging.getLogger(__name__)
 
@@ -43,21 +43,20 @@ def merge_new_days(
     dated = requests.withColumn("day", utc_date("received_at").cast("string"))
     pending = dated.where(~F.col("day").isin(sorted(table.batches())))
     scored = model.score(clean(pending, statistics, ["request_id", "received_at", "day"], zone))
-
-    by_day = work_folder(spark, "scored-days")
-    scored.select(
+    predictions = scored.select(
         "day",
         "request_id",
         F.unix_micros("received_at").alias("received_micros"),
         "probability",
         predicted_label(F.col("prediction")).alias("label"),
-    ).write.partitionBy("day").parquet(by_day)
-
-    days = []
-    for folder in glob(spark, f"{escape_glob(by_day)}/day=*"):
-        days.append(folder.rsplit("=", 1)[1])
-        table.merge(days[-1], spark.read.schema(_SCHEMA).parquet(escape_glob(folder)))
-        log.info("merged the predictions of %s", days[-1])
+    )
+    with ScratchFolder(spark) as scratch:
+        predictions.write.partitionBy("day").parquet(scratch.path, mode="append")
+        folders = glob(spark, f"{escape_glob(scratch.path)}/day=*")
+        days = [folder.rsplit("=", 1)[1] for folder in folders]
+        for day, folder in zip(days, folders):
+            table.merge(day, spark.read.schema(_SCHEMA).parquet(escape_glob(folder)))
+            log.info("merged the predictions of %s", day)
     return days
 
 

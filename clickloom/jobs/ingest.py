@@ -1,14 +1,16 @@
 """Checking the JSON feed and converting it to a typed table."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.errors import InputError
-from clickloom.operators.pinning import pin_counting
+from clickloom.operators.parallelism import use_all_cores
+from clickloom.operators.pinning import observe, temporarily_stored
 from clickloom.sources.json_feed import (
     BLANK,
     BROKEN,
@@ -40,10 +42,11 @@ class ParsedFeed:
         return self.n_records + self.n_broken
 
 
-def parse_feed(
+@contextmanager
+def parsed_feed(
     lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = (), required: Sequence[str] = ()
-) -> ParsedFeed:
-    """Parses and pins the lines. Records have the ``keep`` columns and then the fields.
+) -> Iterator[ParsedFeed]:
+    """Parses the lines once for use within the block. Records have ``keep``, then the fields.
 
     Fails if one of the ``required`` fields is in no record at all, not even as a null.
     """
@@ -52,18 +55,16 @@ def parse_feed(
     parsed = parse_lines(lines, fields).drop("mistyped")
     parsed = parsed.withColumns({k: v for k, v in only_if_broken.items() if k not in keep})
 
-    tests = {status: f"status = '{status}'" for status in (RECORD, BROKEN)}
-    tests |= {field: f"{column_name(field)} IS NOT NULL" for field in required}
-    pinned, counts = pin_counting(parsed, **tests)
-    _require_fields(lines, [field for field in required if not counts[field]])
-
-    log.info("records: %d, broken lines: %d", counts[RECORD], counts[BROKEN])
-    return ParsedFeed(
-        records=pinned.where(F.col("status") == RECORD).select(*keep, *map(column_name, fields)),
-        broken=pinned.where(is_broken).select(*lines.columns),
-        n_records=counts[RECORD],
-        n_broken=counts[BROKEN],
-    )
+    tallies = {status: f"count_if(status = '{status}')" for status in (RECORD, BROKEN)}
+    tallies |= {field: f"count({column_name(field)})" for field in required}
+    observed, observation = observe(parsed, **tallies)
+    with temporarily_stored(observed) as stored:
+        counts = observation.get
+        _require_fields(lines, [field for field in required if not counts[field]])
+        log.info("records: %d, broken lines: %d", counts[RECORD], counts[BROKEN])
+        records = stored.where(F.col("status") == RECORD).select(*keep, *map(column_name, fields))
+        broken = stored.where(is_broken).select(*lines.columns)
+        yield ParsedFeed(records, broken, counts[RECORD], counts[BROKEN])
 
 
 def ingest(
@@ -74,16 +75,16 @@ def ingest(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Stores the records as a typed table, and the broken lines as they came. Returns the table."""
-    feed = parse_feed(lines, fields, keep)
-    replace_table(feed.broken, quarantine_path)
-    return replace_table(feed.records, table_path)
+    with parsed_feed(use_all_cores(lines), fields, keep) as feed:
+        replace_table(feed.broken, quarantine_path)
+        return replace_table(feed.records, table_path)
 
 
 def line_report(lines: DataFrame, by: Sequence[str] = ("file_name",)) -> DataFrame:
     """For each file, its blank and broken lines, and its records that are mistyped or lack an os."""
     status = F.col("status")
     return (
-        parse_lines(lines, ("os", *_TYPED_FIELDS))
+        parse_lines(use_all_cores(lines), ("os", *_TYPED_FIELDS))
         .groupBy(*by)
         .agg(
             F.count("*").alias("n_lines"),
@@ -101,7 +102,7 @@ def line_report(lines: DataFrame, by: Sequence[str] = ("file_name",)) -> DataFra
 def field_report(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every top-level field of the records, with the type that fits all its values."""
     json_type = F.substring_index(F.schema_of_variant("value"), "<", 1).alias("json_type")
-    seen = record_fields(lines, by).select(*by, "field_name", json_type)
+    seen = record_fields(use_all_cores(lines), by).select(*by, "field_name", json_type)
     kind = F.col("json_type")
     n_values = F.count_if(kind != "VOID")
 

@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 
 from clickloom.defaults import MIN_CATEGORY_ROWS
 from clickloom.functions.fields import predicted_label, size_label
-from clickloom.jobs.ingest import parse_feed
+from clickloom.jobs.ingest import parsed_feed
 from clickloom.models.store import load_model
 from clickloom.operators.cleaning import clean, learn_statistics
-from clickloom.operators.frequencies import not_null, top_values
+from clickloom.operators.frequencies import top_values
+from clickloom.operators.pinning import observe
 from clickloom.sources.csv_folder import write_csv
 from clickloom.sources.json_feed import MODEL_FIELDS, REQUEST_FIELDS, column_name, read_lines
 from clickloom.sources.storage import require_replaceable
@@ -67,24 +68,20 @@ def predict(
     learned = saved.statistics(spark) if statistics == "saved" else None
 
     lines = lines.withColumn("texts", _field_texts())
-    feed = parse_feed(lines, REQUEST_FIELDS, keep=["texts"], required=MODEL_FIELDS)
-    if learned is None:
-        learned = learn_statistics(feed.records, min_os_rows)
-        n_with_os = learned.n_rows
-    else:
-        n_with_os = not_null(feed.records, "os").count()
-
-    carried = feed.records.withColumn("raw", F.struct("*"))
-    scored = saved.model.score(clean(carried, learned, ["raw"], saved.zone, require_os))
-    extras = ["probability"] if with_probability else []
-    output = scored.select(
-        predicted_label(F.col("prediction")).alias("label"),
-        *_raw_columns(feed.records, reserved=["label", OTHER_FIELDS, *extras]),
-        *extras,
-    )
-    write_csv(output, output_path)
-
-    n_predicted = n_with_os if require_os else feed.n_records
+    with parsed_feed(lines, REQUEST_FIELDS, keep=["texts"], required=MODEL_FIELDS) as feed:
+        learned = learned or learn_statistics(feed.records, min_os_rows)
+        carried = feed.records.withColumn("raw", F.struct("*"))
+        scored = saved.model.score(clean(carried, learned, ["raw"], saved.zone, require_os))
+        extras = ["probability"] if with_probability else []
+        output = scored.select(
+            predicted_label(F.col("prediction")).alias("label"),
+            *_raw_columns(feed.records, reserved=["label", OTHER_FIELDS, *extras]),
+            *extras,
+        )
+        observed, written = observe(output, n_rows="count(*)")
+        write_csv(observed, output_path)
+
+    n_predicted = written.get["n_rows"]
     report = PredictionReport(feed.n_lines, n_predicted, output.schema)
     log.info("predictions: %d, lines without one: %d", n_predicted, report.n_unpredicted)
     return report

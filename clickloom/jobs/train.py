@@ -1,6 +1,7 @@
 """The training job: from JSON files of labelled impressions to a saved model and its metrics."""
 
 import logging
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 
 from clickloom.defaults import MIN_CATEGORY_ROWS
 from clickloom.errors import InputError
-from clickloom.jobs.ingest import parse_feed
+from clickloom.jobs.ingest import parsed_feed
 from clickloom.models.base import TrainingSet
 from clickloom.models.selection import CLASSIFIERS
 from clickloom.models.store import save_model
 from clickloom.operators.cleaning import clean, learn_statistics
 from clickloom.operators.metrics import CELLS, confusion_counts, with_metrics
-from clickloom.operators.pinning import pin
+from clickloom.operators.pinning import pin, temporarily_stored
 from clickloom.operators.splitting import parts, split_at_random, with_split
 from clickloom.sources.json_feed import FIELD_TYPES, MODEL_FIELDS, read_lines
 from clickloom.vocabulary import TagVocabulary
@@ -74,17 +75,19 @@ def train(
     vocabulary = TagVocabulary() if vocabulary is None else vocabulary
 
     fields = (*_REQUIRED_FIELDS, *keys)
-    feed = parse_feed(read_lines(spark, input_path), fields, required=fields)
-    statistics = learn_statistics(feed.records, min_os_rows)
-    cleaned = clean(feed.records, statistics, keys, zone)
-    split = parts(pin(with_split(cleaned, split_key))) if keys else split_at_random(pin(cleaned))
+    with ExitStack() as scratch:
+        lines = read_lines(spark, input_path)
+        feed = scratch.enter_context(parsed_feed(lines, fields, required=fields))
+        statistics = learn_statistics(feed.records, min_os_rows)
+        rows = clean(feed.records, statistics, keys, zone)
+        rows = scratch.enter_context(temporarily_stored(with_split(rows, *keys) if keys else rows))
+        split = parts(rows) if keys else split_at_random(rows)
 
-    training = TrainingSet(split.train, vocabulary)
-    if not training.n_rows:
-        raise InputError(f"cleaning and splitting {input_path} left no rows to train on")
-    model = CLASSIFIERS[classifier](training)
-    save_model(spark, model, model_path, statistics, zone)
-
-    metrics = pin(with_metrics(confusion_counts(model.score(split.test))))
+        training = TrainingSet(split.train, vocabulary)
+        if not training.n_rows:
+            raise InputError(f"cleaning and splitting {input_path} left no rows to train on")
+        model = CLASSIFIERS[classifier](training)
+        save_model(spark, model, model_path, statistics, zone)
+        metrics = pin(with_metrics(confusion_counts(model.score(split.test))))
     log.info("results on the test part: %s", metrics.first().asDict())
     return TrainingReport(feed.n_lines, statistics.n_rows, training.n_rows, metrics)

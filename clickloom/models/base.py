@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.numbers import binarize
-from clickloom.operators.categories import INTERCEPT
+from clickloom.operators.categories import INTERCEPT, category_sums
 from clickloom.operators.cleaning import FEATURE_COLUMNS
 from clickloom.operators.indexing import CategoryIndex
+from clickloom.operators.pinning import observe
 from clickloom.vocabulary import TagVocabulary
 
 # Each step of an iterative fit is a Spark job. Tasks smaller than this cost more than they save.
@@ -34,15 +35,20 @@ class ClickModel(ABC):
 class TrainingSet:
     """Cleaned rows with their category dictionaries, on which any number of models can be fitted.
 
-    The rows are read more than once, so they should be pinned or cheap to compute.
+    The rows are read more than once, so they should be stored or cheap to compute.
     """
 
     def __init__(self, cleaned: DataFrame, vocabulary: TagVocabulary):
         self.rows = cleaned.select(*FEATURE_COLUMNS, "interests", "label")
         self.vocabulary = vocabulary
-        self.index = CategoryIndex.fit(self.rows, FEATURE_COLUMNS, vocabulary, label="label")
-        totals = self.index.table.where(F.col("feature") == INTERCEPT).select("n_rows", "n_clicks")
-        self.n_rows, self.n_clicks = totals.first() or (0, 0)
+        counts, totals = observe(
+            category_sums(self.rows, FEATURE_COLUMNS, vocabulary, {"n_clicks": F.col("label")}),
+            n_rows=f"sum(IF(feature = '{INTERCEPT}', n_rows, 0))",
+            n_clicks=f"sum(IF(feature = '{INTERCEPT}', n_clicks, 0))",
+        )
+        self.index = CategoryIndex.from_counts(counts, FEATURE_COLUMNS, vocabulary)
+        self.n_rows: int = totals.get["n_rows"]
+        self.n_clicks: int = totals.get["n_clicks"]
 
     @property
     def only_class(self) -> int | None:

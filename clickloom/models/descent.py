@@ -6,30 +6,34 @@ with more categories than one machine should hold.
 
 It minimises the class-weighted logistic loss plus, for each row of a table of *terms*,
 ``stiffness / 2 * (weight - anchor)^2 + friction * |weight|``. All terms take a Newton step at once,
-and a line search then scales the step back as far as their correlation calls for.
+and a line search then scales the step as far as their correlation calls for.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.fields import class_weight
-from clickloom.functions.literals import mapping
+from clickloom.functions.literals import constant, mapping
 from clickloom.functions.numbers import cross_entropy, ratio, sigmoid
 from clickloom.models.scorecard import Scorecard
 from clickloom.operators.categories import INTERCEPT, category_sums
 from clickloom.operators.cleaning import FEATURE_COLUMNS
-from clickloom.operators.pinning import pin
+from clickloom.operators.pinning import observe, pin, temporarily_stored
 from clickloom.vocabulary import TagVocabulary
 
-TERM_COLUMNS = ("feature", "category", "weight", "anchor", "stiffness", "friction")
+TERM_COLUMNS = ("feature", "category", "weight", "anchor", "stiffness", "friction", "n_rows")
 
-_STEP_LENGTHS = (0.0, 1.25, 1.0, 0.75, 0.5, 0.25, 0.1, 0.02, 0.001)
+_STEP_LENGTHS = (0.0, 0.001, 0.02, 0.1, 0.25, 0.5, 0.7, 0.85, 1.0, 1.5, 3.0)
+
+# The slope and the curvature of the smooth part of the objective, for one term.
+_PULL = "(gradient + stiffness * (weight - anchor))"
+_RESISTANCE = "(curvature + stiffness)"
 
 
 class Step(NamedTuple):
-    """The terms after a step, with the ``n_rows`` and the loss ``curvature`` seen for each."""
+    """The terms after a step, with its rows added to ``n_rows`` and the loss's ``curvature``."""
 
     terms: DataFrame
     objective_before: float
@@ -41,29 +45,20 @@ def descend(
 ) -> Step:
     """Takes one step that doesn't raise the objective. A category without a term gets one."""
     model = Scorecard(terms, vocabulary)
-    scored = pin(model.with_margin(rows))
-    terms = pin(_with_derivatives(scored, model, new_stiffness))
-    moves = _with_newton_moves(terms)
-
-    direction = Scorecard(moves.withColumn("weight", F.col("move")), vocabulary)
-    label, margin, slope = F.col("label"), F.col("margin"), F.col("slope")
-    row_weight = class_weight(label)
-    losses = direction.with_margin(scored, "slope").agg(
-        *(F.sum(row_weight * cross_entropy(margin + t * slope, label)) for t in _STEP_LENGTHS)
-    )
-    penalties = moves.agg(*(F.sum(_penalty(t)) for t in _STEP_LENGTHS))
-    objectives = [(a or 0.0) + (b or 0.0) for a, b in zip(losses.first(), penalties.first())]
-    objective, length = min(zip(objectives, _STEP_LENGTHS))
-
+    with temporarily_stored(model.with_margin(rows)) as scored:
+        moves = _with_newton_moves(_with_derivatives(scored, model, new_stiffness))
+        objectives = _line_search(scored, moves, vocabulary)
+    length = min(_STEP_LENGTHS, key=objectives.get)
     moved = moves.withColumn("weight", F.col("weight") + length * F.col("move"))
-    return Step(moved.select(*TERM_COLUMNS, "n_rows", "curvature"), objectives[0], objective)
+    return Step(moved.select(*TERM_COLUMNS, "curvature"), objectives[0.0], objectives[length])
 
 
 def _with_derivatives(scored: DataFrame, model: Scorecard, new_stiffness: float) -> DataFrame:
     label, probability = F.col("label"), sigmoid(F.col("margin"))
+    row_weight = class_weight(label)
     derivatives = {
-        "gradient": class_weight(label) * (probability - label),
-        "curvature": class_weight(label) * probability * (1.0 - probability),
+        "gradient": row_weight * (probability - label),
+        "curvature": row_weight * probability * (1.0 - probability),
     }
     sums = category_sums(scored, FEATURE_COLUMNS, model.vocabulary, derivatives)
 
@@ -74,31 +69,46 @@ def _with_derivatives(scored: DataFrame, model: Scorecard, new_stiffness: float)
     absent |= dict.fromkeys(["friction", "n_rows", *derivatives], F.lit(0))
     both = model.weights.select(*TERM_COLUMNS).unionByName(sums, allowMissingColumns=True)
     return both.groupBy("feature", "category").agg(
-        *(F.coalesce(F.max(name), default).alias(name) for name, default in absent.items())
+        *(F.coalesce(F.sum(name), default).alias(name) for name, default in absent.items())
     )
 
 
 def _with_newton_moves(terms: DataFrame) -> DataFrame:
-    """Adds each term's ``move``, assuming that only the intercept answers to it.
+    """Pins the terms and adds each one's ``move``, assuming that only the intercept answers to it.
 
     The error that all rows share is left to the intercept. Otherwise each of the many features
     would correct it in full.
     """
-    is_intercept = F.col("feature") == INTERCEPT
-    pull = F.expr("gradient + stiffness * (weight - anchor)")
-    resistance = F.expr("curvature + stiffness")
-    shared = terms.where(is_intercept).select(ratio(pull, resistance), resistance).first()
-    shared_error, shared_resistance = shared or (0.0, 0.0)
-
-    weight, curvature = F.col("weight"), F.col("curvature")
-    free = weight * resistance - (pull - curvature * shared_error)
-    shrunk = F.signum(free) * F.greatest(F.abs(free) - F.col("friction"), F.lit(0.0))
-    move = F.when(F.col("stiffness") + F.col("friction") > 0, ratio(shrunk, resistance) - weight)
-    side_effect = terms.where(~is_intercept).agg(F.sum(curvature * move)).first()[0] or 0.0
-    intercept_move = -shared_error - (side_effect / shared_resistance if shared_resistance else 0.0)
-    return terms.withColumn("move", F.coalesce(F.when(is_intercept, intercept_move), move, F.lit(0)))
-
-
-def _penalty(length: float) -> Column:
-    weight = f"(weight + {length}D * move)"
-    return F.expr(f"stiffness / 2 * pow({weight} - anchor, 2) + friction * abs({weight})")
+    is_intercept = f"feature = '{INTERCEPT}'"
+    observed, intercept = observe(
+        terms,
+        pull=f"sum(IF({is_intercept}, {_PULL}, 0))",
+        resistance=f"sum(IF({is_intercept}, {_RESISTANCE}, 0))",
+    )
+    terms = pin(observed)
+    pull, resistance = intercept.get["pull"], intercept.get["resistance"]
+
+    free = f"(weight * {_RESISTANCE} - {_PULL} + curvature * {pull / resistance}D)"
+    shrunk = F.expr(f"signum({free}) * greatest(abs({free}) - friction, 0)")
+    target = ratio(shrunk, F.expr(_RESISTANCE))
+    move = F.when(F.expr("stiffness + friction > 0"), target - F.col("weight")).otherwise(0.0)
+
+    side_effect = terms.where(f"NOT {is_intercept}").agg(F.sum(F.col("curvature") * move)).first()[0]
+    intercept_move = -(pull + side_effect) / resistance
+    return terms.withColumn("move", F.when(F.expr(is_intercept), intercept_move).otherwise(move))
+
+
+def _line_search(
+    scored: DataFrame, moves: DataFrame, vocabulary: TagVocabulary
+) -> dict[float, float]:
+    """The objective after a step of each length, all from one pass."""
+    lengths = F.explode(constant(_STEP_LENGTHS, "array<double>")).alias("length")
+    direction = Scorecard(moves.withColumn("weight", F.col("move")), vocabulary)
+    label = F.col("label")
+    loss = class_weight(label) * cross_entropy(F.expr("margin + length * slope"), label)
+    losses = direction.with_margin(scored, "slope").select("*", lengths).select("length", loss)
+
+    weight = "(weight + length * move)"
+    penalty = f"stiffness / 2 * pow({weight} - anchor, 2) + friction * abs({weight})"
+    costs = losses.union(moves.select("*", lengths).selectExpr("length", penalty))
+    return dict(costs.toDF("length", "cost").groupBy("length").sum("cost").collect())

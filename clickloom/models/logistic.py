@@ -1,8 +1,9 @@
 """Class-weighted logistic regression, on one-hot categories or on scaled category indexes."""
 
 import logging
-from functools import cached_property
-from typing import Any
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,9 @@ from clickloom.models.base import TrainingSet
 from clickloom.models.descent import descend
 from clickloom.models.scorecard import Scorecard
 from clickloom.operators.categories import FLAG_OFF, FLAG_ON, INTERCEPT
-from clickloom.operators.pinning import pin
+from clickloom.operators.indexing import CategoryIndex
+from clickloom.operators.pinning import pin, temporarily_stored
 from clickloom.operators.vectors import OneHotEncoding, VectorLayout
-from clickloom.sources.storage import escape_glob, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -46,91 +47,44 @@ _COEFFICIENT_ERROR = 0.003
 _SMALLEST_GAIN = 1e-6
 
 
-class OneHotLogistic:
+def fit_one_hot_logistic(
+    training: TrainingSet, penalty: float = ONE_HOT_PENALTY, max_iterations: int = MAX_ITERATIONS
+) -> Scorecard:
     """The main model: an indicator for each value of each feature, and one for all other values.
 
-    Each coefficient is penalised on the scale of its indicator's weighted standard deviation. The
-    rows are encoded once, and can then be fitted with several penalties.
+    Each coefficient is penalised on the scale of its indicator's weighted standard deviation.
     """
-
-    def __init__(self, training: TrainingSet):
-        self._training = training
-        self._encoding = OneHotEncoding(training.index)
-
-    def fit(
-        self,
-        penalty: float = ONE_HOT_PENALTY,
-        l1_share: float = 0.0,
-        threshold: float = CLICK_THRESHOLD,
-        max_iterations: int = MAX_ITERATIONS,
-    ) -> Scorecard:
-        training = self._training
-        if penalty <= 0:
-            raise InputError("the penalty must be positive, or rare categories get no finite weight")
-        if training.only_class is not None:
-            return Scorecard.constant(training.index, training.only_class, threshold)
-        if self._encoding.size > MAX_COEFFICIENTS:
-            weights, notes = _fit_as_table(training, penalty, l1_share, max_iterations)
-        else:
-            coefficients, intercept, notes = _fit_vectors(
-                self._vectors, penalty, l1_share, max_iterations
-            )
-            weights = self._weight_table(coefficients, intercept)
-        return Scorecard(weights, training.vocabulary, threshold, notes)
-
-    @cached_property
-    def _vectors(self) -> DataFrame:
-        """The rows as vectors with about 13 entries set, where full one-hot ones have 164.
-
-        A tag's two indicators add up to 1 and have the same variance. So its "absent" indicator
-        can be swapped for a second copy of its "present" one: that flips the sign of a coefficient
-        and shifts the intercept, but changes neither loss nor penalty. Absent tags then cost nothing.
-        """
-        first, n_tags = self._encoding.column_blocks_size, len(self._training.vocabulary)
-        rows = self._encoding.with_column_positions(self._training.rows)
-        rows = rows.withColumn("tags", self._training.vocabulary.positions_in("interests"))
-        copies = [f"transform(tags, tag -> tag + {start})" for start in (first, first + n_tags)]
-        rows = rows.selectExpr("label", f"concat(column_positions, {', '.join(copies)}) AS ones")
-        vector = stored_indicators(first + 2 * n_tags, F.col("ones"))
-        return _store_for_fitting(rows.withColumn("features", vector), self._training)
-
-    def _weight_table(self, coefficients: np.ndarray, intercept: float) -> DataFrame:
-        """The dictionaries with the weight of each true indicator, undoing the swap."""
-        index, starts = self._training.index, self._encoding.starts
-        blocks = {
-            column: coefficients[starts[column] : starts[column] + index.n_values(column) + 1]
-            for column in index.columns
-        }
-        copies = coefficients[self._encoding.column_blocks_size :].reshape(2, -1)
-        for tag, half_gain in zip(index.vocabulary, copies.mean(axis=0)):
-            blocks[tag] = np.zeros(3)
-            blocks[tag][index.lookups[tag][FLAG_ON]] += half_gain
-            blocks[tag][index.lookups[tag][FLAG_OFF]] -= half_gain
-            intercept += half_gain
-        blocks[INTERCEPT] = np.array([intercept])
-
-        sizes = [len(block) for block in blocks.values()]
-        weights = pa.table(
-            {
-                "feature": np.repeat(np.array(list(blocks), dtype=object), sizes),
-                "value_index": np.concatenate([np.arange(n, dtype=np.int32) for n in sizes]),
-                "weight": np.concatenate(list(blocks.values())),
-            }
-        )
-        spark = index.table.sparkSession
-        return index.table.join(spark.createDataFrame(weights), ["feature", "value_index"])
-
-
-def fit_one_hot_logistic(training: TrainingSet, penalty: float = ONE_HOT_PENALTY) -> Scorecard:
-    """The main click model."""
-    return OneHotLogistic(training).fit(penalty)
+    return fit_penalties(training, [penalty], max_iterations=max_iterations)[0]
 
 
 def fit_sparse_logistic(
     training: TrainingSet, penalty: float = ONE_HOT_PENALTY, l1_share: float = SPARSE_L1_SHARE
 ) -> Scorecard:
     """The main model with an elastic-net penalty, which sets most weights to exactly 0."""
-    return OneHotLogistic(training).fit(penalty, l1_share)
+    return fit_penalties(training, [penalty], l1_share)[0]
+
+
+def fit_penalties(
+    training: TrainingSet,
+    penalties: Sequence[float],
+    l1_share: float = 0.0,
+    threshold: float = CLICK_THRESHOLD,
+    max_iterations: int = MAX_ITERATIONS,
+) -> list[Scorecard]:
+    """The main model for each of several penalties. The rows are encoded only once."""
+    if min(penalties) <= 0:
+        raise InputError("a penalty must be positive, or rare categories get no finite weight")
+    if training.only_class is not None:
+        return [Scorecard.constant(training.index, training.only_class, threshold)] * len(penalties)
+
+    design = _SparseDesign(training.index)
+    if design.size > MAX_COEFFICIENTS:
+        fits = [_fit_as_table(training, penalty, l1_share, max_iterations) for penalty in penalties]
+    else:
+        with _for_fitting(design.with_stored_vector(training.rows), training) as vectors:
+            solved = [_solve(vectors, penalty, l1_share, max_iterations) for penalty in penalties]
+        fits = [(design.weight_table(fit.coefficients, fit.intercept), fit.notes) for fit in solved]
+    return [Scorecard(weights, training.vocabulary, threshold, notes) for weights, notes in fits]
 
 
 def fit_scaled_logistic(
@@ -144,10 +98,11 @@ def fit_scaled_logistic(
     index = training.index
     if training.only_class is not None:
         return Scorecard.constant(index, training.only_class, threshold)
-    vectors = VectorLayout.of_indexes(index).with_stored_vector(index.encode(training.rows))
-    coefficients, intercept, notes = _fit_vectors(_store_for_fitting(vectors, training), penalty)
-    slopes = dict(zip((*index.columns, *index.vocabulary), coefficients.tolist()))
-    return Scorecard.linear_in_indexes(index, slopes, intercept, threshold, notes)
+    encoded = VectorLayout.of_indexes(index).with_stored_vector(index.encode(training.rows))
+    with _for_fitting(encoded, training) as vectors:
+        fit = _solve(vectors, penalty)
+    slopes = dict(zip((*index.columns, *index.vocabulary), fit.coefficients.tolist()))
+    return Scorecard.linear_in_indexes(index, slopes, fit.intercept, threshold, fit.notes)
 
 
 def active_weights(model: Scorecard) -> DataFrame:
@@ -156,19 +111,72 @@ def active_weights(model: Scorecard) -> DataFrame:
     return model.weights.where(is_active).select("feature", "category", "weight")
 
 
-def _store_for_fitting(vectors: DataFrame, training: TrainingSet) -> DataFrame:
-    """Writes vectors in their stored form to the shared folder, and reads them back as vectors."""
-    spark = vectors.sparkSession
-    folder = work_folder(spark, "vectors")
-    vectors.select("features", "label").write.parquet(folder)
+class _SparseDesign:
+    """Vectors that give the one-hot model with about 13 entries set, instead of 164.
+
+    A tag's two indicators add up to 1 and have the same variance. So its "absent" indicator can be
+    swapped for a second copy of its "present" one: that flips the sign of a coefficient and shifts
+    the intercept, but changes neither the loss nor the penalty. Absent tags then cost nothing.
+    """
+
+    def __init__(self, index: CategoryIndex):
+        self._index = index
+        self._encoding = OneHotEncoding(index)
+        self._first_tag = self._encoding.column_blocks_size
+        self.size = self._first_tag + 2 * len(index.vocabulary)
+
+    def with_stored_vector(self, rows: DataFrame) -> DataFrame:
+        vocabulary = self._index.vocabulary
+        rows = self._encoding.with_column_positions(rows)
+        rows = rows.withColumn("tags", vocabulary.positions_in("interests"))
+        starts = (self._first_tag, self._first_tag + len(vocabulary))
+        copies = ", ".join(f"transform(tags, tag -> tag + {start})" for start in starts)
+        rows = rows.selectExpr("label", f"concat(column_positions, {copies}) AS ones")
+        return rows.withColumn("features", stored_indicators(self.size, F.col("ones")))
+
+    def weight_table(self, coefficients: np.ndarray, intercept: float) -> DataFrame:
+        """The dictionaries with the weight of each true indicator, which undoes the swap."""
+        index, starts = self._index, self._encoding.starts
+        blocks = {
+            column: coefficients[starts[column] : starts[column] + index.n_values(column) + 1]
+            for column in index.columns
+        }
+        half_gains = coefficients[self._first_tag :].reshape(2, len(index.vocabulary)).mean(axis=0)
+        for tag, half_gain in zip(index.vocabulary, half_gains):
+            blocks[tag] = np.zeros(3)
+            blocks[tag][index.lookups[tag][FLAG_ON]] += half_gain
+            blocks[tag][index.lookups[tag][FLAG_OFF]] -= half_gain
+        blocks[INTERCEPT] = np.array([intercept + half_gains.sum()])
+
+        sizes = [len(block) for block in blocks.values()]
+        weights = pa.table(
+            {
+                "feature": np.repeat(np.array(list(blocks), dtype=object), sizes),
+                "value_index": np.concatenate([np.arange(n, dtype=np.int32) for n in sizes]),
+                "weight": np.concatenate(list(blocks.values())),
+            }
+        )
+        spark = index.table.sparkSession
+        return pin(index.table.join(spark.createDataFrame(weights), ["feature", "value_index"]))
+
+
+class _Solution(NamedTuple):
+    coefficients: np.ndarray
+    intercept: float
+    notes: dict[str, Any]
+
+
+@contextmanager
+def _for_fitting(rows: DataFrame, training: TrainingSet) -> Iterator[DataFrame]:
+    """Writes ``features`` in their stored form, and reads them back as weighted vectors."""
     schema = StructType().add("features", VectorUDT()).add("label", "integer")
-    stored = spark.read.schema(schema).parquet(escape_glob(folder))
-    return stored.withColumn("weight", class_weight(F.col("label"))).coalesce(training.max_tasks)
+    with temporarily_stored(rows.select(schema.names), read_as=schema) as vectors:
+        yield vectors.withColumn("weight", class_weight(F.col("label"))).coalesce(training.max_tasks)
 
 
-def _fit_vectors(
+def _solve(
     vectors: DataFrame, penalty: float, l1_share: float = 0.0, max_iterations: int = MAX_ITERATIONS
-) -> tuple[np.ndarray, float, dict[str, Any]]:
+) -> _Solution:
     model = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -179,7 +187,7 @@ def _fit_vectors(
     ).fit(vectors)
     iterations = model.summary.totalIterations
     notes = _report(iterations, converged=iterations < max_iterations)
-    return model.coefficients.toArray(), model.intercept, notes
+    return _Solution(model.coefficients.toArray(), model.intercept, notes)
 
 
 def _fit_as_table(

@@ -9,10 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.times import utc_week
 from clickloom.models.base import ClickModel, TrainingSet
 from clickloom.models.logistic import (
-    OneHotLogistic,
     fit_one_hot_logistic,
+    fit_penalties,
     fit_scaled_logistic,
     fit_sparse_logistic,
 )
@@ -23,9 +24,8 @@ from clickloom.operators.cleaning import clean, learn_statistics
 from clickloom.operators.curves import curve_size, roc_area, score_curve
 from clickloom.operators.frequencies import not_null
 from clickloom.operators.metrics import confusion_counts, with_metrics
-from clickloom.operators.parallelism import side_by_side
-from clickloom.operators.pinning import pin
-from clickloom.functions.times import utc_week
+from clickloom.operators.parallelism import side_by_side, use_all_cores
+from clickloom.operators.pinning import store, temporarily_stored
 from clickloom.sources.tables import small_table
 from clickloom.vocabulary import TagVocabulary
 
@@ -61,7 +61,7 @@ def compare_on_holdout(
 
     def test_scores(name: str) -> DataFrame:
         scored = classifiers[name](training).score(test).withColumn("model_name", F.lit(name))
-        return pin(scored.selectExpr("model_name", "label", "prediction", "margin AS score"))
+        return store(scored.selectExpr("model_name", "label", "prediction", "margin AS score"))
 
     by = ["model_name"]
     scores = reduce(DataFrame.union, side_by_side(test.sparkSession, test_scores, classifiers))
@@ -81,13 +81,13 @@ def cross_validate(
 
     def held_out_scores(fold: int) -> DataFrame:
         is_held_out = F.col("bucket") % n_folds == fold
-        problem = OneHotLogistic(TrainingSet(cleaned.where(~is_held_out), vocabulary))
+        models = fit_penalties(TrainingSet(cleaned.where(~is_held_out), vocabulary), penalties)
         scored = cleaned.where(is_held_out)
         margins = [f"margin_{number}" for number in range(len(penalties))]
-        for penalty, name in zip(penalties, margins):
-            scored = problem.fit(penalty).with_margin(scored, name)
+        for model, name in zip(models, margins):
+            scored = model.with_margin(scored, name)
         scores = F.posexplode(F.array(*margins)).alias("number", "score")
-        return pin(scored.select(F.lit(fold).alias("fold"), "label", scores))
+        return store(scored.select(F.lit(fold).alias("fold"), "label", scores))
 
     by = ["number", "fold"]
     scores = reduce(DataFrame.union, side_by_side(spark, held_out_scores, range(n_folds)))
@@ -123,10 +123,11 @@ def weekly_backtest(impressions: DataFrame, vocabulary: TagVocabulary) -> DataFr
         past = usable.where(received < start)
         week = usable.where((received >= start) & (received < start + timedelta(weeks=1)))
         statistics = learn_statistics(past)
-        model = fit_one_hot_logistic(TrainingSet(pin(clean(past, statistics)), vocabulary))
+        with temporarily_stored(clean(use_all_cores(past), statistics)) as cleaned:
+            model = fit_one_hot_logistic(TrainingSet(cleaned, vocabulary))
         scored = model.with_margin(clean(week, statistics), "score")
         labels = (f"'{monday}' AS week_start", f"{statistics.n_rows}L AS train_rows")
-        return pin(scored.selectExpr(*labels, "label", "score"))
+        return store(scored.selectExpr(*labels, "label", "score"))
 
     by = ["week_start", "train_rows"]
     no_scores = small_table(spark, [], _WEEK_SCORES_SCHEMA)

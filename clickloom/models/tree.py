@@ -15,7 +15,7 @@ from clickloom.functions.literals import mapping
 from clickloom.models.base import ClickModel, TrainingSet
 from clickloom.models.components import PrincipalComponents
 from clickloom.operators.indexing import CategoryIndex
-from clickloom.operators.pinning import pin
+from clickloom.operators.pinning import temporarily_stored
 from clickloom.operators.vectors import VectorLayout
 from clickloom.sources.tables import small_table
 
@@ -148,9 +148,9 @@ def fit_tree(
         return TreeModel(index, components, Node(1, training.n_rows, float(training.only_class)))
 
     features = array_to_vector(F.array(*components.names)).alias("features")
-    points = pin(components.project(encoded).select(features, "label"))
     grower = DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, seed=SPLIT_SEED)
-    grown = grower.fit(points.coalesce(training.max_tasks))
+    with temporarily_stored(components.project(encoded).select("label", *components.names)) as points:
+        grown = grower.fit(points.select(features, "label").coalesce(training.max_tasks))
     return TreeModel(index, components, _read_node(grown._call_java("rootNode"), components.names))
 
 

@@ -1,13 +1,16 @@
 """Turning inflated scores into click probabilities, by Platt scaling (Platt, 1999)."""
 
 import logging
+from collections.abc import Iterator
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.numbers import cross_entropy, sigmoid
 from clickloom.operators.joins import join_measured
-from clickloom.operators.pinning import Measured, pin, pin_counting, pin_measured
+from clickloom.operators.pinning import observe, pin, pin_measured, temporarily_stored
 
 log = logging.getLogger(__name__)
 
@@ -31,25 +34,8 @@ def fit_calibration(rows: DataFrame, group: str) -> DataFrame:
     of the search is a table, so there may be any number of groups of any size.
     """
     counts = [F.count("*").alias("n"), F.sum("label").alias("clicks")]
-    points = pin(rows.groupBy(group, "score").agg(*counts))
-    start = pin_measured(_starting_points(points, group))
-    searching, results = start.frame, []
-    for _ in range(_MAX_PASSES):
-        # Later states are subsets of the first, so its size bounds theirs.
-        state = Measured(searching, start.n_rows, start.n_bytes)
-        trials = join_measured(points, state, group, "inner")
-        stepped, tally = pin_counting(_newton_step(trials, group), searching="NOT done")
-        results.append(stepped.where("done"))
-        searching = stepped.where("NOT done")
-        if not tally["searching"]:
-            break
-    else:
-        log.warning("%d calibrations have not converged", tally["searching"])
-        results.append(searching)
-
-    fitted = results[0]
-    for result in results[1:]:
-        fitted = fitted.unionByName(result)
+    with temporarily_stored(rows.groupBy(group, "score").agg(*counts)) as points:
+        fitted = reduce(DataFrame.union, _finished_searches(points, group))
     return fitted.selectExpr(
         group,
         "n_rows",
@@ -59,6 +45,22 @@ def fit_calibration(rows: DataFrame, group: str) -> DataFrame:
     )
 
 
+def _finished_searches(points: DataFrame, group: str) -> Iterator[DataFrame]:
+    """After each pass, the final state of the groups that it has settled."""
+    state = pin_measured(_starting_points(points, group))
+    for _ in range(_MAX_PASSES):
+        trials = join_measured(points, state, group, "inner")
+        observed, left = observe(_newton_step(trials, group), n_groups="count_if(NOT done)")
+        stepped = pin(observed)
+        yield stepped.where("done")
+        if not left.get["n_groups"]:
+            return
+        # Each state is part of the one before, so the first one's size bounds them all.
+        state = replace(state, frame=stepped.where("NOT done"))
+    log.warning("%d calibrations have not converged", left.get["n_groups"])
+    yield state.frame
+
+
 def _starting_points(points: DataFrame, group: str) -> DataFrame:
     """The best constant for each group, and the scale on which its scores are standardised."""
     moments = points.groupBy(group).agg(

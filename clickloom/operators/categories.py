@@ -52,6 +52,9 @@ def category_sums(
         F.posexplode(categories).alias("place", "category"),
         *(value.alias(name) for name, value in measures.items()),
     )
+    # An empty pair for the intercept makes sure of the null categories when there are no rows.
+    no_row = ["0", "NULL", *("0" for _ in measures)]
+    pairs = pairs.union(rows.sparkSession.range(1, numPartitions=1).selectExpr(*no_row))
     # Tags follow the columns in the list, and have a null feature until the next step.
     place = F.least("place", F.lit(len(columns) + 1)).alias("place")
     seen = pairs.groupBy(place, "category").agg(*(F.sum(name).alias(name) for name in measures))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.errors import InputError
 from clickloom.functions.text import quoted
-from clickloom.operators.pinning import pin
+from clickloom.operators.pinning import store
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -43,8 +43,8 @@ def label_first(rows: DataFrame, label: Column, drop: Sequence[str] = ()) -> Dat
 def with_row_ids(rows: DataFrame, name: str = "generated_id") -> DataFrame:
     """Gives each row, exact copies too, a unique id.
 
-    The result is pinned. Ids that are computed again on each read may land on other rows.
+    The result is stored. Ids that are computed again on each read may land on other rows.
     """
     if name in rows.columns:
         raise InputError(f"the input already has a column {name}")
-    return pin(rows.select(F.monotonically_increasing_id().alias(name), "*"))
+    return store(rows.select(F.monotonically_increasing_id().alias(name), "*"))

@@ -29,8 +29,8 @@ class CategoryIndex:
     The result equals that of ``pyspark.ml``'s ``StringIndexer``, but the dictionaries are ranked
     and kept as a table, so a feature such as the price may have any number of values.
 
-    ``table`` has ``feature``, ``category``, ``value_index`` and ``n_rows``, and ``n_clicks`` if it
-    was fitted with a label. Each feature's last row has a null category.
+    ``table`` has ``feature``, ``category``, ``value_index`` and ``n_rows``. Each feature's last
+    row has a null category.
     """
 
     def __init__(
@@ -42,17 +42,19 @@ class CategoryIndex:
 
     @classmethod
     def fit(
-        cls,
-        rows: DataFrame,
-        columns: Sequence[str],
-        vocabulary: TagVocabulary = NO_TAGS,
-        label: str | None = None,
+        cls, rows: DataFrame, columns: Sequence[str], vocabulary: TagVocabulary = NO_TAGS
     ) -> Self:
         """Learns the dictionaries of all columns, and of each tag's flag, in one pass."""
-        measures = {"n_clicks": F.col(label)} if label else {}
-        counts = pin_measured(category_sums(rows, columns, vocabulary, measures))
+        return cls.from_counts(category_sums(rows, columns, vocabulary), columns, vocabulary)
+
+    @classmethod
+    def from_counts(
+        cls, counts: DataFrame, columns: Sequence[str], vocabulary: TagVocabulary
+    ) -> Self:
+        """Numbers the result of ``category_sums``, and keeps its measures in the table."""
         order = [F.isnull("category"), F.desc("n_rows"), F.col("category")]
-        return cls(rank_within(counts, "feature", order, "value_index"), columns, vocabulary)
+        table = rank_within(pin_measured(counts), "feature", order, "value_index")
+        return cls(table, columns, vocabulary)
 
     @classmethod
     def load(
@@ -99,7 +101,7 @@ class CategoryIndex:
         sums = sums.agg(F.sum(n_rows), F.sum(n_rows * index), F.sum(n_rows * index * index))
         scaled = dict.fromkeys(self.columns, F.lit(0.0))
         for column, count, first, second in sums.collect():
-            mean = first / count
+            mean = first / max(count, 1)
             if (squares := second - first * mean) > 0:
                 deviation = (squares / (count - 1)) ** 0.5
                 scaled[column] = (F.col(index_name(column)) - mean) / deviation

@@ -1,13 +1,19 @@
-"""Intermediate results that are computed once and outlive the loss of an executor."""
+"""Intermediate results that are computed once and outlive the loss of an executor.
 
+Aggregates are *pinned*, that is checkpointed. Tables with a row for each input row are *stored* as
+Parquet, which takes a sixth of the space, and their folders are removed once they have served.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from clickloom.functions.text import quoted
-from clickloom.sources.storage import shared_folder
+from clickloom.sources.storage import ScratchFolder, escape_glob, shared_folder
 
 _FIELD_OVERHEAD_BYTES = 16
 
@@ -21,29 +27,44 @@ class Measured:
     n_bytes: int
 
 
+def observe(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """Has the next pass over the rows also compute some named SQL aggregates."""
+    observation = Observation()
+    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+    return rows.observe(observation, *columns), observation
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Computes the rows now and checkpoints them in the shared folder."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def pin_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
-    """Pins the rows and, in the same pass, counts those that meet each named SQL condition."""
-    return _pin_observing(rows, {name: f"count_if({test})" for name, test in conditions.items()})
-
-
 def pin_measured(rows: DataFrame) -> Measured:
     """Pins the rows and, in the same pass, measures them."""
     row_bytes = " + ".join(_field_bytes(field) for field in rows.schema)
-    metrics = {"n_rows": "count(*)", "n_bytes": f"coalesce(sum({row_bytes}), 0)"}
-    frame, size = _pin_observing(rows, metrics)
-    return Measured(frame, **size)
+    observed, size = observe(rows, n_rows="count(*)", n_bytes=f"coalesce(sum({row_bytes}), 0)")
+    return Measured(pin(observed), **size.get)
 
 
-def _pin_observing(rows: DataFrame, metrics: dict[str, str]) -> tuple[DataFrame, dict[str, int]]:
-    observation = Observation()
-    columns = [F.expr(f"{metric} AS {name}") for name, metric in metrics.items()]
-    return pin(rows.observe(observation, *columns)), observation.get
+def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Computes the rows now and keeps them until the application ends."""
+    return _write(rows, ScratchFolder(rows.sparkSession), rows.schema, partition_by)
+
+
+@contextmanager
+def temporarily_stored(rows: DataFrame, read_as: StructType | None = None) -> Iterator[DataFrame]:
+    """Computes the rows now and keeps them until the block ends."""
+    with ScratchFolder(rows.sparkSession) as folder:
+        yield _write(rows, folder, read_as or rows.schema)
+
+
+def _write(
+    rows: DataFrame, folder: ScratchFolder, schema: StructType, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder.path, mode="append")
+    stored = rows.sparkSession.read.schema(schema).parquet(escape_glob(folder.path))
+    return stored.select(*map(quoted, schema.names)) if partition_by else stored
 
 
 def _field_bytes(field: StructField) -> str:

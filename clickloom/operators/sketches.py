@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.literals import constant
+from clickloom.operators.pinning import pin
 
 ALL_PERIODS = "all"
 
@@ -35,13 +36,14 @@ def distinct_counts(rows: DataFrame, columns: Sequence[str], period: str) -> Dat
 
     merges = [merged(column) for column in columns]
     lanes = rows.groupBy(period, _lane()).agg(*map(sketched, columns))
-    label = F.when(F.grouping(period) == 1, ALL_PERIODS).otherwise(F.col(period).cast("string"))
-    periods = lanes.rollup(period).agg(label.alias("label"), *merges)
-    return periods.unpivot("label", list(columns), "column_name", "summary").select(
+    periods = pin(lanes.groupBy(F.col(period).cast("string")).agg(*merges))
+    whole = periods.agg(F.lit(ALL_PERIODS), *merges)
+    summaries = periods.union(whole).unpivot(period, list(columns), "column_name", "summary")
+    return summaries.select(
         "column_name",
-        F.col("label").alias(period),
-        "summary.n_values",
-        F.hll_sketch_estimate("summary.sketch").alias("approx_distinct"),
+        period,
+        F.zeroifnull("summary.n_values").alias("n_values"),
+        F.zeroifnull(F.hll_sketch_estimate("summary.sketch")).alias("approx_distinct"),
     )
 
 

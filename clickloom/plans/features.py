@@ -11,7 +11,7 @@ from clickloom.functions.times import hour_of_day
 from clickloom.models.components import PrincipalComponents
 from clickloom.operators.cleaning import FEATURE_COLUMNS
 from clickloom.operators.indexing import CategoryIndex, index_name
-from clickloom.operators.pinning import pin
+from clickloom.operators.pinning import store
 from clickloom.operators.tags import multi_hot
 from clickloom.operators.vectors import (
     OneHotEncoding,
@@ -259,7 +259,7 @@ def pca_tag_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_project_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned row's vector of category indexes, reduced to ten principal components."""
-    cleaned = pin(cleaned_history(spark, data_dir))
+    cleaned = store(cleaned_history(spark, data_dir))
     index = CategoryIndex.fit(cleaned, FEATURE_COLUMNS, read_vocabulary(spark, data_dir))
     encoded = index.encode(cleaned)
     components = PrincipalComponents.fit(encoded, VectorLayout.of_indexes(index))

@@ -9,7 +9,7 @@ from clickloom.models.base import TrainingSet
 from clickloom.models.scorecard import Scorecard
 from clickloom.operators.cleaning import clean, learn_statistics
 from clickloom.operators.parallelism import use_all_cores
-from clickloom.operators.pinning import pin
+from clickloom.operators.pinning import store
 from clickloom.operators.splitting import parts, with_split
 from clickloom.sources.tables import read_table, read_vocabulary
 
@@ -40,7 +40,7 @@ def split_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout(spark: SparkSession, data_dir: str) -> Holdout:
     """Cleans and splits the impressions once, for a fit that reads them several times."""
-    rows = pin(split_history(spark, data_dir))
+    rows = store(split_history(spark, data_dir), partition_by=["split_part"])
     return Holdout(rows, TrainingSet(parts(rows).train, read_vocabulary(spark, data_dir)))
 
 

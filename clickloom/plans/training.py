@@ -12,7 +12,7 @@ from clickloom.models.base import ClickModel, TrainingSet
 from clickloom.models.store import load_model, save_model
 from clickloom.models.tree import fit_tree
 from clickloom.operators.cleaning import clean_batch
-from clickloom.operators.pinning import pin
+from clickloom.operators.pinning import store
 from clickloom.operators.splitting import parts
 from clickloom.plans import sql
 from clickloom.plans.inputs import holdout, split_history
@@ -123,7 +123,7 @@ def holdout_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three penalties on three folds of the training part. The best one's model is saved."""
-    rows = pin(parts(split_history(spark, data_dir)).train)
+    rows = store(parts(split_history(spark, data_dir)).train)
     result = selection.cross_validate(rows, read_vocabulary(spark, data_dir), _CANDIDATE_PENALTIES)
     save_model(spark, result.model, work_folder(spark, "tuned-model"))
     return result.folds
@@ -136,7 +136,7 @@ def weekly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_once_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
-    """The training part, not pinned, for a model that needs nothing but the dictionaries."""
+    """The training part, not stored, for a model that needs nothing but the dictionaries."""
     return TrainingSet(parts(split_history(spark, data_dir)).train, read_vocabulary(spark, data_dir))
 
 

@@ -1,9 +1,10 @@
-"""Paths on whatever file system the Spark session can reach. Nothing here deletes anything."""
+"""Paths on whatever file system the Spark session can reach."""
 
 import posixpath
 import re
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,26 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+class ScratchFolder:
+    """A folder that this object makes under a new name, and the only thing the library removes.
+
+    It goes at the end of its ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.path = work_folder(spark, "scratch")
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)

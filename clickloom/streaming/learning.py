@@ -90,7 +90,7 @@ class LogisticRefresh(StreamJob):
         return stream.writeStream.foreachBatch(self._learn)
 
     def result(self) -> DataFrame:
-        """The current weights, with their precision and their ``n_rows`` in the last batch."""
+        """The current weights, each with its precision and the ``n_rows`` it has learned from."""
         if self._table.batches():
             return self._table.read()
         return self._initial.weights.selectExpr(

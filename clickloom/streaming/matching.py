@@ -6,6 +6,8 @@ just the days that it can match. Either side may be any amount late, and a batch
 grow with the history.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -62,20 +64,22 @@ class ScoreMatching(StreamJob):
         return self._matches.read()
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        folder = f"{self._log}/batch={batch_id}"
         day = floor_divide(F.col("micros"), SECONDS_PER_DAY * MICROS_PER_SECOND)
-        batch.withColumn("day", day).write.partitionBy("day").parquet(folder, mode="overwrite")
+        writer = batch.withColumns({"day": day, "batch": F.lit(batch_id)}).write
+        # A replayed batch replaces just its own folders.
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
+        writer.partitionBy("day", "batch").parquet(self._log)
 
-        written = glob(self.spark, f"{escape_glob(folder)}/day=*")
-        if days := {int(path.rsplit("=", 1)[1]) for path in written}:
+        written = glob(self.spark, f"{escape_glob(self._log)}/day=*/batch={batch_id}")
+        if days := {int(path.split("/")[-2].removeprefix("day=")) for path in written}:
             self._matches.append(batch_id, self._new_pairs(self._logged_near(days), batch_id))
 
     def _logged_near(self, days: set[int]) -> DataFrame:
         """The logged rows of all days that can hold a partner for a row of these days."""
-        reach = -(-self._max_delay // SECONDS_PER_DAY)
-        near = sorted({day + offset for day in days for offset in range(-reach, reach + 1)})
-        logged = self.spark.read.schema(_LOG_SCHEMA).parquet(escape_glob(self._log))
-        return logged.where(F.col("day").isin(near))
+        reach = math.ceil(self._max_delay / SECONDS_PER_DAY)
+        near = {str(day + offset) for day in days for offset in range(-reach, reach + 1)}
+        reader = self.spark.read.schema(_LOG_SCHEMA).option("basePath", self._log)
+        return reader.parquet(f"{escape_glob(self._log)}/day={{{','.join(sorted(near))}}}")
 
     def _new_pairs(self, logged: DataFrame, batch_id: int) -> DataFrame:
         """The pairs that this batch completes. Each pair has exactly one such batch."""

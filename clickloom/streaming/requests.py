@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom.functions.fields import predicted_label
-from clickloom.jobs.ingest import parse_feed
+from clickloom.jobs.ingest import parsed_feed
 from clickloom.models.base import ClickModel
 from clickloom.operators.cleaning import clean
 from clickloom.operators.statistics import CleaningStatistics
@@ -39,10 +39,10 @@ class FeedIngestion(StreamJob):
         return self._broken.read()
 
     def _store(self, lines: DataFrame, batch_id: int) -> None:
-        feed = parse_feed(lines, self._fields)
-        self._records.append(batch_id, feed.records)
-        if feed.n_broken:
-            self._broken.append(batch_id, feed.broken)
+        with parsed_feed(lines, self._fields) as feed:
+            self._records.append(batch_id, feed.records)
+            if feed.n_broken:
+                self._broken.append(batch_id, feed.broken)
 
 
 class RequestScoring(StreamJob):

@@ -1,0 +1,4 @@
+import os
+
+# The brute-force fits multiply small matrices, for which more threads only get in Spark's way.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

@@ -74,6 +74,25 @@ class Encoder:
         return vectors
 
 
+class History:
+    """Cleaned rows, their two parts, and the dictionaries of the training part."""
+
+    def __init__(self, raw: list[dict], tags: list[str], key: str = "row_id"):
+        self.rows = clean(raw, tags)
+        self.train = [row for row in self.rows if bucket(row[key]) < 80]
+        self.test = [row for row in self.rows if bucket(row[key]) >= 80]
+        self.encoder = Encoder(self.train, tags)
+
+
+def one_hot_probabilities(
+    train: list[dict], rows: list[dict], tags: list[str], penalty=0.0275, l1_share=0.0
+) -> np.ndarray:
+    """What the main model, fitted exactly to ``train``, gives ``rows``."""
+    encoder = Encoder(train, tags)
+    model = Logistic(encoder.one_hot(train), labels(train), penalty, l1_share)
+    return model.probabilities(encoder.one_hot(rows))
+
+
 def labels(rows: list[dict]) -> np.ndarray:
     return np.array([row["label"] for row in rows])
 

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 TABLES = (
@@ -45,6 +46,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def by_row_id(frame: DataFrame, *columns: str) -> np.ndarray:
+    """One column as a vector, or several as a matrix, in the order of ``row_id``."""
+    values = frame.select("row_id", *columns).toArrow().sort_by("row_id").drop_columns("row_id")
+    return np.column_stack(values.columns) if len(columns) > 1 else values[0].to_numpy()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]):
     """The same rows in any order; doubles may differ in their last digits."""
     actual, expected = (

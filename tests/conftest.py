@@ -1,11 +1,13 @@
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators import joins, lookups, ordering
+from clickloom.plans.inputs import Holdout, holdout
 from clickloom.sources.tables import small_table
-from tests import made_up
+from tests import brute_force, made_up
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +57,35 @@ def history_dir(spark, tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("history"), tables)
 
 
+@pytest.fixture(scope="session")
+def history(spark, history_dir) -> Holdout:
+    """The impressions of ``history_dir``, cleaned and split by Spark."""
+    return holdout(spark, history_dir)
+
+
+@pytest.fixture(scope="session")
+def plain_history() -> brute_force.History:
+    """The same impressions, cleaned, split and encoded in plain Python."""
+    return brute_force.History(made_up.history(), made_up.TAGS)
+
+
+@pytest.fixture
+def for_each(subtests) -> Callable[[Iterable[str], Callable[[str], None]], None]:
+    """Runs a check as one subtest per name, several at a time.
+
+    A small query spends most of its time being planned, on one core.
+    """
+
+    def run(names: Iterable[str], check: Callable[[str], None]) -> None:
+        with ThreadPoolExecutor(6) as pool:
+            outcomes = {name: pool.submit(check, name) for name in names}
+        for name, outcome in outcomes.items():
+            with subtests.test(name):
+                outcome.result()
+
+    return run
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch) -> None:
     """Lowers every size limit, so that small tables take the paths meant for very large ones."""

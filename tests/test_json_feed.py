@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickloom.errors import InputError
-from clickloom.jobs.ingest import field_report, ingest, parse_feed
+from clickloom.jobs.ingest import field_report, ingest, parsed_feed
 from clickloom.sources.json_feed import parse_lines, read_lines
 from tests.compare import assert_same_rows
 
@@ -107,9 +107,11 @@ def test_ingest_replaces_its_table_and_quarantines_broken_lines(spark, lines, tm
 
 def test_a_field_that_is_always_null_is_not_a_missing_one(lines):
     feed = lines(['{"os":null,"size":"wide"}'])
-    assert parse_feed(feed, FIELDS, required=["os", "size"]).n_records == 1
-    with pytest.raises(InputError, match="fields: timestamp, label"):
-        parse_feed(feed, FIELDS, required=["os", "timestamp", "label"])
+    with parsed_feed(feed, FIELDS, required=["os", "size"]) as parsed:
+        assert parsed.n_records == 1
+    incomplete = parsed_feed(feed, FIELDS, required=["os", "timestamp", "label"])
+    with pytest.raises(InputError, match="fields: timestamp, label"), incomplete:
+        pass
 
 
 def test_reading_a_folder_takes_its_json_files(spark, tmp_path):

@@ -15,31 +15,30 @@ STATEMENTS = {
 }
 
 
-def check(spark, name: str, folder: str) -> None:
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+@pytest.fixture
+def compare(spark, for_each):
+    def run(names, folder: str) -> None:
+        for_each(names, lambda n: assert_matches_sql(QUERIES[n](spark, folder), STATEMENTS[n], folder))
 
+    return run
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_logs(spark, name):
-    check(spark, name, data_dir("sf0.001"))
 
+def test_on_the_logs(compare):
+    compare(STATEMENTS, data_dir("sf0.001"))
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
 
+def test_on_odd_rows(compare, odd_dir):
+    compare(STATEMENTS, odd_dir)
 
-@pytest.mark.parametrize(
-    "name", ["cleaning_statistics", "clean_with_saved_statistics", "stream_cleaning_statistics"]
-)
-def test_where_a_system_passes_the_production_threshold(spark, name):
-    check(spark, name, data_dir("sf0.1"))
+
+def test_where_a_system_passes_the_production_threshold(compare):
+    names = ["cleaning_statistics", "clean_with_saved_statistics", "stream_cleaning_statistics"]
+    compare(names, data_dir("sf0.1"))
 
 
 @pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize(
-    "name",
-    [
+def test_on_the_paths_for_huge_tables(compare, odd_dir):
+    names = [
         "apply_category_index",
         "category_index",
         "clean_os",
@@ -51,7 +50,5 @@ def test_where_a_system_passes_the_production_threshold(spark, name):
         "score_requests",
         "stream_prediction_join_back",
         "stream_score_requests",
-    ],
-)
-def test_on_the_paths_for_huge_tables(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+    ]
+    compare(names, odd_dir)

@@ -10,9 +10,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from clickloom.errors import InputError
+from clickloom.operators.pinning import store, temporarily_stored
 from clickloom.sources.csv_folder import read_csv, write_csv
 from clickloom.sources.merged_table import MergedTable
-from clickloom.sources.storage import shared_folder, work_folder
+from clickloom.sources.storage import exists, shared_folder, work_folder
 from clickloom.sources.tables import replace_table
 from tests.compare import assert_same_rows
 
@@ -96,6 +97,16 @@ def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "") in first
 
 
+def test_a_temporary_table_takes_only_its_own_folder_with_it(spark):
+    kept = store(spark.range(3))
+    with pytest.raises(ZeroDivisionError), temporarily_stored(kept) as temporary:
+        files = temporary.inputFiles()
+        raise ZeroDivisionError
+    assert files
+    assert not any(exists(spark, path) for path in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
