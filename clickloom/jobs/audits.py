@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from clickloom.defaults import CLICK_THRESHOLD
 from clickloom.functions.fields import predicted_label, size_label
+from clickloom.functions.numbers import ratio
 from clickloom.models.base import ClickModel
-from clickloom.operators.cleaning import RAW_COLUMNS, clean
+from clickloom.models.scorecard import Scorecard
+from clickloom.operators.categories import INTERCEPT, category_sums
+from clickloom.operators.cleaning import FEATURE_COLUMNS, RAW_COLUMNS, clean
 from clickloom.operators.columns import label_first
 from clickloom.operators.curves import ranking_quality, score_curve
 from clickloom.operators.joins import join_salted
@@ -51,6 +54,25 @@ def click_forecast(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def weight_coverage(cleaned: DataFrame, model: Scorecard) -> DataFrame:
+    """For each feature, the categories and rows that the model has no weight of their own for.
+
+    These are scored with the feature's fallback weight, or with 0. A growing share means that the
+    model is getting stale.
+    """
+    counts = category_sums(cleaned, FEATURE_COLUMNS, model.vocabulary)
+    listed = model.weights.selectExpr("feature", "category", "true AS is_listed")
+    features = counts.where(F.col("feature") != INTERCEPT)
+    joined = features.join(listed, ["feature", "category"], "left")
+    unlisted_rows = F.expr("sum(IF(is_listed, 0, n_rows))")
+    return joined.groupBy("feature").agg(
+        F.count("category").alias("n_categories"),
+        (F.count("category") - F.count("is_listed")).alias("unlisted_categories"),
+        unlisted_rows.alias("fallback_rows"),
+        ratio(unlisted_rows, F.sum("n_rows")).alias("fallback_share"),
+    )
+
+
 def statistics_skew(
     requests: DataFrame, model: ClickModel, batch: CleaningStatistics, saved: CleaningStatistics
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.errors import InputError
@@ -81,7 +81,7 @@ def ingest(
 
 
 def line_report(lines: DataFrame, by: Sequence[str] = ("file_name",)) -> DataFrame:
-    """For each file, its blank and broken lines, and its records that are mistyped or lack an os."""
+    """Each file's blank and broken lines, and its records that are mistyped or lack an os."""
     status = F.col("status")
     return (
         parse_lines(use_all_cores(lines), ("os", *_TYPED_FIELDS))
@@ -101,27 +101,21 @@ def line_report(lines: DataFrame, by: Sequence[str] = ("file_name",)) -> DataFra
 
 def field_report(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every top-level field of the records, with the type that fits all its values."""
-    json_type = F.substring_index(F.schema_of_variant("value"), "<", 1).alias("json_type")
-    seen = record_fields(use_all_cores(lines), by).select(*by, "field_name", json_type)
-    kind = F.col("json_type")
-    n_values = F.count_if(kind != "VOID")
-
-    def all_are(test: Column) -> Column:
-        return F.count_if(test) == n_values
-
+    fields = record_fields(use_all_cores(lines), by)
+    counts = fields.groupBy(*by, "field_name", F.schema_of_variant("value").alias("type")).count()
+    kind = F.nullif(F.regexp_extract("type", "^[A-Z]+", 0), F.lit("VOID"))
     inferred_type = (
-        F.when(n_values == 0, "string")
-        .when(all_are(kind == "BIGINT"), "bigint")
-        .when(all_are(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")), "double")
-        .when(all_are(kind == "BOOLEAN"), "boolean")
-        .when(all_are(kind == "ARRAY"), "array")
-        .when(all_are(kind == "OBJECT"), "struct")
+        F.when(F.every(kind == "BIGINT"), "bigint")
+        .when(F.every(kind.isin("BIGINT", "DECIMAL", "DOUBLE")), "double")
+        .when(F.every(kind == "BOOLEAN"), "boolean")
+        .when(F.every(kind == "ARRAY"), "array")
+        .when(F.every(kind == "OBJECT"), "struct")
         .otherwise("string")
     )
-    return seen.groupBy(*by, "field_name").agg(
+    return counts.groupBy(*by, "field_name").agg(
         inferred_type.alias("inferred_type"),
-        F.count("*").alias("n_present"),
-        (F.count("*") - n_values).alias("n_null"),
+        F.sum("count").alias("n_present"),
+        F.sum(F.when(kind.isNull(), F.col("count")).otherwise(0)).alias("n_null"),
     )
 
 

@@ -93,7 +93,8 @@ def _with_newton_moves(terms: DataFrame) -> DataFrame:
     target = ratio(shrunk, F.expr(_RESISTANCE))
     move = F.when(F.expr("stiffness + friction > 0"), target - F.col("weight")).otherwise(0.0)
 
-    side_effect = terms.where(f"NOT {is_intercept}").agg(F.sum(F.col("curvature") * move)).first()[0]
+    others = terms.where(f"NOT {is_intercept}")
+    side_effect = others.agg(F.sum(F.col("curvature") * move)).first()[0]
     intercept_move = -(pull + side_effect) / resistance
     return terms.withColumn("move", F.when(F.expr(is_intercept), intercept_move).otherwise(move))
 

@@ -39,9 +39,9 @@ log = logging.getLogger(__name__)
 # This many take 32 MB each. A larger model is fitted as a table instead.
 MAX_COEFFICIENTS = 4_000_000
 
-# How far the standardised coefficients may end from the optimum. With an L2 penalty, that distance
-# is at most the gradient's length over the penalty. Probabilities then differ by about 0.0005.
-_COEFFICIENT_ERROR = 0.003
+# The standardised coefficients end within the gradient's length, over the L2 penalty, of the
+# optimum. At the default penalty that keeps probabilities within about 0.0005 of the optimum's.
+_GRADIENT_TOLERANCE = 1e-4
 
 # A fit as a table stops when a step lowers the objective by less than this share.
 _SMALLEST_GAIN = 1e-6
@@ -171,7 +171,8 @@ def _for_fitting(rows: DataFrame, training: TrainingSet) -> Iterator[DataFrame]:
     """Writes ``features`` in their stored form, and reads them back as weighted vectors."""
     schema = StructType().add("features", VectorUDT()).add("label", "integer")
     with temporarily_stored(rows.select(schema.names), read_as=schema) as vectors:
-        yield vectors.withColumn("weight", class_weight(F.col("label"))).coalesce(training.max_tasks)
+        weighted = vectors.withColumn("weight", class_weight(F.col("label")))
+        yield weighted.coalesce(training.max_tasks)
 
 
 def _solve(
@@ -183,7 +184,7 @@ def _solve(
         regParam=penalty,
         elasticNetParam=l1_share,
         maxIter=max_iterations,
-        tol=_COEFFICIENT_ERROR * penalty * max(1 - l1_share, 0.01),
+        tol=_GRADIENT_TOLERANCE,
     ).fit(vectors)
     iterations = model.summary.totalIterations
     notes = _report(iterations, converged=iterations < max_iterations)

@@ -19,7 +19,7 @@ _THRESHOLD = 0.5
 def with_parameters(sums: DataFrame, feature: str, amount: str) -> DataFrame:
     """Adds ``log_prior`` and ``log_theta`` to one row for each ``label`` that occurs and feature.
 
-    ``amount`` is the feature's unweighted sum over the label's rows, and ``class_rows`` counts them.
+    ``amount`` is the feature's unweighted sum over the label's ``class_rows`` rows.
     """
     weight = class_weight(F.col("label"))
     class_mass = weight * F.col("class_rows") + 1
@@ -28,7 +28,10 @@ def with_parameters(sums: DataFrame, feature: str, amount: str) -> DataFrame:
     all_features = F.sum(feature_mass).over(Window.partitionBy("label"))
     # There are at most two rows per feature, so one task does without the windows' shuffles.
     return sums.repartition(1).withColumns(
-        {"log_prior": F.ln(class_mass / all_classes), "log_theta": F.ln(feature_mass / all_features)}
+        {
+            "log_prior": F.ln(class_mass / all_classes),
+            "log_theta": F.ln(feature_mass / all_features),
+        }
     )
 
 

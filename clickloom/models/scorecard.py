@@ -89,13 +89,17 @@ class Scorecard(ClickModel):
 
     def with_margin(self, cleaned: DataFrame, name: str = "margin") -> DataFrame:
         """Adds the sum of a row's weights."""
-        wanted = {f"_{c}_weight": (self.lookups[c], category_of(cleaned, c)) for c in FEATURE_COLUMNS}
+        wanted = {
+            f"_{column}_weight": (self.lookups[column], category_of(cleaned, column))
+            for column in FEATURE_COLUMNS
+        }
         weighted, column_weights = look_up(cleaned, wanted), F.expr(" + ".join(wanted))
 
         # Start from a row without any tag, and correct for the few that this row has.
         flags = {tag: self.lookups[tag] for tag in self.vocabulary}
         untagged = self.lookups[INTERCEPT].default + sum(flag[FLAG_OFF] for flag in flags.values())
-        gain = mapping({tag: flag[FLAG_ON] - flag[FLAG_OFF] for tag, flag in flags.items()}, "double")
+        gains = {tag: flag[FLAG_ON] - flag[FLAG_OFF] for tag, flag in flags.items()}
+        gain = mapping(gains, "double")
         other_weights = F.aggregate(
             "interests",
             F.lit(float(untagged)),

@@ -63,10 +63,12 @@ def compare_on_holdout(
         scored = classifiers[name](training).score(test).withColumn("model_name", F.lit(name))
         return store(scored.selectExpr("model_name", "label", "prediction", "margin AS score"))
 
-    by = ["model_name"]
-    scores = reduce(DataFrame.union, side_by_side(test.sparkSession, test_scores, classifiers))
+    spark, by = test.sparkSession, ["model_name"]
+    scores = reduce(DataFrame.union, side_by_side(spark, test_scores, classifiers))
     ranking = score_curve(scores, by).groupBy(*by).agg(roc_area().alias("roc_area"))
-    return with_metrics(confusion_counts(scores, by)).join(ranking, by)
+    names = small_table(spark, [(name,) for name in classifiers], "model_name string")
+    counts = names.join(confusion_counts(scores, by), by, "left").fillna(0)
+    return with_metrics(counts).join(ranking, by, "left")
 
 
 def cross_validate(

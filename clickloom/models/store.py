@@ -53,7 +53,7 @@ def save_model(
     statistics: CleaningStatistics | None = None,
     zone: str = "UTC",
 ) -> None:
-    """Saves the classifier, its encodings and its vocabulary in place of the folder's last model."""
+    """Saves the classifier, its encodings and its vocabulary in place of the folder's model."""
     versions = _versions(spark, path)
     number = int(versions[-1].rsplit("-", 1)[1]) + 1 if versions else 1
     folder = posixpath.join(path, f"version-{number:06d}")

@@ -149,7 +149,8 @@ def fit_tree(
 
     features = array_to_vector(F.array(*components.names)).alias("features")
     grower = DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, seed=SPLIT_SEED)
-    with temporarily_stored(components.project(encoded).select("label", *components.names)) as points:
+    projected = components.project(encoded).select("label", *components.names)
+    with temporarily_stored(projected) as points:
         grown = grower.fit(points.select(features, "label").coalesce(training.max_tasks))
     return TreeModel(index, components, _read_node(grown._call_java("rootNode"), components.names))
 

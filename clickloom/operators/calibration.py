@@ -45,6 +45,13 @@ def fit_calibration(rows: DataFrame, group: str) -> DataFrame:
     )
 
 
+def calibrate(rows: DataFrame, curves: DataFrame, group: str) -> DataFrame:
+    """Adds each score's ``probability`` by its group's fitted curve; null for a group without."""
+    parameters = pin_measured(curves.select(group, "slope", "intercept"))
+    probability = sigmoid(F.expr("intercept + slope * score")).alias("probability")
+    return join_measured(rows, parameters, group, "left").select(*rows.columns, probability)
+
+
 def _finished_searches(points: DataFrame, group: str) -> Iterator[DataFrame]:
     """After each pass, the final state of the groups that it has settled."""
     state = pin_measured(_starting_points(points, group))

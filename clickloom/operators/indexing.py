@@ -79,7 +79,7 @@ class CategoryIndex:
         return self.lookups[feature].default
 
     def inverted_tags(self) -> list[str]:
-        """The tags that most rows have. Their index is 1 for absent, where others' is for present."""
+        """The tags that most rows have, and whose index is therefore 1 where they are absent."""
         return [tag for tag in self.vocabulary if self.lookups[tag][FLAG_OFF]]
 
     def encode(self, rows: DataFrame, unseen: Literal["keep", "error"] = "keep") -> DataFrame:

@@ -32,7 +32,7 @@ def confusion_counts(rows: DataFrame, by: Sequence[Column | str] = ()) -> DataFr
 
 def confusion_cells(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The four counts as four rows of ``actual``, ``predicted`` and ``n_rows``."""
-    cells = ", ".join(f"{actual}, {predicted}, {name}" for name, (actual, predicted) in CELLS.items())
+    cells = ", ".join(f"{actual}, {guess}, {name}" for name, (actual, guess) in CELLS.items())
     return counts.selectExpr(*by, f"stack({len(CELLS)}, {cells}) AS (actual, predicted, n_rows)")
 
 

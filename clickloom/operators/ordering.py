@@ -45,7 +45,9 @@ def range_bounds(rows: DataFrame, column: str) -> list[float]:
     return sorted(set(rows.approxQuantile(column, shares, 0.5 / n_ranges)))
 
 
-def search_sorted(rows: DataFrame, bounds: str, value: str, max_bounds: int, name: str) -> DataFrame:
+def search_sorted(
+    rows: DataFrame, bounds: str, value: str, max_bounds: int, name: str
+) -> DataFrame:
     """Adds the number of elements of the ascending array ``bounds`` that are at most ``value``.
 
     The binary search is unrolled into one projection per step, so it stays in generated code.

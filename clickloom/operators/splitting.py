@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.defaults import SPLIT_SEED, TRAIN_PERCENT
+from clickloom.operators.frequencies import not_null
 
 TRAIN, TEST = "train", "test"
 
@@ -54,3 +55,24 @@ def split_at_random(
 ) -> Split:
     """Splits a table that has no key. The same files and settings give the same split."""
     return Split(*rows.randomSplit([float(train_percent), 100.0 - train_percent], seed))
+
+
+def leakage(rows: DataFrame, identity: str) -> DataFrame:
+    """How the rows that share an ``identity`` fall into a split, by their number ``n_rows_each``.
+
+    An identity that is in both parts flatters the test metrics. Needs a 0/1 ``label``.
+    """
+    identities = (
+        not_null(rows, identity)
+        .groupBy(identity)
+        .agg(
+            F.count("*").alias("n_rows_each"),
+            F.count_if(F.col("split_part") == TRAIN).alias("n_train"),
+            F.sum("label").alias("n_clicks"),
+        )
+    )
+    return identities.groupBy("n_rows_each").agg(
+        F.count("*").alias("n_ids"),
+        F.expr("count_if(n_train NOT IN (0, n_rows_each)) AS in_both_parts"),
+        F.expr("count_if(n_clicks NOT IN (0, n_rows_each)) AS with_both_labels"),
+    )

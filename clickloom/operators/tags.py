@@ -36,7 +36,7 @@ def tag_counts(rows: DataFrame) -> DataFrame:
 
 
 def multi_hot(rows: DataFrame, key: str) -> DataFrame:
-    """One 0/1 column for each tag that occurs at all, in code-point order, after the unique ``key``.
+    """The unique ``key``, and a 0/1 column for each tag that occurs at all, in code-point order.
 
     ``n_columns`` and ``set_columns``, the numbers of a row's columns that hold 1, say the same in
     sparse form. With more tags than a table can have columns, the result has only that form.

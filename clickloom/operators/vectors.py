@@ -63,7 +63,7 @@ class VectorLayout:
 
     def entries(self) -> Column:
         """A row's non-zero entries in order, as a list of ``entry_no`` and ``entry_value``."""
-        numbers = [_entry(F.lit(place), F.col(name)) for name, place in self.number_places().items()]
+        numbers = [_entry(F.lit(at), F.col(name)) for name, at in self.number_places().items()]
         flags = F.transform(self.flag_places(), lambda place: _entry(place, F.lit(1)))
         if not numbers:
             return F.sort_array(flags)

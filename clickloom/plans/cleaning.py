@@ -20,7 +20,7 @@ LOCAL_ZONE = "Europe/Paris"
 
 
 def clean_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models' table: each impression that has an ``os``, cleaned, with its tag flags as digits."""
+    """The models' table: each impression that has an ``os``, cleaned, with its flags as digits."""
     cleaned = cleaned_history(spark, data_dir)
     wide = with_tag_flags(cleaned, read_vocabulary(spark, data_dir))
     return wide.select(*cleaned.columns, "flags").withColumn("interests", comma_joined("interests"))
@@ -35,6 +35,13 @@ FROM cleaned
 """
 
 
+def clean_requests_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlabelled requests cleaned into a table with one 0/1 column for each vocabulary tag."""
+    cleaned = cleaning.clean_batch(read_table(spark, data_dir, "bid_requests"), ["request_id"])
+    wide = with_tag_flags(cleaned, read_vocabulary(spark, data_dir))
+    return wide.drop("flags").withColumn("interests", comma_joined("interests"))
+
+
 def cleaning_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning learns from the history, as one row. The statistics are also saved."""
     statistics = cleaning.learn_statistics(read_table(spark, data_dir, "impressions"))
@@ -62,7 +69,8 @@ def clean_with_saved_statistics(spark: SparkSession, data_dir: str) -> DataFrame
     cleaned = cleaning.clean(requests, CleaningStatistics.load(spark, path), keep=["request_id"])
     vocabulary = read_vocabulary(spark, data_dir)
     flags = vocabulary.flag_digits(vocabulary.positions_in("interests"))
-    return cleaned.withColumns({"flags": flags, "interests": comma_joined("interests")}).drop("label")
+    texts = {"flags": flags, "interests": comma_joined("interests")}
+    return cleaned.withColumns(texts).drop("label")
 
 
 CLEAN_WITH_SAVED_STATISTICS_SQL = f"""
@@ -140,7 +148,8 @@ FROM impressions WHERE publisher_id IS NOT NULL
 def clean_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's network code, the commonest one where it is missing, and the carrier behind it."""
     rows = read_table(spark, data_dir, "impressions")
-    code = fields.fill_missing(F.col("network"), fields.INVALID_NETWORK, column_mode(rows, "network"))
+    mode = column_mode(rows, "network")
+    code = fields.fill_missing(F.col("network"), fields.INVALID_NETWORK, mode)
     filled = rows.select("row_id", code.alias("network_code"))
     return filled.withColumn("carrier", fields.carrier(F.col("network_code")))
 

@@ -1,11 +1,12 @@
-"""How good the served models are, judged by the logged scores and their outcomes."""
+"""How good the served models are, going by the logged scores and their outcomes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.jobs.audits import quality_by_segment
 from clickloom.operators import curves, metrics
-from clickloom.operators.calibration import fit_calibration
+from clickloom.operators.calibration import calibrate, fit_calibration
+from clickloom.operators.splitting import parts, with_split
 from clickloom.plans import sql
 from clickloom.sources.storage import work_folder
 from clickloom.sources.tables import read_table, replace_table
@@ -126,7 +127,8 @@ candidates AS (
     FROM {_curve_sql()}
 )
 FROM candidates
-QUALIFY row_number() OVER (PARTITION BY model_name, metric ORDER BY f_score DESC, threshold DESC) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY model_name, metric ORDER BY f_score DESC, threshold DESC) = 1
 """
 
 
@@ -151,7 +153,7 @@ FROM placed GROUP BY model_name, decile
 
 
 def publisher_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's counts and ROC area on each publisher's traffic, to find where it ranks badly."""
+    """Each model's counts and ROC area on each publisher's rows, to find where it ranks badly."""
     scores = read_table(spark, data_dir, "score_log")
     impressions = read_table(spark, data_dir, "impressions")
     return quality_by_segment(scores, impressions, "row_id", "publisher_id")
@@ -170,10 +172,24 @@ GROUP BY model_name, publisher_id, n_clicks, n_others
 
 
 def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each model, the logistic curve that turns its inflated scores into click probabilities."""
+    """For each model, the curve that turns its inflated scores into click probabilities."""
     return fit_calibration(_outcomes(spark, data_dir), _MODEL)
 
 
+def calibration_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether recalibration helps: each model's squared error on test rows, before and after."""
+    train, test = parts(with_split(_outcomes(spark, data_dir), "row_id"))
+    calibrated = calibrate(test, fit_calibration(train, _MODEL), _MODEL)
+    return calibrated.groupBy(_MODEL).agg(
+        F.count("*").alias("test_rows"),
+        F.avg("label").alias("click_rate"),
+        F.avg("score").alias("mean_score"),
+        F.avg("probability").alias("mean_probability"),
+        F.expr("avg(pow(score - label, 2)) AS brier_before"),
+        F.expr("avg(pow(probability - label, 2)) AS brier_after"),
+    )
+
+
 def approx_roc_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ROC area from a stored curve of at most 1,000 points, small enough to plot."""
     curve = curves.reduced_curve(_outcomes(spark, data_dir), _MODEL)

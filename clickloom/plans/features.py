@@ -238,13 +238,16 @@ def bucketize_bidfloor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bid floor's bucket between fixed split points, and whether it is above zero."""
     floor = F.col("bidfloor")
     return read_table(spark, data_dir, "impressions").select(
-        "row_id", bucketize(floor, BUCKET_SPLITS).alias("bucket"), binarize(floor).alias("above_zero")
+        "row_id",
+        bucketize(floor, BUCKET_SPLITS).alias("bucket"),
+        binarize(floor).alias("above_zero"),
     )
 
 
 BUCKETIZE_BIDFLOOR_SQL = """
 SELECT row_id,
-    CASE WHEN bidfloor < 0 THEN 0 WHEN bidfloor < 15 THEN 1 WHEN bidfloor >= 15 THEN 2 END AS bucket,
+    CASE WHEN bidfloor < 0 THEN 0 WHEN bidfloor < 15 THEN 1 WHEN bidfloor >= 15 THEN 2 END
+        AS bucket,
     (bidfloor > 0)::INT AS above_zero
 FROM impressions
 """

@@ -11,12 +11,13 @@ from clickloom.sources.storage import work_folder
 from clickloom.sources.tables import read_table
 
 _BOTH_FEEDS_SQL = sql.json_objects(
-    "(SELECT 'history' AS feed, * FROM history_lines UNION ALL SELECT 'request', * FROM request_lines)"
+    """(SELECT 'history' AS feed, * FROM history_lines
+    UNION ALL SELECT 'request', * FROM request_lines)"""
 )
 
 
 def ingest_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history feed as a stored, typed table. Broken lines go to a quarantine table beside it."""
+    """The history feed as a stored, typed table. Broken lines go to a quarantine beside it."""
     lines = read_table(spark, data_dir, "history_lines")
     folder = work_folder(spark, "ingested")
     table = ingest(lines, HISTORY_FIELDS, f"{folder}/records", f"{folder}/quarantine", ["line_id"])
@@ -31,7 +32,7 @@ FROM records
 
 
 def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each delivered file, its blank, broken and mistyped lines and the records without an os."""
+    """Each delivered file's blank, broken and mistyped lines, and its records without an os."""
     return line_report(_both_feeds(spark, data_dir), ["feed", "file_name"])
 
 

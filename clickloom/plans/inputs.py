@@ -15,7 +15,7 @@ from clickloom.sources.tables import read_table, read_vocabulary
 
 
 class Holdout(NamedTuple):
-    """All cleaned impressions with their ``split_part``, and the training part ready for fitting."""
+    """All cleaned impressions with their ``split_part``, and the training part, ready to fit."""
 
     rows: DataFrame
     training: TrainingSet

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.fields import size_label
+from clickloom.functions.fields import click_label, size_label
 from clickloom.operators.columns import with_row_ids
-from clickloom.operators.splitting import split_at_random, with_split
+from clickloom.operators.splitting import leakage, split_at_random, with_split
 from clickloom.plans import sql
 from clickloom.sources.csv_folder import read_csv, write_csv
 from clickloom.sources.storage import work_folder
@@ -24,6 +24,24 @@ FROM impressions
 """
 
 
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions that were delivered again: how many straddle the split or change their label."""
+    split = with_split(read_table(spark, data_dir, "impressions"), "row_id")
+    return leakage(split.withColumn("label", click_label(F.col("label"))), "impression_id")
+
+
+SPLIT_LEAKAGE_SQL = f"""
+SELECT n_rows_each, count(*) AS n_ids, count(*) FILTER (n_parts = 2) AS in_both_parts,
+    count(*) FILTER (n_labels = 2) AS with_both_labels
+FROM (
+    SELECT count(*) AS n_rows_each, count(DISTINCT {sql.bucket("row_id")} < 80) AS n_parts,
+        count(DISTINCT {sql.CLICK}) AS n_labels
+    FROM impressions WHERE impression_id IS NOT NULL GROUP BY impression_id
+)
+GROUP BY n_rows_each
+"""
+
+
 def random_split_unkeyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded random 80/20 split of the requests, which have no key to split by."""
     split = split_at_random(read_table(spark, data_dir, "bid_requests"))

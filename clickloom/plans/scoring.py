@@ -45,7 +45,7 @@ FROM scored JOIN requests USING (row_id) GROUP BY publisher_id
 
 
 def statistics_skew_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many labels change when requests are cleaned with their own statistics, not saved ones."""
+    """How many labels change when requests are cleaned with their own statistics."""
     requests = read_table(spark, data_dir, "bid_requests")
     batch = learn_statistics(requests)
     saved = learn_statistics(read_table(spark, data_dir, "impressions"))
@@ -69,6 +69,24 @@ GROUP BY ALL
 """
 
 
+def model_weight_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each feature, how much of the requests the saved model can only score by a fallback."""
+    cleaned = clean_batch(read_table(spark, data_dir, "bid_requests"))
+    return audits.weight_coverage(cleaned, served_model(spark, data_dir))
+
+
+MODEL_WEIGHT_COVERAGE_SQL = f"""
+WITH {_REQUESTS_SQL},
+{sql.cleaned("cleaned", "requests", "requests")},
+{sql.pairs("pairs", "cleaned")},
+listed AS (SELECT DISTINCT feature, category, true AS is_listed FROM model_weights)
+SELECT feature, count(DISTINCT category) AS n_categories,
+    count(DISTINCT category) FILTER (is_listed IS NULL) AS unlisted_categories,
+    count(*) - count(is_listed) AS fallback_rows, fallback_rows / count(*) AS fallback_share
+FROM pairs LEFT JOIN listed USING (feature, category) GROUP BY feature
+"""
+
+
 def upsert_daily_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of each request's latest prediction, after merging all days into it."""
     statistics = learn_statistics(read_table(spark, data_dir, "impressions"))

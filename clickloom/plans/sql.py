@@ -124,7 +124,8 @@ def indexed(name: str, source_pairs: str) -> str:
     """Pairs with their ``value_index`` from :func:`dictionary`."""
     return f"""{name} AS (
     SELECT row_id, feature, category, coalesce(value_index, n_values, 0) AS value_index
-    FROM {source_pairs} LEFT JOIN dictionary USING (feature, category) LEFT JOIN sizes USING (feature)
+    FROM {source_pairs}
+    LEFT JOIN dictionary USING (feature, category) LEFT JOIN sizes USING (feature)
 )"""
 
 
@@ -133,7 +134,9 @@ def scored(name: str, source: str, history: str) -> str:
     return f"""{cleaned(f"{name}_rows", source, history)},
 {pairs(f"{name}_pairs", f"{name}_rows")},
 {name} AS (
-    WITH weights AS (SELECT feature, category, sum(weight) AS weight FROM model_weights GROUP BY ALL)
+    WITH weights AS (
+        SELECT feature, category, sum(weight) AS weight FROM model_weights GROUP BY ALL
+    )
     SELECT row_id, 1 / (1 + exp(-sum(coalesce(listed.weight, fallback.weight, 0)) - coalesce(
         (SELECT weight FROM weights WHERE feature = 'intercept' AND category IS NULL), 0)
     )) AS probability

@@ -42,7 +42,8 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     model = logistic.fit_one_hot_logistic(holdout(spark, data_dir).training)
     category = F.col("category")
     is_price = (F.col("feature") == "bidfloor") & category.isNotNull()
-    readable = F.when(is_price, F.format_string("%.6f", category.cast("double"))).otherwise(category)
+    price = F.format_string("%.6f", category.cast("double"))
+    readable = F.when(is_price, price).otherwise(category)
     table = model.weights.select(
         "feature",
         "value_index",
@@ -60,7 +61,7 @@ def logistic_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fits the sparse variant of the main model, stores its active weights and scores both parts."""
+    """Fits the main model's sparse variant, stores its active weights and scores both parts."""
     rows, training = holdout(spark, data_dir)
     model = logistic.fit_sparse_logistic(training)
     folder = work_folder(spark, "active-weights")
@@ -85,7 +86,8 @@ def naive_bayes_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     save_model(spark, naive_bayes.fit_naive_bayes(_read_once_training_set(spark, data_dir)), folder)
     requests = clean_batch(read_table(spark, data_dir, "bid_requests"), keep=["request_id"])
     label = predicted_label(F.col("prediction")).alias("label")
-    return load_model(spark, folder).model.score(requests).select("request_id", "probability", label)
+    scored = load_model(spark, folder).model.score(requests)
+    return scored.select("request_id", "probability", label)
 
 
 NAIVE_BAYES_SCORE_REQUESTS_SQL = f"""
@@ -137,7 +139,8 @@ def weekly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_once_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     """The training part, not stored, for a model that needs nothing but the dictionaries."""
-    return TrainingSet(parts(split_history(spark, data_dir)).train, read_vocabulary(spark, data_dir))
+    rows = parts(split_history(spark, data_dir)).train
+    return TrainingSet(rows, read_vocabulary(spark, data_dir))
 
 
 def _scored_parts(model: ClickModel, rows: DataFrame, *details: str) -> DataFrame:

@@ -28,8 +28,12 @@ _DIALECT = {
 def write_csv(rows: DataFrame, path: str) -> None:
     """Writes one CSV part with a header per partition, in place of an earlier output."""
     require_replaceable(rows.sparkSession, path)
-    nested = {field.name: F.to_json(quoted(field.name)) for field in rows.schema if _nested(field)}
-    rows.withColumns(nested).write.options(**_DIALECT).csv(path, mode="overwrite")
+    nested_as_json(rows).write.options(**_DIALECT).csv(path, mode="overwrite")
+
+
+def nested_as_json(rows: DataFrame) -> DataFrame:
+    """Replaces each list, map and struct column by its JSON text."""
+    return rows.withColumns({f.name: F.to_json(quoted(f.name)) for f in rows.schema if _nested(f)})
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

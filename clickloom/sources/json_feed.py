@@ -1,8 +1,8 @@
 """The raw feed: files with one JSON object per line, some of them blank, cut off or mistyped.
 
-Spark's JSON source is too forgiving for it. It turns any value into text for a text field, ignores
-what follows the first object on a line, and makes rows from broken lines. So the files are read as
-text and each line is judged on its own.
+Spark's JSON source is too forgiving for the jobs. It turns any value into text for a text field,
+ignores what follows the first object on a line, and makes rows from broken lines. So the files are
+read as text and each line is checked on its own.
 """
 
 import posixpath
@@ -75,11 +75,18 @@ def column_name(field: str) -> str:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name`` and ``raw_line`` of every line of a JSON file, pattern or folder."""
-    pattern = _json_files(path)
-    if not count_matches(spark, pattern):
-        problem = "neither is nor holds a .json file" if count_matches(spark, path) else "is missing"
-        raise InputError(f"input {path} {problem}")
-    return _as_lines(spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True))
+    files = _existing_json_files(spark, path)
+    return _as_lines(spark.read.text(files, lineSep="\n", recursiveFileLookup=True))
+
+
+def scan_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """All fields of a feed as Spark's own JSON source sees them, for a first look at a new one.
+
+    Without a schema, one more pass infers it: columns are sorted by name, and a field of mixed
+    types becomes text. Each broken line gives a row of nulls.
+    """
+    files = _existing_json_files(spark, path)
+    return spark.read.json(files, schema, recursiveFileLookup=True).drop("_corrupt_record")
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -143,6 +150,14 @@ def _json_files(path: str) -> str:
     return posixpath.join(path, f"*.{{{','.join(_FILE_ENDINGS)}}}")
 
 
+def _existing_json_files(spark: SparkSession, path: str) -> str:
+    pattern = _json_files(path)
+    if count_matches(spark, pattern):
+        return pattern
+    problem = "neither is nor holds a .json file" if count_matches(spark, path) else "is missing"
+    raise InputError(f"input {path} {problem}")
+
+
 def _as_lines(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path AS file_name", r"trim(TRAILING '\r' FROM value) AS raw_line"

@@ -24,10 +24,11 @@ log = logging.getLogger(__name__)
 
 
 class TagNaiveBayes(RunningCounts):
-    """Naive Bayes on the interest flags. It is always the model that a fit to all rows would give."""
+    """Naive Bayes on the interest flags: always the model that a fit to all rows would give."""
 
     schema = (
-        "label int, tag string, n_rows bigint, class_rows bigint, log_prior double, log_theta double"
+        "label int, tag string, n_rows bigint, class_rows bigint,"
+        " log_prior double, log_theta double"
     )
     keys = ("label", "tag")
     counts = ("n_rows", "class_rows")
@@ -94,7 +95,11 @@ class LogisticRefresh(StreamJob):
         if self._table.batches():
             return self._table.read()
         return self._initial.weights.selectExpr(
-            "feature", "category", "weight", f"{self._prior_precision}D AS precision", "0L AS n_rows"
+            "feature",
+            "category",
+            "weight",
+            f"{self._prior_precision}D AS precision",
+            "0L AS n_rows",
         )
 
     def model(self) -> Scorecard:

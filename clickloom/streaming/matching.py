@@ -42,7 +42,7 @@ def arrivals(scores: DataFrame, impressions: DataFrame) -> DataFrame:
 
 
 class ScoreMatching(StreamJob):
-    """Appends a row for each score that comes at most ``max_delay`` seconds after its impression."""
+    """Appends a row for each score that comes within ``max_delay`` seconds of its impression."""
 
     def __init__(
         self,

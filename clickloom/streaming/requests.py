@@ -17,7 +17,7 @@ from clickloom.streaming.base import BatchFolders, StreamJob
 
 
 class FeedIngestion(StreamJob):
-    """Appends the records in a stream of JSON lines to a typed table, and sets broken ones aside."""
+    """Appends the records of a stream of lines to a typed table, and sets broken lines aside."""
 
     def __init__(self, spark: SparkSession, folder: str, fields: Sequence[str] = REQUEST_FIELDS):
         super().__init__(spark, folder)

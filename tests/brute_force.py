@@ -65,7 +65,7 @@ class Encoder:
 
     def indexes(self, rows: list[dict]) -> np.ndarray:
         features = self.numbers.items()
-        return np.array([[seen.get(row[name], len(seen)) for name, seen in features] for row in rows])
+        return np.array([[seen.get(r[name], len(seen)) for name, seen in features] for r in rows])
 
     def one_hot(self, rows: list[dict]) -> np.ndarray:
         widths = np.array([len(seen) + 1 for seen in self.numbers.values()])

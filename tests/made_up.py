@@ -29,7 +29,9 @@ SCHEMAS = {
     ),
     "history_lines": _LINES,
     "request_lines": _LINES,
-    "score_log": "row_id bigint, model_name string, score double, label boolean, scored_at timestamp",
+    "score_log": (
+        "row_id bigint, model_name string, score double, label boolean, scored_at timestamp"
+    ),
     "tag_vocabulary": "tag string, slot bigint",
     "model_weights": "weight_id bigint, feature string, category string, weight double",
 }
@@ -69,14 +71,14 @@ _FEED_NAMES = {
 
 _ODD_VALUES = {
     "os": ["android"] * 8 + ["Android", "iOS", "WINDOWS 8", "", " ios", "ÉIOS", "null", None],
-    "network": ["208-01", "208-01", "208-9", "208-21", "208-16", "208-001", "208-", "310", "", None],
+    "network": ["208-01"] * 2 + ["208-9", "208-21", "208-16", "208-001", "208-", "310", "", None],
     "app_or_site": ["app", "app", "site", "site", "App", "", None],
     "ad_size": [[320, 50], [320, 50], [320, 480], [1, 2, 3], [], [1], [None, 2], [0, -1], None],
     "ad_type": ["banner", "banner", "video", "CLICK", "click", "", None],
     "user_id": [7, 7, 7, 8, 9, 10, 100, -1, None],
     "publisher_id": [1] * 6 + [2, 3, 10, None],
     "ad_exchange": ["north", "north", "south", "", None],
-    "city": ["Aville", "a,b", 'say "hi"', "back\\", "two\nlines", " pad ", "", "null", "Évry", None],
+    "city": ["Aville", "a,b", 'a "b"', "back\\", "two\nlines", " pad ", "", "null", "Évry", None],
 }
 _ODD_PIECES = ["iab1", " IAB3", "IAB3 ", "IABx", "IAB", "IAB`1", "IABéi", "", "1017", "IAB9"]
 _ODD_TIMES = [0, -1, 1712525289000, -(2**62), 2**63 - 1, 2**31, None]

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.errors import InputError
+from clickloom.functions.text import quoted
 from clickloom.operators import lookups, tags
 from clickloom.operators.cleaning import FEATURE_COLUMNS, clean, clean_batch, learn_statistics
 from clickloom.operators.statistics import CleaningStatistics
+from clickloom.plans.cleaning import clean_requests_wide
 from clickloom.vocabulary import TagVocabulary
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows
@@ -98,8 +100,17 @@ def test_the_wide_table_matches_plain_python(impressions):
         assert row.flags == "".join(wanted[tag] for tag in vocabulary)
 
 
+def test_the_wide_table_of_unlabelled_requests(spark, odd_dir):
+    wide = clean_requests_wide(spark, odd_dir)
+    names = ["request_id", "label", *made_up.TAGS]
+    expected = brute_force.clean(made_up.requests(), made_up.TAGS)
+    flags = [[int(row[name]) for name in names] for row in expected]
+    assert_same_rows(wide.select(*map(quoted, names)), flags)
+
+
 def test_multi_hot_has_a_column_for_each_observed_tag(table, monkeypatch):
-    rows = table("id int, interests array<string>", [(1, ["IAB7.2", "IAB`"]), (2, ["IAB1"]), (3, [])])
+    lists = [(1, ["IAB7.2", "IAB`"]), (2, ["IAB1"]), (3, [])]
+    rows = table("id int, interests array<string>", lists)
     sparse = [(1, 3, [1, 2]), (2, 3, [0]), (3, 3, [])]
     wide = tags.multi_hot(rows, "id")
     assert wide.columns == ["id", "n_columns", "set_columns", "IAB1", "IAB7.2", "IAB`"]

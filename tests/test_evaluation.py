@@ -39,7 +39,9 @@ def test_metrics_and_areas_agree_with_spark_ml(table):
         assert found[name] == pytest.approx(expected)
     for prefix, column in (("", "score"), ("hard_", "prediction")):
         for name, metric in (("roc_area", "areaUnderROC"), ("pr_area", "areaUnderPR")):
-            exact = BinaryClassificationEvaluator(rawPredictionCol=column, metricName=metric, numBins=0)
+            exact = BinaryClassificationEvaluator(
+                rawPredictionCol=column, metricName=metric, numBins=0
+            )
             assert areas[prefix + name] == pytest.approx(exact.evaluate(doubles))
 
 
@@ -136,3 +138,18 @@ def test_calibration_of_odd_scores(spark, odd_dir):
         own = [(r["score"], bool(r["label"])) for r in logged if r["model_name"] == row.model_name]
         scores, labels = zip(*own)
         assert row[1:] == pytest.approx((len(own), sum(labels), *platt(scores, labels)), abs=1e-4)
+
+
+def test_calibration_on_held_out_rows(spark, odd_dir):
+    logged = [row for row in made_up.odd_tables()["score_log"] if row["model_name"] == "fine"]
+    scores = np.array([row["score"] for row in logged])
+    labels = np.array([bool(row["label"]) for row in logged])
+    is_test = np.array([brute_force.bucket(row["row_id"]) >= 80 for row in logged])
+    slope, intercept = platt(scores[~is_test], labels[~is_test])
+    scores, labels = scores[is_test], labels[is_test]
+    fitted = brute_force.sigmoid(intercept + slope * scores)
+    errors = (scores - labels) ** 2, (fitted - labels) ** 2
+    means = np.mean([labels, scores, fitted, *errors], axis=1)
+
+    found = evaluation.calibration_holdout(spark, odd_dir).where("model_name = 'fine'").first()
+    assert found[1:] == pytest.approx((len(labels), *means), abs=1e-5)

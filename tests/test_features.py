@@ -86,7 +86,8 @@ def test_slicing_a_layout_equals_slicing_its_vectors(table):
     layout = VectorLayout.assemble(["price", "width"], TagVocabulary(["C", "B", "A"]))
     names = ["A", "price", "C"]
     both = layout.slice(names).with_vector(layout.with_vector(rows, "whole"), "sliced")
-    result = VectorSlicer(inputCol="whole", outputCol="by_ml", names=names).transform(both).collect()
+    slicer = VectorSlicer(inputCol="whole", outputCol="by_ml", names=names)
+    result = slicer.transform(both).collect()
     assert list(result[0].whole) == [0.5, 320, 1, 0, 1]
     assert [list(row.sliced) for row in result] == [list(row.by_ml) for row in result]
     with pytest.raises(InputError, match="height"):
@@ -115,7 +116,8 @@ def test_tag_components(spark, history_dir):
     flags = np.array([[tag in found for tag in made_up.TAGS] for found in pieces], dtype=float)
     directions, shares = brute_force.components(flags)
 
-    found = {(row.tag, row.component): row for row in pca_tag_components(spark, history_dir).collect()}
+    rows = pca_tag_components(spark, history_dir).collect()
+    found = {(row.tag, row.component): row for row in rows}
     loadings = np.array([[found[tag, n].loading for n in range(1, 11)] for tag in made_up.TAGS])
     assert len(found) == loadings.size
     np.testing.assert_allclose(np.abs(loadings.T @ directions), np.eye(10), atol=1e-8)

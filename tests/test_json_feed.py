@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from clickloom.errors import InputError
 from clickloom.jobs.ingest import field_report, ingest, parsed_feed
-from clickloom.sources.json_feed import parse_lines, read_lines
+from clickloom.sources.json_feed import parse_lines, read_lines, scan_json
 from tests.compare import assert_same_rows
 
 FIELDS = ("os", "timestamp", "bidfloor", "size", "label")
@@ -123,6 +123,14 @@ def test_reading_a_folder_takes_its_json_files(spark, tmp_path):
     assert read_lines(spark, str(tmp_path / "w*.json")).count() == 3
 
 
+def test_a_first_scan_infers_sorted_columns_and_keeps_broken_lines_as_nulls(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"z":1,"mixed":1}\n{broken\n\n{"mixed":"a","b":[1]}\n')
+    rows = scan_json(spark, str(tmp_path))
+    assert rows.dtypes == [("b", "array<bigint>"), ("mixed", "string"), ("z", "bigint")]
+    assert_same_rows(rows, [(None, "1", 1), (None, None, None), ([1], "a", None)])
+    assert_same_rows(scan_json(spark, str(tmp_path), "z int"), [(1,), (None,), (None,)])
+
+
 def test_missing_and_foreign_input_is_refused(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("a,b")
     with pytest.raises(InputError, match="is missing"):

@@ -92,7 +92,8 @@ def test_running_totals_do_not_depend_on_the_ranges(table, bounds):
         for group, own in groups.items()
         for x, n in own.items()
     ]
-    assert_same_rows(ordering.running_totals_descending(points, ["g"], "x", ["n"], bounds), expected)
+    totals = ordering.running_totals_descending(points, ["g"], "x", ["n"], bounds)
+    assert_same_rows(totals, expected)
 
 
 def test_one_group_of_crowded_values_is_spread_over_tasks(plain_session):

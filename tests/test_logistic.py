@@ -47,7 +47,8 @@ def test_sparse_model(history, plain_history):
     assert_scores(model.score(history.rows), exact(plain_history, l1_share=0.8), 0.4955)
     active = {(row.feature, row.category) for row in logistic.active_weights(model).collect()}
     assert ("ad_size", "320x480") in active
-    x, y = plain_history.encoder.one_hot(plain_history.train), brute_force.labels(plain_history.train)
+    train = plain_history.train
+    x, y = plain_history.encoder.one_hot(train), brute_force.labels(train)
     assert len(active) == np.count_nonzero(brute_force.Logistic(x, y, 0.0275, 0.8).coefficients)
 
 

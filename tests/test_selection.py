@@ -66,7 +66,8 @@ def test_without_any_area_the_largest_penalty_is_chosen(history):
 def test_weekly_backtest(spark, history_dir):
     results = sorted(training.weekly_retrain_backtest(spark, history_dir).collect())
     assert [row.week_start for row in results] == ["2024-03-18", "2024-03-25"]
-    weeks = [((r["received_at"] - made_up.MONDAY) // timedelta(weeks=1), r) for r in made_up.history()]
+    one_week = timedelta(weeks=1)
+    weeks = [((row["received_at"] - made_up.MONDAY) // one_week, row) for row in made_up.history()]
     for number, result in enumerate(results, start=1):
         past = [row for week, row in weeks if week < number]
         train = brute_force.clean(past, made_up.TAGS)

@@ -47,7 +47,8 @@ def test_cardinalities(spark, folder, raw):
 def test_frequent_values(spark, folder, raw):
     estimates = profiling.approx_frequent_values(spark, folder).collect()
     for column in ("os", "network", "user_id", "publisher_id"):
-        assert_frequent(dict(row[1:] for row in estimates if row.column_name == column), raw[column])
+        found = {row.category: row.approx_rows for row in estimates if row.column_name == column}
+        assert_frequent(found, raw[column])
 
 
 def test_frequent_values_among_far_more_values_than_the_sketch_holds(spark):

@@ -18,7 +18,10 @@ STATEMENTS = {
 @pytest.fixture
 def compare(spark, for_each):
     def run(names, folder: str) -> None:
-        for_each(names, lambda n: assert_matches_sql(QUERIES[n](spark, folder), STATEMENTS[n], folder))
+        def check(name: str) -> None:
+            assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+
+        for_each(names, check)
 
     return run
 

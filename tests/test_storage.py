@@ -17,7 +17,7 @@ from clickloom.sources.storage import exists, shared_folder, work_folder
 from clickloom.sources.tables import replace_table
 from tests.compare import assert_same_rows
 
-PIECES = ["", '"', ",", "\\", "\n", "\r", "\t", " ", "#", "é😀", "null", "\x00", "﻿"]
+PIECES = ["", '"', ",", "\\", "\n", "\r", "\t", " ", "#", "é😀", "null", "\x00", "\ufeff"]
 AWKWARD_TEXTS = sorted({"".join(pieces) for pieces in itertools.product(PIECES, repeat=3)})
 
 
@@ -39,7 +39,11 @@ def test_nested_values_times_and_empty_rows_survive_csv(spark, table, tmp_path):
     instant = datetime(2024, 4, 8, 1, 2, 3, 456789, tzinfo=UTC)
     frame = table(
         "`a.b` struct<maker:string>, list array<bigint>, at timestamp, x double",
-        [({"maker": 'a"\\'}, [1, None], instant, 1e-9), ({"maker": None}, [], None, 0.1), (None,) * 4],
+        [
+            ({"maker": 'a"\\'}, [1, None], instant, 1e-9),
+            ({"maker": None}, [], None, 0.1),
+            (None, None, None, None),
+        ],
     )
     folder = str(tmp_path / "odd [name]")
     write_csv(frame.limit(1), folder)
@@ -81,7 +85,8 @@ def test_a_merge_that_stops_halfway_changes_nothing(spark, table, tmp_path):
     one = table("key string, n bigint", [("all", 1)])
     totals.merge("first", one)
     with pytest.raises(SparkRuntimeException):
-        totals.merge("second", one.repartition(2).withColumn("n", F.raise_error("stop").cast("long")))
+        failure = F.raise_error("stop").cast("bigint")
+        totals.merge("second", one.repartition(2).withColumn("n", failure))
     unmarked = one.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     unmarked.parquet(str(tmp_path / "00000001_whole_second"), mode="append")
     assert totals.read().collect() == [("all", 1)]

@@ -113,7 +113,7 @@ def test_matching_whichever_side_comes_first(spark, odd_dir, tmp_path):
     def deliver(*parts: tuple[str, int]) -> DataFrame:
         for name, half in parts:
             made_up.write_file(tmp_path / name / f"{half}.parquet", name, TABLES[name][half::2])
-        sides = [stream_parquet(spark, str(tmp_path / name)) for name in ("score_log", "impressions")]
+        sides = [stream_parquet(spark, str(tmp_path / n)) for n in ("score_log", "impressions")]
         return job.catch_up(arrivals(*sides))
 
     deliver(("score_log", 0), ("impressions", 1))

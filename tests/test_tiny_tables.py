@@ -37,7 +37,8 @@ def test_runs_without_cross_joins_or_row_wise_python(spark, tiny_dir, for_each):
 
 def test_scoring_is_one_pruned_scan_without_any_exchange(spark, odd_dir, capsys):
     requests = read_table(spark, odd_dir, "bid_requests")
-    served_model(spark, odd_dir).score(clean(requests, learn_statistics(requests))).explain("formatted")
+    cleaned = clean(requests, learn_statistics(requests))
+    served_model(spark, odd_dir).score(cleaned).explain("formatted")
     plan = capsys.readouterr().out
     assert "Exchange" not in plan
     assert "PushedFilters: [IsNotNull(os)]" in plan
