@@ -1,11 +1,15 @@
-"""Turning inflated scores into click probabilities, by Platt scaling (Platt, 1999)."""
+"""Turning inflated scores into click probabilities, by Platt scaling (Platt, 1999).
+
+Each group's curve is searched for as log-odds of ``level + tilt * (score - centre) / spread``, on
+which scale Newton's method behaves well however close together the scores lie.
+"""
 
 import logging
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.numbers import cross_entropy, sigmoid
@@ -19,11 +23,9 @@ _MAX_PASSES = 200
 # Newton's method squares its error, so the step after one this small is negligible.
 _FINAL_STEP = 1e-3
 
-# What stays the same for a group during the search.
-_FIXED = ("n_rows", "n_clicks", "centre", "spread")
-
-# The point to try, as log-odds of level + tilt * standardised score, and the best point so far.
-_SEARCH = ("level", "tilt", "best_level", "best_tilt", "best_loss")
+# The state of a search: what is fixed, the point to try next, and the best point so far.
+_FIXED = ("n_rows", "n_clicks", "click_target", "other_target", "centre", "spread")
+_MOVING = ("level", "tilt", "best_level", "best_tilt", "best_loss")
 
 
 def fit_calibration(rows: DataFrame, group: str) -> DataFrame:
@@ -54,48 +56,51 @@ def calibrate(rows: DataFrame, curves: DataFrame, group: str) -> DataFrame:
 
 def _finished_searches(points: DataFrame, group: str) -> Iterator[DataFrame]:
     """After each pass, the final state of the groups that it has settled."""
-    state = pin_measured(_starting_points(points, group))
+    state, sums = pin_measured(_starting_state(points, group)), _loss_and_derivatives()
     for _ in range(_MAX_PASSES):
-        trials = join_measured(points, state, group, "inner")
-        observed, left = observe(_newton_step(trials, group), n_groups="count_if(NOT done)")
+        trials = join_measured(points, state, group, "inner").groupBy(group, *_FIXED, *_MOVING)
+        observed, left = observe(_next_state(trials.agg(*sums), group), n="count_if(NOT done)")
         stepped = pin(observed)
         yield stepped.where("done")
-        if not left.get["n_groups"]:
+        if not left.get["n"]:
             return
         # Each state is part of the one before, so the first one's size bounds them all.
         state = replace(state, frame=stepped.where("NOT done"))
-    log.warning("%d calibrations have not converged", left.get["n_groups"])
+    log.warning("%d calibrations have not converged", left.get["n"])
     yield state.frame
 
 
-def _starting_points(points: DataFrame, group: str) -> DataFrame:
-    """The best constant for each group, and the scale on which its scores are standardised."""
+def _starting_state(points: DataFrame, group: str) -> DataFrame:
+    """The best constant as the best point so far, and the least-squares tilt as the next to try."""
     moments = points.groupBy(group).agg(
         F.expr("sum(n) AS n_rows"),
         F.expr("sum(clicks) AS n_clicks"),
+        F.expr("sum(clicks * score) AS clicked_scores"),
         F.expr("IF(count(*) > 1, sum(n * score) / sum(n), min(score)) AS centre"),
         F.expr("IF(stddev_pop(score) > 0, stddev_pop(score), 1D) AS spread"),
     )
-    expected = _target_sum("n_clicks", "n_rows")
     return moments.selectExpr(
-        group,
-        *_FIXED,
-        f"ln({expected} / (n_rows - {expected})) AS level",
-        "0D AS tilt",
-        "0D AS best_level",
+        "*",
+        "(n_clicks + 1) / (n_clicks + 2) AS click_target",
+        "1 / (n_rows - n_clicks + 2) AS other_target",
+        "other_target + (click_target - other_target) * n_clicks / n_rows AS p",
+        "ln(p / (1 - p)) AS best_level",
         "0D AS best_tilt",
-        "double('inf') AS best_loss",
-    )
+        "-n_rows * (p * ln(p) + (1 - p) * log1p(-p)) AS best_loss",
+        "best_level AS level",
+        "(click_target - other_target) * (clicked_scores - n_clicks * centre)"
+        " / (spread * n_rows * p * (1 - p)) AS tilt",
+    ).select(group, *_FIXED, *_MOVING)
 
 
-def _newton_step(trials: DataFrame, group: str) -> DataFrame:
-    """Goes on from a point that lowered the loss, and back halfway from one that did not."""
+def _loss_and_derivatives() -> list[Column]:
+    """Aggregates for the loss at the point on trial, its gradient ``g`` and its Hessian ``h``."""
     n, x = F.col("n"), F.expr("(score - centre) / spread")
     margin = F.col("level") + F.col("tilt") * x
-    target = F.expr(_target_sum("clicks", "n")) / n
+    target = F.expr("(clicks * click_target + (n - clicks) * other_target) / n")
     error = n * (sigmoid(margin) - target)
     curvature = n * sigmoid(margin) * sigmoid(-margin)
-    sums = trials.groupBy(group, *_FIXED, *_SEARCH).agg(
+    return [
         F.sum(n * cross_entropy(margin, target)).alias("loss"),
         F.sum(error).alias("g0"),
         F.sum(error * x).alias("g1"),
@@ -103,28 +108,25 @@ def _newton_step(trials: DataFrame, group: str) -> DataFrame:
         (F.sum(curvature) * (1 + 1e-12) + 1e-12).alias("h00"),
         F.sum(curvature * x).alias("h01"),
         (F.sum(curvature * x * x) * (1 + 1e-12) + 1e-12).alias("h11"),
-    )
-    steps = sums.selectExpr(
+    ]
+
+
+def _next_state(evaluated: DataFrame, group: str) -> DataFrame:
+    """Goes on from a point that lowered the loss, and back halfway from one that did not."""
+    steps = evaluated.selectExpr(
         "*",
-        "loss <= best_loss * (1 + 1e-12) AS better",
+        "loss <= best_loss * (1 + 1e-9) AS better",
         "(h01 * g1 - h11 * g0) / (h00 * h11 - h01 * h01) AS level_step",
         "(h01 * g0 - h00 * g1) / (h00 * h11 - h01 * h01) AS tilt_step",
+        f"greatest(abs(level_step), abs(tilt_step)) < {_FINAL_STEP} AS done",
     )
     return steps.selectExpr(
         group,
         *_FIXED,
-        "IF(better, level + level_step, (level + best_level) / 2) AS level",
-        "IF(better, tilt + tilt_step, (tilt + best_tilt) / 2) AS tilt",
+        "IF(better OR done, level + level_step, (level + best_level) / 2) AS level",
+        "IF(better OR done, tilt + tilt_step, (tilt + best_tilt) / 2) AS tilt",
         "IF(better, level, best_level) AS best_level",
         "IF(better, tilt, best_tilt) AS best_tilt",
         "least(loss, best_loss) AS best_loss",
-        f"better AND greatest(abs(level_step), abs(tilt_step)) < {_FINAL_STEP} AS done",
-    )
-
-
-def _target_sum(clicks: str, n: str) -> str:
-    """The summed targets of ``n`` rows of a group, of which ``clicks`` were clicked."""
-    return (
-        f"({clicks} * ((n_clicks + 1) / (n_clicks + 2))"
-        f" + ({n} - {clicks}) / (n_rows - n_clicks + 2))"
+        "done",
     )

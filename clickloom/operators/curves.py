@@ -10,12 +10,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.literals import constant
 from clickloom.functions.numbers import floor_divide, fraction_order, ratio
 from clickloom.operators.joins import join_measured
 from clickloom.operators.metrics import f_measure
 from clickloom.operators.ordering import range_bounds, running_totals_descending, search_sorted
 from clickloom.operators.pinning import pin_measured
+from clickloom.operators.sketches import group_quantiles
 
 F_MEASURES = {"f1": 1.0, "f05": 0.5}
 
@@ -26,7 +26,8 @@ def score_curve(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct score, with its ``clicks`` and ``others``.
 
     ``running_clicks`` and ``running_others`` count the rows with at least that score, and
-    ``total_clicks`` and ``total_others`` those of the whole group. ``rows`` is read twice.
+    ``total_clicks`` and ``total_others`` those of the whole group. The scores are scanned more
+    than once, so ``rows`` should be stored or cheap to compute.
     """
     points = rows.groupBy(*by, "score").agg(*_class_counts())
     return running_totals_descending(points, by, "score", _COUNTS, range_bounds(rows, "score"))
@@ -40,9 +41,8 @@ def reduced_curve(rows: DataFrame, group: str, max_points: int = 1000) -> DataFr
     about ``1 / max_points`` at most, however the scores are spread.
     """
     n_cuts = (max_points - 1) // 2
-    shares = constant([(cut + 0.5) / n_cuts for cut in range(n_cuts)], "array<double>")
-    quantiles = F.percentile_approx("score", shares, accuracy=4 * max_points)
-    cuts = rows.where("label = 1").groupBy(group).agg(F.array_distinct(quantiles).alias("cuts"))
+    quantiles = group_quantiles(rows.where("label = 1"), group, "score", n_cuts)
+    cuts = quantiles.select(group, F.sort_array(F.array_distinct("quantiles")).alias("cuts"))
 
     joined = join_measured(rows.select(group, "score", "label"), pin_measured(cuts), group, "left")
     located = search_sorted(joined, "cuts", "score", n_cuts, "passed")

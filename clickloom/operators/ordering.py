@@ -6,6 +6,7 @@ ranges side by side, and pass only one row per range between them.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +14,13 @@ from clickloom.functions.literals import constant
 from clickloom.operators.parallelism import shuffle_width
 from clickloom.operators.pinning import Measured, pin
 
-MAX_ROWS_IN_ONE_TASK = 200_000
+MAX_ROWS_IN_ONE_TASK = 100_000
+MIN_ROWS_PER_RANGE = 50_000
 
 # More ranges than tasks, so that hashing them to tasks comes out even.
-_RANGES_PER_TASK = 4
+_RANGES_PER_TASK = 8
+_MAX_RANGES = 20_000
+_SAMPLED_ROWS_PER_RANGE = 50
 
 
 def rank_within(table: Measured, group: str, order: Sequence[Column], name: str) -> DataFrame:
@@ -39,10 +43,20 @@ def rank_within(table: Measured, group: str, order: Sequence[Column], name: str)
 
 
 def range_bounds(rows: DataFrame, column: str) -> list[float]:
-    """Ascending values that cut a numeric column into ranges of about equally many rows."""
-    n_ranges = _RANGES_PER_TASK * shuffle_width(rows.sparkSession)
-    shares = [place / n_ranges for place in range(1, n_ranges)]
-    return sorted(set(rows.approxQuantile(column, shares, 0.5 / n_ranges)))
+    """Ascending values that cut a numeric column into ranges of about equally many rows.
+
+    As in Spark's own sort they come from a sample of bounded size, which can't affect a result.
+    """
+    values = rows.select(column).dropna()
+    n_rows = values.count()
+    most_useful = min(_RANGES_PER_TASK * shuffle_width(rows.sparkSession), _MAX_RANGES)
+    n_ranges = min(n_rows // MIN_ROWS_PER_RANGE, most_useful)
+    if n_ranges < 2:
+        return []
+    fraction = min(1.0, _SAMPLED_ROWS_PER_RANGE * n_ranges / n_rows)
+    sample = values.sample(fraction, seed=0).toArrow()[column].to_numpy()
+    shares = np.arange(1, n_ranges) / n_ranges
+    return np.unique(np.quantile(sample, shares, method="lower")).tolist()
 
 
 def search_sorted(

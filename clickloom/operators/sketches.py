@@ -84,6 +84,23 @@ def quantile_splits(
     return numbered.selectExpr("pos + 1 AS split_no", "col AS split_value", "n_values")
 
 
+def group_quantiles(rows: DataFrame, group: str, column: str, n_quantiles: int) -> DataFrame:
+    """For each group, the medians of ``n_quantiles`` equal slices of a column, as ``quantiles``.
+
+    Ranks are off by less than a quarter of a slice. A value that fills two slices is among them.
+    """
+    n_fine = 4 * n_quantiles
+    fine = F.percentile_approx(column, _slice_medians(n_fine), accuracy=2 * n_fine).alias("fine")
+    lanes = rows.groupBy(group, _lane()).agg(F.count(column).alias("n_values"), fine)
+    weighted = lanes.select(group, "n_values", F.explode("fine").alias("value"))
+    quantiles = F.percentile("value", _slice_medians(n_quantiles), F.col("n_values"))
+    return weighted.groupBy(group).agg(quantiles.alias("quantiles"))
+
+
+def _slice_medians(n_slices: int) -> Column:
+    return constant([(place + 0.5) / n_slices for place in range(n_slices)], "array<double>")
+
+
 def _lane() -> Column:
     return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
 

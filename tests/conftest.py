@@ -93,3 +93,4 @@ def as_if_huge(monkeypatch) -> None:
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
     monkeypatch.setattr(ordering, "MAX_ROWS_IN_ONE_TASK", 0)
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_RANGE", 10)

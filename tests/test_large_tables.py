@@ -1,5 +1,6 @@
 """The operators that keep huge tables and hot keys away from any single task."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -79,7 +80,7 @@ def test_ranks_run_on_across_partitions(plain_session, monkeypatch):
     assert_same_rows(ordering.rank_within(measured, "g", order, "rank"), in_one_task)
 
 
-@pytest.mark.parametrize("bounds", [[], [0.5], [-1.0, 0.1, 0.25, 0.26, 0.7, 5.0]])
+@pytest.mark.parametrize("bounds", [[], [0.5], [-math.inf, 0.1, 0.25, 0.26, 0.7, 5.0]])
 def test_running_totals_do_not_depend_on_the_ranges(table, bounds):
     draw = random.Random(0)
     counts = Counter((draw.choice(["a", "b", None]), draw.randrange(100) / 100) for _ in range(900))
@@ -96,6 +97,7 @@ def test_running_totals_do_not_depend_on_the_ranges(table, bounds):
     assert_same_rows(totals, expected)
 
 
+@pytest.mark.usefixtures("as_if_huge")
 def test_one_group_of_crowded_values_is_spread_over_tasks(plain_session):
     points = plain_session.range(50_000).selectExpr("0.3 + pow(id, 3) * 1e-20 AS x", "1L AS n")
     bounds = ordering.range_bounds(points, "x")

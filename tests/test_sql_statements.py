@@ -43,6 +43,9 @@ def test_where_a_system_passes_the_production_threshold(compare):
 def test_on_the_paths_for_huge_tables(compare, odd_dir):
     names = [
         "apply_category_index",
+        "area_under_pr",
+        "area_under_roc",
+        "best_decision_threshold",
         "category_index",
         "clean_os",
         "collapse_rare_publishers",
@@ -50,8 +53,10 @@ def test_on_the_paths_for_huge_tables(compare, odd_dir):
         "one_hot_feature_vectors",
         "prediction_join_back",
         "publisher_model_quality",
+        "score_decile_gains",
         "score_requests",
         "stream_prediction_join_back",
         "stream_score_requests",
+        "threshold_curves",
     ]
     compare(names, odd_dir)
