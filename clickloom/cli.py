@@ -13,9 +13,9 @@ from clickloom.jobs.daily_predictions import merge_new_days
 from clickloom.jobs.ingest import field_report, ingest, line_report
 from clickloom.jobs.predict import predict
 from clickloom.jobs.train import train
+from clickloom.models.persistence import load_model
 from clickloom.models.scorecard import Scorecard
 from clickloom.models.selection import CLASSIFIERS
-from clickloom.models.store import load_model
 from clickloom.operators.cleaning import clean, learn_statistics
 from clickloom.operators.metrics import confusion_cells
 from clickloom.operators.tags import with_tag_flags

@@ -1,6 +1,7 @@
 """The daily job that keeps a table with the latest prediction for each request."""
 
 import logging
+from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from clickloom.functions.fields import predicted_label
 from clickloom.functions.times import utc_date
 from clickloom.models.base import ClickModel
 from clickloom.operators.cleaning import clean
+from clickloom.operators.frequencies import value_counts
+from clickloom.operators.pinning import temporarily_stored
 from clickloom.operators.statistics import CleaningStatistics
 from clickloom.sources.merged_table import MergedTable
-from clickloom.sources.storage import ScratchFolder, escape_glob, glob
 
 log = logging.getLogger(__name__)
 
@@ -35,13 +37,20 @@ def merge_new_days(
 ) -> list[str]:
     """Scores the UTC days that the table lacks, merges them one by one, and returns them.
 
-    The requests should be whole days, as a merged day is not looked at again. All missing days
-    are scored in one scan. A run that stops halfway is completed by the next one.
+    A day counts as merged with the number of rows that it had then, so one that has grown since is
+    merged again, which is harmless. A run that stops halfway is completed by the next one.
     """
-    spark = requests.sparkSession
-    table = prediction_table(spark, table_path)
-    dated = requests.withColumn("day", utc_date("received_at").cast("string"))
-    pending = dated.where(~F.col("day").isin(sorted(table.batches())))
+    table = prediction_table(requests.sparkSession, table_path)
+    dated = requests.withColumn("day", utc_date("received_at"))
+    batches = {day: f"{day}_{n_rows}-rows" for day, n_rows in value_counts(dated, "day").collect()}
+    merged = table.batches()
+    days = sorted(day for day, batch in batches.items() if batch not in merged)
+    if not days:
+        return []
+
+    # All these days are scored in one scan. The test on the raw time lets it skip older files.
+    is_recent = F.col("received_at") >= datetime.combine(days[0], time(), UTC)
+    pending = dated.where(is_recent & F.col("day").isin(days))
     scored = model.score(clean(pending, statistics, ["request_id", "received_at", "day"], zone))
     predictions = scored.select(
         "day",
@@ -50,14 +59,11 @@ def merge_new_days(
         "probability",
         predicted_label(F.col("prediction")).alias("label"),
     )
-    with ScratchFolder(spark) as scratch:
-        predictions.write.partitionBy("day").parquet(scratch.path, mode="append")
-        folders = glob(spark, f"{escape_glob(scratch.path)}/day=*")
-        days = [folder.rsplit("=", 1)[1] for folder in folders]
-        for day, folder in zip(days, folders):
-            table.merge(day, spark.read.schema(_SCHEMA).parquet(escape_glob(folder)))
+    with temporarily_stored(predictions, partition_by=["day"]) as by_day:
+        for day in days:
+            table.merge(batches[day], by_day.where(F.col("day") == day).drop("day"))
             log.info("merged the predictions of %s", day)
-    return days
+    return [str(day) for day in days]
 
 
 def _latest_per_request(rows: DataFrame) -> DataFrame:

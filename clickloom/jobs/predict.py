@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from clickloom.defaults import MIN_CATEGORY_ROWS
 from clickloom.functions.fields import predicted_label, size_label
 from clickloom.jobs.ingest import parsed_feed
-from clickloom.models.store import load_model
+from clickloom.models.persistence import load_model
 from clickloom.operators.cleaning import clean, learn_statistics
 from clickloom.operators.frequencies import top_values
 from clickloom.operators.pinning import observe
@@ -64,7 +64,7 @@ def predict(
     """
     lines = read_lines(spark, input_path)
     saved = load_model(spark, model_path, vocabulary)
-    require_replaceable(spark, output_path)
+    require_replaceable(spark, output_path, "csv")
     learned = saved.statistics(spark) if statistics == "saved" else None
 
     lines = lines.withColumn("texts", _field_texts())

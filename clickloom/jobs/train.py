@@ -11,8 +11,8 @@ from clickloom.defaults import MIN_CATEGORY_ROWS
 from clickloom.errors import InputError
 from clickloom.jobs.ingest import parsed_feed
 from clickloom.models.base import TrainingSet
+from clickloom.models.persistence import save_model
 from clickloom.models.selection import CLASSIFIERS
-from clickloom.models.store import save_model
 from clickloom.operators.cleaning import clean, learn_statistics
 from clickloom.operators.metrics import CELLS, confusion_counts, with_metrics
 from clickloom.operators.pinning import pin, temporarily_stored

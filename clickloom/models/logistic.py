@@ -39,9 +39,10 @@ log = logging.getLogger(__name__)
 # This many take 32 MB each. A larger model is fitted as a table instead.
 MAX_COEFFICIENTS = 4_000_000
 
-# The standardised coefficients end within the gradient's length, over the L2 penalty, of the
-# optimum. At the default penalty that keeps probabilities within about 0.0005 of the optimum's.
-_GRADIENT_TOLERANCE = 1e-4
+# The standardised coefficients lie within the gradient's length, over the L2 penalty, of the
+# optimum. So a weaker penalty needs a smaller gradient to get as close as this.
+_COEFFICIENT_ERROR = 0.003
+_GRADIENT_TOLERANCE_LIMITS = (1e-7, 1e-4)
 
 # A fit as a table stops when a step lowers the objective by less than this share.
 _SMALLEST_GAIN = 1e-6
@@ -178,13 +179,14 @@ def _for_fitting(rows: DataFrame, training: TrainingSet) -> Iterator[DataFrame]:
 def _solve(
     vectors: DataFrame, penalty: float, l1_share: float = 0.0, max_iterations: int = MAX_ITERATIONS
 ) -> _Solution:
+    l2_penalty = penalty * (1 - l1_share)
     model = LogisticRegression(
         family="binomial",
         weightCol="weight",
         regParam=penalty,
         elasticNetParam=l1_share,
         maxIter=max_iterations,
-        tol=_GRADIENT_TOLERANCE,
+        tol=float(np.clip(_COEFFICIENT_ERROR * l2_penalty, *_GRADIENT_TOLERANCE_LIMITS)),
     ).fit(vectors)
     iterations = model.summary.totalIterations
     notes = _report(iterations, converged=iterations < max_iterations)

@@ -29,7 +29,6 @@ from clickloom.vocabulary import TagVocabulary
 log = logging.getLogger(__name__)
 
 _MANIFEST = "model.json"
-_WEIGHTS_SCHEMA = "feature string, category string, weight double"
 
 
 @dataclass(frozen=True)
@@ -84,6 +83,11 @@ def save_model(
     log.info("model saved in %s", folder)
 
 
+def has_model(spark: SparkSession, path: str) -> bool:
+    """Whether a model has been saved in the folder."""
+    return bool(_versions(spark, path))
+
+
 def load_model(
     spark: SparkSession, path: str, vocabulary: TagVocabulary | None = None
 ) -> SavedModel:
@@ -113,8 +117,7 @@ def _load_version(spark: SparkSession, folder: str) -> SavedModel:
     manifest = json.loads(storage.read_text(spark, f"{folder}/{_MANIFEST}"))
     vocabulary, threshold = TagVocabulary(manifest["tags"]), manifest["threshold"]
     if manifest["kind"] == "scorecard":
-        reader = spark.read.schema(_WEIGHTS_SCHEMA)
-        weights = reader.parquet(storage.escape_glob(f"{folder}/weights"))
+        weights = spark.read.parquet(storage.escape_glob(f"{folder}/weights"))
         model = Scorecard(weights, vocabulary, threshold, manifest["notes"])
     else:
         index = CategoryIndex.load(spark, f"{folder}/index", FEATURE_COLUMNS, vocabulary)

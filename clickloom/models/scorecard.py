@@ -58,8 +58,8 @@ class Scorecard(ClickModel):
             | (vocabulary.slot_of(feature).isNotNull() & is_flag)
             | ((feature == INTERCEPT) & category.isNull())
         )
-        weights = table.where(used).groupBy(feature, category).agg(F.sum("weight").alias("weight"))
-        return cls(weights, vocabulary, threshold)
+        weight = F.sum("weight").cast("double").alias("weight")
+        return cls(table.where(used).groupBy(feature, category).agg(weight), vocabulary, threshold)
 
     @classmethod
     def linear_in_indexes(

@@ -1,16 +1,17 @@
 """How well scores rank clicks: threshold curves, their areas, best cut-offs and gains.
 
 All operators take rows with a non-null ``score`` and a 0/1 ``label``, or the curve made from them,
-and work per group of the columns in ``by``. No group is ever sorted in a single task.
+and work per group of the columns in ``by``. No large group is ever sorted in a single task.
 """
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.numbers import floor_divide, fraction_order, ratio
+from clickloom.defaults import CLICK_THRESHOLD
+from clickloom.functions.numbers import binarize, floor_divide, fraction_order, ratio
 from clickloom.operators.joins import join_measured
 from clickloom.operators.metrics import f_measure
 from clickloom.operators.ordering import range_bounds, running_totals_descending, search_sorted
@@ -50,13 +51,16 @@ def reduced_curve(rows: DataFrame, group: str, max_points: int = 1000) -> DataFr
     points = located.groupBy(group, "passed", on_cut).agg(
         F.min("score").alias("score"), *_class_counts()
     )
-    whole = Window.partitionBy(group)
-    return points.select(
-        group,
-        "score",
-        *_COUNTS,
-        *(F.sum(n).over(whole.orderBy(F.desc("score"))).alias(f"running_{n}") for n in _COUNTS),
-        *(F.sum(n).over(whole).alias(f"total_{n}") for n in _COUNTS),
+    return running_totals_descending(points.drop("passed", "on_cut"), [group], "score", _COUNTS, [])
+
+
+def with_rates(curve: DataFrame) -> DataFrame:
+    """Adds the coordinates of each point on the ROC curve."""
+    return curve.withColumns(
+        {
+            "false_positive_rate": ratio("running_others", "total_others"),
+            "true_positive_rate": ratio("running_clicks", "total_clicks"),
+        }
     )
 
 
@@ -92,19 +96,27 @@ def pr_area() -> Column:
     return ratio(F.sum(F.col("clicks") * mean_precision), F.sum("clicks"))
 
 
-def areas(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``roc_area`` and ``pr_area`` of the scores, and as ``hard_...`` of the 0/1 ``prediction``."""
-    both = rows.unpivot([*by, "label"], ["score", "prediction"], "basis", "value")
-    curve = score_curve(both.withColumnRenamed("value", "score"), [*by, "basis"])
-    per_basis = curve.groupBy(*by, "basis").agg(
-        *curve_size(), closed_roc_area().alias("roc_area"), pr_area().alias("pr_area")
+def areas(
+    curve: DataFrame, by: Sequence[str] = (), threshold: float = CLICK_THRESHOLD
+) -> DataFrame:
+    """``roc_area`` and ``pr_area`` of the scores, and as ``hard_...`` of the 0/1 predictions.
+
+    The predictions' curve has two points at most: the rows above the threshold, and the rest.
+    """
+    soft = curve.groupBy(*by).agg(
+        *curve_size(),
+        closed_roc_area().alias("roc_area"),
+        pr_area().alias("pr_area"),
+        *_counts_above(threshold),
     )
-    return per_basis.groupBy(*by, "n_rows", "n_clicks").agg(
-        *(
-            F.max(F.when(F.col("basis") == basis, F.col(area))).alias(prefix + area)
-            for area in ("roc_area", "pr_area")
-            for basis, prefix in (("score", ""), ("prediction", "hard_"))
-        )
+    above = "tp, fp, tp, fp"
+    rest = "n_clicks - tp, n_rows - n_clicks - fp, n_clicks, n_rows - n_clicks"
+    hard_points = f"stack(2, {above}, {rest}) AS (clicks, others, running_clicks, running_others)"
+    return (
+        soft.selectExpr("*", hard_points)
+        .where("clicks + others > 0")
+        .groupBy(*by, "n_rows", "n_clicks", "roc_area", "pr_area")
+        .agg(closed_roc_area().alias("hard_roc_area"), pr_area().alias("hard_pr_area"))
     )
 
 
@@ -166,13 +178,14 @@ def decile_gains(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def ranking_quality(curve: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
     """The size and ``roc_area`` of each group, and its ``tp`` and ``fp`` above the threshold."""
-    above = F.col("score") > threshold
-    return curve.groupBy(*by).agg(
-        *curve_size(),
-        F.sum(F.when(above, F.col("clicks")).otherwise(0)).alias("tp"),
-        F.sum(F.when(above, F.col("others")).otherwise(0)).alias("fp"),
-        roc_area().alias("roc_area"),
-    )
+    area = roc_area().alias("roc_area")
+    return curve.groupBy(*by).agg(*curve_size(), *_counts_above(threshold), area)
+
+
+def _counts_above(threshold: float) -> list[Column]:
+    is_above = binarize(F.col("score"), threshold)
+    tp, fp = (F.sum(is_above * F.col(count)) for count in _COUNTS)
+    return [tp.alias("tp"), fp.alias("fp")]
 
 
 def _class_counts() -> list[Column]:

@@ -81,8 +81,18 @@ def running_totals_descending(
     """Adds ``running_<count>``, from the group's top down to the row, and ``total_<count>``.
 
     ``points`` has one row per group and non-null ``order`` value. Any ascending ``bounds`` give the
-    same result; those of :func:`range_bounds` spread the work evenly.
+    same result; those of :func:`range_bounds` spread the work evenly. It gives none for a table
+    that is small enough for a single task, and then a plain window does.
     """
+    if not bounds:
+        whole_group = Window.partitionBy(*by)
+        from_top = whole_group.orderBy(F.desc(order))
+        return points.select(
+            "*",
+            *(F.sum(count).over(from_top).alias(f"running_{count}") for count in counts),
+            *(F.sum(count).over(whole_group).alias(f"total_{count}") for count in counts),
+        )
+
     ranged = points.withColumn("_bounds", constant(list(bounds), "array<double>"))
     ranged = search_sorted(ranged, "_bounds", order, len(bounds), "_range").drop("_bounds")
 

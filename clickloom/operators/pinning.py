@@ -53,14 +53,16 @@ def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 @contextmanager
-def temporarily_stored(rows: DataFrame, read_as: StructType | None = None) -> Iterator[DataFrame]:
+def temporarily_stored(
+    rows: DataFrame, partition_by: Sequence[str] = (), read_as: StructType | None = None
+) -> Iterator[DataFrame]:
     """Computes the rows now and keeps them until the block ends."""
     with ScratchFolder(rows.sparkSession) as folder:
-        yield _write(rows, folder, read_as or rows.schema)
+        yield _write(rows, folder, read_as or rows.schema, partition_by)
 
 
 def _write(
-    rows: DataFrame, folder: ScratchFolder, schema: StructType, partition_by: Sequence[str] = ()
+    rows: DataFrame, folder: ScratchFolder, schema: StructType, partition_by: Sequence[str]
 ) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(folder.path, mode="append")
     stored = rows.sparkSession.read.schema(schema).parquet(escape_glob(folder.path))

@@ -75,7 +75,7 @@ FROM (SELECT model_name, {sql.CONFUSION_COUNTS} FROM outcomes GROUP BY model_nam
 
 def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact ROC area, from its scores and from its yes-or-no predictions."""
-    areas = curves.areas(_outcomes(spark, data_dir), _BY_MODEL)
+    areas = curves.areas(_model_curves(spark, data_dir), _BY_MODEL)
     return areas.select(_MODEL, "n_rows", "n_clicks", "roc_area", "hard_roc_area")
 
 
@@ -88,7 +88,7 @@ FROM {_areas_sql("score")} AS soft JOIN {_areas_sql("prediction")} AS hard USING
 
 def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact precision-recall area, from its scores and from its predictions."""
-    areas = curves.areas(_outcomes(spark, data_dir), _BY_MODEL)
+    areas = curves.areas(_model_curves(spark, data_dir), _BY_MODEL)
     return areas.select(_MODEL, "pr_area", "hard_pr_area")
 
 
@@ -194,7 +194,7 @@ def approx_roc_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ROC area from a stored curve of at most 1,000 points, small enough to plot."""
     curve = curves.reduced_curve(_outcomes(spark, data_dir), _MODEL)
     return (
-        replace_table(curve, work_folder(spark, "roc-curves"))
+        replace_table(curves.with_rates(curve), work_folder(spark, "roc-curves"))
         .groupBy(_MODEL)
         .agg(
             *curves.curve_size(),

@@ -9,7 +9,7 @@ from clickloom.defaults import ONE_HOT_PENALTY
 from clickloom.functions.fields import predicted_label
 from clickloom.models import logistic, naive_bayes, selection
 from clickloom.models.base import ClickModel, TrainingSet
-from clickloom.models.store import load_model, save_model
+from clickloom.models.persistence import load_model, save_model
 from clickloom.models.tree import fit_tree
 from clickloom.operators.cleaning import clean_batch
 from clickloom.operators.pinning import store

@@ -27,7 +27,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Writes one CSV part with a header per partition, in place of an earlier output."""
-    require_replaceable(rows.sparkSession, path)
+    require_replaceable(rows.sparkSession, path, "csv")
     nested_as_json(rows).write.options(**_DIALECT).csv(path, mode="overwrite")
 
 

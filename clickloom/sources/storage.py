@@ -104,8 +104,8 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuses an output path that holds anything but the files of an earlier Spark write.
+def require_replaceable(spark: SparkSession, path: str, file_format: str) -> None:
+    """Refuses an output path that holds anything but an earlier Spark write in this format.
 
     Spark's overwrite mode would otherwise clear whatever folder a mistyped argument names.
     """
@@ -113,7 +113,7 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     if not file_system.exists(location):
         return
     folder = escape_glob(path)
-    n_written = count_matches(spark, f"{folder}/{{part-*,_SUCCESS,_temporary}}")
+    n_written = count_matches(spark, f"{folder}/{{part-*.{file_format},_SUCCESS,_temporary}}")
     if file_system.isFile(location) or count_matches(spark, f"{folder}/*") > n_written:
         raise InputError(f"will not replace {path}: it is not the output of an earlier run")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickloom.sources.storage import escape_glob, exists, require_replaceable
+from clickloom.sources.storage import escape_glob, exists, is_file, require_replaceable
 from clickloom.vocabulary import TagVocabulary
 
 # A backlog is worked off in micro-batches that give each core about this much input.
@@ -44,10 +44,12 @@ def small_table(spark: SparkSession, rows: Sequence[tuple | dict], schema: str)
 
 def stream_parquet(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of a table as a stream, with the schema of those that are there now."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    # The file source takes a single file only in the form of a pattern.
-    folder, name = posixpath.split(escape_glob(path.rstrip("/")))
-    pattern = posixpath.join(folder, f"{{{name}}}")
+    pattern = escape_glob(path)
+    reader = spark.readStream.schema(spark.read.parquet(pattern).schema)
+    if is_file(spark, path):
+        # The file source takes a single file only in the form of a pattern.
+        folder, name = posixpath.split(pattern)
+        pattern = posixpath.join(folder, f"{{{name}}}")
     return reader.options(**batch_limit(spark, files_per_batch)).parquet(pattern)
 
 
@@ -65,6 +67,6 @@ def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, i
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Writes rows as Parquet in place of an earlier output, and returns the stored table."""
     spark = rows.sparkSession
-    require_replaceable(spark, path)
+    require_replaceable(spark, path, "parquet")
     rows.write.parquet(path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(escape_glob(path))

@@ -124,14 +124,25 @@ class DailyStatistics(RunningCounts):
     keys = ("received_day", *TALLY_KEYS)
     counts = ("n_rows", "floor_sum", "floor_rows")
 
+    _VERSIONS_SCHEMA = (
+        "received_day string, n_rows bigint, frequent_os string, network_mode string,"
+        " type_mode string, bidfloor_mean double"
+    )
+
     def __init__(self, spark: SparkSession, folder: str, min_os_rows: int = MIN_CATEGORY_ROWS):
         super().__init__(spark, folder)
         self._min_os_rows = min_os_rows
+        self._versions = MergedTable(spark, self.path("statistics"), self._VERSIONS_SCHEMA)
 
     def count(self, batch: DataFrame) -> DataFrame:
         dated = not_null(batch, "os").withColumn("received_day", utc_date("received_at"))
         return tally(dated, by=["received_day"])
 
     def result(self) -> DataFrame:
+        return self._versions.read()
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        super()._store(batch, batch_id)
         versions = statistics_by_day(self.table.read(), "received_day", self._min_os_rows)
-        return versions.withColumn("received_day", F.col("received_day").cast("string"))
+        day_text = F.col("received_day").cast("string")
+        self._versions.replace(str(batch_id), versions.withColumn("received_day", day_text))

@@ -10,12 +10,12 @@ from clickloom.functions.fields import click_label, interest_tags
 from clickloom.functions.literals import constant
 from clickloom.models.descent import descend
 from clickloom.models.naive_bayes import with_parameters
+from clickloom.models.persistence import has_model, load_model, save_model
 from clickloom.models.scorecard import Scorecard
 from clickloom.operators.cleaning import clean
 from clickloom.operators.frequencies import not_null
 from clickloom.operators.parallelism import use_all_cores
 from clickloom.operators.statistics import CleaningStatistics
-from clickloom.sources.merged_table import MergedTable
 from clickloom.streaming.aggregates import RunningCounts
 from clickloom.streaming.base import StreamJob
 from clickloom.vocabulary import TagVocabulary
@@ -65,9 +65,9 @@ class LogisticRefresh(StreamJob):
     weights as far as it outweighs that evidence, and then adds its own. So common categories
     settle, while new and rare ones still learn fast (Chapelle, Manavoglu and Rosales, 2014). A
     ``memory`` below 1 lets old evidence fade by that factor per batch, for traffic that drifts.
-    """
 
-    _SCHEMA = "feature string, category string, weight double, precision double, n_rows bigint"
+    Each batch saves a new version in ``model_path``, an ordinary model folder to score with.
+    """
 
     def __init__(
         self,
@@ -85,32 +85,28 @@ class LogisticRefresh(StreamJob):
         self._zone = zone
         self._prior_precision = prior_precision
         self._memory = memory
-        self._table = MergedTable(spark, self.path("weights"), self._SCHEMA)
+        self.model_path = self.path("model")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._learn)
 
     def result(self) -> DataFrame:
         """The current weights, each with its precision and the ``n_rows`` it has learned from."""
-        if self._table.batches():
-            return self._table.read()
-        return self._initial.weights.selectExpr(
-            "feature",
-            "category",
-            "weight",
-            f"{self._prior_precision}D AS precision",
-            "0L AS n_rows",
-        )
+        return self.model().weights
 
     def model(self) -> Scorecard:
-        """The current model, ready to score or to be saved."""
-        return Scorecard(self.result(), self._initial.vocabulary, self._initial.threshold)
+        """The model as of the last batch."""
+        if has_model(self.spark, self.model_path):
+            return load_model(self.spark, self.model_path).model
+        no_evidence = (f"{self._prior_precision}D AS precision", "0L AS n_rows")
+        weights = self._initial.weights.selectExpr("feature", "category", "weight", *no_evidence)
+        return Scorecard(weights, self._initial.vocabulary, self._initial.threshold)
 
     def _learn(self, impressions: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in self._table.batches():
+        model, prior = self.model(), self._prior_precision
+        if model.notes.get("batch_id") == batch_id:
             return
-        prior = self._prior_precision
-        terms = self.result().withColumns(
+        terms = model.weights.withColumns(
             {
                 "anchor": F.col("weight"),
                 "stiffness": prior + self._memory * (F.col("precision") - prior),
@@ -118,11 +114,12 @@ class LogisticRefresh(StreamJob):
             }
         )
         rows = clean(use_all_cores(impressions), self._statistics, zone=self._zone)
-        step = descend(rows, terms, self._initial.vocabulary, prior)
+        step = descend(rows, terms, model.vocabulary, prior)
         weights = step.terms.selectExpr(
             "feature", "category", "weight", "stiffness + curvature AS precision", "n_rows"
         )
-        self._table.replace(str(batch_id), weights)
+        refreshed = Scorecard(weights, model.vocabulary, model.threshold, {"batch_id": batch_id})
+        save_model(self.spark, refreshed, self.model_path, self._statistics, self._zone)
         log.info(
             "batch %d: objective %.6g, down from %.6g",
             batch_id,

@@ -23,7 +23,7 @@ def test_metrics_and_areas_agree_with_spark_ml(table):
     scores = draw.random(500).round(2)
     rows = metrics.outcomes(table(SCHEMA, rows_of({"m": (scores, draw.random(500) < scores / 2)})))
     found = metrics.with_metrics(metrics.confusion_counts(rows)).first()
-    areas = curves.areas(rows).first()
+    areas = curves.areas(curves.score_curve(rows)).first()
 
     doubles = rows.selectExpr("score", "double(label) AS label", "double(prediction) AS prediction")
     for name, settings in {
@@ -64,7 +64,7 @@ def test_the_reduced_curve_is_close_however_the_scores_are_spread(table):
     }
     curve = curves.reduced_curve(table(SCHEMA, rows_of(models)), "model").checkpoint()
     areas = dict(curve.groupBy("model").agg(curves.roc_area()).collect())
-    all_points = curve.collect()
+    all_points = curves.with_rates(curve).collect()
     for name, (scores, _) in models.items():
         points = [point for point in all_points if point.model == name]
         assert len(points) <= 1000
@@ -72,6 +72,7 @@ def test_the_reduced_curve_is_close_however_the_scores_are_spread(table):
         for point in points:
             above = labels[scores >= point.score]
             assert (point.running_clicks, point.running_others) == (above.sum(), (~above).sum())
+            assert point.true_positive_rate == above.sum() / labels.sum()
 
 
 def test_approximate_areas_of_odd_scores(spark, odd_dir):

@@ -126,14 +126,15 @@ def test_daily_merges_resume_and_take_days_in_any_order(spark, odd_dir, tmp_path
     statistics = learn_statistics(read_table(spark, odd_dir, "impressions"))
     model, path = served_model(spark, odd_dir), str(tmp_path)
     last_day = requests.where(requests.received_at >= made_up.MONDAY + timedelta(days=2))
-    assert merge_new_days(last_day, model, statistics, path) == ["2024-03-13"]
+    for so_far in (last_day.where("request_id < 30"), last_day):
+        assert merge_new_days(so_far, model, statistics, path) == ["2024-03-13"]
 
     merge = MergedTable.merge
 
-    def stop_at_the_second_day(table, day, rows):
-        if day == "2024-03-12":
+    def stop_at_the_second_day(table, batch, rows):
+        if batch.startswith("2024-03-12"):
             raise OSError("stopped")
-        merge(table, day, rows)
+        merge(table, batch, rows)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(MergedTable, "merge", stop_at_the_second_day)

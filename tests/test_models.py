@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.errors import InputError
 from clickloom.functions.fields import class_weight
-from clickloom.models import naive_bayes, store
+from clickloom.models import naive_bayes, persistence
 from clickloom.models.base import TrainingSet
 from clickloom.models.scorecard import Scorecard
 from clickloom.models.selection import CLASSIFIERS
@@ -21,8 +21,8 @@ from tests.compare import assert_same_rows, by_row_id
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_saving_and_loading_change_no_probability(spark, history, tmp_path, name):
     model = CLASSIFIERS[name](history.training)
-    store.save_model(spark, model, str(tmp_path))
-    loaded = store.load_model(spark, str(tmp_path)).model
+    persistence.save_model(spark, model, str(tmp_path))
+    loaded = persistence.load_model(spark, str(tmp_path)).model
     unlabelled = history.rows.drop("label")
     before, after = (
         by_row_id(m.score(unlabelled), "probability", "prediction") for m in (model, loaded)
@@ -105,25 +105,26 @@ def test_a_save_replaces_the_model_only_once_it_is_complete(spark, history, tmp_
     never, always = (Scorecard.constant(history.training.index, label, 0.5) for label in (0, 1))
 
     def served() -> float:
-        return store.load_model(spark, str(tmp_path)).model.score(history.rows).first().probability
+        model = persistence.load_model(spark, str(tmp_path)).model
+        return model.score(history.rows).first().probability
 
     def lose_connection(*_):
         raise OSError("connection lost")
 
-    store.save_model(spark, never, str(tmp_path))
+    persistence.save_model(spark, never, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(store.storage, "publish_text", lose_connection)
-        store.save_model(spark, always, str(tmp_path))
+        patch.setattr(persistence.storage, "publish_text", lose_connection)
+        persistence.save_model(spark, always, str(tmp_path))
     assert served() == 0
-    store.save_model(spark, always, str(tmp_path))
+    persistence.save_model(spark, always, str(tmp_path))
     assert served() == 1
 
 
 def test_missing_and_empty_models_are_refused(spark, tmp_path):
     with pytest.raises(InputError, match="is missing"):
-        store.load_model(spark, str(tmp_path / "absent"))
+        persistence.load_model(spark, str(tmp_path / "absent"))
     with pytest.raises(InputError, match="is empty"):
-        store.load_model(spark, str(tmp_path))
+        persistence.load_model(spark, str(tmp_path))
     made_up.write_file(tmp_path / "weights.parquet", "model_weights", [])
     with pytest.raises(InputError, match="is empty"):
-        store.load_model(spark, str(tmp_path / "weights.parquet"))
+        persistence.load_model(spark, str(tmp_path / "weights.parquet"))

@@ -53,7 +53,7 @@ def test_nested_values_times_and_empty_rows_survive_csv(spark, table, tmp_path):
 
 @pytest.mark.parametrize("write", [write_csv, replace_table])
 def test_foreign_files_are_never_replaced(spark, tmp_path, write):
-    precious = tmp_path / "requests.json"
+    precious = tmp_path / "part-00000.json"
     precious.write_text("{}")
     for path in (tmp_path, precious):
         with pytest.raises(InputError, match="will not replace"):

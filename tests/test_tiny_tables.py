@@ -24,7 +24,7 @@ def tiny_dir(request, spark, tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("tiny"), tables)
 
 
-def test_runs_without_cross_joins_or_row_wise_python(spark, tiny_dir, for_each):
+def test_queries_have_sound_plans_and_leave_the_session_as_it_was(spark, tiny_dir, for_each):
     def check(name: str) -> None:
         result = QUERIES[name](spark, tiny_dir)
         plan = result._jdf.queryExecution().executedPlan().toString()
@@ -32,7 +32,11 @@ def test_runs_without_cross_joins_or_row_wise_python(spark, tiny_dir, for_each):
         numbers = [value for row in result.collect() for value in row if isinstance(value, float)]
         assert all(map(math.isfinite, numbers))
 
+    settings = spark.conf.getAll
     for_each(QUERIES, check)
+    assert spark.conf.getAll == settings
+    assert not spark.streams.active
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
 def test_scoring_is_one_pruned_scan_without_any_exchange(spark, odd_dir, capsys):
