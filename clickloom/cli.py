@@ -2,7 +2,7 @@
 
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -125,13 +125,20 @@ def _match(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
-    result = all_queries()[args.name](spark, args.data_dir)
+    queries = all_queries()
+    if args.name not in queries:
+        raise InputError(f"there is no query {args.name}; see query --help")
+    result = queries[args.name](spark, args.data_dir)
     if args.output:
         replace_table(result, args.output)
     else:
         result.show(_ROWS_SHOWN)
 
 
+def _describe_queries() -> str:
+    return "\n".join(f"{name}\n    {query.__doc__}" for name, query in all_queries().items())
+
+
 def _table_stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
     if args.job in _COUNTING_STREAMS:
         return _COUNTING_STREAMS[args.job](spark, args.folder)
@@ -181,12 +188,15 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="clickloom", description="Click prediction for ad impressions.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, arguments: str, /, **choices: Sequence[str]) -> None:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, arguments: str, /, **choices) -> ArgumentParser:
+        subparser = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=RawTextHelpFormatter
+        )
         subparser.set_defaults(run=run)
         for argument in arguments.split():
             settings = _OPTIONS.get(argument, {"choices": choices.get(argument)})
             subparser.add_argument(argument, **settings)
+        return subparser
 
     cleaning = "--vocabulary --min-os-rows"
     scoring = "--statistics --keep-without-os --probability"
@@ -199,5 +209,5 @@ def _parser() -> ArgumentParser:
     command("merge-days", _merge_days, "requests model table")
     command("stream", _stream, "job source folder --every --model --vocabulary", job=streams)
     command("match", _match, "scores impressions folder --every")
-    command("query", _query, "name data_dir --output", name=sorted(all_queries()))
+    command("query", _query, "name data_dir --output").epilog = _describe_queries()
     return parser

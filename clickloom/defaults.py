@@ -1,4 +1,4 @@
-"""Production settings of the click models. Every function that uses one takes it as an argument."""
+"""Production settings of the click models."""
 
 # Rows that a value needs to stay a category of its own, on full logs and on small extracts.
 MIN_CATEGORY_ROWS = 100_000

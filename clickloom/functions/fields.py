@@ -1,5 +1,6 @@
 """What the raw fields of an impression mean."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -75,9 +76,10 @@ def interest_tags(interests: Column | str, prefix: str = TAG_PREFIX) -> Column:
 
     A piece is a tag only if it starts with exactly the prefix. Nothing is trimmed.
     """
-    pieces = F.split(F.coalesce(interests, F.lit("")), ",")
-    tags = F.filter(pieces, lambda piece: piece.startswith(prefix))
-    return F.sort_array(F.array_distinct(F.transform(tags, upper)))
+    # Removing the other pieces from the text, not from the list, keeps this in generated code.
+    pieces = F.concat_ws("", F.lit(","), interests)
+    tags = upper(F.regexp_replace(pieces, f",(?!{re.escape(prefix)})[^,]*", ""))
+    return F.sort_array(F.array_distinct(F.array_remove(F.split(tags, ","), "")))
 
 
 def click_label(label: Column) -> Column:

@@ -57,5 +57,6 @@ class TrainingSet:
 
     @property
     def max_tasks(self) -> int:
-        """The most tasks that are worth starting for one more pass over the rows."""
-        return self.n_rows // _MIN_ROWS_PER_TASK + 1
+        """The most tasks worth starting for a step of a fit. Each sends back a whole gradient."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return min(self.n_rows // _MIN_ROWS_PER_TASK + 1, cores)

@@ -1,6 +1,7 @@
 """Class-weighted logistic regression, on one-hot categories or on scaled category indexes."""
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
@@ -36,9 +37,12 @@ from clickloom.operators.vectors import OneHotEncoding, VectorLayout
 log = logging.getLogger(__name__)
 
 # pyspark.ml broadcasts the coefficients at every step, and its optimiser keeps some twenty copies.
-# This many take 32 MB each. A larger model is fitted as a table instead.
+# At this limit a copy takes 32 MB. A larger model is fitted as a table instead.
 MAX_COEFFICIENTS = 4_000_000
 
+# The tasks' gradients are added up in a tree, in which one task takes about this many.
+_GRADIENTS_PER_MERGE = 32
+
 # The standardised coefficients lie within the gradient's length, over the L2 penalty, of the
 # optimum. So a weaker penalty needs a smaller gradient to get as close as this.
 _COEFFICIENT_ERROR = 0.003
@@ -179,6 +183,7 @@ def _for_fitting(rows: DataFrame, training: TrainingSet) -> Iterator[DataFrame]:
 def _solve(
     vectors: DataFrame, penalty: float, l1_share: float = 0.0, max_iterations: int = MAX_ITERATIONS
 ) -> _Solution:
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
     l2_penalty = penalty * (1 - l1_share)
     model = LogisticRegression(
         family="binomial",
@@ -186,6 +191,7 @@ def _solve(
         regParam=penalty,
         elasticNetParam=l1_share,
         maxIter=max_iterations,
+        aggregationDepth=max(2, math.ceil(math.log(cores, _GRADIENTS_PER_MERGE))),
         tol=float(np.clip(_COEFFICIENT_ERROR * l2_penalty, *_GRADIENT_TOLERANCE_LIMITS)),
     ).fit(vectors)
     iterations = model.summary.totalIterations

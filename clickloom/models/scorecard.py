@@ -55,7 +55,7 @@ class Scorecard(ClickModel):
         is_flag = category.isNull() | category.isin(FLAG_OFF, FLAG_ON)
         used = (
             feature.isin(*FEATURE_COLUMNS)
-            | (vocabulary.slot_of(feature).isNotNull() & is_flag)
+            | (vocabulary.knows(feature) & is_flag)
             | ((feature == INTERCEPT) & category.isNull())
         )
         weight = F.sum("weight").cast("double").alias("weight")

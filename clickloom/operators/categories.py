@@ -20,7 +20,7 @@ INTERCEPT = "intercept"
 FLAG_OFF, FLAG_ON = "0", "1"
 NO_TAGS = TagVocabulary(())
 
-_POSTINGS = "array<struct<feature:string,category:string,sign:int>>"
+_CONTRIBUTIONS = "array<struct<feature:string,category:string,sign:int>>"
 
 
 def category_of(rows: DataFrame, column: str) -> Column:
@@ -44,37 +44,9 @@ def category_sums(
     afterwards, as the sums of all rows less those of the rows with the tag.
     """
     measures = {"n_rows": F.lit(1), **(measures or {})}
-    features = constant([INTERCEPT, *columns], "array<string>")
-    categories = F.array(F.lit(None), *(category_of(rows, column) for column in columns))
-    if vocabulary:
-        categories = F.concat(categories, "interests")
-    pairs = rows.select(
-        F.posexplode(categories).alias("place", "category"),
-        *(value.alias(name) for name, value in measures.items()),
-    )
-    # An empty pair for the intercept makes sure of the null categories when there are no rows.
-    no_row = ["0", "NULL", *("0" for _ in measures)]
-    pairs = pairs.union(rows.sparkSession.range(1, numPartitions=1).selectExpr(*no_row))
-    # Tags follow the columns in the list, and have a null feature until the next step.
-    place = F.least("place", F.lit(len(columns) + 1)).alias("place")
-    seen = pairs.groupBy(place, "category").agg(*(F.sum(name).alias(name) for name in measures))
-    seen = seen.withColumn("feature", F.get(features, "place"))
-
-    from_all_rows = [
-        {"feature": INTERCEPT, "category": None, "sign": 1},
-        *({"feature": tag, "category": FLAG_OFF, "sign": 1} for tag in vocabulary),
-        *({"feature": name, "category": None, "sign": 0} for name in (*columns, *vocabulary)),
-    ]
-    postings = (
-        F.when(F.col("place") == 0, constant(from_all_rows, _POSTINGS))
-        .when(F.isnotnull("feature"), _postings("(feature, category, 1)"))
-        .when(
-            vocabulary.slot_of(F.col("category")).isNotNull(),
-            _postings(f"(category, '{FLAG_ON}', 1), (category, '{FLAG_OFF}', -1)"),
-        )
-    )
+    present = _sums_of_present_values(rows, columns, bool(vocabulary), measures)
     return (
-        seen.select(F.inline(postings), *measures)
+        present.select(F.inline(_contributions(columns, vocabulary)), *measures)
         .groupBy("feature", "category")
         .agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in measures))
         .where("n_rows > 0 OR category IS NULL")
@@ -94,7 +66,7 @@ def drift(history: DataFrame, requests: DataFrame, vocabulary: TagVocabulary) ->
     counts = pin(category_sums(sides[0].union(sides[1]), FEATURE_COLUMNS, vocabulary, measures))
 
     is_intercept = F.col("feature") == INTERCEPT
-    totals = counts.where(is_intercept).select("old_rows", "new_rows").first() or (0, 0)
+    totals = counts.where(is_intercept).select("old_rows", "new_rows").first()
     old, new = F.col("old_rows"), F.col("new_rows")
     gap = F.abs(F.try_divide(old, F.lit(totals[0])) - F.try_divide(new, F.lit(totals[1])))
     return (
@@ -109,5 +81,38 @@ def drift(history: DataFrame, requests: DataFrame, vocabulary: TagVocabulary) ->
     )
 
 
-def _postings(triples: str) -> Column:
-    return F.expr(f"CAST(array({triples}) AS {_POSTINGS})")
+def _sums_of_present_values(
+    rows: DataFrame, columns: Sequence[str], with_tags: bool, measures: Mapping[str, Column]
+) -> DataFrame:
+    """The sums of all rows, of each column's values, and, under a null feature, of each tag."""
+    categories = F.array(F.lit(None), *(category_of(rows, column) for column in columns))
+    if with_tags:
+        categories = F.concat(categories, "interests")
+    pairs = rows.select(
+        F.posexplode(categories).alias("place", "category"),
+        *(value.alias(name) for name, value in measures.items()),
+    )
+    # A pair of zeros makes sure that the sums of all rows exist even when there are no rows.
+    zeros = ["0", "NULL", *("0" for _ in measures)]
+    pairs = pairs.union(rows.sparkSession.range(1, numPartitions=1).selectExpr(*zeros))
+
+    features = [INTERCEPT, *columns]
+    place = F.least("place", F.lit(len(features))).alias("place")
+    sums = pairs.groupBy(place, "category").agg(*(F.sum(name).alias(name) for name in measures))
+    return sums.withColumn("feature", F.get(constant(features, "array<string>"), "place"))
+
+
+def _contributions(columns: Sequence[str], vocabulary: TagVocabulary) -> Column:
+    """The pairs that the sums of a present value count towards, each with a ``sign``."""
+    of_all_rows = [
+        {"feature": INTERCEPT, "category": None, "sign": 1},
+        *({"feature": tag, "category": FLAG_OFF, "sign": 1} for tag in vocabulary),
+        *({"feature": name, "category": None, "sign": 0} for name in (*columns, *vocabulary)),
+    ]
+    of_a_value = F.expr("array((feature, category, 1))")
+    of_a_tag = F.expr(f"array((category, '{FLAG_ON}', 1), (category, '{FLAG_OFF}', -1))")
+    return (
+        F.when(F.col("feature") == INTERCEPT, constant(of_all_rows, _CONTRIBUTIONS))
+        .when(F.isnotnull("feature"), of_a_value.cast(_CONTRIBUTIONS))
+        .when(vocabulary.knows(F.col("category")), of_a_tag.cast(_CONTRIBUTIONS))
+    )

@@ -65,10 +65,11 @@ def joined_lookup(table: DataFrame, key: str, value: str, default: Any) -> Joine
 
 def collect_if_small(table: DataFrame, key: str) -> list[Row] | None:
     """All rows of a pinned or stored table if it may be inlined, and None if it is too large."""
-    short_key = F.substring(key, 1, MAX_INLINE_KEY_LENGTH + 1)
-    rows = table.withColumn(key, short_key).take(MAX_INLINE_ENTRIES + 1)
-    has_long_key = any(len(row[key] or "") > MAX_INLINE_KEY_LENGTH for row in rows)
-    return None if has_long_key or len(rows) > MAX_INLINE_ENTRIES else rows
+    # A row with an overlong key comes back as null, so that it takes no room while being refused.
+    fits = F.zeroifnull(F.length(key)) <= MAX_INLINE_KEY_LENGTH
+    entries = table.select(F.when(fits, F.struct("*")))
+    rows = [entry for (entry,) in entries.take(MAX_INLINE_ENTRIES + 1)]
+    return None if len(rows) > MAX_INLINE_ENTRIES or None in rows else rows
 
 
 def feature_lookups(

@@ -86,7 +86,7 @@ def tag_performance(rows: DataFrame, vocabulary: TagVocabulary) -> DataFrame:
     click_rate = F.col("n_clicks") / F.col("n_rows")
     return per_tag.select(
         "tag",
-        vocabulary.slot_of(F.col("tag")).isNotNull().alias("in_vocabulary"),
+        vocabulary.knows(F.col("tag")).alias("in_vocabulary"),
         "n_rows",
         "n_users",
         "n_clicks",

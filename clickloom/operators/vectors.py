@@ -62,13 +62,13 @@ class VectorLayout:
         return F.array_compact(F.transform(tags, mapping(places, "int")))
 
     def entries(self) -> Column:
-        """A row's non-zero entries in order, as a list of ``entry_no`` and ``entry_value``."""
+        """A row's non-zero entries, as a list of ``entry_no`` and ``entry_value``."""
         numbers = [_entry(F.lit(at), F.col(name)) for name, at in self.number_places().items()]
         flags = F.transform(self.flag_places(), lambda place: _entry(place, F.lit(1)))
         if not numbers:
-            return F.sort_array(flags)
+            return flags
         non_zero = F.filter(F.array(*numbers), lambda entry: entry["entry_value"] != 0)
-        return F.sort_array(F.concat(non_zero, flags))
+        return F.concat(non_zero, flags)
 
     def explode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per non-zero entry, with ``entry_no``, ``entry_name`` and ``entry_value``."""
@@ -80,7 +80,8 @@ class VectorLayout:
         """Adds the vector in its stored form."""
         parts = F.col("_entries.entry_no"), F.col("_entries.entry_value")
         vector = stored_vector(len(self.names), *parts).alias(name)
-        return rows.withColumn("_entries", self.entries()).select(*rows.columns, vector)
+        ordered = rows.withColumn("_entries", F.sort_array(self.entries()))
+        return ordered.select(*rows.columns, vector)
 
     def with_vector(self, rows: DataFrame, name: str = "features") -> DataFrame:
         """Adds the vector as a ``pyspark.ml`` column whose metadata names the entries."""

@@ -30,7 +30,7 @@ _RAW_CATEGORIES = ("os", "network", "app_or_site", "bidfloor", "ad_type")
 def _raw_pairs_sql(source: str) -> str:
     return f"""(
     SELECT row_id, unnest({list(_RAW_CATEGORIES)}) AS feature,
-        unnest([os, network, app_or_site, bidfloor::VARCHAR, ad_type]) AS category
+        unnest([os, network, app_or_site, {sql.PRICE_TEXT}, ad_type]) AS category
     FROM {source}
 )"""
 

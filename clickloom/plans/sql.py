@@ -10,6 +10,8 @@ HOUR_OF_DAY = f"lpad(({UTC_HOUR})::VARCHAR, 2, '0')"
 
 RECEIVED_DAY = "strftime(make_timestamp(epoch_us(received_at)), '%Y-%m-%d')"
 
+PRICE_TEXT = "IF(bidfloor = 0, '0.0', bidfloor::VARCHAR)"
+
 SIZE_LABEL = "coalesce(ad_size[1] || 'x' || ad_size[2], 'null')"
 
 SIZE_LIST = "to_json(ad_size)::VARCHAR"
@@ -102,7 +104,7 @@ def pairs(name: str, cleaned_rows: str) -> str:
     SELECT row_id,
         unnest(['os', 'network', 'app_or_site', 'hour_of_day', 'bidfloor', 'ad_size', 'ad_type']
             || known) AS feature,
-        unnest([os, network, app_or_site, hour_of_day, bidfloor::VARCHAR, ad_size, ad_type]
+        unnest([os, network, app_or_site, hour_of_day, {PRICE_TEXT}, ad_size, ad_type]
             || [list_contains(tags, tag)::INT::VARCHAR FOR tag IN known]) AS category
     FROM (SELECT *, (SELECT list(tag ORDER BY slot) FROM tag_vocabulary) AS known
         FROM {cleaned_rows})

@@ -12,6 +12,7 @@ from clickloom.models.base import ClickModel, TrainingSet
 from clickloom.models.persistence import load_model, save_model
 from clickloom.models.tree import fit_tree
 from clickloom.operators.cleaning import clean_batch
+from clickloom.operators.metrics import CELLS
 from clickloom.operators.pinning import store
 from clickloom.operators.splitting import parts
 from clickloom.plans import sql
@@ -119,7 +120,11 @@ def holdout_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_name",
         "n_rows AS test_rows",
         "n_clicks AS test_clicks",
-        *("tp", "fp", "fn", "tn", "accuracy", "recall", "weighted_f1", "roc_area"),
+        *CELLS,
+        "accuracy",
+        "recall",
+        "weighted_f1",
+        "roc_area",
     )
 
 

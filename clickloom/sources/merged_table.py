@@ -77,7 +77,8 @@ class MergedTable:
     def _write(self, rows: DataFrame, versions: list[_Version], kind: str, batch: str) -> None:
         number = versions[-1].number + 1 if versions else 0
         folder = posixpath.join(self._path, f"{number:08d}_{kind}_{batch}")
-        rows.write.parquet(folder, mode="overwrite")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, mode="overwrite")
 
     def _versions(self) -> list[_Version]:
         versions = []

@@ -22,8 +22,12 @@ from clickloom.streaming.base import StreamJob
 
 
 class RunningCounts(StreamJob):
-    """A stored table of ``counts`` for each of the ``keys``, and of figures derived from them."""
+    """A stored table of ``counts`` for each of the ``keys``, and of figures derived from them.
 
+    Only the stream's ``inputs`` columns are read. Spark can't prune those of a micro-batch later.
+    """
+
+    inputs: tuple[str, ...]
     schema: str
     keys: tuple[str, ...]
     counts: tuple[str, ...]
@@ -41,7 +45,7 @@ class RunningCounts(StreamJob):
         return totals
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._store)
+        return stream.select(*self.inputs).writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -57,6 +61,7 @@ class RunningCounts(StreamJob):
 class HourlyClickRate(RunningCounts):
     """Clicks per hour of showing and exchange, and the rows that arrived over an hour late."""
 
+    inputs = ("epoch_seconds", "ad_exchange", "label", "received_at")
     schema = (
         "hour_start bigint, ad_exchange string, n_rows bigint, n_clicks bigint,"
         " click_rate double, n_late bigint"
@@ -80,6 +85,7 @@ class HourlyClickRate(RunningCounts):
 class ModelMonitor(RunningCounts):
     """Each served model's confusion counts, precision and recall in sliding windows."""
 
+    inputs = ("model_name", "score", "label", "scored_at")
     schema = (
         "model_name string, window_start bigint, tp bigint, fp bigint, fn bigint, tn bigint,"
         " click_precision double, click_recall double"
@@ -120,6 +126,7 @@ class DailyStatistics(RunningCounts):
     The counts are stored per day, so a late row corrects its own day's version and all later ones.
     """
 
+    inputs = ("os", "network", "ad_type", "bidfloor", "received_at")
     schema = f"received_day date, {TALLY_SCHEMA}"
     keys = ("received_day", *TALLY_KEYS)
     counts = ("n_rows", "floor_sum", "floor_rows")

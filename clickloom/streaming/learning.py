@@ -12,7 +12,8 @@ from clickloom.models.descent import descend
 from clickloom.models.naive_bayes import with_parameters
 from clickloom.models.persistence import has_model, load_model, save_model
 from clickloom.models.scorecard import Scorecard
-from clickloom.operators.cleaning import clean
+from clickloom.operators.cleaning import RAW_COLUMNS, clean
+from clickloom.operators.columns import select_required
 from clickloom.operators.frequencies import not_null
 from clickloom.operators.parallelism import use_all_cores
 from clickloom.operators.statistics import CleaningStatistics
@@ -26,6 +27,7 @@ log = logging.getLogger(__name__)
 class TagNaiveBayes(RunningCounts):
     """Naive Bayes on the interest flags: always the model that a fit to all rows would give."""
 
+    inputs = ("os", "interests", "label")
     schema = (
         "label int, tag string, n_rows bigint, class_rows bigint,"
         " log_prior double, log_theta double"
@@ -45,7 +47,7 @@ class TagNaiveBayes(RunningCounts):
         )
         seen = F.col("seen")
         targets = F.when(seen.isNull(), constant(self._vocabulary.tags, "array<string>")).when(
-            self._vocabulary.slot_of(seen).isNotNull(), F.array(seen)
+            self._vocabulary.knows(seen), F.array(seen)
         )
         counts = pairs.groupBy("label", "seen").count().withColumn("tag", F.explode(targets))
         return counts.selectExpr(
@@ -88,7 +90,8 @@ class LogisticRefresh(StreamJob):
         self.model_path = self.path("model")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._learn)
+        labelled = select_required(stream, [*RAW_COLUMNS, "label"])
+        return labelled.writeStream.foreachBatch(self._learn)
 
     def result(self) -> DataFrame:
         """The current weights, each with its precision and the ``n_rows`` it has learned from."""

@@ -75,6 +75,10 @@ class TagVocabulary:
         """The slot of one tag, or null if it is unknown."""
         return mapping(dict(zip(self.tags, self.slots)), "bigint")(tag)
 
+    def knows(self, tag: Column) -> Column:
+        """Whether one tag is in the vocabulary."""
+        return self.slot_of(tag).isNotNull()
+
     def slots_in(self, tags: Column | str) -> Column:
         """The ascending slots of the known tags in a list."""
         return F.sort_array(F.array_compact(F.transform(tags, self.slot_of)))

@@ -198,6 +198,39 @@ def odd_tables() -> dict[str, list[dict]]:
     }
 
 
+def hollow_tables() -> dict[str, list[dict]]:
+    """The odd tables with nothing but nulls in most columns, and a model without an intercept."""
+    tables = odd_tables()
+    filled = ("row_id", "request_id", "received_at", "os", "model_name", "score", "scored_at")
+    for name in ("impressions", "bid_requests", "score_log"):
+        tables[name] = [{k: v for k, v in row.items() if k in filled} for row in tables[name]]
+    return tables | {"model_weights": tables["model_weights"][5:9]}
+
+
+def upside_down_tables() -> dict[str, list[dict]]:
+    """The odd tables with what is usually rare in most rows, and times from before 1970."""
+    majority = {
+        "os": "x" * 60_000,
+        "network": "",
+        "app_or_site": "y" * 300,
+        "bidfloor": -0.0,
+        "interests": ",".join(TAGS),
+        "ad_type": "CLICK",
+        "label": True,
+    }
+    tables, long_ago = odd_tables(), timedelta(days=19_800)
+    for name in ("impressions", "bid_requests"):
+        tables[name] = [
+            row | {"received_at": row["received_at"] - long_ago} | (majority if n % 3 else {})
+            for n, row in enumerate(tables[name])
+        ]
+    tables["score_log"] = [
+        row | {"scored_at": row["scored_at"] - long_ago, "score": 1e6 * ((row["score"] or 0) - 0.3)}
+        for row in tables["score_log"]
+    ]
+    return tables
+
+
 def write_file(path: Path, table: str, rows: list[dict]) -> None:
     """Writes rows as one Parquet file with the schema of the named table."""
     path.parent.mkdir(parents=True, exist_ok=True)

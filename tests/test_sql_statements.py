@@ -16,6 +16,7 @@ from clickloom.plans import (
     training,
 )
 from clickloom.plans.catalog import all_queries
+from tests import made_up
 from tests.compare import assert_matches_sql, data_dir
 
 STATEMENTS = {
@@ -104,6 +105,11 @@ def test_on_odd_rows(compare, odd_dir):
     compare(STATEMENTS, odd_dir)
 
 
+@pytest.mark.parametrize("tables", [made_up.hollow_tables, made_up.upside_down_tables])
+def test_on_degenerate_tables(compare, tmp_path, tables):
+    compare(STATEMENTS, made_up.write_tables(tmp_path, tables()))
+
+
 def test_where_a_system_passes_the_production_threshold(compare):
     queries = [
         cleaning.cleaning_statistics,
