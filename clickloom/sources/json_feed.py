@@ -57,8 +57,8 @@ _FITTING_JSON = {
     "array<bigint>": "ARRAY<(BIGINT|VOID)>",
 }
 
-# Text that may have been a JSON number, boolean, list or object before Spark made text of it.
-_MAYBE_NOT_TEXT = r"^(-?[0-9.]+([eE][-+]?[0-9]+)?$|true$|false$|[\[{]|.?-?Infinity.?$)"
+# Text that Spark may have made from a JSON list, object, boolean, number or overflowing number.
+_MAYBE_NOT_TEXT = r'^([\[{]|(true|false|-?[0-9.]+([eE][-+]?[0-9]+)?|"?-?Infinity"?)$)'
 
 _FILE_ENDINGS = ("json", "jsonl", "json.gz", "jsonl.gz", "json.bz2", "jsonl.bz2")
 _STRICT_JSON = {

@@ -73,6 +73,12 @@ def test_each_field_is_typed_on_its_own(lines, records, escaped):
     assert_same_rows(parse_lines(lines(texts), FIELDS).drop("raw_line"), expected)
 
 
+@pytest.mark.parametrize("number", ["1e999", "-1E+2", "0.10", "-0", "9" * 30])
+def test_a_number_in_any_spelling_is_not_text(lines, number):
+    parsed = parse_lines(lines([f'{{"\\u006fs": {number}}}', f'{{"os": "{number}"}}']), FIELDS)
+    assert_same_rows(parsed.select("os", "mistyped"), [(None, ["os"]), (number, [])])
+
+
 def test_field_report(lines):
     texts = [
         '{"whole":1,"mixed":1,"big":1,"list":[1],"nested":{},"flag":true,"empty":null,"twice":1}',

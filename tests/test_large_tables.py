@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.operators import joins, lookups, ordering
 from clickloom.operators.parallelism import side_by_side, use_all_cores
 from clickloom.operators.pinning import pin_measured
+from clickloom.plans.catalog import all_queries
 from tests.compare import assert_same_rows
 
 
@@ -104,6 +105,17 @@ def test_one_group_of_crowded_values_is_spread_over_tasks(plain_session):
     assert largest_share(ordering.running_totals_descending(points, [], "x", ["n"], bounds)) < 0.3
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_results_survive_the_loss_of_all_shuffle_files(spark, plain_session, odd_dir):
+    names = ["assign_row_ids", "clean_os", "category_index", "recalibrate_scores", "area_under_roc"]
+    results = [all_queries()[name](plain_session, odd_dir) for name in names]
+    before = [result.collect() for result in results]
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for result, rows in zip(results, before):
+        assert_same_rows(result.collect(), rows)
+
+
 def test_only_narrow_scans_are_dealt_out(spark):
     cores = spark.sparkContext.defaultParallelism
     assert use_all_cores(spark.range(0, 100, 1, 1), "id").rdd.getNumPartitions() == cores
