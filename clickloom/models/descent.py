@@ -27,9 +27,8 @@ TERM_COLUMNS = ("feature", "category", "weight", "anchor", "stiffness", "frictio
 
 _STEP_LENGTHS = (0.0, 0.001, 0.02, 0.1, 0.25, 0.5, 0.7, 0.85, 1.0, 1.5, 3.0)
 
-# The slope and the curvature of the smooth part of the objective, for one term.
+# The slope of the smooth part of the objective, for one term.
 _PULL = "(gradient + stiffness * (weight - anchor))"
-_RESISTANCE = "(curvature + stiffness)"
 
 
 class Step(NamedTuple):
@@ -77,20 +76,23 @@ def _with_newton_moves(terms: DataFrame) -> DataFrame:
     """Pins the terms and adds each one's ``move``, assuming that only the intercept answers to it.
 
     The error that all rows share is left to the intercept. Otherwise each of the many features
-    would correct it in full.
+    would correct it in full. Likewise the intercept absorbs most of the move of a term that nearly
+    all rows have, such as the absence of a rare tag, so such a term may move much further.
     """
     is_intercept = f"feature = '{INTERCEPT}'"
     observed, intercept = observe(
         terms,
         pull=f"sum(IF({is_intercept}, {_PULL}, 0))",
-        resistance=f"sum(IF({is_intercept}, {_RESISTANCE}, 0))",
+        resistance=f"sum(IF({is_intercept}, curvature + stiffness, 0))",
     )
     terms = pin(observed)
     pull, resistance = intercept.get["pull"], intercept.get["resistance"]
 
-    free = f"(weight * {_RESISTANCE} - {_PULL} + curvature * {pull / resistance}D)"
+    unabsorbed = f"least(1, 2 * greatest(0, 1 - curvature / {resistance}D))"
+    own_resistance = f"(curvature * {unabsorbed} + stiffness)"
+    free = f"(weight * {own_resistance} - {_PULL} + curvature * {pull / resistance}D)"
     shrunk = F.expr(f"signum({free}) * greatest(abs({free}) - friction, 0)")
-    target = ratio(shrunk, F.expr(_RESISTANCE))
+    target = ratio(shrunk, F.expr(own_resistance))
     move = F.when(F.expr("stiffness + friction > 0"), target - F.col("weight")).otherwise(0.0)
 
     others = terms.where(f"NOT {is_intercept}")
