@@ -20,10 +20,15 @@ from clickloom.functions.numbers import cross_entropy, ratio, sigmoid
 from clickloom.models.scorecard import Scorecard
 from clickloom.operators.categories import INTERCEPT, category_sums
 from clickloom.operators.cleaning import FEATURE_COLUMNS
+from clickloom.operators.columns import with_missing_columns
 from clickloom.operators.pinning import observe, pin, temporarily_stored
 from clickloom.vocabulary import TagVocabulary
 
-TERM_COLUMNS = ("feature", "category", "weight", "anchor", "stiffness", "friction", "n_rows")
+_PENALTY_COLUMNS = ("anchor", "stiffness", "friction")
+_TERM_COLUMNS = ("feature", "category", "weight", *_PENALTY_COLUMNS, "n_rows", "last_move")
+
+# The share of its last move that a term carries on with, which damps zigzagging.
+_MOMENTUM = 0.6
 
 _STEP_LENGTHS = (0.0, 0.001, 0.02, 0.1, 0.25, 0.5, 0.7, 0.85, 1.0, 1.5, 3.0)
 
@@ -43,13 +48,14 @@ def descend(
     rows: DataFrame, terms: DataFrame, vocabulary: TagVocabulary, new_stiffness: float = 0.0
 ) -> Step:
     """Takes one step that doesn't raise the objective. A category without a term gets one."""
-    model = Scorecard(terms, vocabulary)
+    model = Scorecard(with_missing_columns(terms, {"last_move": F.lit(0.0)}), vocabulary)
     with temporarily_stored(model.with_margin(rows)) as scored:
         moves = _with_newton_moves(_with_derivatives(scored, model, new_stiffness))
         objectives = _line_search(scored, moves, vocabulary)
     length = min(_STEP_LENGTHS, key=objectives.get)
-    moved = moves.withColumn("weight", F.col("weight") + length * F.col("move"))
-    return Step(moved.select(*TERM_COLUMNS, "curvature"), objectives[0.0], objectives[length])
+    taken = length * F.col("move")
+    moved = moves.withColumns({"weight": F.col("weight") + taken, "last_move": taken})
+    return Step(moved.select(*_TERM_COLUMNS, "curvature"), objectives[0.0], objectives[length])
 
 
 def _with_derivatives(scored: DataFrame, model: Scorecard, new_stiffness: float) -> DataFrame:
@@ -65,8 +71,8 @@ def _with_derivatives(scored: DataFrame, model: Scorecard, new_stiffness: float)
     fallbacks = {feature: lookup.default for feature, lookup in model.lookups.items()}
     fallback = mapping(fallbacks, "double")(F.col("feature"))
     absent = {"weight": fallback, "anchor": fallback, "stiffness": F.lit(new_stiffness)}
-    absent |= dict.fromkeys(["friction", "n_rows", *derivatives], F.lit(0))
-    both = model.weights.select(*TERM_COLUMNS).unionByName(sums, allowMissingColumns=True)
+    absent |= dict.fromkeys(["friction", "n_rows", "last_move", *derivatives], F.lit(0))
+    both = model.weights.select(*_TERM_COLUMNS).unionByName(sums, allowMissingColumns=True)
     return both.groupBy("feature", "category").agg(
         *(F.coalesce(F.sum(name), default).alias(name) for name, default in absent.items())
     )
@@ -93,6 +99,7 @@ def _with_newton_moves(terms: DataFrame) -> DataFrame:
     free = f"(weight * {own_resistance} - {_PULL} + curvature * {pull / resistance}D)"
     shrunk = F.expr(f"signum({free}) * greatest(abs({free}) - friction, 0)")
     target = ratio(shrunk, F.expr(own_resistance))
+    target += F.when(target != 0, _MOMENTUM * F.col("last_move")).otherwise(0.0)
     move = F.when(F.expr("stiffness + friction > 0"), target - F.col("weight")).otherwise(0.0)
 
     others = terms.where(f"NOT {is_intercept}")

@@ -48,7 +48,7 @@ _GRADIENTS_PER_MERGE = 32
 _COEFFICIENT_ERROR = 0.003
 _GRADIENT_TOLERANCE_LIMITS = (1e-7, 1e-4)
 
-# A fit as a table stops when a step lowers the objective by less than this share.
+# A fit as a table stops when two steps in a row lower the objective by less than this share.
 _SMALLEST_GAIN = 1e-6
 
 
@@ -203,15 +203,17 @@ def _fit_as_table(
     training: TrainingSet, penalty: float, l1_share: float, max_iterations: int
 ) -> tuple[DataFrame, dict[str, Any]]:
     terms = _initial_terms(training, penalty, l1_share)
-    iterations, converged = 0, False
-    while iterations < max_iterations and not converged:
+    iterations = idle_steps = 0
+    while iterations < max_iterations and idle_steps < 2:
         terms, before, after = descend(training.rows, terms, training.vocabulary)
-        iterations, converged = iterations + 1, before - after <= _SMALLEST_GAIN * before
+        iterations += 1
+        idle_steps = idle_steps + 1 if before - after <= _SMALLEST_GAIN * before else 0
 
     table = training.index.table
     fitted = terms.selectExpr("feature AS _feature", "category AS _category", "weight")
     weights = table.join(fitted, F.expr("feature = _feature AND category <=> _category"))
-    return pin(weights.select(*table.columns, "weight")), _report(iterations, converged)
+    notes = _report(iterations, converged=idle_steps == 2)
+    return pin(weights.select(*table.columns, "weight")), notes
 
 
 def _initial_terms(training: TrainingSet, penalty: float, l1_share: float) -> DataFrame:
