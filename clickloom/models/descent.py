@@ -5,8 +5,8 @@ serves the two cases that need more: refreshing a saved model from a new batch,
 with more categories than one machine should hold.
 
 It minimises the class-weighted logistic loss plus, for each row of a table of *terms*,
-``stiffness / 2 * (weight - anchor)^2 + friction * |weight|``. All terms take a Newton step at once,
-and a line search then scales the step as far as their correlation calls for.
+``l2 / 2 * (weight - prior_mean)^2 + l1 * |weight|``. All terms take a Newton step at once, and a
+line search then scales the step as far as their correlation calls for.
 """
 
 from typing import NamedTuple
@@ -24,7 +24,7 @@ from clickloom.operators.columns import with_missing_columns
 from clickloom.operators.pinning import observe, pin, temporarily_stored
 from clickloom.vocabulary import TagVocabulary
 
-_PENALTY_COLUMNS = ("anchor", "stiffness", "friction")
+_PENALTY_COLUMNS = ("prior_mean", "l2", "l1")
 _TERM_COLUMNS = ("feature", "category", "weight", *_PENALTY_COLUMNS, "n_rows", "last_move")
 
 # The share of its last move that a term carries on with, which damps zigzagging.
@@ -33,7 +33,7 @@ _MOMENTUM = 0.6
 _STEP_LENGTHS = (0.0, 0.001, 0.02, 0.1, 0.25, 0.5, 0.7, 0.85, 1.0, 1.5, 3.0)
 
 # The slope of the smooth part of the objective, for one term.
-_PULL = "(gradient + stiffness * (weight - anchor))"
+_TOTAL_GRADIENT = "(gradient + l2 * (weight - prior_mean))"
 
 
 class Step(NamedTuple):
@@ -45,12 +45,12 @@ class Step(NamedTuple):
 
 
 def descend(
-    rows: DataFrame, terms: DataFrame, vocabulary: TagVocabulary, new_stiffness: float = 0.0
+    rows: DataFrame, terms: DataFrame, vocabulary: TagVocabulary, new_l2: float = 0.0
 ) -> Step:
     """Takes one step that doesn't raise the objective. A category without a term gets one."""
     model = Scorecard(with_missing_columns(terms, {"last_move": F.lit(0.0)}), vocabulary)
     with temporarily_stored(model.with_margin(rows)) as scored:
-        moves = _with_newton_moves(_with_derivatives(scored, model, new_stiffness))
+        moves = _with_newton_moves(_with_derivatives(scored, model, new_l2))
         objectives = _line_search(scored, moves, vocabulary)
     length = min(_STEP_LENGTHS, key=objectives.get)
     taken = length * F.col("move")
@@ -58,7 +58,7 @@ def descend(
     return Step(moved.select(*_TERM_COLUMNS, "curvature"), objectives[0.0], objectives[length])
 
 
-def _with_derivatives(scored: DataFrame, model: Scorecard, new_stiffness: float) -> DataFrame:
+def _with_derivatives(scored: DataFrame, model: Scorecard, new_l2: float) -> DataFrame:
     label, probability = F.col("label"), sigmoid(F.col("margin"))
     row_weight = class_weight(label)
     derivatives = {
@@ -70,8 +70,8 @@ def _with_derivatives(scored: DataFrame, model: Scorecard, new_stiffness: float)
     # A new category starts from the weight that it has been scored with so far.
     fallbacks = {feature: lookup.default for feature, lookup in model.lookups.items()}
     fallback = mapping(fallbacks, "double")(F.col("feature"))
-    absent = {"weight": fallback, "anchor": fallback, "stiffness": F.lit(new_stiffness)}
-    absent |= dict.fromkeys(["friction", "n_rows", "last_move", *derivatives], F.lit(0))
+    absent = {"weight": fallback, "prior_mean": fallback, "l2": F.lit(new_l2)}
+    absent |= dict.fromkeys(["l1", "n_rows", "last_move", *derivatives], F.lit(0))
     both = model.weights.select(*_TERM_COLUMNS).unionByName(sums, allowMissingColumns=True)
     return both.groupBy("feature", "category").agg(
         *(F.coalesce(F.sum(name), default).alias(name) for name, default in absent.items())
@@ -88,23 +88,23 @@ def _with_newton_moves(terms: DataFrame) -> DataFrame:
     is_intercept = f"feature = '{INTERCEPT}'"
     observed, intercept = observe(
         terms,
-        pull=f"sum(IF({is_intercept}, {_PULL}, 0))",
-        resistance=f"sum(IF({is_intercept}, curvature + stiffness, 0))",
+        gradient=f"sum(IF({is_intercept}, {_TOTAL_GRADIENT}, 0))",
+        hessian=f"sum(IF({is_intercept}, curvature + l2, 0))",
     )
     terms = pin(observed)
-    pull, resistance = intercept.get["pull"], intercept.get["resistance"]
+    gradient, hessian = intercept.get["gradient"], intercept.get["hessian"]
 
-    unabsorbed = f"least(1, 2 * greatest(0, 1 - curvature / {resistance}D))"
-    own_resistance = f"(curvature * {unabsorbed} + stiffness)"
-    free = f"(weight * {own_resistance} - {_PULL} + curvature * {pull / resistance}D)"
-    shrunk = F.expr(f"signum({free}) * greatest(abs({free}) - friction, 0)")
-    target = ratio(shrunk, F.expr(own_resistance))
+    unabsorbed = f"least(1, 2 * greatest(0, 1 - curvature / {hessian}D))"
+    own_hessian = f"(curvature * {unabsorbed} + l2)"
+    free = f"(weight * {own_hessian} - {_TOTAL_GRADIENT} + curvature * {gradient / hessian}D)"
+    shrunk = F.expr(f"signum({free}) * greatest(abs({free}) - l1, 0)")
+    target = ratio(shrunk, F.expr(own_hessian))
     target += F.when(target != 0, _MOMENTUM * F.col("last_move")).otherwise(0.0)
-    move = F.when(F.expr("stiffness + friction > 0"), target - F.col("weight")).otherwise(0.0)
+    move = F.when(F.expr("l2 + l1 > 0"), target - F.col("weight")).otherwise(0.0)
 
     others = terms.where(f"NOT {is_intercept}")
     side_effect = others.agg(F.sum(F.col("curvature") * move)).first()[0]
-    intercept_move = -(pull + side_effect) / resistance
+    intercept_move = -(gradient + side_effect) / hessian
     return terms.withColumn("move", F.when(F.expr(is_intercept), intercept_move).otherwise(move))
 
 
@@ -119,6 +119,6 @@ def _line_search(
     losses = direction.with_margin(scored, "slope").select("*", lengths).select("length", loss)
 
     weight = "(weight + length * move)"
-    penalty = f"stiffness / 2 * pow({weight} - anchor, 2) + friction * abs({weight})"
+    penalty = f"l2 / 2 * pow({weight} - prior_mean, 2) + l1 * abs({weight})"
     costs = losses.union(moves.select("*", lengths).selectExpr("length", penalty))
     return dict(costs.toDF("length", "cost").groupBy("length").sum("cost").collect())

@@ -226,9 +226,9 @@ def _initial_terms(training: TrainingSet, penalty: float, l1_share: float) -> Da
     return training.index.table.withColumns(
         {
             "weight": F.lit(0.0),
-            "anchor": F.lit(0.0),
-            "stiffness": total * penalty * (1 - l1_share) * variance,
-            "friction": total * penalty * l1_share * F.sqrt(variance),
+            "prior_mean": F.lit(0.0),
+            "l2": total * penalty * (1 - l1_share) * variance,
+            "l1": total * penalty * l1_share * F.sqrt(variance),
         }
     )
 

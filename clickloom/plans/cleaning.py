@@ -12,7 +12,7 @@ from clickloom.operators.frequencies import collapse_rare, column_mean, column_m
 from clickloom.operators.statistics import CleaningStatistics
 from clickloom.operators.tags import with_tag_flags
 from clickloom.plans import sql
-from clickloom.plans.inputs import cleaned_history
+from clickloom.plans.inputs import cleaned_history, tagged_impressions
 from clickloom.sources.storage import work_folder
 from clickloom.sources.tables import read_table, read_vocabulary
 
@@ -186,8 +186,7 @@ FROM impressions
 def clean_interests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's content tags, and the slots of those that the vocabulary knows."""
     slots = read_vocabulary(spark, data_dir).slots_in("interests")
-    rows = read_table(spark, data_dir, "impressions")
-    return rows.withColumn("interests", fields.interest_tags("interests")).select(
+    return tagged_impressions(spark, data_dir).select(
         "row_id",
         comma_joined("interests").alias("tags"),
         F.size("interests").alias("n_tags"),

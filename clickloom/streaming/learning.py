@@ -111,15 +111,15 @@ class LogisticRefresh(StreamJob):
             return
         terms = model.weights.withColumns(
             {
-                "anchor": F.col("weight"),
-                "stiffness": prior + self._memory * (F.col("precision") - prior),
-                "friction": F.lit(0.0),
+                "prior_mean": F.col("weight"),
+                "l2": prior + self._memory * (F.col("precision") - prior),
+                "l1": F.lit(0.0),
             }
         )
         rows = clean(use_all_cores(impressions), self._statistics, zone=self._zone)
         step = descend(rows, terms, model.vocabulary, prior)
         weights = step.terms.selectExpr(
-            "feature", "category", "weight", "stiffness + curvature AS precision", "n_rows"
+            "feature", "category", "weight", "l2 + curvature AS precision", "n_rows"
         )
         refreshed = Scorecard(weights, model.vocabulary, model.threshold, {"batch_id": batch_id})
         save_model(self.spark, refreshed, self.model_path, self._statistics, self._zone)

@@ -4,6 +4,7 @@ import pytest
 
 from clickloom.cli import main
 from clickloom.jobs.daily_predictions import prediction_table
+from clickloom.plans.catalog import all_queries
 from clickloom.sources.tables import table_path
 from tests import made_up
 
@@ -50,13 +51,37 @@ def test_merge_days(spark, odd_dir, model, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "source"),
-    [("score", "bid_requests"), ("refresh", "impressions"), ("monitor", "score_log")],
+    [
+        ("score", "bid_requests"),
+        ("refresh", "impressions"),
+        ("tag-bayes", "impressions"),
+        ("monitor", "score_log"),
+    ],
 )
 def test_stream(odd_dir, model, tmp_path, job, source):
     run("stream", job, table_path(odd_dir, source), tmp_path, "--model", model)
     assert list(tmp_path.rglob("*.parquet"))
 
 
+def test_stream_ingest(spark, feed, tmp_path):
+    run("stream", "ingest", feed.parent, tmp_path)
+    assert spark.read.parquet(str(tmp_path / "records")).count() == 400
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
+
+
+def test_match(spark, odd_dir, tmp_path):
+    folder = tmp_path / "with space"
+    run("match", table_path(odd_dir, "score_log"), table_path(odd_dir, "impressions"), folder)
+    assert not spark.read.parquet(str(folder / "matches")).isEmpty()
+
+
+def test_the_help_says_what_each_query_returns(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(name in shown and query.__doc__ in shown for name, query in all_queries().items())
+
+
 def test_query(spark, odd_dir, tmp_path):
     run("query", "confusion_matrix", odd_dir, "--output", tmp_path)
     assert spark.read.parquet(str(tmp_path)).count() == 16

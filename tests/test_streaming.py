@@ -152,3 +152,18 @@ def test_refreshing_from_odd_rows_gives_one_finite_weight_per_category(spark, od
     rows = streams.stream_logistic_updates(spark, odd_dir).collect()
     assert len({(row.feature, row.category) for row in rows}) == len(rows)
     assert np.isfinite([row.weight for row in rows]).all()
+
+
+def test_a_running_job_picks_up_new_files(spark, odd_dir, tmp_path):
+    inbox, rows = tmp_path / "inbox", TABLES["score_log"]
+    made_up.write_file(inbox / "0.parquet", "score_log", rows[:100])
+    job = ModelMonitor(spark, str(tmp_path / "job"))
+    running = job.start(stream_parquet(spark, str(inbox)), every="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        made_up.write_file(tmp_path / "draft.parquet", "score_log", rows[100:])
+        (tmp_path / "draft.parquet").rename(inbox / "1.parquet")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(job.result(), streams.STREAM_MODEL_MONITOR_SQL, odd_dir)
