@@ -4,8 +4,8 @@ Aggregates are *pinned*, that is checkpointed. Tables with a row for each input
 Parquet, which takes a sixth of the space, and their folders are removed once they have served.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -61,6 +61,13 @@ def temporarily_stored(
         yield _write(rows, folder, read_as or rows.schema, partition_by)
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Callable[..., DataFrame]]:
+    """Gives a function like :func:`store`, whose tables are all removed when the block ends."""
+    with ExitStack() as tables:
+        yield lambda rows, **options: tables.enter_context(temporarily_stored(rows, **options))
+
+
 def _write(
     rows: DataFrame, folder: ScratchFolder, schema: StructType, partition_by: Sequence[str]
 ) -> DataFrame:
