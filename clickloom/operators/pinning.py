@@ -4,7 +4,7 @@ Aggregates are *pinned*, that is checkpointed. Tables with a row for each input
 Parquet, which takes a sixth of the space, and their folders are removed once they have served.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -52,6 +52,18 @@ def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return _write(rows, ScratchFolder(rows.sparkSession), rows.schema, partition_by)
 
 
+def store_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Stores the result of each step for the next, and removes it once the next one is stored."""
+    served = None
+    for step in steps:
+        folder, result = ScratchFolder(rows.sparkSession), step(rows)
+        rows = _write(result, folder, result.schema, ())
+        if served is not None:
+            served.remove()
+        served = folder
+    return rows
+
+
 @contextmanager
 def temporarily_stored(
     rows: DataFrame, partition_by: Sequence[str] = (), read_as: StructType | None = None
