@@ -23,12 +23,12 @@ class KeyFilter:
         self._words = pin(keys.groupBy(slot.alias("slot")).agg(F.bit_or(mask).alias("bits")))
 
     def mark(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
-        """Adds a column that is false only where the key is certainly not among the values."""
+        """Adds a column that is false only where the key is null or not among the values."""
         slot_name, bits_name = spare_name(rows, "filter_slot"), spare_name(rows, "filter_bits")
         slot, mask = _slot_and_mask(key)
         words = F.broadcast(self._words.toDF(slot_name, bits_name))
         joined = rows.join(words, slot == F.col(slot_name), "left")
-        found = F.col(bits_name).bitwiseAND(mask).eqNullSafe(mask)
+        found = key.isNotNull() & F.col(bits_name).bitwiseAND(mask).eqNullSafe(mask)
         return joined.withColumn(name, found).drop(slot_name, bits_name)
 
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:

@@ -9,6 +9,7 @@ import os
 from collections.abc import Callable, Iterable
 from functools import cached_property
 from itertools import islice
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,7 @@ MEMO_WORDS = 500_000
 _WORDS_PER_CALL = 512
 
 # A made-up text with the neighbourhoods in which white space could affect a tokenizer.
-_PROBE = " It's  a\ttest ,\n\nof 1 23 ΟΔΟΣ e ́x new york . . . 's\r\n漢 字 "
+_PROBE = " It's  a\ttest ,\n\nof 1 23 ΟΔΟΣ e \u0301x new york . . . 's\r\n漢 字 "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -98,9 +99,11 @@ class SubwordEncoder:
     def _encode_words(self, words: list[str]) -> Iterable[bytes]:
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            yield from to_list(Runs(np.array(encoding.ids, self.dtype), offsets_of(lengths)).pack())
+            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            places = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            spaces = offsets_of(np.fromiter(map(len, some), np.int64) + 1) - 1
+            by_word = Runs(np.array(encoding.ids, self.dtype), np.searchsorted(places, spaces))
+            yield from to_list(by_word.pack())
 
 
 def _ignores_white_space(tokenizer: Tokenizer) -> bool:

@@ -28,24 +28,28 @@ _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
 
-def with_computed(
-    rows: DataFrame, argument: Column, compute: Callable[[pa.Array], Columns], schema: str
-) -> DataFrame:
-    """Adds the columns that ``compute`` makes of each chunk of the argument's values.
-
-    Only the argument reaches Python. Columns of the same names are replaced.
-    """
-    ship_package(rows.sparkSession)
+def computed(
+    spark: SparkSession, argument: Column, compute: Callable[[pa.Array], Columns], schema: str
+) -> Column:
+    """A struct of the columns that ``compute`` makes of each chunk of the argument's values."""
+    ship_package(spark)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
-    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for chunk in chunk_slices(batch):
                 yield _record_batch(compute(batch[chunk]), arrow_schema).to_struct_array()
 
-    result = F.arrow_udf(computed, fields)(argument)
-    return rows.withColumns({name: result[name] for name in fields.names})
+    return F.arrow_udf(in_chunks, fields)(argument)
+
+
+def with_computed(
+    rows: DataFrame, argument: Column, compute: Callable[[pa.Array], Columns], schema: str
+) -> DataFrame:
+    """Adds or replaces the columns of :func:`computed`. Only the argument reaches Python."""
+    result = computed(rows.sparkSession, argument, compute, schema)
+    return rows.withColumns({name: result[name] for name in StructType.fromDDL(schema).names})
 
 
 def map_batches(
