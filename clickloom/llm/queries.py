@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.exact_dedup import content_hash, find_exact_duplicates
+from clickloom.llm.language import fit_language_model
+from clickloom.llm.licenses import scan_licenses
+from clickloom.llm.lm_scoring import score_documents
+from clickloom.llm.minhash import Similarity
 from clickloom.llm.mixing import Mixture, Recipe
+from clickloom.llm.near_dedup import find_near_duplicates
+from clickloom.llm.pieces import encode_pieces
 from clickloom.llm.pseudonyms import pseudonymize
 from clickloom.llm.repetition import apply_repetition_rules
 from clickloom.llm.subwords import vocabulary_path
@@ -23,6 +29,7 @@ from clickloom.sources.tables import read_table
 logger = logging.getLogger(__name__)
 
 SUBWORD_FILE = "word_bpe_49k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 END_ID = 2
 
 KEY_SETTING = "spark.clickloom.pseudonym.secret"
@@ -43,6 +50,10 @@ def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return use_all_cores(_documents(spark, data_dir).select("doc_id", "text", *more), "doc_id")
 
 
+def _in_fold(fold: int, n_folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all documents as token files, and gives the place and checksum of each as read back."""
     folder = work_folder(spark, "tokens")
@@ -65,6 +76,13 @@ WINDOW equal AS (PARTITION BY normalised)
 """
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model from which a quarter of them were held out."""
+    docs = _texts(spark, data_dir, "lang").withColumn("held_out", _in_fold(2, 4))
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    return model.identify(docs).drop("text", "lang")
+
+
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text with pseudonyms for its personal data, under the key in :data:`KEY_SETTING`."""
     key = spark.conf.get(KEY_SETTING, _EXAMPLE_KEY)
@@ -79,6 +97,27 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return Mixture(_documents(spark, data_dir), RECIPE).usage()
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by sharing 80% of their word pairs."""
+    return find_near_duplicates(_documents(spark, data_dir), Similarity(shingle_words=2))
+
+
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of repetition, and whether it passes the rules."""
     return apply_repetition_rules(_texts(spark, data_dir)).drop("text")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under models from which a fifth of them were held out."""
+    return score_documents(_texts(spark, data_dir), ~_in_fold(1, 5), vocabulary_path(SUBWORD_FILE))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    docs = _texts(spark, data_dir)
+    return encode_pieces(docs, vocabulary_path(PIECE_FILE), verify=True).drop("text")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where."""
+    return scan_licenses(_documents(spark, data_dir))
