@@ -32,7 +32,7 @@ MAX_TEMPLATE_CHARACTERS = 4_000_000
 # A notice may be this much longer than its template, through names and other insertions.
 _STRETCH = 1.25
 
-_WINDOW = ["doc_id", "text_hash", "reach", "window"]
+_WINDOW = ["owner", "reach", "window"]
 
 
 @dataclass(frozen=True)
@@ -132,7 +132,10 @@ def _catalogue(
     n_characters = sum(len(text) for _, text in templates)
     if len(templates) > MAX_TEMPLATES or n_characters > MAX_TEMPLATE_CHARACTERS:
         raise InputError("there are too many or too long templates to broadcast")
-    entries = [{"template": n, "license": name, "text": text} for n, (name, text) in enumerate(templates)]
+    entries = [
+        {"template": number, "license": name, "text": text}
+        for number, (name, text) in enumerate(templates)
+    ]
     listed = spark.range(1, numPartitions=1).select(
         F.inline(constant(entries, "array<struct<template: int, license: string, text: string>>"))
     )
@@ -158,7 +161,8 @@ def _windows(rows: DataFrame, catalogue: DataFrame, matching: Matching) -> DataF
     classes = catalogue.select("reach", "n_bands", fewest.alias("fewest"), "shingles")
     used = classes.withColumn("shingle", F.explode("shingles")).drop("shingles").distinct()
 
-    shingles = _shingled(rows, matching.shingle_words, "doc_id", F.xxhash64("text").alias("text_hash"))
+    owner = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    shingles = _shingled(rows, matching.shingle_words, owner.alias("owner"))
     stride = F.floor(F.col("position") * 2 / F.col("reach"))
     return (
         shingles.join(F.broadcast(used), "shingle")
@@ -198,11 +202,11 @@ def _verified(
     return (
         pairs.withColumn("own", own_hits)
         .where(n_shared >= matching.n_needed(n_shingles))
-        .groupBy("doc_id", "text_hash", "template")
+        .groupBy("owner", "template")
         .agg(F.min_by(match, F.struct(-n_shared, stop - start, start)).alias("match"))
-        .groupBy("doc_id", "text_hash")
+        .groupBy("owner")
         .agg(F.collect_list("match").alias("rivals"))
-        .select("doc_id", F.explode(_unbeaten(F.col("rivals"))).alias("match"))
+        .select("owner.doc_id", F.explode(_unbeaten(F.col("rivals"))).alias("match"))
     )
 
 
