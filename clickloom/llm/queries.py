@@ -102,11 +102,58 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(_documents(spark, data_dir), Similarity(shingle_words=2))
 
 
+NEAR_DUPLICATES_SQL = f"""
+WITH RECURSIVE
+words AS (SELECT doc_id, {_WORDS_SQL.format(_LOWER_SQL)} AS w FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest(IF(len(w) = 1, w, list_transform(
+        list_zip(w[:-2], w[2:]), lambda pair: pair[1] || ' ' || pair[2]))) AS shingle
+    FROM words),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
+links AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other
+    FROM sized a JOIN sized b ON a.shingle = b.shingle AND 5 * least(a.n, b.n) >= 4 * greatest(a.n, b.n)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n
+    HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))),
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON links.one = reached.other)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM reached JOIN sizes USING (doc_id)
+GROUP BY doc_id, n
+"""
+
+
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of repetition, and whether it passes the rules."""
     return apply_repetition_rules(_texts(spark, data_dir)).drop("text")
 
 
+REPETITION_MEASURES_SQL = f"""
+WITH
+words AS (SELECT doc_id, {_TEXT_SQL} AS t, {_WORDS_SQL.format(_TEXT_SQL)} AS w FROM documents),
+lines AS (SELECT doc_id, unnest(string_split(t, chr(10))) AS line FROM words),
+repeated_lines AS (
+    SELECT doc_id, count(*) - count(DISTINCT line) AS n_lines
+    FROM lines WHERE len({_WORDS_SQL.format("line")}) > 0 GROUP BY doc_id),
+windows AS (
+    SELECT doc_id, unnest(range(len(w) - 2)) AS start, unnest(list_zip(w, w[2:], w[3:], true)) AS run
+    FROM words),
+repeated_words AS (
+    SELECT doc_id, count(DISTINCT start + shift) AS n_covered
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1), range(3) shifts(shift)
+    GROUP BY doc_id)
+SELECT doc_id, len(w) AS n_words, coalesce(length(array_to_string(w, '')), 0) AS word_chars,
+       len(regexp_extract_all(t, '[#*$%&|<>]')) AS n_symbols,
+       coalesce(n_lines, 0) AS n_dup_lines, coalesce(n_covered, 0) AS n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM words LEFT JOIN repeated_lines USING (doc_id) LEFT JOIN repeated_words USING (doc_id)
+"""
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under models from which a fifth of them were held out."""
     return score_documents(_texts(spark, data_dir), ~_in_fold(1, 5), vocabulary_path(SUBWORD_FILE))
