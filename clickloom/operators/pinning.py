@@ -47,9 +47,11 @@ def pin_measured(rows: DataFrame) -> Measured:
     return Measured(pin(observed), **size.get)
 
 
-def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(
+    rows: DataFrame, partition_by: Sequence[str] = (), read_as: StructType | None = None
+) -> DataFrame:
     """Computes the rows now and keeps them until the application ends."""
-    return _write(rows, ScratchFolder(rows.sparkSession), rows.schema, partition_by)
+    return _write(rows, ScratchFolder(rows.sparkSession), read_as or rows.schema, partition_by)
 
 
 def store_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:

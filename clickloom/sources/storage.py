@@ -16,7 +16,7 @@ _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 
-    A session in local mode that lacks the setting gets a temporary folder.
+    A session in local mode that lacks the setting gets a temporary folder, which goes when it ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -25,6 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise InputError("set spark.checkpoint.dir to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="clickloom-")
+            file_system, location = _resolve(spark, root)
+            file_system.deleteOnExit(location)
         context.setCheckpointDir(root)
     return context.getCheckpointDir()
 
@@ -35,7 +37,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class ScratchFolder:
-    """A folder that this object makes under a new name, and the only thing the library removes.
+    """A folder that this object makes under a new name.
 
     It goes at the end of its ``with`` block, or else when the application ends.
     """
@@ -67,6 +69,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of the file system to this path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def escape_glob(path: str) -> str:
     """The pattern that matches only this path."""
     return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
