@@ -1,7 +1,7 @@
 """Sparse ``pyspark.ml`` vectors from array columns.
 
-Spark only has a function that makes dense vectors. Its JSON and Parquet readers do accept sparse
-ones, in the form that its writers give them, and that keeps the conversion inside the JVM.
+Spark only has a function that makes dense vectors. Its Parquet reader does accept sparse ones, in
+the form that its writer gives them. So rows are stored in that form and read back as vectors.
 """
 
 from pyspark.ml.linalg import VectorUDT
@@ -9,7 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-_HOLDER = StructType([StructField("vector", VectorUDT())])
 _SPARSE = 0
 
 
@@ -28,6 +27,6 @@ def stored_indicators(size: int, indices: Column) -> Column:
     return stored_vector(size, indices, F.array_repeat(F.lit(1.0), F.size(indices)))
 
 
-def as_vector(stored: Column) -> Column:
-    """The vector that has this stored form."""
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), _HOLDER)["vector"]
+def vector_schema(stored: StructType, name: str) -> StructType:
+    """The schema that reads a table's column of stored forms as vectors."""
+    return StructType([StructField(name, VectorUDT()) if f.name == name else f for f in stored])

@@ -3,31 +3,26 @@
 Unless said otherwise, ``interests`` is the cleaned list of distinct tags.
 """
 
-import logging
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.literals import constant, mapping
+from clickloom.functions.literals import constant
 from clickloom.functions.text import quoted
 from clickloom.operators.frequencies import value_counts
-from clickloom.operators.lookups import collect_if_small, joined_lookup, look_up
-from clickloom.operators.ordering import rank_within
-from clickloom.operators.pinning import pin_measured
-from clickloom.vocabulary import MAX_TAGS, TagVocabulary
-
-log = logging.getLogger(__name__)
+from clickloom.vocabulary import TagVocabulary
 
 
 def with_tag_flags(rows: DataFrame, vocabulary: TagVocabulary) -> DataFrame:
-    """Adds one 0/1 column per vocabulary tag, in its order, whichever tags the rows have.
+    """Adds one 0/1 column per vocabulary tag, in its order, whichever tags the rows have."""
+    positioned = rows.withColumn("_tags", vocabulary.positions_in("interests"))
+    flags = [f"int(array_contains(_tags, {n})) AS {quoted(tag)}" for n, tag in enumerate(vocabulary)]
+    return positioned.selectExpr("* EXCEPT (_tags)", *flags)
+
 
-    The column ``flags`` comes before them and holds the same digits as one text.
-    """
-    positioned = rows.withColumn("_positions", vocabulary.positions_in("interests"))
-    compact = positioned.withColumn("flags", vocabulary.flag_digits("_positions"))
-    return _with_flags(compact, "_positions", vocabulary).drop("_positions")
+def joined_flags(vocabulary: TagVocabulary) -> Column:
+    """The columns of :func:`with_tag_flags` as one text of digits."""
+    flags = F.expr(f"array({', '.join(map(quoted, vocabulary))})")
+    return F.array_join(flags.cast("array<string>"), "")
 
 
 def tag_counts(rows: DataFrame) -> DataFrame:
@@ -35,31 +30,6 @@ def tag_counts(rows: DataFrame) -> DataFrame:
     return value_counts(rows.select(F.explode("interests").alias("tag")), "tag")
 
 
-def multi_hot(rows: DataFrame, key: str) -> DataFrame:
-    """The unique ``key``, and a 0/1 column for each tag that occurs at all, in code-point order.
-
-    ``n_columns`` and ``set_columns``, the numbers of a row's columns that hold 1, say the same in
-    sparse form. With more tags than a table can have columns, the result has only that form.
-    """
-    tags = pin_measured(tag_counts(rows).select("tag", F.lit(0).alias("all")))
-    numbered = rank_within(tags, "all", [F.col("tag")], "number")
-    n_columns = F.lit(tags.n_rows).alias("n_columns")
-
-    listed = collect_if_small(numbered, "tag") if tags.n_rows <= MAX_TAGS else None
-    if listed is not None:
-        numbers = {row.tag: row.number for row in listed}
-        set_columns = F.transform("interests", mapping(numbers, "int")).alias("set_columns")
-        sparse = rows.select(key, n_columns, set_columns)
-        return _with_flags(sparse, "set_columns", sorted(numbers, key=numbers.get))
-
-    log.warning("%d tags don't fit into columns; keeping the sparse form only", tags.n_rows)
-    pieces = rows.select(key, F.explode_outer("interests").alias("tag"))
-    number_of = joined_lookup(numbered, "tag", "number", default=None)
-    pieces = look_up(pieces, {"number": (number_of, F.col("tag"))})
-    set_columns = F.sort_array(F.collect_list("number")).alias("set_columns")
-    return pieces.groupBy(key).agg(n_columns, set_columns)
-
-
 def align_with_vocabulary(rows: DataFrame, vocabulary: TagVocabulary) -> DataFrame:
     """For each tag in the data or the vocabulary, whether its flag is kept, dropped or added."""
     known = F.explode(constant(vocabulary.tags, "array<string>")).alias("tag")
@@ -93,8 +63,3 @@ def tag_performance(rows: DataFrame, vocabulary: TagVocabulary) -> DataFrame:
         click_rate.alias("click_rate"),
         F.try_divide(click_rate, overall_rate).alias("lift"),
     )
-
-
-def _with_flags(rows: DataFrame, numbers: str, tags: Iterable[str]) -> DataFrame:
-    flags = [f"int(array_contains({numbers}, {n})) AS {quoted(tag)}" for n, tag in enumerate(tags)]
-    return rows.selectExpr("*", *flags)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from clickloom.defaults import MAX_CATEGORICAL_VALUES
 from clickloom.errors import InputError
 from clickloom.functions.literals import constant, mapping
-from clickloom.functions.vectors import as_vector, stored_indicators, stored_vector
+from clickloom.functions.vectors import stored_indicators, stored_vector, vector_schema
 from clickloom.operators.categories import FLAG_OFF, FLAG_ON
 from clickloom.operators.indexing import CategoryIndex, index_name
+from clickloom.operators.pinning import store
 from clickloom.vocabulary import TagVocabulary
 
 
@@ -84,11 +85,10 @@ class VectorLayout:
         return ordered.select(*rows.columns, vector)
 
     def with_vector(self, rows: DataFrame, name: str = "features") -> DataFrame:
-        """Adds the vector as a ``pyspark.ml`` column whose metadata names the entries."""
+        """Stores the rows with a ``pyspark.ml`` vector whose metadata names the entries."""
         attributes = [{"idx": place, "name": entry} for place, entry in enumerate(self.names)]
         metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(self.names)}}
-        vectors = self.with_stored_vector(rows, name).withColumn(name, as_vector(F.col(name)))
-        return vectors.withMetadata(name, metadata)
+        return _store_vectors(self.with_stored_vector(rows, name), name).withMetadata(name, metadata)
 
 
 class OneHotEncoding:
@@ -108,28 +108,41 @@ class OneHotEncoding:
         encoded = self.index.encode(rows)
         return encoded.select(*rows.columns, F.array(*places).alias("column_positions"))
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Adds the vector as ``features``, and three columns that describe it in little space.
-
-        These are ``column_positions``, ``tag_positions`` for the tags that the row has, and
-        ``position_sum``, a checksum over all blocks. Spark skips whichever is not selected.
-        """
-        on, off = (
-            {tag: self.starts[tag] + self.index.lookups[tag][flag] for tag in self.index.vocabulary}
-            for flag in (FLAG_ON, FLAG_OFF)
+    def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Stores the columns ``keep`` with each row's ``pyspark.ml`` vector, as ``features``."""
+        on, off = self._flag_places(FLAG_ON), self._flag_places(FLAG_OFF)
+        positioned = self.with_column_positions(rows).withColumn(
+            "_tags", self.index.vocabulary.positions_in("interests")
         )
-        positioned = self.with_column_positions(rows).withColumns(
-            {"tag_positions": _tag_values(on), "_cleared": _tag_values(off)}
+        flags = F.transform(
+            off, lambda place, tag: F.when(F.array_contains("_tags", tag), on[tag]).otherwise(place)
         )
-        chosen = F.concat("column_positions", "tag_positions")
-        resting = F.array_except(constant(list(off.values()), "array<int>"), "_cleared")
-        ones = F.sort_array(F.concat(chosen, resting))
-        return positioned.withColumns(
+        ones = positioned.select(*keep, F.concat("column_positions", flags).alias("features"))
+        vector = stored_indicators(self.size, F.col("features"))
+        return _store_vectors(ones.withColumn("features", vector), "features")
+
+    def describe(self, encoded: DataFrame) -> DataFrame:
+        """Replaces ``features`` by what can be read from it in little space.
+
+        That is its ``vector_size``, the ``column_positions``, the ``tag_positions`` of the tags that
+        the row has, and ``position_sum``, a checksum over all blocks.
+        """
+        vector, n_columns = F.unwrap_udt("features"), len(self.index.columns)
+        ones, on = vector["indices"], self._flag_places(FLAG_ON)
+        flags = F.slice(ones, n_columns + 1, len(self.index.vocabulary))
+        return encoded.withColumns(
             {
-                "position_sum": _array_sum(chosen) + sum(off.values()) - _array_sum("_cleared"),
-                "features": as_vector(stored_indicators(self.size, ones)),
+                "vector_size": vector["size"],
+                "column_positions": F.slice(ones, 1, n_columns),
+                "tag_positions": F.filter(flags, lambda place, tag: place == on[tag]),
+                "position_sum": _array_sum(ones),
             }
-        ).drop("_cleared")
+        ).drop("features")
+
+    def _flag_places(self, flag: str) -> Column:
+        """For each tag in turn, the place that is set where its flag has this value."""
+        places = [self.starts[tag] + self.index.lookups[tag][flag] for tag in self.index.vocabulary]
+        return constant(places, "array<int>")
 
 
 def find_categorical(
@@ -164,8 +177,8 @@ def _entry(place: Column, value: Column) -> Column:
     return F.struct(place.alias("entry_no"), value.cast("double").alias("entry_value"))
 
 
-def _tag_values(values: dict[str, int]) -> Column:
-    return F.sort_array(F.array_compact(F.transform("interests", mapping(values, "int"))))
+def _store_vectors(rows: DataFrame, name: str) -> DataFrame:
+    return store(rows, read_as=vector_schema(rows.schema, name))
 
 
 def _array_sum(numbers: Column | str) -> Column:

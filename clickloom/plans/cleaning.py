@@ -10,20 +10,21 @@ from clickloom.functions.times import hour_of_day
 from clickloom.operators import cleaning
 from clickloom.operators.frequencies import collapse_rare, column_mean, column_mode, with_frequency
 from clickloom.operators.statistics import CleaningStatistics
-from clickloom.operators.tags import with_tag_flags
+from clickloom.operators.tags import joined_flags, with_tag_flags
 from clickloom.plans import sql
 from clickloom.plans.inputs import cleaned_history, tagged_impressions
 from clickloom.sources.storage import work_folder
-from clickloom.sources.tables import read_table, read_vocabulary
+from clickloom.sources.tables import read_table, read_vocabulary, replace_table
 
 LOCAL_ZONE = "Europe/Paris"
 
 
 def clean_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models' table: each impression that has an ``os``, cleaned, with its flags as digits."""
-    cleaned = cleaned_history(spark, data_dir)
-    wide = with_tag_flags(cleaned, read_vocabulary(spark, data_dir))
-    return wide.select(*cleaned.columns, "flags").withColumn("interests", comma_joined("interests"))
+    """Writes the cleaned impressions with a column per tag, and shows those columns as digits."""
+    cleaned, vocabulary = cleaned_history(spark, data_dir), read_vocabulary(spark, data_dir)
+    wide = replace_table(with_tag_flags(cleaned, vocabulary), work_folder(spark, "cleaned"))
+    compact = wide.select(*cleaned.columns, joined_flags(vocabulary).alias("flags"))
+    return compact.withColumn("interests", comma_joined("interests"))
 
 
 CLEAN_IMPRESSIONS_SQL = f"""
@@ -39,7 +40,7 @@ def clean_requests_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled requests cleaned into a table with one 0/1 column for each vocabulary tag."""
     cleaned = cleaning.clean_batch(read_table(spark, data_dir, "bid_requests"), ["request_id"])
     wide = with_tag_flags(cleaned, read_vocabulary(spark, data_dir))
-    return wide.drop("flags").withColumn("interests", comma_joined("interests"))
+    return wide.withColumn("interests", comma_joined("interests"))
 
 
 def cleaning_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,15 @@ from clickloom.functions.times import hour_of_day
 from clickloom.models.components import PrincipalComponents
 from clickloom.operators.cleaning import FEATURE_COLUMNS
 from clickloom.operators.indexing import CategoryIndex, index_name
-from clickloom.operators.pinning import store
-from clickloom.operators.tags import multi_hot
+from clickloom.operators.parallelism import use_all_cores
+from clickloom.operators.pinning import store, temporarily_stored
 from clickloom.operators.vectors import (
     OneHotEncoding,
     VectorLayout,
     find_categorical,
     renumber_categorical,
 )
+from clickloom.operators.wide_tags import write_multi_hot
 from clickloom.plans import sql
 from clickloom.plans.inputs import cleaned_history, tagged_impressions
 from clickloom.sources.storage import work_folder
@@ -110,9 +111,10 @@ FROM labelled JOIN classes USING (label)
 
 
 def multi_hot_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table with a flag column for every tag in the data, shown by each row's set columns."""
-    wide = multi_hot(tagged_impressions(spark, data_dir), "row_id")
-    return wide.select("row_id", "n_columns", comma_joined("set_columns").alias("set_columns"))
+    """Writes a flag column for every tag in the data, and shows each row's set columns."""
+    tagged = use_all_cores(tagged_impressions(spark, data_dir), "row_id")
+    wide = write_multi_hot(tagged, "row_id", work_folder(spark, "multi-hot"))
+    return wide.sparse().withColumn("set_columns", comma_joined("set_columns"))
 
 
 MULTI_HOT_TAGS_SQL = f"""
@@ -127,17 +129,13 @@ FROM impressions LEFT JOIN numbered USING (row_id) GROUP BY row_id
 
 
 def one_hot_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main model's one-hot vector of each cleaned row, shown by the positions that are set."""
-    cleaned = cleaned_history(spark, data_dir)
-    index = CategoryIndex.fit(cleaned, FEATURE_COLUMNS, read_vocabulary(spark, data_dir))
-    encoding = OneHotEncoding(index)
-    return encoding.encode(cleaned).select(
-        "row_id",
-        F.lit(encoding.size).alias("vector_size"),
-        comma_joined("column_positions").alias("column_positions"),
-        comma_joined("tag_positions").alias("tag_positions"),
-        "position_sum",
-    )
+    """Stores the main model's one-hot vector of each cleaned row, and shows its set positions."""
+    with temporarily_stored(cleaned_history(spark, data_dir)) as cleaned:
+        index = CategoryIndex.fit(cleaned, FEATURE_COLUMNS, read_vocabulary(spark, data_dir))
+        encoding = OneHotEncoding(index)
+        vectors = encoding.encode(cleaned, keep=["row_id"])
+    lists = {name: comma_joined(name) for name in ("column_positions", "tag_positions")}
+    return encoding.describe(vectors).withColumns(lists)
 
 
 ONE_HOT_FEATURE_VECTORS_SQL = f"""

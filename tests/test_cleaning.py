@@ -1,5 +1,6 @@
 import logging
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +9,8 @@ from clickloom.functions.text import quoted
 from clickloom.operators import lookups, tags
 from clickloom.operators.cleaning import FEATURE_COLUMNS, clean, clean_batch, learn_statistics
 from clickloom.operators.statistics import CleaningStatistics
-from clickloom.plans.cleaning import clean_requests_wide
+from clickloom.operators.wide_tags import write_multi_hot
+from clickloom.plans.cleaning import clean_impressions, clean_requests_wide
 from clickloom.vocabulary import TagVocabulary
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows
@@ -87,6 +89,7 @@ def test_the_wide_table_matches_plain_python(impressions):
     rows, vocabulary = made_up.history(400), TagVocabulary(made_up.TAGS)
     wide = tags.with_tag_flags(clean_batch(impressions(*rows), ["row_id"]), vocabulary)
     assert wide.dtypes[-len(vocabulary) :] == [(tag, "int") for tag in vocabulary]
+    wide = wide.withColumn("flags", tags.joined_flags(vocabulary))
 
     found = {row.row_id: row for row in wide.collect()}
     expected = brute_force.clean(rows, made_up.TAGS)
@@ -108,16 +111,36 @@ def test_the_wide_table_of_unlabelled_requests(spark, odd_dir):
     assert_same_rows(wide.select(*map(quoted, names)), flags)
 
 
-def test_multi_hot_has_a_column_for_each_observed_tag(table, monkeypatch):
-    lists = [(1, ["IAB7.2", "IAB`"]), (2, ["IAB1"]), (3, [])]
-    rows = table("id int, interests array<string>", lists)
-    sparse = [(1, 3, [1, 2]), (2, 3, [0]), (3, 3, [])]
-    wide = tags.multi_hot(rows, "id")
-    assert wide.columns == ["id", "n_columns", "set_columns", "IAB1", "IAB7.2", "IAB`"]
-    assert_same_rows(wide, [a + b for a, b in zip(sparse, [(0, 1, 1), (1, 0, 0), (0, 0, 0)])])
+def test_the_cleaned_impressions_are_read_from_a_written_wide_table(spark, odd_dir):
+    wide = spark.read.parquet(*clean_impressions(spark, odd_dir).inputFiles())
+    assert wide.dtypes[-len(made_up.TAGS) :] == [(tag, "int") for tag in made_up.TAGS]
+    names = ["row_id", *made_up.TAGS]
+    expected = brute_force.clean(made_up.odd_tables()["impressions"], made_up.TAGS)
+    flags = [[int(row[name]) for name in names] for row in expected]
+    assert_same_rows(wide.select(*map(quoted, names)), flags)
+
 
-    monkeypatch.setattr(tags, "MAX_TAGS", 2)
-    assert_same_rows(tags.multi_hot(rows, "id"), sparse)
+def test_multi_hot_has_a_column_for_each_observed_tag(table, tmp_path):
+    long_tag = "IAB" + "X" * 297
+    lists = [(1, ["IAB7.2", "IAB` =;{"]), (2, ["IAB1", long_tag]), (3, [])]
+    wide = write_multi_hot(table("id int, interests array<string>", lists), "id", str(tmp_path))
+    (block,) = wide.blocks
+    assert block.dtypes == [(name, "int") for name in ("id", "IAB1", "IAB7.2", long_tag, "IAB` =;{")]
+    assert_same_rows(block, [(1, 0, 1, 0, 1), (2, 1, 0, 1, 0), (3, 0, 0, 0, 0)])
+    assert_same_rows(wide.sparse(), [(1, 4, [1, 3]), (2, 4, [0, 2]), (3, 4, [])])
+
+
+def test_multi_hot_keeps_every_one_of_thousands_of_tags(table, tmp_path):
+    # The Kelvin sign has the same lower case as the letter K.
+    names = [*(f"IAB{n:04}" for n in range(2498)), "IABK", "IAB\u212a"]
+    rows = table("id int, interests array<string>", [(n, names[n::3]) for n in range(3)])
+    wide = write_multi_hot(rows, "id", str(tmp_path))
+    written = {}
+    for folder in sorted(tmp_path.iterdir()):
+        written |= pq.read_table(folder).sort_by("id").to_pydict()
+    assert list(written) == ["id", *names]
+    assert [written[name].index(1) for name in names] == [n % 3 for n in range(2500)]
+    assert_same_rows(wide.sparse(), [(n, 2500, list(range(n, 2500, 3))) for n in range(3)])
 
 
 def test_the_standard_vocabulary():

@@ -21,7 +21,11 @@ from clickloom.operators.vectors import (
     find_categorical,
     renumber_categorical,
 )
-from clickloom.plans.features import pca_project_features, pca_tag_components
+from clickloom.plans.features import (
+    one_hot_feature_vectors,
+    pca_project_features,
+    pca_tag_components,
+)
 from clickloom.vocabulary import TagVocabulary
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows, by_row_id
@@ -63,11 +67,20 @@ def test_indexing_and_scaling_agree_with_spark_ml(history):
 
 
 def test_one_hot_vectors(history, plain_history):
-    encoded = OneHotEncoding(history.training.index).encode(history.rows)
-    rows = encoded.orderBy("row_id").select("features", "position_sum").collect()
+    encoding = OneHotEncoding(history.training.index)
+    encoded = encoding.encode(history.rows, keep=["row_id"])
+    vectors = [row.features for row in encoded.orderBy("row_id").collect()]
     expected = plain_history.encoder.one_hot(plain_history.rows)
-    np.testing.assert_array_equal([row.features.toArray() for row in rows], expected)
-    assert all(row.position_sum == row.features.indices.sum() for row in rows)
+    np.testing.assert_array_equal([vector.toArray() for vector in vectors], expected)
+    sums = by_row_id(encoding.describe(encoded), "position_sum")
+    assert list(sums) == [vector.indices.sum() for vector in vectors]
+
+
+def test_the_one_hot_query_reads_stored_vectors(spark, history_dir, plain_history):
+    files = one_hot_feature_vectors(spark, history_dir).inputFiles()
+    stored = spark.read.parquet(*files).orderBy("row_id").collect()
+    expected = brute_force.Encoder(plain_history.rows, made_up.TAGS).one_hot(plain_history.rows)
+    assert [row.features.indices for row in stored] == [list(np.flatnonzero(x)) for x in expected]
 
 
 def test_index_vectors_invert_the_flag_of_a_majority_tag(history, plain_history):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import fields, numbers, text, times
 from clickloom.functions.literals import mapping
-from clickloom.functions.vectors import as_vector, stored_indicators
+from clickloom.functions.vectors import stored_indicators, vector_schema
+from clickloom.operators.pinning import store
 
 
 @pytest.fixture
@@ -149,6 +150,8 @@ def test_mapping(check, n_entries):
     check(mapping(entries, "int"), "string", [*entries.items(), ("absent", None), (None, None)])
 
 
-def test_sparse_vectors(check):
-    cases = [([1, 4], SparseVector(5, {1: 1.0, 4: 1.0})), ([], SparseVector(5, {}))]
-    check(lambda ones: as_vector(stored_indicators(5, ones)), "array<int>", cases)
+def test_sparse_vectors(table):
+    lists = table("ones array<int>", [([1, 4],), ([],)]).coalesce(1)
+    rows = lists.select(stored_indicators(5, F.col("ones")).alias("vector"))
+    vectors = [row.vector for row in store(rows, read_as=vector_schema(rows.schema, "vector")).collect()]
+    assert vectors == [SparseVector(5, {1: 1.0, 4: 1.0}), SparseVector(5, {})]
