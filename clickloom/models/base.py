@@ -1,5 +1,6 @@
 """What all click models have in common."""
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ from clickloom.vocabulary import TagVocabulary
 # Each step of an iterative fit is a Spark job. Tasks smaller than this cost more than they save.
 _MIN_ROWS_PER_TASK = 50_000
 
+# A fit caches its rows, at some 200 bytes each. More in one task would spill, and be slow to redo.
+MAX_ROWS_PER_TASK = 2_000_000
+
 
 class ClickModel(ABC):
     """Gives cleaned rows a click probability."""
@@ -27,7 +31,7 @@ class ClickModel(ABC):
         """Adds ``probability``, and ``margin``, its log-odds, which don't saturate far out."""
 
     def score(self, cleaned: DataFrame) -> DataFrame:
-        """Adds ``probability``, ``margin`` and a 0/1 ``prediction``, to a batch or a stream."""
+        """Adds ``probability``, ``margin`` and a 0/1 ``prediction``."""
         prediction = binarize(F.col("probability"), self.threshold)
         return self.with_probability(cleaned).withColumn("prediction", prediction)
 
@@ -56,7 +60,18 @@ class TrainingSet:
         return None if 0 < self.n_clicks < self.n_rows else int(self.n_clicks > 0)
 
     @property
-    def max_tasks(self) -> int:
-        """The most tasks worth starting for a step of a fit. Each sends back a whole gradient."""
+    def n_tasks(self) -> int:
+        """The tasks for a step of a fit: as many as bound their rows, or are worth a core each."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return min(self.n_rows // _MIN_ROWS_PER_TASK + 1, cores)
+        worthwhile = min(self.n_rows // _MIN_ROWS_PER_TASK + 1, cores)
+        return max(worthwhile, self._fewest_tasks)
+
+    def in_tasks(self, encoded: DataFrame) -> DataFrame:
+        """A stored form of the rows, in :attr:`n_tasks` partitions or fewer of bounded size."""
+        is_coarse = encoded.rdd.getNumPartitions() < self._fewest_tasks
+        return encoded.repartition(self.n_tasks) if is_coarse else encoded.coalesce(self.n_tasks)
+
+    @property
+    def _fewest_tasks(self) -> int:
+        """Partitions are never quite even, so they are filled to half of the bound on average."""
+        return math.ceil(2 * self.n_rows / MAX_ROWS_PER_TASK)

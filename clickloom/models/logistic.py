@@ -9,25 +9,21 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickloom.defaults import (
     CLICK_THRESHOLD,
-    CLICK_WEIGHT,
     MAX_ITERATIONS,
-    NO_CLICK_WEIGHT,
     ONE_HOT_PENALTY,
     SCALED_PENALTY,
     SPARSE_L1_SHARE,
 )
 from clickloom.errors import InputError
 from clickloom.functions.fields import class_weight
-from clickloom.functions.vectors import stored_indicators
+from clickloom.functions.vectors import stored_indicators, vector_schema
 from clickloom.models.base import TrainingSet
-from clickloom.models.descent import descend
+from clickloom.models.elimination import EliminationDesign
 from clickloom.models.scorecard import Scorecard
 from clickloom.operators.categories import FLAG_OFF, FLAG_ON, INTERCEPT
 from clickloom.operators.indexing import CategoryIndex
@@ -37,7 +33,7 @@ from clickloom.operators.vectors import OneHotEncoding, VectorLayout
 log = logging.getLogger(__name__)
 
 # pyspark.ml broadcasts the coefficients at every step, and its optimiser keeps some twenty copies.
-# At this limit a copy takes 32 MB. A larger model is fitted as a table instead.
+# At this limit a copy takes 32 MB. Of a larger model, most weights are kept out of the vector.
 MAX_COEFFICIENTS = 4_000_000
 
 # The tasks' gradients are added up in a tree, in which one task takes about this many.
@@ -48,9 +44,6 @@ _GRADIENTS_PER_MERGE = 32
 _COEFFICIENT_ERROR = 0.003
 _GRADIENT_TOLERANCE_LIMITS = (1e-7, 1e-4)
 
-# A fit as a table stops when two steps in a row lower the objective by less than this share.
-_SMALLEST_GAIN = 1e-6
-
 
 def fit_one_hot_logistic(
     training: TrainingSet, penalty: float = ONE_HOT_PENALTY, max_iterations: int = MAX_ITERATIONS
@@ -84,7 +77,7 @@ def fit_penalties(
 
     design = _SparseDesign(training.index)
     if design.size > MAX_COEFFICIENTS:
-        fits = [_fit_as_table(training, penalty, l1_share, max_iterations) for penalty in penalties]
+        fits = list(_fit_by_elimination(training, penalties, l1_share, max_iterations))
     else:
         with _for_fitting(design.with_stored_vector(training.rows), training) as vectors:
             solved = [_solve(vectors, penalty, l1_share, max_iterations) for penalty in penalties]
@@ -174,63 +167,44 @@ class _Solution(NamedTuple):
 @contextmanager
 def _for_fitting(rows: DataFrame, training: TrainingSet) -> Iterator[DataFrame]:
     """Writes ``features`` in their stored form, and reads them back as weighted vectors."""
-    schema = StructType().add("features", VectorUDT()).add("label", "integer")
-    with temporarily_stored(rows.select(schema.names), read_as=schema) as vectors:
-        weighted = vectors.withColumn("weight", class_weight(F.col("label")))
-        yield weighted.coalesce(training.max_tasks)
+    rows = rows.select("features", "label")
+    with temporarily_stored(rows, read_as=vector_schema(rows.schema, "features")) as vectors:
+        yield training.in_tasks(vectors).withColumn("weight", class_weight(F.col("label")))
 
 
 def _solve(
     vectors: DataFrame, penalty: float, l1_share: float = 0.0, max_iterations: int = MAX_ITERATIONS
 ) -> _Solution:
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    l2_penalty = penalty * (1 - l1_share)
+    n_tasks = vectors.rdd.getNumPartitions()
     model = LogisticRegression(
         family="binomial",
         weightCol="weight",
         regParam=penalty,
         elasticNetParam=l1_share,
         maxIter=max_iterations,
-        aggregationDepth=max(2, math.ceil(math.log(cores, _GRADIENTS_PER_MERGE))),
-        tol=float(np.clip(_COEFFICIENT_ERROR * l2_penalty, *_GRADIENT_TOLERANCE_LIMITS)),
+        aggregationDepth=max(2, math.ceil(math.log(n_tasks, _GRADIENTS_PER_MERGE))),
+        tol=_gradient_tolerance(penalty * (1 - l1_share)),
     ).fit(vectors)
     iterations = model.summary.totalIterations
     notes = _report(iterations, converged=iterations < max_iterations)
     return _Solution(model.coefficients.toArray(), model.intercept, notes)
 
 
-def _fit_as_table(
-    training: TrainingSet, penalty: float, l1_share: float, max_iterations: int
-) -> tuple[DataFrame, dict[str, Any]]:
-    terms = _initial_terms(training, penalty, l1_share)
-    iterations = idle_steps = 0
-    while iterations < max_iterations and idle_steps < 2:
-        terms, before, after = descend(training.rows, terms, training.vocabulary)
-        iterations += 1
-        idle_steps = idle_steps + 1 if before - after <= _SMALLEST_GAIN * before else 0
-
-    table = training.index.table
-    fitted = terms.selectExpr("feature AS _feature", "category AS _category", "weight")
-    weights = table.join(fitted, F.expr("feature = _feature AND category <=> _category"))
-    notes = _report(iterations, converged=idle_steps == 2)
-    return pin(weights.select(*table.columns, "weight")), notes
-
-
-def _initial_terms(training: TrainingSet, penalty: float, l1_share: float) -> DataFrame:
-    """Zero weights, with penalties scaled by each indicator's unbiased weighted variance."""
-    n_others = training.n_rows - training.n_clicks
-    total = CLICK_WEIGHT * training.n_clicks + NO_CLICK_WEIGHT * n_others
-    squares = CLICK_WEIGHT**2 * training.n_clicks + NO_CLICK_WEIGHT**2 * n_others
-    own = CLICK_WEIGHT * F.col("n_clicks") + NO_CLICK_WEIGHT * F.expr("n_rows - n_clicks")
-    variance = own * (total - own) / (total**2 - squares)
-    return training.index.table.withColumns(
-        {
-            "weight": F.lit(0.0),
-            "prior_mean": F.lit(0.0),
-            "l2": total * penalty * (1 - l1_share) * variance,
-            "l1": total * penalty * l1_share * F.sqrt(variance),
-        }
-    )
+def _fit_by_elimination(
+    training: TrainingSet, penalties: Sequence[float], l1_share: float, max_iterations: int
+) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+    """The same objective, search and stopping rule as in :func:`_solve`, on fewer unknowns."""
+    design = EliminationDesign(training)
+    with temporarily_stored(design.groups()) as stored:
+        groups = training.in_tasks(stored)
+        for penalty in penalties:
+            l2, l1 = penalty * (1 - l1_share), penalty * l1_share
+            weights, search = design.fit(groups, l2, l1, _gradient_tolerance(l2), max_iterations)
+            yield weights, _report(search.iterations, search.converged)
+
+
+def _gradient_tolerance(l2_penalty: float) -> float:
+    return float(np.clip(_COEFFICIENT_ERROR * l2_penalty, *_GRADIENT_TOLERANCE_LIMITS))
 
 
 def _report(iterations: int, converged: bool) -> dict[str, Any]:

@@ -1,12 +1,16 @@
 """The logistic models against an exact fit to the full, dense design matrix."""
 
 import logging
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from clickloom.models import logistic
+from clickloom.models import base, elimination, logistic
+from clickloom.models.quasi_newton import minimize
+from clickloom.operators import pinning
 from clickloom.plans import training
 from clickloom.sources.tables import read_vocabulary, table_path
 from tests import brute_force, made_up
@@ -91,11 +95,39 @@ def test_a_fit_says_whether_it_converged(history, caplog):
     assert "without converging" in caplog.text
 
 
+@pytest.fixture
+def too_large_for_a_vector(monkeypatch) -> None:
+    monkeypatch.setattr(logistic, "MAX_COEFFICIENTS", 10)
+    monkeypatch.setattr(elimination, "MAX_GROUP_ROWS", 100)
+    monkeypatch.delattr(logistic, "LogisticRegression")
+
+
+@pytest.mark.usefixtures("too_large_for_a_vector")
 @pytest.mark.parametrize("l1_share", [0.0, 0.8])
-def test_a_model_too_large_for_a_vector_is_fitted_as_a_table(
+def test_a_large_model_has_the_same_optimum_and_stores_its_rows_once(
     history, plain_history, monkeypatch, l1_share
 ):
-    monkeypatch.setattr(logistic, "MAX_COEFFICIENTS", 10)
-    monkeypatch.delattr(logistic, "LogisticRegression")
+    write = Mock(wraps=pinning._write)
+    monkeypatch.setattr(pinning, "_write", write)
     model = logistic.fit_sparse_logistic(history.training, l1_share=l1_share)
+    assert model.notes["converged"] and write.call_count == 1
+    assert model.weights.count() == history.training.index.table.count()
     assert_scores(model.score(history.rows), exact(plain_history, l1_share=l1_share), 0.4955)
+
+
+@pytest.mark.usefixtures("too_large_for_a_vector")
+def test_a_large_fit_that_is_stopped_has_not_converged(history):
+    stopped = logistic.fit_one_hot_logistic(history.training, max_iterations=2)
+    assert stopped.notes == {"iterations": 2, "converged": False}
+
+
+def test_a_search_that_stalls_has_not_converged():
+    stalled = minimize(lambda point: (1.0, np.ones(2)), np.zeros(2), np.zeros(2), 1e-4, 1000)
+    assert (stalled.iterations, stalled.converged) == (0, False)
+
+
+def test_the_rows_of_a_task_stay_bounded_however_few_the_cores(history, monkeypatch):
+    monkeypatch.setattr(base, "MAX_ROWS_PER_TASK", 50)
+    rows = history.training.in_tasks(history.training.rows.coalesce(1))
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 50 and sum(sizes) == history.training.n_rows
