@@ -1,5 +1,9 @@
-"""Errors that a caller can put right."""
+"""The errors that this library raises."""
 
 
 class InputError(ValueError):
     """A path, table, feed or model is not fit for the job that it was given to."""
+
+
+class ConvergenceError(RuntimeError):
+    """An iterative fit did not reach its optimum, and has no result worth returning."""

@@ -4,7 +4,6 @@ Each group's curve is searched for as log-odds of ``level + tilt * (score - cent
 which scale Newton's method behaves well however close together the scores lie.
 """
 
-import logging
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import reduce
@@ -12,13 +11,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.errors import ConvergenceError
 from clickloom.functions.numbers import cross_entropy, sigmoid
 from clickloom.operators.joins import join_measured
 from clickloom.operators.pinning import observe, pin, pin_measured, temporarily_stored
 
-log = logging.getLogger(__name__)
-
-_MAX_PASSES = 200
+MAX_PASSES = 200
 
 # Newton's method squares its error, so the step after one this small is negligible.
 _FINAL_STEP = 1e-3
@@ -57,7 +55,7 @@ def calibrate(rows: DataFrame, curves: DataFrame, group: str) -> DataFrame:
 def _finished_searches(points: DataFrame, group: str) -> Iterator[DataFrame]:
     """After each pass, the final state of the groups that it has settled."""
     state, sums = pin_measured(_starting_state(points, group)), _loss_and_derivatives()
-    for _ in range(_MAX_PASSES):
+    for _ in range(MAX_PASSES):
         trials = join_measured(points, state, group, "inner").groupBy(group, *_FIXED, *_MOVING)
         observed, left = observe(_next_state(trials.agg(*sums), group), n="count_if(NOT done)")
         stepped = pin(observed)
@@ -66,8 +64,7 @@ def _finished_searches(points: DataFrame, group: str) -> Iterator[DataFrame]:
             return
         # Each state is part of the one before, so the first one's size bounds them all.
         state = replace(state, frame=stepped.where("NOT done"))
-    log.warning("%d calibrations have not converged", left.get["n"])
-    yield state.frame
+    raise ConvergenceError(f"{left.get['n']} calibrations did not converge in {MAX_PASSES} passes")
 
 
 def _starting_state(points: DataFrame, group: str) -> DataFrame:

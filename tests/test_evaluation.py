@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 
-from clickloom.operators import curves, metrics
+from clickloom.errors import ConvergenceError
+from clickloom.operators import calibration, curves, metrics
 from clickloom.operators.calibration import fit_calibration
 from clickloom.plans import evaluation
 from tests import brute_force, made_up
@@ -131,6 +132,13 @@ def test_calibration_of_difficult_scores(table):
         assert row.slope == 0 or not row.model.startswith("one")
 
 
+def test_a_calibration_that_does_not_converge_is_an_error(table, monkeypatch):
+    monkeypatch.setattr(calibration, "MAX_PASSES", 1)
+    separable = table(SCHEMA, [("model", n / 100, int(n > 95)) for n in range(100)])
+    with pytest.raises(ConvergenceError, match="1 calibrations"):
+        fit_calibration(separable, "model")
+
+
 def test_calibration_of_odd_scores(spark, odd_dir):
     logged = [row for row in made_up.odd_tables()["score_log"] if row["score"] is not None]
     fitted = evaluation.recalibrate_scores(spark, odd_dir).collect()
