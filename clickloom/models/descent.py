@@ -1,12 +1,8 @@
-"""Improving a logistic scorecard whose weights stay in a table.
+"""Moving a logistic scorecard towards a new batch, with its weights staying in a table.
 
-``pyspark.ml`` holds all coefficients in one vector and can't start from earlier ones. This descent
-serves the two cases that need more: refreshing a saved model from a new batch, and fitting a model
-with more categories than one machine should hold.
-
-It minimises the class-weighted logistic loss plus, for each row of a table of *terms*,
-``l2 / 2 * (weight - prior_mean)^2 + l1 * |weight|``. All terms take a Newton step at once, and a
-line search then scales the step as far as their correlation calls for.
+``pyspark.ml`` can't start from earlier weights. This takes one step on the batch's class-weighted
+logistic loss plus, for each weight, ``precision / 2 * move^2``. All weights take a Newton step at
+once, and a line search then scales the step as far as their correlation calls for.
 """
 
 from typing import NamedTuple
@@ -15,50 +11,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.fields import class_weight
-from clickloom.functions.literals import constant, mapping
-from clickloom.functions.numbers import cross_entropy, ratio, sigmoid
+from clickloom.functions.literals import mapping
+from clickloom.functions.numbers import cross_entropy, sigmoid
 from clickloom.models.scorecard import Scorecard
 from clickloom.operators.categories import INTERCEPT, category_sums
 from clickloom.operators.cleaning import FEATURE_COLUMNS
-from clickloom.operators.columns import with_missing_columns
 from clickloom.operators.pinning import observe, pin, temporarily_stored
-from clickloom.vocabulary import TagVocabulary
-
-_PENALTY_COLUMNS = ("prior_mean", "l2", "l1")
-_TERM_COLUMNS = ("feature", "category", "weight", *_PENALTY_COLUMNS, "n_rows", "last_move")
-
-# The share of its last move that a term carries on with, which damps zigzagging.
-_MOMENTUM = 0.6
 
+_TERM_COLUMNS = ("feature", "category", "weight", "precision", "n_rows")
 _STEP_LENGTHS = (0.0, 0.001, 0.02, 0.1, 0.25, 0.5, 0.7, 0.85, 1.0, 1.5, 3.0)
 
-# The slope of the smooth part of the objective, for one term.
-_TOTAL_GRADIENT = "(gradient + l2 * (weight - prior_mean))"
-
 
 class Step(NamedTuple):
-    """The terms after a step, with its rows added to ``n_rows`` and the loss's ``curvature``."""
+    """The weights after a step, with the batch's evidence added to ``precision`` and ``n_rows``."""
 
-    terms: DataFrame
+    weights: DataFrame
     objective_before: float
     objective_after: float
 
 
-def descend(
-    rows: DataFrame, terms: DataFrame, vocabulary: TagVocabulary, new_l2: float = 0.0
-) -> Step:
-    """Takes one step that doesn't raise the objective. A category without a term gets one."""
-    model = Scorecard(with_missing_columns(terms, {"last_move": F.lit(0.0)}), vocabulary)
+def descend(rows: DataFrame, model: Scorecard, new_precision: float) -> Step:
+    """Takes one step that doesn't raise the objective. A category without a weight gets one."""
     with temporarily_stored(model.with_margin(rows)) as scored:
-        moves = _with_newton_moves(_with_derivatives(scored, model, new_l2))
-        objectives = _line_search(scored, moves, vocabulary)
+        moves = _with_newton_moves(_with_derivatives(scored, model, new_precision))
+        direction = Scorecard(moves.withColumn("weight", F.col("move")), model.vocabulary)
+        objectives = _line_search(direction.with_margin(scored, "slope"), moves)
     length = min(_STEP_LENGTHS, key=objectives.get)
-    taken = length * F.col("move")
-    moved = moves.withColumns({"weight": F.col("weight") + taken, "last_move": taken})
-    return Step(moved.select(*_TERM_COLUMNS, "curvature"), objectives[0.0], objectives[length])
+    moved = moves.withColumns(
+        {
+            "weight": F.col("weight") + length * F.col("move"),
+            "precision": F.col("precision") + F.col("curvature"),
+        }
+    )
+    return Step(moved.select(*_TERM_COLUMNS), objectives[0.0], objectives[length])
 
 
-def _with_derivatives(scored: DataFrame, model: Scorecard, new_l2: float) -> DataFrame:
+def _with_derivatives(scored: DataFrame, model: Scorecard, new_precision: float) -> DataFrame:
     label, probability = F.col("label"), sigmoid(F.col("margin"))
     row_weight = class_weight(label)
     derivatives = {
@@ -70,8 +58,8 @@ def _with_derivatives(scored: DataFrame, model: Scorecard, new_l2: float) -> Dat
     # A new category starts from the weight that it has been scored with so far.
     fallbacks = {feature: lookup.default for feature, lookup in model.lookups.items()}
     fallback = mapping(fallbacks, "double")(F.col("feature"))
-    absent = {"weight": fallback, "prior_mean": fallback, "l2": F.lit(new_l2)}
-    absent |= dict.fromkeys(["l1", "n_rows", "last_move", *derivatives], F.lit(0))
+    absent = {"weight": fallback, "precision": F.lit(new_precision)}
+    absent |= dict.fromkeys(["n_rows", *derivatives], F.lit(0))
     both = model.weights.select(*_TERM_COLUMNS).unionByName(sums, allowMissingColumns=True)
     return both.groupBy("feature", "category").agg(
         *(F.coalesce(F.sum(name), default).alias(name) for name, default in absent.items())
@@ -88,19 +76,15 @@ def _with_newton_moves(terms: DataFrame) -> DataFrame:
     is_intercept = f"feature = '{INTERCEPT}'"
     observed, intercept = observe(
         terms,
-        gradient=f"sum(IF({is_intercept}, {_TOTAL_GRADIENT}, 0))",
-        hessian=f"sum(IF({is_intercept}, curvature + l2, 0))",
+        gradient=f"sum(IF({is_intercept}, gradient, 0))",
+        hessian=f"sum(IF({is_intercept}, curvature + precision, 0))",
     )
     terms = pin(observed)
     gradient, hessian = intercept.get["gradient"], intercept.get["hessian"]
 
     unabsorbed = f"least(1, 2 * greatest(0, 1 - curvature / {hessian}D))"
-    own_hessian = f"(curvature * {unabsorbed} + l2)"
-    free = f"(weight * {own_hessian} - {_TOTAL_GRADIENT} + curvature * {gradient / hessian}D)"
-    shrunk = F.expr(f"signum({free}) * greatest(abs({free}) - l1, 0)")
-    target = ratio(shrunk, F.expr(own_hessian))
-    target += F.when(target != 0, _MOMENTUM * F.col("last_move")).otherwise(0.0)
-    move = F.when(F.expr("l2 + l1 > 0"), target - F.col("weight")).otherwise(0.0)
+    own_gradient = f"(gradient - curvature * {gradient / hessian}D)"
+    move = F.expr(f"-{own_gradient} / (curvature * {unabsorbed} + precision)")
 
     others = terms.where(f"NOT {is_intercept}")
     side_effect = others.agg(F.sum(F.col("curvature") * move)).first()[0]
@@ -108,17 +92,13 @@ def _with_newton_moves(terms: DataFrame) -> DataFrame:
     return terms.withColumn("move", F.when(F.expr(is_intercept), intercept_move).otherwise(move))
 
 
-def _line_search(
-    scored: DataFrame, moves: DataFrame, vocabulary: TagVocabulary
-) -> dict[float, float]:
-    """The objective after a step of each length, all from one pass."""
-    lengths = F.explode(constant(_STEP_LENGTHS, "array<double>")).alias("length")
-    direction = Scorecard(moves.withColumn("weight", F.col("move")), vocabulary)
+def _line_search(sloped: DataFrame, moves: DataFrame) -> dict[float, float]:
+    """The objective after a step of each length, as one sum each in a single pass."""
     label = F.col("label")
-    loss = class_weight(label) * cross_entropy(F.expr("margin + length * slope"), label)
-    losses = direction.with_margin(scored, "slope").select("*", lengths).select("length", loss)
-
-    weight = "(weight + length * move)"
-    penalty = f"l2 / 2 * pow({weight} - prior_mean, 2) + l1 * abs({weight})"
-    costs = losses.union(moves.select("*", lengths).selectExpr("length", penalty))
-    return dict(costs.toDF("length", "cost").groupBy("length").sum("cost").collect())
+    losses = (
+        F.sum(class_weight(label) * cross_entropy(F.col("margin") + length * F.col("slope"), label))
+        for length in _STEP_LENGTHS
+    )
+    full_penalty = moves.selectExpr("sum(precision * move * move) / 2").scalar()
+    penalty, *sums = sloped.agg(*losses).select(full_penalty, "*").first()
+    return {length: (loss or 0) + length**2 * penalty for length, loss in zip(_STEP_LENGTHS, sums)}

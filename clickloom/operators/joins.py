@@ -5,6 +5,7 @@ from typing import Any, Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.errors import InputError
 from clickloom.operators.parallelism import shuffle_width
 from clickloom.operators.pinning import Measured
 
@@ -32,7 +33,7 @@ def join_salted(rows: DataFrame, table: DataFrame, key: str, how: JoinType) -> D
     comes from, which a retried task reproduces and which also parts identical rows.
     """
     if rows.isStreaming:
-        return rows.join(table, key, how)
+        raise InputError("hot keys can't be found in a stream; join each micro-batch instead")
     width = shuffle_width(rows.sparkSession)
     hot = hot_keys(rows, key, width)
     if not hot and how == "inner":

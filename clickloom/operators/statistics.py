@@ -4,7 +4,7 @@ Rows without an ``os`` don't survive cleaning, so they take no part in any stati
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -47,8 +47,13 @@ class CleaningStatistics:
     @classmethod
     def fit(cls, rows: DataFrame, min_os_rows: int = MIN_CATEGORY_ROWS) -> Self:
         """Learns all statistics in one pass over four columns."""
+        return cls.from_tallies(tally(rows), min_os_rows)
+
+    @classmethod
+    def from_tallies(cls, tallies: DataFrame, min_os_rows: int = MIN_CATEGORY_ROWS) -> Self:
+        """The statistics of the rows that a :func:`tally` has counted."""
         frequent_os = _frequent_os(F.col("n_rows"), min_os_rows).alias("frequent_os")
-        table = tally(rows).groupBy(frequent_os).agg(
+        table = tallies.groupBy(frequent_os).agg(
             _sum_once("n_rows").alias("n_rows"),
             _sum_once("n_rows", has_os=False).alias("n_dropped"),
             _leader("network", "n_rows")["value"].alias("network_mode"),
@@ -64,6 +69,12 @@ class CleaningStatistics:
     def save(self, path: str) -> None:
         replace_table(self.table, path)
 
+    def rounded(self, decimals: int) -> Self:
+        """The same statistics with a rounded mean."""
+        mean = round(self.bidfloor_mean, decimals)
+        table = self.table.withColumn("bidfloor_mean", F.lit(mean))
+        return replace(self, table=table, bidfloor_mean=mean)
+
     def summary(self) -> DataFrame:
         """The statistics as one row, with the frequent systems joined by commas."""
         return self.table.agg(
@@ -100,6 +111,12 @@ def tally(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def add_tallies(tallies: DataFrame) -> DataFrame:
+    """One tally from the rows of several."""
+    counts = [name for name in tallies.columns if name not in TALLY_KEYS]
+    return tallies.groupBy(*TALLY_KEYS).agg(*(F.sum(name).alias(name) for name in counts))
+
+
 def statistics_by_day(
     tallies: DataFrame, day: str, min_os_rows: int = MIN_CATEGORY_ROWS
 ) -> DataFrame:

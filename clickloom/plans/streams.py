@@ -130,7 +130,6 @@ FROM masses
 
 def stream_logistic_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's weights after learning from each arriving batch of impressions."""
-    statistics = learn_statistics(read_table(spark, data_dir, "impressions"))
     folder = work_folder(spark, "logistic-refresh")
-    job = LogisticRefresh(spark, folder, served_model(spark, data_dir), statistics)
+    job = LogisticRefresh(spark, folder, served_model(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "impressions"))

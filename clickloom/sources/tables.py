@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 from clickloom.sources.storage import escape_glob, exists, is_file, require_replaceable
 from clickloom.vocabulary import TagVocabulary
 
-# A backlog is worked off in micro-batches that give each core about this much input.
-_BATCH_BYTES_PER_CORE = 1 << 30
+# A backlog is worked off in micro-batches of this much input. It is the same on every cluster, so
+# that a job whose result depends on its batches gives the same one everywhere.
+BATCH_BYTES = 256 << 30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -50,18 +51,18 @@ def stream_parquet(spark: SparkSession, path: str, files_per_batch: int | None =
         # The file source takes a single file only in the form of a pattern.
         folder, name = posixpath.split(pattern)
         pattern = posixpath.join(folder, f"{{{name}}}")
-    return reader.options(**batch_limit(spark, files_per_batch)).parquet(pattern)
+    return reader.options(**batch_limit(files_per_batch)).parquet(pattern)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name))
 
 
-def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
-    """Options of a file stream that size its micro-batches, by default to fit the cluster."""
+def batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    """Options of a file stream that size its micro-batches, by default in bytes."""
     if files_per_batch is not None:
         return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+    return {"maxBytesPerTrigger": BATCH_BYTES}
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -16,13 +16,17 @@ from clickloom.operators.cleaning import RAW_COLUMNS, clean
 from clickloom.operators.columns import select_required
 from clickloom.operators.frequencies import not_null
 from clickloom.operators.parallelism import use_all_cores
-from clickloom.operators.statistics import CleaningStatistics
+from clickloom.operators.statistics import TALLY_SCHEMA, CleaningStatistics, add_tallies, tally
+from clickloom.sources.merged_table import MergedTable
 from clickloom.streaming.aggregates import RunningCounts
 from clickloom.streaming.base import StreamJob
 from clickloom.vocabulary import TagVocabulary
 
 log = logging.getLogger(__name__)
 
+# The mean price names a category, and its last digits depend on the order of adding.
+_MEAN_DIGITS = 6
+
 
 class TagNaiveBayes(RunningCounts):
     """Naive Bayes on the interest flags: always the model that a fit to all rows would give."""
@@ -68,6 +72,8 @@ class LogisticRefresh(StreamJob):
     settle, while new and rare ones still learn fast (Chapelle, Manavoglu and Rosales, 2014). A
     ``memory`` below 1 lets old evidence fade by that factor per batch, for traffic that drifts.
 
+    Batches are cleaned with the given ``statistics``, or else with those of the rows so far.
+
     Each batch saves a new version in ``model_path``, an ordinary model folder to score with.
     """
 
@@ -76,7 +82,7 @@ class LogisticRefresh(StreamJob):
         spark: SparkSession,
         folder: str,
         initial: Scorecard,
-        statistics: CleaningStatistics,
+        statistics: CleaningStatistics | None = None,
         zone: str = "UTC",
         prior_precision: float = 10.0,
         memory: float = 1.0,
@@ -87,6 +93,7 @@ class LogisticRefresh(StreamJob):
         self._zone = zone
         self._prior_precision = prior_precision
         self._memory = memory
+        self._tallies = MergedTable(spark, self.path("tallies"), TALLY_SCHEMA, add_tallies)
         self.model_path = self.path("model")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -109,23 +116,21 @@ class LogisticRefresh(StreamJob):
         model, prior = self.model(), self._prior_precision
         if model.notes.get("batch_id") == batch_id:
             return
-        terms = model.weights.withColumns(
-            {
-                "prior_mean": F.col("weight"),
-                "l2": prior + self._memory * (F.col("precision") - prior),
-                "l1": F.lit(0.0),
-            }
-        )
-        rows = clean(use_all_cores(impressions), self._statistics, zone=self._zone)
-        step = descend(rows, terms, model.vocabulary, prior)
-        weights = step.terms.selectExpr(
-            "feature", "category", "weight", "l2 + curvature AS precision", "n_rows"
-        )
-        refreshed = Scorecard(weights, model.vocabulary, model.threshold, {"batch_id": batch_id})
-        save_model(self.spark, refreshed, self.model_path, self._statistics, self._zone)
+        faded = prior + self._memory * (F.col("precision") - prior)
+        start = Scorecard(model.weights.withColumn("precision", faded), model.vocabulary)
+        statistics = self._statistics or self._statistics_so_far(impressions, batch_id)
+        step = descend(clean(use_all_cores(impressions), statistics, zone=self._zone), start, prior)
+        notes = {"batch_id": batch_id}
+        refreshed = Scorecard(step.weights, model.vocabulary, model.threshold, notes)
+        save_model(self.spark, refreshed, self.model_path, statistics, self._zone)
         log.info(
             "batch %d: objective %.6g, down from %.6g",
             batch_id,
             step.objective_after,
             step.objective_before,
         )
+
+    def _statistics_so_far(self, impressions: DataFrame, batch_id: int) -> CleaningStatistics:
+        self._tallies.merge(str(batch_id), tally(impressions))
+        statistics = CleaningStatistics.from_tallies(self._tallies.read())
+        return statistics.rounded(_MEAN_DIGITS)

@@ -1,9 +1,9 @@
 """Matching a stream of scores to the stream of impressions that they belong to.
 
 Spark's join of two streams either drops rows behind a watermark or keeps every row in its state
-store for good. This job logs both sides to Parquet by day instead, and joins each micro-batch to
-just the days that it can match. Either side may be any amount late, and a batch's cost doesn't
-grow with the history.
+store for good. This job logs both sides to Parquet by hour instead. A micro-batch reads only the
+other side of the hours that it can match, and keeps of that only the rows with one of its keys.
+Either side may be any amount late, and a batch's cost doesn't grow with the history.
 """
 
 import math
@@ -14,15 +14,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom.defaults import CLICK_THRESHOLD
 from clickloom.functions.numbers import floor_divide
-from clickloom.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, SECONDS_PER_HOUR
+from clickloom.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR
 from clickloom.operators.frequencies import not_null
-from clickloom.operators.joins import join_salted
-from clickloom.sources.storage import escape_glob, glob
+from clickloom.operators.joins import join_measured, join_salted
+from clickloom.operators.pinning import pin_measured, scratch_tables
+from clickloom.sources.storage import escape_glob, exists
+from clickloom.sources.tables import small_table
 from clickloom.streaming.base import BatchFolders, StreamJob
 
 _LOG_SCHEMA = (
     "is_score boolean, row_id bigint, micros bigint, model_name string, score double,"
-    " publisher_id bigint, os string, batch bigint, day bigint"
+    " publisher_id bigint, os string, hour bigint, batch bigint"
 )
 _MATCH_SCHEMA = (
     "label boolean, row_id bigint, model_name string, publisher_id bigint, os string,"
@@ -64,31 +66,38 @@ class ScoreMatching(StreamJob):
         return self._matches.read()
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        day = floor_divide(F.col("micros"), SECONDS_PER_DAY * MICROS_PER_SECOND)
-        writer = batch.withColumns({"day": day, "batch": F.lit(batch_id)}).write
-        # A replayed batch replaces just its own folders.
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
-        writer.partitionBy("day", "batch").parquet(self._log)
-
-        written = glob(self.spark, f"{escape_glob(self._log)}/day=*/batch={batch_id}")
-        if days := {int(path.split("/")[-2].removeprefix("day=")) for path in written}:
-            self._matches.append(batch_id, self._new_pairs(self._logged_near(days), batch_id))
-
-    def _logged_near(self, days: set[int]) -> DataFrame:
-        """The logged rows of all days that can hold a partner for a row of these days."""
-        reach = math.ceil(self._max_delay / SECONDS_PER_DAY)
-        near = {str(day + offset) for day in days for offset in range(-reach, reach + 1)}
-        reader = self.spark.read.schema(_LOG_SCHEMA).option("basePath", self._log)
-        return reader.parquet(f"{escape_glob(self._log)}/day={{{','.join(sorted(near))}}}")
-
-    def _new_pairs(self, logged: DataFrame, batch_id: int) -> DataFrame:
-        """The pairs that this batch completes. Each pair has exactly one such batch."""
-        is_new = F.col("batch") == batch_id
-        scores, impressions = logged.where("is_score"), logged.where("NOT is_score")
-        pairs = self._pairs(scores.where(is_new), impressions)
-        if batch_id:
-            pairs = pairs.union(self._pairs(scores.where(~is_new), impressions.where(is_new)))
-        return pairs
+        """Appends the pairs that this batch completes. Each pair has exactly one such batch."""
+        hour = floor_divide(F.col("micros"), SECONDS_PER_HOUR * MICROS_PER_SECOND)
+        with scratch_tables() as keep:
+            new = keep(batch.withColumns({"hour": hour, "batch": F.lit(batch_id)}))
+            scores, impressions = new.where("is_score"), new.where("NOT is_score")
+            pairs = self._pairs(scores, impressions)
+            if batch_id:
+                old_scores = keep(self._earlier_partners(impressions, batch_id, is_score=True))
+                old_impressions = self._earlier_partners(scores, batch_id, is_score=False)
+                pairs = pairs.union(self._pairs(old_scores, impressions))
+                pairs = pairs.union(self._pairs(scores, old_impressions))
+            self._matches.append(batch_id, pairs)
+            self._append_to_log(new)
+
+    def _append_to_log(self, new: DataFrame) -> None:
+        """Writes one file per hour, or more for a large one. A replay replaces its own folders."""
+        by_hour = new.hint("rebalance", "hour").sortWithinPartitions("hour", "batch", "is_score")
+        writer = by_hour.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
+        writer.partitionBy("hour", "batch").parquet(self._log)
+
+    def _earlier_partners(self, new: DataFrame, batch_id: int, is_score: bool) -> DataFrame:
+        """The logged scores or impressions that share a key and can be in time for the new rows."""
+        reach, ahead = math.ceil(self._max_delay / SECONDS_PER_HOUR), 1 if is_score else -1
+        own_hours = (row.hour for row in new.select("hour").distinct().collect())
+        hours = {hour + ahead * offset for hour in own_hours for offset in range(reach + 1)}
+        folders = [f"{self._log}/hour={hour}" for hour in sorted(hours)]
+        logged = [escape_glob(folder) for folder in folders if exists(self.spark, folder)]
+        if not logged:
+            return small_table(self.spark, [], _LOG_SCHEMA)
+        rows = self.spark.read.schema(_LOG_SCHEMA).option("basePath", self._log).parquet(*logged)
+        side = rows.where((F.col("is_score") == is_score) & (F.col("batch") < batch_id))
+        return join_measured(side, pin_measured(new.select("row_id").distinct()), "row_id", "inner")
 
     def _pairs(self, scores: DataFrame, impressions: DataFrame) -> DataFrame:
         joined = join_salted(

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickloom.functions.fields import predicted_label
 from clickloom.jobs.ingest import parsed_feed
 from clickloom.models.base import ClickModel
-from clickloom.operators.cleaning import clean
+from clickloom.operators.cleaning import RAW_COLUMNS, clean
+from clickloom.operators.columns import select_required
 from clickloom.operators.statistics import CleaningStatistics
 from clickloom.sources.json_feed import FIELD_TYPES, REQUEST_FIELDS, column_name
-from clickloom.sources.tables import read_if_written
 from clickloom.streaming.base import BatchFolders, StreamJob
 
 
@@ -48,9 +48,11 @@ class FeedIngestion(StreamJob):
 class RequestScoring(StreamJob):
     """Appends a label and a probability for each request that has an ``os``.
 
-    The statistics are fixed, so a row's result doesn't depend on the batch that it comes in.
+    The statistics are fixed, so a row's result doesn't depend on the batch that it comes in. Each
+    batch is scored as a table, so its hot prices are found and spread if the model is joined.
     """
 
+    _KEYS = ("request_id", "publisher_id")
     _SCHEMA = "label boolean, request_id bigint, publisher_id bigint, probability double"
 
     def __init__(
@@ -65,13 +67,16 @@ class RequestScoring(StreamJob):
         self._model = model
         self._statistics = statistics
         self._zone = zone
+        self._predictions = BatchFolders(spark, self.path("predictions"), self._SCHEMA)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        keep = ["request_id", "publisher_id"]
-        scored = self._model.score(clean(stream, self._statistics, keep, self._zone))
-        label = predicted_label(F.col("prediction")).alias("label")
-        labelled = scored.select(label, *keep, "probability")
-        return labelled.writeStream.format("parquet").option("path", self.path("predictions"))
+        requests = select_required(stream, [*self._KEYS, *RAW_COLUMNS])
+        return requests.writeStream.foreachBatch(self._score)
 
     def result(self) -> DataFrame:
-        return read_if_written(self.spark, self.path("predictions"), self._SCHEMA)
+        return self._predictions.read()
+
+    def _score(self, requests: DataFrame, batch_id: int) -> None:
+        scored = self._model.score(clean(requests, self._statistics, self._KEYS, self._zone))
+        label = predicted_label(F.col("prediction")).alias("label")
+        self._predictions.append(batch_id, scored.select(label, *self._KEYS, "probability"))

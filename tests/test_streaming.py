@@ -1,21 +1,27 @@
 """The streaming jobs, fed out of order, with restarts and replayed batches."""
 
+import os
 from collections.abc import Callable
+from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.fields import class_weight
 from clickloom.functions.numbers import cross_entropy
 from clickloom.functions.times import utc_date
+from clickloom.operators import joins, lookups
 from clickloom.operators.cleaning import clean, learn_statistics
+from clickloom.operators.statistics import CleaningStatistics
 from clickloom.plans import streams
 from clickloom.plans.inputs import served_model
 from clickloom.sources.json_feed import stream_lines
-from clickloom.sources.tables import read_table, stream_parquet
+from clickloom.sources.tables import read_table, stream_parquet, stream_table
 from clickloom.streaming.aggregates import DailyStatistics, HourlyClickRate, ModelMonitor
 from clickloom.streaming.base import StreamJob
 from clickloom.streaming.learning import LogisticRefresh, TagNaiveBayes
@@ -79,6 +85,19 @@ def test_request_scoring(spark, odd_dir, statistics, run_with_stops):
     assert_matches_sql(result, streams.STREAM_SCORE_REQUESTS_SQL, odd_dir)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_request_scoring_spreads_the_hot_prices_of_a_large_model(
+    spark, odd_dir, statistics, tmp_path, monkeypatch
+):
+    hot_keys = Mock(return_value=["0.5"])
+    monkeypatch.setattr(joins, "hot_keys", hot_keys)
+    monkeypatch.setattr(lookups, "MAX_INLINE_ENTRIES", 1)
+    job = RequestScoring(spark, str(tmp_path), served_model(spark, odd_dir), statistics)
+    result = job.catch_up(stream_table(spark, odd_dir, "bid_requests"))
+    assert hot_keys.called
+    assert_matches_sql(result, streams.STREAM_SCORE_REQUESTS_SQL, odd_dir)
+
+
 def test_daily_statistics_equal_a_fresh_fit_to_all_rows_so_far(spark, odd_dir, run_with_stops):
     result = run_with_stops(lambda f: DailyStatistics(spark, f, min_os_rows=15), "impressions")
     versions = sorted(result.collect())
@@ -123,6 +142,31 @@ def test_matching_whichever_side_comes_first(spark, odd_dir, tmp_path):
     assert_matches_sql(result, streams.STREAM_PREDICTION_JOIN_BACK_SQL, odd_dir)
 
 
+def test_matching_reads_only_the_hours_that_can_match(spark, tmp_path):
+    job = ScoreMatching(spark, str(tmp_path / "job"))
+
+    def deliver(name: str, number: int, rows: list[dict]) -> None:
+        made_up.write_file(tmp_path / name / f"{number}.parquet", name, rows)
+
+    def catch_up() -> DataFrame:
+        sides = [stream_parquet(spark, str(tmp_path / n)) for n in ("score_log", "impressions")]
+        return job.catch_up(arrivals(*sides))
+
+    def at(hours: float) -> datetime:
+        return made_up.MONDAY + timedelta(hours=hours)
+
+    deliver("score_log", 0, [])
+    deliver("impressions", 0, [{"row_id": n, "received_at": at(n + 0.75)} for n in (0, 1, 3, 99)])
+    catch_up()
+    # The files of all other hours are corrupted on purpose, so reading one would fail.
+    for folder in Path(job.path("arrivals")).glob("hour=*"):
+        if folder.name != f"hour={int(at(1).timestamp()) // 3600}":
+            for file in folder.rglob("*.parquet"):
+                file.write_bytes(b"not to be read")
+    deliver("score_log", 1, [{"row_id": 1, "model_name": "m", "score": 1.0, "scored_at": at(2.5)}])
+    assert_same_rows(catch_up(), [(True, 1, "m", None, None, 2700)])
+
+
 def weighted_loss(model, rows: DataFrame) -> float:
     label = F.col("label")
     loss = F.sum(class_weight(label) * cross_entropy(F.col("margin"), label))
@@ -148,6 +192,26 @@ def test_the_refreshed_model_is_better_on_new_rows_and_learns_each_batch_once(
     assert weighted_loss(refreshed, unseen) < 0.8 * weighted_loss(initial, unseen)
 
 
+def test_refreshing_depends_on_neither_the_cores_nor_later_rows(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    early, late = ([row | {"bidfloor": price} for row in made_up.history(60)] for price in (0.1, 0.7))
+    early[0] = early[0] | {"os": "ios", "bidfloor": None}
+    for number, rows in enumerate([early, late]):
+        made_up.write_file(tmp_path / "inbox" / f"{number}.parquet", "impressions", rows)
+        os.utime(tmp_path / "inbox" / f"{number}.parquet", (number + 1, number + 1))
+
+    def refreshed(cores: int) -> DataFrame:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        job = LogisticRefresh(spark, str(tmp_path / str(cores)), served_model(spark, odd_dir))
+        return job.catch_up(stream_parquet(spark, str(tmp_path / "inbox"), files_per_batch=1))
+
+    assert_same_rows(refreshed(2), refreshed(4))
+    saved = sorted((tmp_path / "2" / "model").glob("*/statistics"))
+    means = [CleaningStatistics.load(spark, str(path)).bidfloor_mean for path in saved]
+    assert means == [0.1, pytest.approx(0.4, abs=0.01)]
+
+
 def test_refreshing_from_odd_rows_gives_one_finite_weight_per_category(spark, odd_dir):
     rows = streams.stream_logistic_updates(spark, odd_dir).collect()
     assert len({(row.feature, row.category) for row in rows}) == len(rows)
