@@ -1,11 +1,11 @@
 """Checking the JSON feed and converting it to a typed table."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.errors import InputError
@@ -14,6 +14,7 @@ from clickloom.operators.pinning import observe, temporarily_stored
 from clickloom.sources.json_feed import (
     BLANK,
     BROKEN,
+    FIELD_TYPES,
     RECORD,
     column_name,
     parse_lines,
@@ -44,15 +45,24 @@ class ParsedFeed:
 
 @contextmanager
 def parsed_feed(
-    lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = (), required: Sequence[str] = ()
+    lines: DataFrame,
+    fields: Sequence[str],
+    keep: Sequence[str] = (),
+    required: Sequence[str] = (),
+    partitions: Mapping[str, Column] | None = None,
 ) -> Iterator[ParsedFeed]:
     """Parses the lines once for use within the block. Records have ``keep``, then the fields.
 
-    Fails if one of the ``required`` fields is in no record at all, not even as a null.
+    Fails if one of the ``required`` fields is in no record at all, not even as a null. A field
+    that the feed is partitioned by takes its value from the folder.
     """
     is_broken = F.col("status") == BROKEN
     only_if_broken = {name: F.when(is_broken, F.col(name)) for name in lines.columns}
     parsed = parse_lines(lines, fields).drop("mistyped")
+    for field in set(fields) & set(partitions or ()):
+        name = column_name(field)
+        from_folder = partitions[field].try_cast(FIELD_TYPES[field])
+        parsed = parsed.withColumn(name, F.coalesce(from_folder, name))
     parsed = parsed.withColumns({k: v for k, v in only_if_broken.items() if k not in keep})
 
     tallies = {status: f"count_if(status = '{status}')" for status in (RECORD, BROKEN)}
@@ -73,9 +83,10 @@ def ingest(
     table_path: str,
     quarantine_path: str,
     keep: Sequence[str] = (),
+    partitions: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Stores the records as a typed table, and the broken lines as they came. Returns the table."""
-    with parsed_feed(use_all_cores(lines), fields, keep) as feed:
+    with parsed_feed(use_all_cores(lines), fields, keep, partitions=partitions) as feed:
         replace_table(feed.broken, quarantine_path)
         return replace_table(feed.records, table_path)
 
@@ -102,14 +113,10 @@ def line_report(lines: DataFrame, by: Sequence[str] = ("file_name",)) -> DataFra
 def field_report(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every top-level field of the records, with the type that fits all its values."""
     fields = record_fields(use_all_cores(lines), by)
-    counts = fields.groupBy(*by, "field_name", F.schema_of_variant("value").alias("type")).count()
-    kind = F.nullif(F.regexp_extract("type", "^[A-Z]+", 0), F.lit("VOID"))
+    counts, kind = fields.groupBy(*by, "field_name", "value_type").count(), F.col("value_type")
     inferred_type = (
-        F.when(F.every(kind == "BIGINT"), "bigint")
-        .when(F.every(kind.isin("BIGINT", "DECIMAL", "DOUBLE")), "double")
-        .when(F.every(kind == "BOOLEAN"), "boolean")
-        .when(F.every(kind == "ARRAY"), "array")
-        .when(F.every(kind == "OBJECT"), "struct")
+        F.when(F.count(kind) == 1, F.min(kind))
+        .when(F.every(kind.isin("bigint", "double")), "double")
         .otherwise("string")
     )
     return counts.groupBy(*by, "field_name").agg(

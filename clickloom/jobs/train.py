@@ -1,7 +1,6 @@
 """The training job: from JSON files of labelled impressions to a saved model and its metrics."""
 
 import logging
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +14,9 @@ from clickloom.models.persistence import save_model
 from clickloom.models.selection import CLASSIFIERS
 from clickloom.operators.cleaning import clean, learn_statistics
 from clickloom.operators.metrics import CELLS, confusion_counts, with_metrics
-from clickloom.operators.pinning import pin, temporarily_stored
+from clickloom.operators.pinning import pin, scratch_tables
 from clickloom.operators.splitting import parts, split_at_random, with_split
-from clickloom.sources.json_feed import FIELD_TYPES, MODEL_FIELDS, read_lines
+from clickloom.sources.json_feed import FIELD_TYPES, MODEL_FIELDS, open_feed
 from clickloom.vocabulary import TagVocabulary
 
 log = logging.getLogger(__name__)
@@ -75,13 +74,13 @@ def train(
     vocabulary = TagVocabulary() if vocabulary is None else vocabulary
 
     fields = (*_REQUIRED_FIELDS, *keys)
-    with ExitStack() as scratch:
-        lines = read_lines(spark, input_path)
-        feed = scratch.enter_context(parsed_feed(lines, fields, required=fields))
-        statistics = learn_statistics(feed.records, min_os_rows)
-        rows = clean(feed.records, statistics, keys, zone)
-        rows = scratch.enter_context(temporarily_stored(with_split(rows, *keys) if keys else rows))
-        split = parts(rows) if keys else split_at_random(rows)
+    source = open_feed(spark, input_path)
+    with scratch_tables() as keep:
+        with parsed_feed(source.lines, fields, (), fields, source.partitions) as feed:
+            statistics = learn_statistics(feed.records, min_os_rows)
+            rows = clean(feed.records, statistics, keys, zone)
+            rows = with_split(rows, *keys) if keys else split_at_random(rows).labelled()
+            split = parts(keep(rows, partition_by=["split_part"]))
 
         training = TrainingSet(split.train, vocabulary)
         if not training.n_rows:

@@ -5,17 +5,23 @@ ignores what follows the first object on a line, and makes rows from broken line
 read as text and each line is checked on its own.
 """
 
-import posixpath
+import logging
 import re
-from collections.abc import Sequence
+import secrets
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.errors import InputError
-from clickloom.sources.storage import count_matches
+from clickloom.functions.literals import mapping
+from clickloom.sources.storage import count_matches, depth, escape_glob
 from clickloom.sources.tables import batch_limit
 
+log = logging.getLogger(__name__)
+
 # What a line can be.
 RECORD, BLANK, BROKEN = "record", "blank", "broken"
 
@@ -48,19 +54,29 @@ _RENAMED_FIELDS = {
     "type": "ad_type",
 }
 
-# For each field type, the JSON values that fit it, as schema_of_variant describes them.
+# A careful parse puts this letter in front of every string and name, and reads all values as text.
+# No other JSON value begins with it, so the text shows the type.
+_STRING_MARK = "s"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+
+# For each field type, the marked texts that fit it.
 _FITTING_JSON = {
-    "string": "STRING",
-    "boolean": "BOOLEAN",
-    "bigint": "BIGINT",
-    "double": "BIGINT|DOUBLE|DECIMAL.*",
-    "array<bigint>": "ARRAY<(BIGINT|VOID)>",
+    "string": f"^{_STRING_MARK}",
+    "boolean": "^[tf]",
+    "bigint": "^-?[0-9]+$",
+    "double": '^"?-?[0-9I]',
+    "array<bigint>": r"^\[[-0-9nul,\s]*\]$",
 }
 
+# A name that no line can hold, for the frame that each line is parsed in.
+_SEAL = f"seal_{secrets.token_hex(6)}"
+
 # Text that Spark may have made from a JSON list, object, boolean, number or overflowing number.
 _MAYBE_NOT_TEXT = r'^([\[{]|(true|false|-?[0-9.]+([eE][-+]?[0-9]+)?|"?-?Infinity"?)$)'
 
-_FILE_ENDINGS = ("json", "jsonl", "json.gz", "jsonl.gz", "json.bz2", "jsonl.bz2")
+# JSON files, packed or not, and the parts in a folder that is named like one.
+_JSON_PATH = r"(?i)\.(json|jsonl|ndjson)(\.(gz|bz2|deflate|lz4|snappy|zst))?(/[^/]+)?$"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -73,10 +89,38 @@ def column_name(field: str) -> str:
     return _RENAMED_FIELDS.get(field, field)
 
 
+@dataclass(frozen=True)
+class Feed:
+    """The JSON ``files`` under a path, and the ``file_name`` and ``raw_line`` of their ``lines``.
+
+    ``partitions`` has a text column of the lines for each name in folders such as ``day=2024-04-10``.
+    ``skipped`` are the other files. Like Spark, a feed ignores names that start with ``_`` or ``.``.
+    """
+
+    lines: DataFrame
+    partitions: Mapping[str, Column]
+    files: Sequence[str]
+    skipped: Sequence[str]
+
+
+def open_feed(spark: SparkSession, path: str) -> Feed:
+    """Lists a JSON file, a pattern or a folder tree of any depth, and warns of skipped files."""
+    if not count_matches(spark, path):
+        raise InputError(f"input {path} is missing")
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    files, skipped = [], []
+    for file in sorted(text.inputFiles()):
+        (files if re.search(_JSON_PATH, file) else skipped).append(file)
+    if not files and not re.search(_JSON_PATH, path):
+        raise InputError(f"input {path} neither is nor holds a .json file")
+    if skipped:
+        log.warning("skipped %d files not named as JSON, such as %s", len(skipped), skipped[0])
+    return Feed(_as_lines(text), _partitions(files, depth(spark, path)), files, skipped)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``raw_line`` of every line of a JSON file, pattern or folder."""
-    files = _existing_json_files(spark, path)
-    return _as_lines(spark.read.text(files, lineSep="\n", recursiveFileLookup=True))
+    """The ``file_name`` and ``raw_line`` of every line of a feed."""
+    return open_feed(spark, path).lines
 
 
 def scan_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -85,55 +129,61 @@ def scan_json(spark: SparkSession, path: str, schema: str | None = None) -> Data
     Without a schema, one more pass infers it: columns are sorted by name, and a field of mixed
     types becomes text. Each broken line gives a row of nulls.
     """
-    files = _existing_json_files(spark, path)
-    return spark.read.json(files, schema, recursiveFileLookup=True).drop("_corrupt_record")
+    feed = open_feed(spark, path)
+    paths = [escape_glob(unquote(file)) for file in feed.files] if feed.skipped else path
+    return spark.read.json(paths, schema, recursiveFileLookup=True).drop("_corrupt_record")
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the JSON files that arrive in a folder, as a stream."""
-    reader = spark.readStream.options(**batch_limit(spark, files_per_batch))
-    return _as_lines(reader.text(_json_files(path), lineSep="\n", recursiveFileLookup=True))
+    """The lines of the JSON files that arrive in a folder tree, as a stream."""
+    reader = spark.readStream.options(**batch_limit(files_per_batch))
+    return _as_lines(reader.text(path, lineSep="\n", recursiveFileLookup=True))
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Adds to each line its ``status``, a typed column per field, and its ``mistyped`` fields.
 
     A field that is absent, null or of the wrong JSON type gives null and leaves the others intact.
-    Nearly all lines are settled by one typed parse. Those that raise a doubt are parsed again into
-    variants, which is three times slower but shows the JSON type of every value.
+    Nearly all lines are settled by one typed parse. Those that raise a doubt are parsed again with
+    their strings marked, which is slower but shows the JSON type of every value.
     """
     typed = ",".join(f"{field}:{FIELD_TYPES[field]}" for field in fields)
-    untyped = ",".join(f"{field}:variant" for field in fields)
+    untyped = ",".join(f"{_STRING_MARK}{field}:string" for field in fields)
     doubts = ["quick IS NULL"] + [
         f"quick.{field} RLIKE r'{_MAYBE_NOT_TEXT}'"
         for field in fields
         if FIELD_TYPES[field] == "string"
     ]
     line = F.col("raw_line")
-    parsed = _with_object(lines, "quick", line, f"struct<{typed}>")
-    doubtful_line = F.when(F.expr(" OR ".join(doubts)), line)
-    parsed = _with_object(parsed, "careful", doubtful_line, f"struct<{untyped}>")
+    parsed = _with_object(lines, "quick", line, f"struct<{typed},{_SEAL}:string>")
+    doubtful = F.when(F.expr(" OR ".join(doubts)), line)
+    parsed = _with_object(parsed, "careful", _marked(doubtful), f"struct<{untyped},{_SEAL}:string>")
 
     status = (
         F.when(F.expr("quick IS NOT NULL OR careful IS NOT NULL"), RECORD)
         .when(line.rlike(r"\A[ \t]*\z"), BLANK)
         .otherwise(BROKEN)
     )
-    mistyped = ", ".join(f"IF({_is_mistyped(field)}, '{field}', NULL)" for field in fields)
-    return parsed.select(
+    mistyped = ", ".join(
+        f"IF({_careful_text(field)} IS NOT NULL AND {column_name(field)} IS NULL, '{field}', NULL)"
+        for field in fields
+    )
+    values = {column_name(field): F.expr(_typed_value(field)) for field in fields}
+    return parsed.withColumns(values).select(
         *lines.columns,
         status.alias("status"),
-        *(F.expr(f"{_typed_value(field)} AS {column_name(field)}") for field in fields),
+        *values,
         F.expr(f"IF(careful IS NULL, array(), array_compact(array({mistyped}))) AS mistyped"),
     )
 
 
 def record_fields(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per top-level field of each record: its ``field_name`` and its variant ``value``.
+    """One row per top-level field of each record: its ``field_name`` and its ``value_type``.
 
-    Of a name that a record repeats, the last value counts.
+    The type is string, boolean, bigint, double, array or struct, and null for a null. Of a name
+    that a record repeats, the last value counts.
     """
-    records = _with_object(lines, "record", F.col("raw_line"), "map<string,variant>")
+    records = _with_object(lines, "record", _marked(F.col("raw_line")), "map<string,string>")
     names, entries = F.map_keys("record"), F.map_entries("record")
     last_entries = F.filter(
         entries,
@@ -141,52 +191,72 @@ def record_fields(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
     repeats_a_name = F.size(F.array_distinct(names)) < F.size(names)
     distinct_entries = F.when(repeats_a_name, last_entries).otherwise(entries)
-    return records.select(*keep, F.inline(distinct_entries).alias("field_name", "value"))
-
 
-def _json_files(path: str) -> str:
-    if re.search(rf"\.({'|'.join(map(re.escape, _FILE_ENDINGS))})/?$", path):
-        return path
-    return posixpath.join(path, f"*.{{{','.join(_FILE_ENDINGS)}}}")
-
-
-def _existing_json_files(spark: SparkSession, path: str) -> str:
-    pattern = _json_files(path)
-    if count_matches(spark, pattern):
-        return pattern
-    problem = "neither is nor holds a .json file" if count_matches(spark, path) else "is missing"
-    raise InputError(f"input {path} {problem}")
+    text = F.col("text")
+    by_first_character = {_STRING_MARK: "string", "[": "array", "{": "struct"}
+    value_type = F.coalesce(
+        mapping(by_first_character | dict.fromkeys("tf", "boolean"), "string")(text.substr(1, 1)),
+        F.when(text.try_cast("bigint").isNotNull(), "bigint").when(text.isNotNull(), "double"),
+    )
+    return records.select(*keep, F.inline(distinct_entries).alias("name", "text")).select(
+        *keep, F.substr("name", F.lit(2)).alias("field_name"), value_type.alias("value_type")
+    )
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
+    return text.where(F.col("_metadata.file_path").rlike(_JSON_PATH)).selectExpr(
         "_metadata.file_path AS file_name", r"trim(TRAILING '\r' FROM value) AS raw_line"
     )
 
 
+def _partitions(files: Sequence[str], root_depth: int) -> dict[str, Column]:
+    """Reads ``name=value`` folders below the root. Both the writer and the URI have escaped them."""
+    folders = {name for file in files for name in urlsplit(file).path.split("/")[root_depth + 1 : -1]}
+    values = {}
+    for name in sorted({folder.partition("=")[0] for folder in folders if "=" in folder[1:]}):
+        found = F.regexp_extract("file_name", f".*/{re.escape(name)}=([^/]*)/", 1)
+        value = F.when(~found.isin("", "__HIVE_DEFAULT_PARTITION__"), found)
+        on_disk = _unescaped(value)
+        values[unquote(unquote(name))] = F.coalesce(_unescaped(on_disk), on_disk)
+    return values
+
+
+def _unescaped(text: Column) -> Column:
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _marked(line: Column) -> Column:
+    return F.regexp_replace(line, _JSON_STRING, f'"{_STRING_MARK}$1')
+
+
 def _with_object(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:
-    """Adds the parsed text, or null unless it is exactly one faultless object of that type."""
-    # Spark stops reading after the first value. The frame makes it read to the end of the text.
-    framed = F.concat(F.lit('{"objects":['), text, F.lit('],"reached_line_end":true}'))
-    schema = f"objects array<{object_type}>, reached_line_end boolean, fault string"
+    """Adds the parsed text, or null unless it is exactly one faultless object of that type.
+
+    Spark stops reading after the first value, so the text is parsed in a list, with a seal after
+    it. A text that is more or less than one value, or closes the list, displaces the seal.
+    """
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    schema = f"{_SEAL} array<{object_type}>, fault string"
     # Filters can't be pushed through a generator, so the text is parsed once, not once per use.
     frame = F.explode(F.array(F.from_json(framed, schema, _STRICT_JSON)))
-    is_whole = "frame.fault IS NULL AND frame.reached_line_end AND size(frame.objects) = 1"
+    is_whole = f"frame.fault IS NULL AND get(frame.{_SEAL}, 1)['{_SEAL}'] IS NOT NULL"
     return rows.select("*", frame.alias("frame")).selectExpr(
-        "* EXCEPT (frame)", f"IF({is_whole}, get(frame.objects, 0), NULL) AS {name}"
+        "* EXCEPT (frame)", f"IF({is_whole}, get(frame.{_SEAL}, 0), NULL) AS {name}"
     )
 
 
-def _fits(field: str) -> str:
-    return f"schema_of_variant(careful.{field}) RLIKE '^({_FITTING_JSON[FIELD_TYPES[field]]})$'"
-
-
-def _is_mistyped(field: str) -> str:
-    return f"NOT is_variant_null(careful.{field}) AND NOT {_fits(field)}"
+def _careful_text(field: str) -> str:
+    return f"careful.{_STRING_MARK}{field}"
 
 
 def _typed_value(field: str) -> str:
+    text, field_type = _careful_text(field), FIELD_TYPES[field]
+    conversions = {
+        "string": f"substr({text}, 2)",
+        "array<bigint>": f"from_json({text}, 'array<bigint>')",
+    }
+    converted = conversions.get(field_type, f"""try_cast(btrim({text}, '"') AS {field_type})""")
     return (
         f"CASE WHEN careful IS NULL THEN quick.{field}"
-        f" WHEN {_fits(field)} THEN try_cast(careful.{field} AS {FIELD_TYPES[field]}) END"
+        f" WHEN {text} RLIKE r'{_FITTING_JSON[field_type]}' THEN {converted} END"
     )

@@ -28,6 +28,8 @@ def lines(table):
         ("broken", ["[", "]", "42", "null", '""', '[{"os":"a"}]', "plain words", "[]"]),
         ("broken", ['{"os":"a"', '{"os":"a', '{"size":[1,', '{"os":"a",}', '{"size":[1,},"a":2}']),
         ("broken", ['{"os":"a"} x', '{"os":"a"},', "{}{}", "{},{}", "{}}", "{}]}", ",{}"]),
+        ("broken", ['{"os":"a"}],"x":[1', '{"os":"a"},{}],"x":[{}', '{"os":"a"}]}', '{"os":"\\']),
+        ("record", ['{"os":"1","size":{"a":1,"a":2}}', '{"os":"1","x":[{"a":1,"a":"\\":"}]}']),
         ("broken", ["{'os':'a'}", "{os:1}", '{"bidfloor":NaN}', '{"x":01}', '{"os":"a\tb"}']),
     ],
 )
@@ -79,6 +81,11 @@ def test_a_number_in_any_spelling_is_not_text(lines, number):
     assert_same_rows(parsed.select("os", "mistyped"), [(None, ["os"]), (number, [])])
 
 
+def test_a_bad_nested_value_nulls_only_its_own_field(lines):
+    parsed = parse_lines(lines(['{"os":"1","size":{"a":1,"a":2},"label":true}']), FIELDS)
+    assert parsed.first()[2:] == ("record", "1", None, None, None, True, ["size"])
+
+
 def test_field_report(lines):
     texts = [
         '{"whole":1,"mixed":1,"big":1,"list":[1],"nested":{},"flag":true,"empty":null,"twice":1}',
@@ -120,12 +127,17 @@ def test_a_field_that_is_always_null_is_not_a_missing_one(lines):
         pass
 
 
-def test_reading_a_folder_takes_its_json_files(spark, tmp_path):
+def test_reading_a_folder_takes_all_its_json_files_and_reports_others(spark, tmp_path, caplog):
+    (tmp_path / "day=2" / "late").mkdir(parents=True)
     (tmp_path / "windows.json").write_bytes(b"\xef\xbb\xbf{}\r\n\r\n[1]")
     (tmp_path / "packed.jsonl.gz").write_bytes(gzip.compress(b"2\n"))
-    (tmp_path / "notes.txt").write_text("not input")
-    found = read_lines(spark, str(tmp_path)).select("raw_line")
-    assert_same_rows(found, [("{}",), ("",), ("[1]",), ("2",)])
+    for name in ("day=2/b.json", "day=2/late/c.JSON", "d.ndjson", "notes.txt", "_SUCCESS"):
+        (tmp_path / name).write_text(json.dumps({"from": name}))
+    found = [row.raw_line for row in read_lines(spark, str(tmp_path)).collect()]
+    assert len(found) == 7 and {"{}", "", "[1]", "2"} < set(found)
+    assert "skipped 1 files" in caplog.text and "notes.txt" in caplog.text
+    scanned = scan_json(spark, str(tmp_path)).dropna()
+    assert_same_rows(scanned, [("day=2/b.json",), ("day=2/late/c.JSON",), ("d.ndjson",)])
     assert read_lines(spark, str(tmp_path / "w*.json")).count() == 3
 
 
