@@ -1,7 +1,7 @@
 """The daily job that keeps a table with the latest prediction for each request."""
 
 import logging
-from datetime import UTC, datetime, time
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.fields import predicted_label
 from clickloom.functions.times import utc_date
 from clickloom.models.base import ClickModel
-from clickloom.operators.cleaning import clean
-from clickloom.operators.frequencies import value_counts
+from clickloom.operators.cleaning import RAW_COLUMNS, clean
 from clickloom.operators.pinning import temporarily_stored
 from clickloom.operators.statistics import CleaningStatistics
 from clickloom.sources.merged_table import MergedTable
@@ -37,12 +36,13 @@ def merge_new_days(
 ) -> list[str]:
     """Scores the UTC days that the table lacks, merges them one by one, and returns them.
 
-    A day counts as merged with the number of rows that it had then, so one that has grown since is
-    merged again, which is harmless. A run that stops halfway is completed by the next one.
+    A day's batch is known by its content. Only the very same rows are skipped, in whatever order
+    they come, and any other delivery for that day is merged too. A run that stops halfway is
+    completed by the next one.
     """
     table = prediction_table(requests.sparkSession, table_path)
     dated = requests.withColumn("day", utc_date("received_at"))
-    batches = {day: f"{day}_{n_rows}-rows" for day, n_rows in value_counts(dated, "day").collect()}
+    batches = _batch_names(dated)
     merged = table.batches()
     days = sorted(day for day, batch in batches.items() if batch not in merged)
     if not days:
@@ -66,6 +66,15 @@ def merge_new_days(
     return [str(day) for day in days]
 
 
+def _batch_names(dated: DataFrame) -> dict[date, str]:
+    """Names each day's rows by their number and the sum of a hash of all that is scored."""
+    values = [F.col(name) for name in ("request_id", "received_at", *RAW_COLUMNS)]
+    # The hash passes over nulls, so where they are is hashed as well.
+    row_hash = F.xxhash64(*values, *map(F.isnull, values), F.col("ad_size").cast("string"))
+    days = dated.groupBy("day").agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)")))
+    return {day: f"{day}_{n}-rows-{int(total) % 2**64:016x}" for day, n, total in days.collect()}
+
+
 def _latest_per_request(rows: DataFrame) -> DataFrame:
     latest = F.max(F.struct("received_micros", "probability", "label")).alias("latest")
     return rows.groupBy("request_id").agg(latest).select("request_id", "latest.*")
