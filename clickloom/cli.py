@@ -20,7 +20,13 @@ from clickloom.operators.cleaning import clean, learn_statistics
 from clickloom.operators.metrics import confusion_cells
 from clickloom.operators.tags import with_tag_flags
 from clickloom.plans.catalog import all_queries
-from clickloom.sources.json_feed import HISTORY_FIELDS, REQUEST_FIELDS, read_lines, stream_lines
+from clickloom.sources.json_feed import (
+    HISTORY_FIELDS,
+    REQUEST_FIELDS,
+    open_feed,
+    read_lines,
+    stream_lines,
+)
 from clickloom.sources.tables import replace_table, stream_parquet
 from clickloom.streaming.aggregates import DailyStatistics, HourlyClickRate, ModelMonitor
 from clickloom.streaming.base import StreamJob
@@ -73,7 +79,7 @@ def _predict(spark: SparkSession, args: Namespace) -> None:
         args.input,
         args.model,
         args.output,
-        _vocabulary(spark, args),
+        _vocabulary(spark, args) if args.vocabulary else None,
         statistics=args.statistics,
         min_os_rows=args.min_os_rows,
         require_os=not args.keep_without_os,
@@ -91,14 +97,15 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Convert JSON files to a typed Parquet table, and set broken lines aside."""
-    ingest(read_lines(spark, args.input), _FEEDS[args.feed], args.table, args.quarantine)
+    source = open_feed(spark, args.input)
+    ingest(source.lines, _FEEDS[args.feed], args.table, args.quarantine, (), source.partitions)
 
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean a Parquet table of impressions, and write it with one column per tag."""
     rows = spark.read.parquet(args.table)
     cleaned = clean(rows, learn_statistics(rows, args.min_os_rows), args.keep, args.zone)
-    replace_table(with_tag_flags(cleaned, _vocabulary(spark, args)).drop("flags"), args.output)
+    replace_table(with_tag_flags(cleaned, _vocabulary(spark, args)), args.output)
 
 
 def _merge_days(spark: SparkSession, args: Namespace) -> None:
@@ -179,7 +186,7 @@ _OPTIONS = {
         "default": "batch",
         "help": "clean with the input's own statistics, or with those saved with the model",
     },
-    "--vocabulary": {"help": "Parquet table of tag and slot, in place of the standard tags"},
+    "--vocabulary": {"help": "Parquet table of tag and slot, in place of the default tags"},
     "--zone": {"default": "UTC", "help": "time zone of the hour of day"},
 }
 

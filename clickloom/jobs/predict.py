@@ -1,6 +1,7 @@
 """The scoring job: from JSON files of requests to CSV rows with a predicted label in front."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -9,22 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.defaults import MIN_CATEGORY_ROWS
+from clickloom.errors import InputError
 from clickloom.functions.fields import predicted_label, size_label
 from clickloom.jobs.ingest import parsed_feed
 from clickloom.models.persistence import load_model
 from clickloom.operators.cleaning import clean, learn_statistics
-from clickloom.operators.frequencies import top_values
 from clickloom.operators.pinning import observe
 from clickloom.sources.csv_folder import write_csv
-from clickloom.sources.json_feed import MODEL_FIELDS, REQUEST_FIELDS, column_name, read_lines
+from clickloom.sources.json_feed import MODEL_FIELDS, REQUEST_FIELDS, column_name, open_feed
 from clickloom.sources.storage import require_replaceable
 from clickloom.vocabulary import TagVocabulary
 
 log = logging.getLogger(__name__)
 
-# Fields beyond this many, and fields whose name clashes with another, share one JSON column.
-MAX_FIELD_COLUMNS = 500
-OTHER_FIELDS = "other_fields"
+# Spark's CSV reader stops at about this many columns, so a feed with more fields is refused.
+MAX_FIELDS = 20_000
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,7 @@ class PredictionReport:
     n_lines: int
     n_predicted: int
     schema: StructType
+    skipped_files: Sequence[str]
 
     @property
     def n_unpredicted(self) -> int:
@@ -58,31 +59,36 @@ def predict(
     Only ``size`` is changed, to its ``320x50`` form, and an incoming label is left out. The raw
     values travel through scoring beside the cleaned ones, so nothing is joined back or shuffled.
 
+    Every field gets a column, and so does every name in folders such as ``day=2024-04-10``, whose
+    value replaces the record's own. A name that is empty, or taken in another case, gets a ``_``.
+
     Records are cleaned with the ``batch``'s own statistics, or with those ``saved`` with the model,
-    which makes a row's result independent of the others. ``vocabulary`` is only needed when
-    ``model_path`` is a bare table of weights.
+    which makes a row's result independent of the others. If ``model_path`` is a bare table of
+    weights, ``vocabulary`` can restrict the tags that count.
     """
-    lines = read_lines(spark, input_path)
+    source = open_feed(spark, input_path)
     saved = load_model(spark, model_path, vocabulary)
     require_replaceable(spark, output_path, "csv")
     learned = saved.statistics(spark) if statistics == "saved" else None
 
-    lines = lines.withColumn("texts", _field_texts())
-    with parsed_feed(lines, REQUEST_FIELDS, keep=["texts"], required=MODEL_FIELDS) as feed:
+    folders = F.array(*source.partitions.values()).cast("array<string>")
+    texts = {"texts": _field_texts(), "folders": folders}
+    lines = source.lines.withColumns(texts)
+    with parsed_feed(lines, REQUEST_FIELDS, list(texts), MODEL_FIELDS, source.partitions) as feed:
         learned = learned or learn_statistics(feed.records, min_os_rows)
         carried = feed.records.withColumn("raw", F.struct("*"))
         scored = saved.model.score(clean(carried, learned, ["raw"], saved.zone, require_os))
         extras = ["probability"] if with_probability else []
         output = scored.select(
             predicted_label(F.col("prediction")).alias("label"),
-            *_raw_columns(feed.records, reserved=["label", OTHER_FIELDS, *extras]),
+            *_raw_columns(feed.records, list(source.partitions), reserved=["label", *extras]),
             *extras,
         )
         observed, written = observe(output, n_rows="count(*)")
         write_csv(observed, output_path)
 
     n_predicted = written.get["n_rows"]
-    report = PredictionReport(feed.n_lines, n_predicted, output.schema)
+    report = PredictionReport(feed.n_lines, n_predicted, output.schema, source.skipped)
     log.info("predictions: %d, lines without one: %d", n_predicted, report.n_unpredicted)
     return report
 
@@ -93,24 +99,27 @@ def _field_texts() -> Column:
     return F.transform_values(texts, lambda name, text: F.when(~name.isin(*REQUEST_FIELDS), text))
 
 
-def _raw_columns(records: DataFrame, reserved: list[str]) -> list[Column]:
+def _raw_columns(records: DataFrame, partitions: list[str], reserved: list[str]) -> list[Column]:
     """The output columns for all fields that the records have, taken from the struct ``raw``."""
-    names = records.select(F.explode(F.map_keys("texts")).alias("name"))
-    commonest = [row.name for row in top_values(names, "name", MAX_FIELD_COLUMNS).collect()]
-    has_more = len(commonest) == MAX_FIELD_COLUMNS
-    known = [name for name in REQUEST_FIELDS if has_more or name in commonest]
-
-    values = {name: F.col(f"raw.{column_name(name)}") for name in known}
-    values["size"] = size_label("raw.ad_size")
-    taken = {name.casefold() for name in ("", *reserved, *known)}
-    for name in commonest:
-        if name.casefold() not in taken:
-            taken.add(name.casefold())
-            values[name] = F.try_element_at("raw.texts", F.lit(name))
-    columns = [values[name].alias(name) for name in sorted(values)]
-
-    shown = ["label", *values]
-    if has_more or set(commonest) - set(shown):
-        rest = F.map_filter("raw.texts", lambda name, _: ~name.isin(shown))
-        columns.append(F.when(F.size(rest) > 0, F.to_json(rest)).alias(OTHER_FIELDS))
-    return columns
+    found = records.select(F.explode(F.map_keys("texts"))).distinct().take(MAX_FIELDS + 1)
+    if len(found) > MAX_FIELDS:
+        raise InputError(f"the input has over {MAX_FIELDS} different fields, too many for CSV")
+    names = sorted({*(name for (name,) in found), *partitions} - {"label"})
+
+    def value(name: str) -> Column:
+        if name in REQUEST_FIELDS:
+            return size_label("raw.ad_size") if name == "size" else F.col("raw")[column_name(name)]
+        own = F.try_element_at("raw.texts", F.lit(name))
+        if name in partitions:
+            return F.coalesce(F.get("raw.folders", partitions.index(name)), own)
+        return own
+
+    taken = {name.lower() for name in ("", *reserved, *REQUEST_FIELDS)}
+
+    def heading(name: str) -> str:
+        while name not in REQUEST_FIELDS and name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        return name
+
+    return [value(name).alias(heading(name)) for name in names]

@@ -11,20 +11,23 @@ import posixpath
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom.errors import InputError
+from clickloom.functions.fields import TAG_PREFIX
 from clickloom.models.base import ClickModel
 from clickloom.models.components import PrincipalComponents
 from clickloom.models.scorecard import Scorecard
 from clickloom.models.tree import Node, TreeModel
 from clickloom.operators.cleaning import FEATURE_COLUMNS
+from clickloom.operators.columns import require_columns
 from clickloom.operators.indexing import CategoryIndex
 from clickloom.operators.statistics import CleaningStatistics
 from clickloom.operators.vectors import VectorLayout
 from clickloom.sources import storage
 from clickloom.sources.tables import replace_table
-from clickloom.vocabulary import TagVocabulary
+from clickloom.vocabulary import MAX_TAGS, TagVocabulary
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +96,8 @@ def load_model(
 ) -> SavedModel:
     """Loads a model folder, or a bare Parquet table of weights.
 
-    A model folder has its own vocabulary. A bare table takes the given or the standard one.
+    A model folder has its own vocabulary. A bare table takes the given one, or else all the tags
+    that it has weights for. A table without any usable weight is refused.
     """
     if versions := _versions(spark, path):
         return _load_version(spark, versions[-1])
@@ -102,10 +106,16 @@ def load_model(
     pattern = storage.escape_glob(path)
     if storage.is_file(spark, path) or storage.count_matches(spark, f"{pattern}/*.parquet"):
         table = spark.read.parquet(pattern)
-        if not table.isEmpty():
-            vocabulary = TagVocabulary() if vocabulary is None else vocabulary
-            return SavedModel(Scorecard.from_table(table, vocabulary))
-    raise InputError(f"model {path} is empty")
+        require_columns(table, ["feature"])
+        model = Scorecard.from_table(table, _own_tags(table) if vocabulary is None else vocabulary)
+        if not model.weights.isEmpty():
+            return SavedModel(model)
+    raise InputError(f"model {path} is empty: it has no usable weight")
+
+
+def _own_tags(table: DataFrame) -> TagVocabulary:
+    tags = table.where(F.col("feature").startswith(TAG_PREFIX)).select("feature").distinct()
+    return TagVocabulary(sorted(row.feature for row in tags.take(MAX_TAGS + 1)))
 
 
 def _versions(spark: SparkSession, path: str) -> list[str]:

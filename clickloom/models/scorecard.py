@@ -53,7 +53,7 @@ class Scorecard(ClickModel):
         require_columns(table, ["feature", "category", "weight"])
         feature, category = F.col("feature"), F.col("category")
         is_flag = category.isNull() | category.isin(FLAG_OFF, FLAG_ON)
-        used = (
+        used = F.isnotnull("weight") & (
             feature.isin(*FEATURE_COLUMNS)
             | (vocabulary.knows(feature) & is_flag)
             | ((feature == INTERCEPT) & category.isNull())

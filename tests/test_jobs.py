@@ -92,23 +92,39 @@ def test_further_fields_pass_through_and_earlier_output_goes(spark, trained, tmp
 
     (row,) = csv_rows(output)
     names = list(row)
-    assert (names[0], names[-1]) == ("label", "other_fields")
-    assert names[1:-1] == sorted(set(json.loads(made_up.as_line(record))) - {"label", "OS"})
+    assert names[:2] == ["label", "OS_"]
+    assert names[2:] == sorted(set(json.loads(made_up.as_line(record))) - {"label", "OS"})
     assert row["label"] in ("true", "false")
-    assert (row["id"], row["a.b"], row["size"]) == ("7", "dotted", "320x50")
+    assert (row["id"], row["a.b"], row["size"], row["OS_"]) == ("7", "dotted", "320x50", "twin")
     assert json.loads(row["deal"]) == {"seats": [3, 8]}
-    assert json.loads(row["other_fields"]) == {"OS": "twin"}
 
 
-def test_fields_beyond_the_column_limit_are_kept_as_json(spark, trained, tmp_path, monkeypatch):
-    monkeypatch.setattr(scoring_job, "MAX_FIELD_COLUMNS", 15)
-    records = [REQUEST | {"request_id": n, f"field_{n}": f"value {n}"} for n in range(20)]
-    predict(spark, write_feed(tmp_path / "in.json", records), trained[0], str(tmp_path / "out"))
+def test_hundreds_of_fields_get_a_column_each(spark, trained, tmp_path, monkeypatch):
+    records = [REQUEST | {"request_id": n, f"field_{n}": f"value {n}"} for n in range(600)]
+    feed = write_feed(tmp_path / "in.json", records)
+    predict(spark, feed, trained[0], str(tmp_path / "out"))
     rows = csv_rows(tmp_path / "out")
-    assert (len(rows), len(rows[0])) == (20, 16)
-    for row in rows:
-        fields = row | json.loads(row["other_fields"] or "{}")
-        assert fields[f"field_{row['request_id']}"] == f"value {row['request_id']}"
+    assert (len(rows), sum(name.startswith("field_") for name in rows[0])) == (600, 600)
+    assert all(row[f"field_{row['request_id']}"] == f"value {row['request_id']}" for row in rows)
+
+    monkeypatch.setattr(scoring_job, "MAX_FIELDS", 600)
+    with pytest.raises(InputError, match="too many for CSV"):
+        predict(spark, feed, trained[0], str(tmp_path / "out"))
+
+
+def test_partition_folders_give_and_override_fields(spark, trained, tmp_path):
+    root = tmp_path / "outside=root"
+    record = {name: value for name, value in REQUEST.items() if name != "os"} | {"day": "own"}
+    for number, folder in enumerate(["day=1/os=ios", "day=2 a+b%3Ac/os=bada/deeper", "os=x"]):
+        (root / folder).mkdir(parents=True)
+        write_feed(root / folder / "part.json", [record | {"request_id": number}])
+    (root / "day=1" / "notes.txt").write_text("not input")
+
+    report = predict(spark, str(root), trained[0], str(tmp_path / "out"))
+    assert [Path(file).name for file in report.skipped_files] == ["notes.txt"]
+    assert "outside" not in report.schema.names
+    found = sorted((row["request_id"], row["day"], row["os"]) for row in csv_rows(tmp_path / "out"))
+    assert found == [("0", "1", "ios"), ("1", "2 a+b:c", "bada"), ("2", "own", "x")]
 
 
 def test_a_feed_that_lacks_a_field_altogether_is_refused(spark, trained, tmp_path):
@@ -142,3 +158,21 @@ def test_daily_merges_resume_and_take_days_in_any_order(spark, odd_dir, tmp_path
     assert merge_new_days(requests, model, statistics, path) == ["2024-03-12"]
     assert merge_new_days(requests, model, statistics, path) == []
     assert_matches_sql(prediction_table(spark, path).read(), UPSERT_DAILY_PREDICTIONS_SQL, odd_dir)
+
+
+def test_every_different_delivery_for_a_day_is_merged(spark, table, odd_dir, tmp_path):
+    statistics = learn_statistics(read_table(spark, odd_dir, "impressions"))
+    model, stored = served_model(spark, odd_dir), prediction_table(spark, str(tmp_path))
+
+    def deliver(ids, **changes) -> list[str]:
+        rows = [REQUEST | {"request_id": n} | changes for n in ids]
+        requests = table(made_up.SCHEMAS["bid_requests"], rows)
+        return merge_new_days(requests, model, statistics, str(tmp_path))
+
+    assert deliver(range(10)) == deliver(range(10, 20)) == ["2024-03-11"]
+    assert stored.read().count() == 20
+    assert deliver(reversed(range(10))) == []
+    corrected = made_up.MONDAY + timedelta(seconds=1)
+    assert deliver(range(10), received_at=corrected) == ["2024-03-11"]
+    times = Counter(row.received_micros / 1e6 for row in stored.read().collect())
+    assert times == {made_up.MONDAY.timestamp(): 10, corrected.timestamp(): 10}

@@ -14,8 +14,10 @@ from clickloom.models.selection import CLASSIFIERS
 from clickloom.models.tree import fit_tree
 from clickloom.operators.vectors import VectorLayout
 from clickloom.plans import training
+from clickloom.plans.inputs import cleaned_history, served_model
+from clickloom.sources.tables import table_path
 from tests import brute_force, made_up
-from tests.compare import assert_same_rows, by_row_id
+from tests.compare import assert_same_rows, by_row_id, data_dir
 
 
 @pytest.mark.parametrize("name", CLASSIFIERS)
@@ -128,3 +130,15 @@ def test_missing_and_empty_models_are_refused(spark, tmp_path):
     made_up.write_file(tmp_path / "weights.parquet", "model_weights", [])
     with pytest.raises(InputError, match="is empty"):
         persistence.load_model(spark, str(tmp_path / "weights.parquet"))
+    foreign = [{"weight_id": 1, "feature": "weather", "category": "rain", "weight": 1.0}]
+    made_up.write_file(tmp_path / "foreign.parquet", "model_weights", foreign)
+    with pytest.raises(InputError, match="no usable weight"):
+        persistence.load_model(spark, str(tmp_path / "foreign.parquet"))
+
+
+def test_a_bare_weight_table_brings_its_own_tags(spark):
+    folder = data_dir("sf0.001")
+    bare = persistence.load_model(spark, table_path(folder, "model_weights")).model
+    rows = cleaned_history(spark, folder)
+    found, expected = (by_row_id(m.score(rows), "margin") for m in (bare, served_model(spark, folder)))
+    np.testing.assert_allclose(found, expected, atol=1e-9)
