@@ -24,8 +24,8 @@ _FIRST_ACCUMULATOR = 1.0
 class Architecture:
     """The size of the model, and how its context windows overlap.
 
-    A window has ``context`` tokens, and the next one starts ``stride`` tokens later. The tokens that
-    two windows share are scored in the first, and are only context in the second.
+    A window has ``context`` tokens, and the next one starts ``stride`` tokens later. The tokens
+    that two windows share are scored in the first, and are only context in the second.
     """
 
     width: int = 8
@@ -106,7 +106,7 @@ class AttentionModel:
         return _Pass(self, windows).log_probabilities()
 
     def gradient(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct row numbers, and for each the gradient of the summed negative log probability."""
+        """Distinct row numbers, and each one's gradient of the summed negative log probability."""
         rows, gradients = zip(*_Pass(self, windows).gradients())
         return np.concatenate(rows), np.concatenate(gradients)
 

@@ -89,6 +89,5 @@ class CodeTree:
             places = ranges(first_stacks[:-1] * _STACK, sizes[nodes])
             stacked = np.full(first_stacks[-1] * _STACK, -1)
             stacked[places] = tokens
-            yield Level(
-                tokens, places, taken % ARITY, stacked.reshape(-1, _STACK), np.repeat(nodes, n_stacks)
-            )
+            stack_nodes = np.repeat(nodes, n_stacks)
+            yield Level(tokens, places, taken % ARITY, stacked.reshape(-1, _STACK), stack_nodes)

@@ -96,12 +96,17 @@ def fit_language_model(
     labelled = docs.select(
         column(language_column).cast("string").alias("lang"), valid_text(text_column).alias("text")
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample, n_texts = _sample(labelled, max_clustered_texts, MAX_CENTROIDS // centroids_per_language)
+    max_languages = MAX_CENTROIDS // centroids_per_language
+    sample, n_texts = _sample(labelled, max_clustered_texts, max_languages)
     idf = _inverse_frequencies(labelled, n_texts)
 
     def cluster(texts: pa.Table) -> pa.Table:
         counted = map(count_ngrams, sorted(to_list(texts["text"])))
-        vectors = [(found, unit_weights(found, counts, idf)) for found, counts in counted if len(found)]
+        vectors = [
+            (features, unit_weights(features, counts, idf))
+            for features, counts in counted
+            if len(features)
+        ]
         centroids = list(_spherical_k_means(vectors, centroids_per_language).T)
         return pa.table(
             {
@@ -114,7 +119,8 @@ def fit_language_model(
     found = sorted(by_language.collect())
     languages = tuple(row.lang for row in found)
     weights = np.frombuffer(b"".join(row.centroid for row in found), np.float32)
-    model = LanguageModel(idf, weights.reshape(-1, N_FEATURES).T.copy(), languages, (1.0,) * len(found))
+    centroids = weights.reshape(-1, N_FEATURES).T.copy()
+    model = LanguageModel(idf, centroids, languages, spreads=(1.0,) * len(found))
     spreads = _spreads(labelled, model)
     return replace(model, spreads=tuple(spreads.get(language) or 0.0 for language in languages))
 
@@ -149,7 +155,7 @@ def _sample(labelled: DataFrame, size: int, max_languages: int) -> tuple[DataFra
         raise InputError(f"a model can have at most {MAX_CENTROIDS} centroids")
     cutoffs = small_table(spark, counts, "lang string, cutoff double, n_rows long")
     drawn = lots.join(F.broadcast(cutoffs), "lang").where(F.col("lot") <= F.col("cutoff"))
-    distinct = drawn.select("lang", "lot", "text").distinct().repartition(shuffle_width(spark), "lang")
+    distinct = drawn.drop("cutoff", "n_rows").distinct().repartition(shuffle_width(spark), "lang")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
     sample = distinct.withColumn("rank", rank).where(F.col("rank") <= size)
     return sample, sum(n_rows for _, _, n_rows in counts)
@@ -175,7 +181,7 @@ def _spherical_k_means(vectors: list[tuple[np.ndarray, np.ndarray]], k: int) ->
     """Up to ``k`` unit centroids, as columns, of sparse unit vectors. Seeded as in k-means++."""
 
     def cosines(centroids: np.ndarray) -> np.ndarray:
-        return np.array([weights @ centroids.take(features, axis=0) for features, weights in vectors])
+        return np.array([weights @ centroids.take(features, 0) for features, weights in vectors])
 
     def means(clusters: Iterable[Iterable[int]]) -> np.ndarray:
         sums = np.zeros((N_FEATURES, k), np.float32)

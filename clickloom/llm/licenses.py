@@ -73,8 +73,8 @@ def scan_licenses(
     """For every ``doc_id`` its sorted ``licenses``, their number ``n_licenses``, and ``matches``.
 
     ``templates`` are pairs of a license and a wording. A match has the ``license``, the number of
-    the ``template``, its ``containment``, and the range of words from ``start`` to ``stop`` where it
-    matches best. It is left out if a better match covers half of that range.
+    the ``template``, its ``containment``, and the range of words from ``start`` to ``stop`` where
+    it matches best. It is left out if a match with more ``evidence`` covers half of that range.
 
     Null and empty texts have no license. Rows that share an id, also the null id, give one row with
     the matches of all their texts.

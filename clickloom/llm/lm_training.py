@@ -1,9 +1,9 @@
 """Training the attention model on every training document, by rounds of local descent.
 
 In a round, each task starts from the broadcast model and runs Adagrad over its part of that round's
-documents. Spark then averages the tasks' changes, row by row of the weight matrix. The rounds double
-in size, so tasks are brought together often while the model still moves fast. Every document is seen
-once, and a lost task is simply run again.
+documents. Spark then averages the tasks' changes, row by row of the weight matrix. The rounds
+double in size, so tasks are brought together often while the model still moves fast. Every document
+is seen once, and a lost task is simply run again.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,8 +19,8 @@ from clickloom.llm.runs import Runs
 from clickloom.llm.subwords import id_type
 from clickloom.llm.tasks import Columns, chunk_slices, map_batches
 
-# A task's steps grow from the first to the second number of windows, by a share of what it has seen.
-# Small corpora so get enough steps, and large ones efficient steps.
+# A task's steps grow from the first to the second number of windows, by a share of what it has
+# seen. Small corpora so get enough steps, and large ones efficient steps.
 _STEP_WINDOWS = (32, 1024)
 _STEP_GROWTH = 1 / 16
 
@@ -80,7 +80,8 @@ def _train_round(model: AttentionModel, encoded: DataFrame, training: Training)
             windows = local.windows(ids, overlapping=False)
             waiting = random.permutation(len(windows.inputs))
             while len(waiting):
-                step, waiting = np.split(waiting, [int(np.clip(n_seen * _STEP_GROWTH, *_STEP_WINDOWS))])
+                size = int(np.clip(n_seen * _STEP_GROWTH, *_STEP_WINDOWS))
+                step, waiting = waiting[:size], waiting[size:]
                 local.learn(windows.take(step), training.rate)
                 n_seen += len(step)
         rows = np.flatnonzero(local.accumulators > start.accumulators)

@@ -73,7 +73,8 @@ class Similarity:
         words = Words.split(pc.ascii_lower(texts))
         distinct = to_list(words.distinct.cast(pa.large_binary()))
         word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        sets = list(map(self._hashed_set, Runs(word_hashes[words.codes.values], words.codes.offsets)))
+        by_text = Runs(word_hashes[words.codes.values], words.codes.offsets)
+        sets = list(map(self._hashed_set, by_text))
         return {
             "n_shingles": list(map(len, sets)),
             "digest": list(map(xxhash.xxh3_128_digest, sets)),

@@ -21,7 +21,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.errors import InputError
@@ -256,5 +256,5 @@ class Mixture:
         blocks = map_batches(shards, self._tree.blocks, "source_number int, block long, shard long")
         # Spark would take the size of the blocks for that of the shard numbers, and broadcast them.
         drawn = copies.join(blocks.hint("merge"), ["source_number", "block"])
-        turn = F.xxhash64("lot", "start", "epoch")
-        return drawn.select("shard", turn.alias("turn"), "doc_id", "source", "epoch", "lot", "start")
+        turn = F.xxhash64("lot", "start", "epoch").alias("turn")
+        return drawn.select("shard", turn, "doc_id", "source", "epoch", "lot", "start")

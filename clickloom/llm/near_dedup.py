@@ -19,12 +19,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm import tiles
 from clickloom.llm.components import connected_components
 from clickloom.llm.documents import column, first_of_each, id_and_text, spare_name
 from clickloom.llm.key_filter import KeyFilter
 from clickloom.llm.minhash import Similarity
 from clickloom.llm.tasks import map_batches, with_computed
+from clickloom.llm.tiles import ANY_BAND, LEFT, RIGHT, WITHIN, screen, verify
 from clickloom.operators.joins import join_salted
 from clickloom.operators.parallelism import shuffle_width, use_all_cores
 from clickloom.operators.pinning import scratch_tables, store
@@ -63,9 +63,7 @@ def find_near_duplicates(
     with scratch_tables() as keep:
         sketches = keep(sketched.drop("text"))
         can_link = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-        sets = keep(
-            first_of_each(sketches.where(can_link), F.col("digest"), F.col("doc_id")),
-        )
+        sets = keep(first_of_each(sketches.where(can_link), F.col("digest"), F.col("doc_id")))
         links = _LinkSearch(rows, sets, similarity, keep).links()
         copies = join_salted(
             sketches.where(can_link).select("digest", "doc_id"),
@@ -134,14 +132,13 @@ class _LinkSearch:
         first_roots = connected_components(self._verify(first_tiles))
 
         whole_buckets = members.where(~is_crowded).withColumns(
-            {"tile": F.col("bucket"), "side": F.lit(tiles.WITHIN)}
+            {"tile": F.col("bucket"), "side": F.lit(WITHIN)}
         )
         cut_buckets = self._open_tiles(self._keep(_labelled(crowded, first_roots)))
         candidates = whole_buckets.select(*_TILE_COLUMNS).union(cut_buckets)
         signed = candidates.join(_labelled(self._sets, first_roots), "doc_id")
-        screen = partial(tiles.screen, self._similarity)
-        survivors = self._keep(map_batches(_by_tile(signed), screen, signed.schema))
-        return self._verify(survivors).union(first_roots)
+        survivors = map_batches(_by_tile(signed), partial(screen, self._similarity), signed.schema)
+        return self._verify(self._keep(survivors)).union(first_roots)
 
     def _bucket_members(self) -> DataFrame:
         """A row for each document and band in which it has company."""
@@ -182,15 +179,15 @@ class _LinkSearch:
             "bucket", "band", "doc_id", own.alias("own"), _each_below(n_others).alias("other")
         )
         own, other = F.col("own"), F.col("other")
-        side = F.when(own < other, tiles.LEFT).when(own > other, tiles.RIGHT).otherwise(tiles.WITHIN)
+        side = F.when(own < other, LEFT).when(own > other, RIGHT).otherwise(WITHIN)
         tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
         return meetings.withColumns({"tile": tile, "side": side}).select(*_TILE_COLUMNS)
 
     def _verify(self, tile_rows: DataFrame) -> DataFrame:
         needed, _ = KeyFilter(tile_rows.select("doc_id")).split(self._rows, F.col("doc_id"))
         texts = needed.withColumn("text", F.col("text").cast("binary"))
-        verify = partial(tiles.verify, self._similarity)
-        return map_batches(_by_tile(tile_rows.join(texts, "doc_id")), verify, "left long, right long")
+        tiles = _by_tile(tile_rows.join(texts, "doc_id"))
+        return map_batches(tiles, partial(verify, self._similarity), "left long, right long")
 
 
 def _first_look(crowded: DataFrame) -> DataFrame:
@@ -209,8 +206,8 @@ def _first_look(crowded: DataFrame) -> DataFrame:
     anchors = residents.select("bucket", "block").distinct().join(drawn, "bucket")
     return residents.unionByName(anchors).select(
         F.xxhash64("bucket", "block").alias("tile"),
-        F.lit(tiles.WITHIN).alias("side"),
-        F.lit(tiles.ANY_BAND).alias("band"),
+        F.lit(WITHIN).alias("side"),
+        F.lit(ANY_BAND).alias("band"),
         "doc_id",
     )
 

@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from clickloom.errors import InputError
-from clickloom.llm.runs import Runs, Words, offsets_of, to_list
+from clickloom.llm.runs import Runs, Words, to_list
 from clickloom.llm.subwords import WordMemo, id_type
 
 # The character that stands for a space in pieces.
@@ -62,7 +62,8 @@ class PieceModel:
             [_surface(entry, trainer.unk_surface) for entry in model.pieces], pa.large_binary()
         )
         self._alphabet = frozenset(piece for piece in self._ids if len(piece) == 1)
-        self._spans_words = any(SPACE in piece.lstrip(SPACE) for piece in self._ids | self._user_ids)
+        pieces = self._ids | self._user_ids
+        self._spans_words = any(SPACE in piece.lstrip(SPACE) for piece in pieces)
 
     def encode(self, texts: pa.Array) -> Runs:
         """The piece ids of each text. Null counts as empty."""

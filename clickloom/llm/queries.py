@@ -55,7 +55,7 @@ def _in_fold(fold: int, n_folds: int) -> Column:
 
 
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes all documents as token files, and gives the place and checksum of each as read back."""
+    """Writes all documents as token files, and gives each one's place and checksum as read back."""
     folder = work_folder(spark, "tokens")
     write_token_files(_documents(spark, data_dir), folder, vocabulary_path(SUBWORD_FILE), END_ID)
     stored = read_token_files(spark, folder)
@@ -114,7 +114,8 @@ sizes AS (
 sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
 links AS MATERIALIZED (
     SELECT a.doc_id AS one, b.doc_id AS other
-    FROM sized a JOIN sized b ON a.shingle = b.shingle AND 5 * least(a.n, b.n) >= 4 * greatest(a.n, b.n)
+    FROM sized a JOIN sized b USING (shingle)
+    WHERE 5 * least(a.n, b.n) >= 4 * greatest(a.n, b.n)
     GROUP BY a.doc_id, b.doc_id, a.n, b.n
     HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))),
 reached(doc_id, other) AS (
@@ -140,7 +141,8 @@ repeated_lines AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_lines
     FROM lines WHERE len({_WORDS_SQL.format("line")}) > 0 GROUP BY doc_id),
 windows AS (
-    SELECT doc_id, unnest(range(len(w) - 2)) AS start, unnest(list_zip(w, w[2:], w[3:], true)) AS run
+    SELECT doc_id, unnest(range(len(w) - 2)) AS start,
+        unnest(list_zip(w, w[2:], w[3:], true)) AS run
     FROM words),
 repeated_words AS (
     SELECT doc_id, count(DISTINCT start + shift) AS n_covered

@@ -100,7 +100,7 @@ def _common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
     while len(later):
         width = max(1, min(matched, _MAX_COMPARED_AT_ONCE // len(later)))
         ahead = np.arange(matched, matched + width)[:, None]
-        same = symbols.take(later + ahead, mode="clip") == symbols.take(earlier + ahead, mode="clip")
+        same = np.equal(*(symbols.take(starts + ahead, mode="clip") for starts in (later, earlier)))
         n_same = np.logical_and.accumulate(same).sum(axis=0)
         stops[later] = later + matched + n_same
         later, earlier = later[n_same == width], earlier[n_same == width]

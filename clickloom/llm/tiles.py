@@ -87,7 +87,8 @@ def _spanning_links(similarity: Similarity, tiles: pa.RecordBatch) -> Iterator[t
         return label
 
     current_tile = None
-    for pair_tile, a, b in np.column_stack([tile, left, right])[np.lexsort([-matches, tile])].tolist():
+    likeliest_first = np.column_stack([tile, left, right])[np.lexsort([-matches, tile])]
+    for pair_tile, a, b in likeliest_first.tolist():
         if pair_tile != current_tile:
             current_tile = pair_tile
             shingles.cache_clear()

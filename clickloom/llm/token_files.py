@@ -65,8 +65,8 @@ def write_token_files(
     """Encodes every text, appends ``end_id``, and writes the documents by ascending id.
 
     Returns the manifest. The folder must be new. A null or empty text is just the end id. Rows
-    without an id come first, and rows that share an id are all written, in the order of their texts.
-    A file is closed with the document that takes it to ``tokens_per_file``.
+    without an id come first, and rows that share an id are all written, in the order of their
+    texts. A file is closed with the document that takes it to ``tokens_per_file``.
     """
     spark = docs.sparkSession
     if exists(spark, folder):

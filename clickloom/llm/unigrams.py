@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import repeat
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ class FrequentWords:
     n_distinct: int
 
     @classmethod
-    def of(cls, counts: DataFrame) -> "FrequentWords":
+    def of(cls, counts: DataFrame) -> Self:
         # N tokens have fewer than sqrt(2N) different counts, and far fewer of these rounded ones.
         grade = F.floor(16 * F.log2("count"))
         grades = counts.groupBy(grade).agg(F.count("*"), F.sum("count"), F.min("count")).collect()
@@ -48,7 +49,8 @@ class FrequentWords:
             n_tokens, n_distinct = n_tokens + n_occurrences, n_distinct + n_words
             least = smallest if n_distinct <= MAX_FREQUENT_WORDS else least
         is_short = F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES
-        frequent = counts.where((F.col("count") >= F.lit(least)) & is_short | (F.col("word") == _END))
+        is_frequent = (F.col("count") >= F.lit(least)) & is_short
+        frequent = counts.where(is_frequent | (F.col("word") == _END))
         return cls(frequent.toArrow(), n_tokens, n_distinct)
 
     @property
@@ -60,12 +62,12 @@ class FrequentWords:
         words = Words.split(pc.ascii_lower(texts))
         found = map(self._count_of.get, to_list(words.distinct), repeat(0))
         counts, n_ends = np.fromiter(found, np.int64), self._count_of.get(_END, 0)
-        log_odds = np.where(counts > 0, np.log10((counts + SMOOTHING) / self.denominator), 0)
+        known_scores = np.where(counts > 0, self._log10_probability(counts), 0)
         rare = words.codes.where((counts == 0)[words.codes.values])
         return {
             "n_tokens": words.codes.lengths + 1,
             "n_known": words.codes.lengths - rare.lengths + (n_ends > 0),
-            "base_score": words.totals(log_odds) + np.log10((n_ends + SMOOTHING) / self.denominator),
+            "base_score": words.totals(known_scores) + self._log10_probability(n_ends),
             "rare_words": rare.lists(words.distinct.take(rare.values)),
         }
 
@@ -82,6 +84,9 @@ class FrequentWords:
             )
         )
 
+    def _log10_probability(self, counts: np.ndarray | int) -> np.ndarray:
+        return np.log10((counts + SMOOTHING) / self.denominator)
+
     @cached_property
     def _count_of(self) -> dict[str, int]:
         return dict(zip(*map(to_list, self.table.columns)))

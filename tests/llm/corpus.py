@@ -51,8 +51,8 @@ ODD_TEXTS = [
 
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = (
-    "rank key found survives filter_slot filter_bits digest row label size lot start identity shard "
-    "turn kept score rejected n_words words shingle window round signature count a.b"
+    "rank key found survives filter_slot filter_bits digest row label size lot start identity "
+    "shard turn kept score rejected n_words words shingle window round signature count a.b"
 ).split()
 
 

@@ -14,7 +14,7 @@ LABELS = {"ka": "mixed", "zh": "mixed", "ol": "plain"}
 
 @pytest.fixture(scope="module")
 def model(documents):
-    rows = [(n, prose(5 + 9 * n, n, kind), label) for kind, label in LABELS.items() for n in range(30)]
+    rows = [(n, prose(5 + 9 * n, n, kind), LABELS[kind]) for kind in LABELS for n in range(30)]
     rows += [(None, prose(80, 1, "ol"), "plain")] * 40
     rows += [(1, None, "ghost"), (2, "123 !", "ghost"), (3, prose(80, 2, "zh"), None)]
     return fit_language_model(documents(rows), centroids_per_language=2, max_clustered_texts=25)
@@ -34,7 +34,7 @@ def test_new_texts_of_any_length_are_identified(model, documents):
 
 
 def test_foreign_texts_are_rejected(model, documents):
-    foreign = ["Это совсем другой язык и другое письмо", "quixotic vexing jumpy fjord glyphs flex by"]
+    foreign = ["Это совсем другой язык и другое письмо", "quixotic vexing jumpy fjord glyphs flex"]
     docs = documents(numbered([*foreign, None, "42", prose(40, 998)]))
     staying = model.drop_rejected(docs)
     assert staying.columns == docs.columns

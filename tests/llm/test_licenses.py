@@ -11,11 +11,12 @@ from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, by_id, given_documents, numbe
 
 
 def test_every_notice_is_found_as_just_its_own_license(documents):
-    texts = [f"{prose(n, n)}\n# {text.upper()}\n{prose(30, 1)}" for n, (_, text) in enumerate(NOTICES)]
+    texts = [f"{prose(n, n)}\n# {it[1].upper()}\n{prose(30, 1)}" for n, it in enumerate(NOTICES)]
     found = by_id(scan_licenses(documents(numbered(texts))))
     for n, (name, _) in enumerate(NOTICES):
         assert found[n]["licenses"] == [name]
-        assert (n, n, 1.0) in [(it["template"], it["start"], it["containment"]) for it in found[n]["matches"]]
+        matches = [(it["template"], it["start"], it["containment"]) for it in found[n]["matches"]]
+        assert (n, n, 1.0) in matches
 
 
 @pytest.mark.parametrize("band_rows", [1, 2])

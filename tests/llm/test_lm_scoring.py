@@ -62,7 +62,8 @@ def test_probabilities_add_up_to_one():
     fresh = AttentionModel.initial(Architecture(context=2, stride=1), counts, seed=0)
     inputs, targets = np.zeros((N_IDS, 2), int), np.arange(N_IDS).repeat(2).reshape(-1, 2)
     every_id = Windows(inputs, targets, np.tile([False, True], (N_IDS, 1)))
-    np.testing.assert_allclose(np.exp(fresh.log_probabilities(every_id)), counts / counts.sum(), 1e-4)
+    probabilities = np.exp(fresh.log_probabilities(every_id))
+    np.testing.assert_allclose(probabilities, counts / counts.sum(), rtol=1e-4)
     for _ in range(20):
         fresh.learn(fresh.windows(runs([0, 0, 250] * 9)), rate=0.2)
     probabilities = np.exp(fresh.log_probabilities(every_id))

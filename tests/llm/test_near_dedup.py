@@ -73,7 +73,8 @@ def test_one_document_of_each_group_stays(documents):
     staying = drop_near_duplicates(docs)
     assert staying.columns == docs.columns
     kept = {row[0] for row in brute_force(hard_rows(), 5) if row[3]}
-    assert_same_rows(staying.select("doc_id", "text"), {row for row in hard_rows() if row[0] in kept})
+    expected = {row for row in hard_rows() if row[0] in kept}
+    assert_same_rows(staying.select("doc_id", "text"), expected)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [components.MAX_BROADCAST_BYTES, 0])
@@ -105,7 +106,8 @@ def test_a_link_at_the_threshold_is_rarely_missed(miss_probability):
 
 def test_signatures_agree_like_independent_coins():
     similarity = Similarity(shingle_words=1)
-    texts = [" ".join(f"{pair}/{n}" for n in range(a, a + 45)) for pair in range(600) for a in (0, 5)]
+    pairs = [[f"{pair}/{n}" for n in range(50)] for pair in range(600)]
+    texts = [" ".join(side) for union in pairs for side in (union[:45], union[5:])]
     signatures = similarity.sketch(pa.array(texts))["signature"]
     left, right = np.frombuffer(b"".join(signatures), np.uint8).reshape(600, 2, -1).swapaxes(0, 1)
     agreement = (left == right).mean(axis=1)

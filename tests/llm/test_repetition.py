@@ -17,12 +17,13 @@ def maximal_repeats(words: list[str], min_length: int) -> dict[tuple, list[int]]
     return {
         run: found
         for run, found in starts.items()
-        if len({padded[n - 1] for n in found}) > 1 and len({padded[n + len(run)] for n in found}) > 1
+        if all(len({padded[n + shift] for n in found}) > 1 for shift in (-1, len(run)))
     }
 
 
 def covered(repeats: dict[tuple, list[int]]) -> list[int]:
-    return sorted({n + k for run, starts in repeats.items() for n in starts for k in range(len(run))})
+    spans = (range(n, n + len(run)) for run, starts in repeats.items() for n in starts)
+    return sorted(set().union(*spans))
 
 
 @settings(deadline=None, max_examples=200)
@@ -60,7 +61,8 @@ def test_verdicts_at_the_limits(documents):
         "la " * 100_000: (True, False),
     }
     found = by_id(apply_repetition_rules(documents(numbered(verdicts))))
-    assert [(found[n]["base_failed"], found[n]["kept"]) for n in sorted(found)] == [*verdicts.values()]
+    for doc_id, verdict in enumerate(verdicts.values()):
+        assert (found[doc_id]["base_failed"], found[doc_id]["kept"]) == verdict
     assert (found[3]["covered_fraction"], found[10]["longest_repeat"]) == (0.3, 99_999)
 
 

@@ -120,4 +120,5 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     path = vocabulary_path("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
     found = SubwordEncoder(path).encode(pa.array(ODD_TEXTS[:-1]))
-    assert [ids.tolist() for ids in found] == [tokenizer.encode(t or "").ids for t in ODD_TEXTS[:-1]]
+    expected = [tokenizer.encode(text or "").ids for text in ODD_TEXTS[:-1]]
+    assert [ids.tolist() for ids in found] == expected
