@@ -11,6 +11,7 @@ import posixpath
 from dataclasses import asdict, dataclass
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,9 @@ from clickloom.functions.fields import TAG_PREFIX
 from clickloom.models.base import ClickModel
 from clickloom.models.components import PrincipalComponents
 from clickloom.models.scorecard import Scorecard
+from clickloom.models.spark_format import PipelineScorer, is_pipeline
 from clickloom.models.tree import Node, TreeModel
+from clickloom.operators.categories import NO_TAGS
 from clickloom.operators.cleaning import FEATURE_COLUMNS
 from clickloom.operators.columns import require_columns
 from clickloom.operators.indexing import CategoryIndex
@@ -91,10 +94,16 @@ def has_model(spark: SparkSession, path: str) -> bool:
     return bool(_versions(spark, path))
 
 
+def require_model_folder(spark: SparkSession, path: str) -> None:
+    """Refuses a path that has no saved version for a new one to follow."""
+    if not has_model(spark, path):
+        raise InputError(f"{path} is not a model folder that the training job has saved")
+
+
 def load_model(
     spark: SparkSession, path: str, vocabulary: TagVocabulary | None = None
 ) -> SavedModel:
-    """Loads a model folder, or a bare Parquet table of weights.
+    """Loads a model folder, a fitted pipeline in Spark's format, or a Parquet table of weights.
 
     A model folder has its own vocabulary. A bare table takes the given one, or else all the tags
     that it has weights for. A table without any usable weight is refused.
@@ -103,6 +112,8 @@ def load_model(
         return _load_version(spark, versions[-1])
     if not storage.exists(spark, path):
         raise InputError(f"model {path} is missing")
+    if is_pipeline(spark, path):
+        return SavedModel(PipelineScorer(PipelineModel.load(path), vocabulary or NO_TAGS))
     pattern = storage.escape_glob(path)
     if storage.is_file(spark, path) or storage.count_matches(spark, f"{pattern}/*.parquet"):
         table = spark.read.parquet(pattern)

@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from clickloom.errors import InputError
@@ -11,6 +13,7 @@ from clickloom.models import naive_bayes, persistence
 from clickloom.models.base import TrainingSet
 from clickloom.models.scorecard import Scorecard
 from clickloom.models.selection import CLASSIFIERS
+from clickloom.models.spark_format import export_pipeline
 from clickloom.models.tree import fit_tree
 from clickloom.operators.vectors import VectorLayout
 from clickloom.plans import training
@@ -140,5 +143,22 @@ def test_a_bare_weight_table_brings_its_own_tags(spark):
     folder = data_dir("sf0.001")
     bare = persistence.load_model(spark, table_path(folder, "model_weights")).model
     rows = cleaned_history(spark, folder)
-    found, expected = (by_row_id(m.score(rows), "margin") for m in (bare, served_model(spark, folder)))
+    models = bare, served_model(spark, folder)
+    found, expected = (by_row_id(model.score(rows), "margin") for model in models)
     np.testing.assert_allclose(found, expected, atol=1e-9)
+
+
+def test_an_exported_model_needs_only_spark_and_replaces_only_a_pipeline(
+    spark, history, history_dir, tmp_path
+):
+    model, path = served_model(spark, history_dir), str(tmp_path / "pipeline")
+    export_pipeline(Scorecard.constant(history.training.index, 1, 0.5), path)
+    export_pipeline(model, path)
+    pipeline = PipelineModel.load(path)
+    assert all(type(stage).__module__.startswith("pyspark.") for stage in pipeline.stages)
+    scored = pipeline.transform(history.rows)
+    scored = scored.withColumn("margin", vector_to_array(F.col("rawPrediction"))[1])
+    expected = by_row_id(model.score(history.rows), "margin", "prediction")
+    np.testing.assert_allclose(by_row_id(scored, "margin", "prediction"), expected, atol=1e-9)
+    with pytest.raises(InputError, match="will not replace"):
+        export_pipeline(model, str(tmp_path))
