@@ -12,10 +12,13 @@ from clickloom.errors import InputError
 from clickloom.jobs.daily_predictions import merge_new_days
 from clickloom.jobs.ingest import field_report, ingest, line_report
 from clickloom.jobs.predict import predict
+from clickloom.jobs.retrain import retrain
+from clickloom.jobs.sample import sample_lines
 from clickloom.jobs.train import train
 from clickloom.models.persistence import load_model
 from clickloom.models.scorecard import Scorecard
 from clickloom.models.selection import CLASSIFIERS
+from clickloom.models.spark_format import export_pipeline
 from clickloom.operators.cleaning import clean, learn_statistics
 from clickloom.operators.metrics import confusion_cells
 from clickloom.operators.tags import with_tag_flags
@@ -87,6 +90,24 @@ def _predict(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Fit the main model to a table of impressions, and put it in service if it is better."""
+    retrain(spark.read.parquet(args.table), args.model, args.split_key, args.min_os_rows).show()
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Save a model as a Spark pipeline, for applications that don't have this library."""
+    model = load_model(spark, args.model).model
+    if not isinstance(model, Scorecard):
+        raise InputError("only a scorecard can be exported")
+    export_pipeline(model, args.output)
+
+
+def _sample(spark: SparkSession, args: Namespace) -> None:
+    """Write a random sample of a feed's lines as a small feed."""
+    sample_lines(read_lines(spark, args.input), args.lines, args.output)
+
+
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Show the files with the most faulty lines, and the commonest fields."""
     lines = read_lines(spark, args.input)
@@ -155,7 +176,7 @@ def _table_stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
         raise InputError(f"the {args.job} stream needs --model")
     saved = load_model(spark, args.model)
     if args.job == "refresh" and not isinstance(saved.model, Scorecard):
-        raise InputError("a tree can't be refreshed")
+        raise InputError("only a scorecard can be refreshed")
     job = RequestScoring if args.job == "score" else LogisticRefresh
     return job(spark, args.folder, saved.model, saved.statistics(spark), saved.zone)
 
@@ -172,6 +193,7 @@ _OPTIONS = {
     "--feed": {"choices": _FEEDS, "default": "history"},
     "--keep": {"nargs": "+", "default": [], "help": "further columns to keep, such as a key"},
     "--keep-without-os": {"action": "store_true", "help": "score records that have no os too"},
+    "--lines": {"type": int, "default": 1000, "help": "how many lines to draw"},
     "--min-os-rows": {
         "type": int,
         "default": MIN_CATEGORY_ROWS,
@@ -181,6 +203,7 @@ _OPTIONS = {
     "--output": {"help": "write the result here as Parquet instead of showing its first rows"},
     "--probability": {"action": "store_true", "help": "add the click probability as last column"},
     "--random-split": {"action": "store_true", "help": "for a feed that has no impression_id"},
+    "--split-key": {"default": "row_id", "help": "column whose value puts a row in a part"},
     "--statistics": {
         "choices": ["batch", "saved"],
         "default": "batch",
@@ -210,6 +233,9 @@ def _parser() -> ArgumentParser:
     streams = ["ingest", "score", "refresh", "tag-bayes", *_COUNTING_STREAMS]
     command("train", _train, f"input model --classifier --random-split {cleaning} --zone")
     command("predict", _predict, f"input model output {cleaning} {scoring}")
+    command("retrain", _retrain, "table model --split-key --min-os-rows")
+    command("export", _export, "model output")
+    command("sample", _sample, "input output --lines")
     command("validate", _validate, "input")
     command("ingest", _ingest, "input table quarantine --feed")
     command("clean", _clean, f"table output --keep {cleaning} --zone")

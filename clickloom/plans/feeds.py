@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.text import list_text
 from clickloom.jobs.ingest import field_report, ingest, line_report
+from clickloom.jobs.sample import sample_lines
 from clickloom.plans import sql
 from clickloom.sources.json_feed import HISTORY_FIELDS
 from clickloom.sources.storage import work_folder
@@ -77,6 +78,12 @@ FROM fields GROUP BY feed, field_name
 """
 
 
+def sample_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A thousand random lines of the history feed, which are also written as a small feed."""
+    lines = read_table(spark, data_dir, "history_lines").select("line_id", "file_name", "raw_line")
+    return sample_lines(lines, 1000, work_folder(spark, "sample"))
+
+
 def _both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     history, requests = (
         read_table(spark, data_dir, f"{feed}_lines").withColumn("feed", F.lit(feed))

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from clickloom.defaults import MIN_CATEGORY_ROWS_SMALL_DATA, TREE_BINS
 from clickloom.functions.fields import click_label
 from clickloom.functions.times import utc_date
+from clickloom.jobs.feature_value import click_association
 from clickloom.operators import profiling, sketches, tags
 from clickloom.operators.categories import drift
-from clickloom.operators.cleaning import clean, learn_statistics
+from clickloom.operators.cleaning import FEATURE_COLUMNS, clean, clean_batch, learn_statistics
 from clickloom.plans import sql
 from clickloom.plans.inputs import tagged_impressions
 from clickloom.sources.tables import read_table, read_vocabulary
 
+_UNUSED_COLUMNS = ["ad_exchange", "city", "publisher_id", "user_id"]
+
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows for every raw value of the categorical columns: what cleaning has to deal with."""
@@ -154,6 +157,40 @@ FROM shares GROUP BY feature
 """
 
 
+def feature_click_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each feature, and each column that no model uses yet, goes with clicks."""
+    cleaned = clean_batch(read_table(spark, data_dir, "impressions"), keep=_UNUSED_COLUMNS)
+    columns = [*FEATURE_COLUMNS, *_UNUSED_COLUMNS]
+    return click_association(cleaned, columns, read_vocabulary(spark, data_dir))
+
+
+FEATURE_CLICK_ASSOCIATION_SQL = f"""
+WITH {sql.cleaned("cleaned", "impressions", "impressions")},
+{sql.pairs("model_pairs", "cleaned")},
+pairs AS (
+    FROM model_pairs
+    UNION ALL SELECT row_id, unnest({_UNUSED_COLUMNS}),
+        unnest([ad_exchange, city, publisher_id::VARCHAR, user_id::VARCHAR]) FROM cleaned
+),
+categories AS (
+    SELECT feature, count(*) AS n, count(*) FILTER (label) AS clicks,
+        sum(count(*)) OVER (PARTITION BY feature) AS all_rows,
+        sum(count(*) FILTER (label)) OVER (PARTITION BY feature) AS all_clicks
+    FROM pairs JOIN cleaned USING (row_id) GROUP BY feature, category
+),
+cells AS (SELECT *, n * all_clicks / all_rows AS expected FROM categories)
+SELECT feature, count(n) AS n_categories,
+    coalesce(sum(pow(clicks - expected, 2) / expected + pow(expected - clicks, 2) / (n - expected))
+        FILTER (all_clicks NOT IN (0, all_rows)), 0) AS chi_square,
+    greatest(count(*) FILTER (all_clicks NOT IN (0, all_rows)) - 1, 0) AS degrees_of_freedom,
+    coalesce(sqrt(chi_square / sum(n)), 0) AS cramers_v
+FROM (
+    SELECT unnest({[*FEATURE_COLUMNS, *_UNUSED_COLUMNS]}) AS feature
+    UNION ALL SELECT tag FROM tag_vocabulary
+) LEFT JOIN cells USING (feature) GROUP BY feature
+"""
+
+
 def approx_feature_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each column has, per day and overall, to size an encoding."""
     rows = read_table(spark, data_dir, "impressions")

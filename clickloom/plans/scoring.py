@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from clickloom.functions.fields import predicted_label
 from clickloom.jobs import audits
 from clickloom.jobs.daily_predictions import merge_new_days, prediction_table
-from clickloom.operators.cleaning import RAW_COLUMNS, clean_batch, learn_statistics
+from clickloom.jobs.feature_value import ablation_losses
+from clickloom.models.persistence import load_model
+from clickloom.models.spark_format import export_pipeline
+from clickloom.operators.cleaning import FEATURE_COLUMNS, RAW_COLUMNS, clean_batch, learn_statistics
 from clickloom.plans import sql
-from clickloom.plans.inputs import served_model
+from clickloom.plans.inputs import cleaned_history, served_model
 from clickloom.sources.storage import work_folder
 from clickloom.sources.tables import read_table
 
@@ -29,6 +32,47 @@ FROM scored JOIN requests USING (row_id)
 """
 
 
+def exchange_standard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports the saved model in Spark's own format, and scores the requests with that folder."""
+    folder = work_folder(spark, "pipeline-model")
+    export_pipeline(served_model(spark, data_dir), folder)
+    cleaned = clean_batch(read_table(spark, data_dir, "bid_requests"), ["request_id"])
+    scored = load_model(spark, folder).model.score(cleaned)
+    label = predicted_label(F.col("prediction")).alias("label")
+    return scored.select("request_id", "margin", "probability", label)
+
+
+EXCHANGE_STANDARD_MODEL_SQL = f"""
+WITH {_REQUESTS_SQL}, {sql.scored("scored", "requests", "requests")}
+SELECT request_id, margin, probability, probability > 0.4955 AS label
+FROM scored JOIN requests USING (row_id)
+"""
+
+
+def feature_ablation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's loss on the history with each feature neutralised in turn."""
+    return ablation_losses(cleaned_history(spark, data_dir), served_model(spark, data_dir))
+
+
+def _mean_loss_sql(margin: str) -> str:
+    loss = f"greatest(IF(label, -1, 1) * ({margin}), 0) + ln(1 + exp(-abs({margin})))"
+    return f"sum(row_weight * ({loss})) / sum(row_weight)"
+
+
+FEATURE_ABLATION_LOSS_SQL = f"""
+WITH {sql.scored("scored", "impressions", "impressions")},
+terms AS (
+    SELECT feature, margin, contribution, label, IF(label, 0.985, 0.015)::DOUBLE AS row_weight,
+        avg(contribution) OVER (PARTITION BY feature) AS mean
+    FROM scored_terms JOIN scored USING (row_id) JOIN scored_rows USING (row_id)
+)
+SELECT feature, any_value(mean) AS mean_contribution, {_mean_loss_sql("margin")} AS base_loss,
+    {_mean_loss_sql("margin - contribution + mean")} AS ablated_loss
+FROM (SELECT unnest({list(FEATURE_COLUMNS)}) AS feature UNION ALL SELECT tag FROM tag_vocabulary)
+LEFT JOIN terms USING (feature) GROUP BY feature
+"""
+
+
 def publisher_click_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each publisher, the clicks that the model expects on its requests, and from how many."""
     scored = _scored_requests(spark, data_dir, keep=["publisher_id", "user_id"])

@@ -132,20 +132,28 @@ def indexed(name: str, source_pairs: str) -> str:
 
 
 def scored(name: str, source: str, history: str) -> str:
-    """The ``probability`` that ``model_weights`` gives each ``row_id`` of ``source``."""
+    """The ``margin`` and ``probability`` that ``model_weights`` gives each row of ``source``.
+
+    The table ``<name>_terms`` has the ``contribution`` of each ``feature`` to them.
+    """
     return f"""{cleaned(f"{name}_rows", source, history)},
 {pairs(f"{name}_pairs", f"{name}_rows")},
+{name}_weights AS (SELECT feature, category, sum(weight) AS weight FROM model_weights GROUP BY ALL),
+{name}_terms AS (
+    SELECT row_id, pair.feature, coalesce(listed.weight, fallback.weight, 0) AS contribution
+    FROM {name}_pairs AS pair
+    LEFT JOIN {name}_weights AS listed USING (feature, category)
+    LEFT JOIN (FROM {name}_weights WHERE category IS NULL) AS fallback
+        ON fallback.feature = pair.feature
+),
 {name} AS (
-    WITH weights AS (
-        SELECT feature, category, sum(weight) AS weight FROM model_weights GROUP BY ALL
+    SELECT *, 1 / (1 + exp(-margin)) AS probability
+    FROM (
+        SELECT row_id, sum(contribution) + coalesce(
+            (SELECT weight FROM {name}_weights WHERE feature = 'intercept' AND category IS NULL), 0
+        ) AS margin
+        FROM {name}_terms GROUP BY row_id
     )
-    SELECT row_id, 1 / (1 + exp(-sum(coalesce(listed.weight, fallback.weight, 0)) - coalesce(
-        (SELECT weight FROM weights WHERE feature = 'intercept' AND category IS NULL), 0)
-    )) AS probability
-    FROM {name}_pairs AS pair
-    LEFT JOIN weights AS listed USING (feature, category)
-    LEFT JOIN (FROM weights WHERE category IS NULL) AS fallback ON fallback.feature = pair.feature
-    GROUP BY row_id
 )"""
 
 

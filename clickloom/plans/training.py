@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.defaults import ONE_HOT_PENALTY
 from clickloom.functions.fields import predicted_label
+from clickloom.jobs.retrain import retrain
 from clickloom.models import logistic, naive_bayes, selection
 from clickloom.models.base import ClickModel, TrainingSet
 from clickloom.models.persistence import load_model, save_model
@@ -16,7 +17,7 @@ from clickloom.operators.metrics import CELLS
 from clickloom.operators.pinning import store
 from clickloom.operators.splitting import parts
 from clickloom.plans import sql
-from clickloom.plans.inputs import holdout, split_history
+from clickloom.plans.inputs import holdout, served_model, split_history
 from clickloom.sources.storage import work_folder
 from clickloom.sources.tables import read_table, read_vocabulary, replace_table
 
@@ -55,6 +56,13 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(table, work_folder(spark, "coefficients"))
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Puts the saved model in service, and replaces it if a retrained one has a lower test loss."""
+    folder = work_folder(spark, "serving-model")
+    save_model(spark, served_model(spark, data_dir), folder)
+    return retrain(read_table(spark, data_dir, "impressions"), folder)
+
+
 def logistic_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits the compact model on standardised category indexes, and scores both parts."""
     rows, training = holdout(spark, data_dir)

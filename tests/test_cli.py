@@ -36,6 +36,14 @@ def test_predict(spark, feed, model, tmp_path):
     assert (written.columns[0], written.count()) == ("label", 400)
 
 
+def test_sample_export_and_predict(spark, feed, model, tmp_path):
+    run("sample", feed, tmp_path / "few", "--lines", 50)
+    run("export", model, tmp_path / "pipeline")
+    run("predict", tmp_path / "few", tmp_path / "pipeline", tmp_path / "out", "--keep-without-os")
+    written = spark.read.csv(str(tmp_path / "out"), header=True, multiLine=True, escape='"')
+    assert written.count() in (49, 50)
+
+
 def test_validate_ingest_and_clean(spark, feed, tmp_path, capsys):
     run("validate", feed)
     assert "n_broken" in capsys.readouterr().out

@@ -55,6 +55,7 @@ STATEMENTS = {
     profiling.category_value_counts: profiling.CATEGORY_VALUE_COUNTS_SQL,
     profiling.click_rate_by_os_carrier_hour: profiling.CLICK_RATE_BY_OS_CARRIER_HOUR_SQL,
     profiling.distinct_ad_sizes: profiling.DISTINCT_AD_SIZES_SQL,
+    profiling.feature_click_association: profiling.FEATURE_CLICK_ASSOCIATION_SQL,
     profiling.feature_drift: profiling.FEATURE_DRIFT_SQL,
     profiling.missing_value_profile: profiling.MISSING_VALUE_PROFILE_SQL,
     profiling.tag_click_rates: profiling.TAG_CLICK_RATES_SQL,
@@ -62,6 +63,8 @@ STATEMENTS = {
     rows.export_requests_csv: rows.EXPORT_REQUESTS_CSV_SQL,
     rows.split_leakage: rows.SPLIT_LEAKAGE_SQL,
     rows.train_test_split: rows.TRAIN_TEST_SPLIT_SQL,
+    scoring.exchange_standard_model: scoring.EXCHANGE_STANDARD_MODEL_SQL,
+    scoring.feature_ablation_loss: scoring.FEATURE_ABLATION_LOSS_SQL,
     scoring.model_weight_coverage: scoring.MODEL_WEIGHT_COVERAGE_SQL,
     scoring.prediction_join_back: scoring.PREDICTION_JOIN_BACK_SQL,
     scoring.publisher_click_forecast: scoring.PUBLISHER_CLICK_FORECAST_SQL,
