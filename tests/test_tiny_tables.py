@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickloom.operators.cleaning import clean, learn_statistics
 from clickloom.plans.catalog import all_queries
@@ -24,11 +25,29 @@ def tiny_dir(request, spark, tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("tiny"), tables)
 
 
+@pytest.fixture
+def only_sound_plans(spark, monkeypatch) -> None:
+    """Checks the plan of every write, checkpoint and collect, and so also those inside a query."""
+
+    def checked(action):
+        def run(owner, *arguments, **options):
+            frame = owner._df if isinstance(owner, DataFrameWriter) else owner
+            plan = frame._jdf.queryExecution().sparkPlan().toString()
+            assert not [operator for operator in NEVER_SCALES if operator in plan]
+            return action(owner, *arguments, **options)
+
+        return run
+
+    actions = {type(spark.range(0)): "checkpoint collect toArrow", DataFrameWriter: "parquet csv"}
+    for owner, names in actions.items():
+        for name in names.split():
+            monkeypatch.setattr(owner, name, checked(getattr(owner, name)))
+
+
+@pytest.mark.usefixtures("only_sound_plans")
 def test_queries_have_sound_plans_and_leave_the_session_as_it_was(spark, tiny_dir, for_each):
     def check(name: str) -> None:
         result = QUERIES[name](spark, tiny_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [operator for operator in NEVER_SCALES if operator in plan]
         numbers = [value for row in result.collect() for value in row if isinstance(value, float)]
         assert all(map(math.isfinite, numbers))
 
