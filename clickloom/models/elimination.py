@@ -123,7 +123,8 @@ class EliminationDesign:
             raise InputError(f"the features besides {self._wide} have too many values to fit")
 
         is_wide = (F.col("feature") == self._wide) & F.isnotnull("category")
-        n_frequent = min(room, index.table.where(is_wide & (F.col("n_rows") > MAX_GROUP_ROWS)).count())
+        frequent = index.table.where(is_wide & (F.col("n_rows") > MAX_GROUP_ROWS))
+        n_frequent = min(room, frequent.count())
         self._local = range(n_frequent, index.n_values(self._wide))
         sizes[self._wide] -= len(self._local)
         self._starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
@@ -153,9 +154,10 @@ class EliminationDesign:
         within = {column: F.col(index_name(column)) for column in index.columns}
         within[self._wide] = F.when(~is_local, F.least(number, F.lit(self._local.start)))
         within[INTERCEPT] = F.lit(0)
+        tags = index.vocabulary.positions_in("interests")
         places = F.concat(
             F.array_compact(F.array(*(n + self._starts[name] for name, n in within.items()))),
-            F.transform(index.vocabulary.positions_in("interests"), lambda n: n + self._gains.start),
+            F.transform(tags, lambda tag: tag + self._gains.start),
         )
         encoded = index.encode(self._training.rows).select(
             F.when(is_local, number).alias("value_index"),

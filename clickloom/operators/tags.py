@@ -15,7 +15,7 @@ from clickloom.vocabulary import TagVocabulary
 def with_tag_flags(rows: DataFrame, vocabulary: TagVocabulary) -> DataFrame:
     """Adds one 0/1 column per vocabulary tag, in its order, whichever tags the rows have."""
     positioned = rows.withColumn("_tags", vocabulary.positions_in("interests"))
-    flags = [f"int(array_contains(_tags, {n})) AS {quoted(tag)}" for n, tag in enumerate(vocabulary)]
+    flags = [f"int(array_contains(_tags, {n})) {quoted(tag)}" for n, tag in enumerate(vocabulary)]
     return positioned.selectExpr("* EXCEPT (_tags)", *flags)
 
 

@@ -88,7 +88,8 @@ class VectorLayout:
         """Stores the rows with a ``pyspark.ml`` vector whose metadata names the entries."""
         attributes = [{"idx": place, "name": entry} for place, entry in enumerate(self.names)]
         metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(self.names)}}
-        return _store_vectors(self.with_stored_vector(rows, name), name).withMetadata(name, metadata)
+        vectors = _store_vectors(self.with_stored_vector(rows, name), name)
+        return vectors.withMetadata(name, metadata)
 
 
 class OneHotEncoding:
@@ -124,8 +125,8 @@ class OneHotEncoding:
     def describe(self, encoded: DataFrame) -> DataFrame:
         """Replaces ``features`` by what can be read from it in little space.
 
-        That is its ``vector_size``, the ``column_positions``, the ``tag_positions`` of the tags that
-        the row has, and ``position_sum``, a checksum over all blocks.
+        That is its ``vector_size``, the ``column_positions``, the ``tag_positions`` of the tags
+        that the row has, and ``position_sum``, a checksum over all blocks.
         """
         vector, n_columns = F.unwrap_udt("features"), len(self.index.columns)
         ones, on = vector["indices"], self._flag_places(FLAG_ON)

@@ -31,7 +31,8 @@ class WideTable:
         parts, n_columns = [], 0
         for block in self.blocks:
             names = block.columns[1:]
-            numbers = (f"IF({quoted(name)} = 1, {n}, NULL)" for n, name in enumerate(names, n_columns))
+            numbered = enumerate(map(quoted, names), start=n_columns)
+            numbers = (f"IF({name} = 1, {number}, NULL)" for number, name in numbered)
             ones = F.array_compact(F.expr(f"array({', '.join(numbers)})").cast("array<int>"))
             parts.append(block.select(self.key, ones.alias("set_columns")))
             n_columns += len(names)

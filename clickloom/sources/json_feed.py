@@ -93,8 +93,8 @@ def column_name(field: str) -> str:
 class Feed:
     """The JSON ``files`` under a path, and the ``file_name`` and ``raw_line`` of their ``lines``.
 
-    ``partitions`` has a text column of the lines for each name in folders such as ``day=2024-04-10``.
-    ``skipped`` are the other files. Like Spark, a feed ignores names that start with ``_`` or ``.``.
+    ``partitions`` has a text column of the lines for each name in folders such as ``day=10``.
+    ``skipped`` are the other files. As in Spark, names that start with ``_`` or ``.`` are hidden.
     """
 
     lines: DataFrame
@@ -210,8 +210,9 @@ def _as_lines(text: DataFrame) -> DataFrame:
 
 
 def _partitions(files: Sequence[str], root_depth: int) -> dict[str, Column]:
-    """Reads ``name=value`` folders below the root. Both the writer and the URI have escaped them."""
-    folders = {name for file in files for name in urlsplit(file).path.split("/")[root_depth + 1 : -1]}
+    """Reads ``name=value`` folders below the root, which both the writer and the URI escaped."""
+    below_root = slice(root_depth + 1, -1)
+    folders = {name for file in files for name in urlsplit(file).path.split("/")[below_root]}
     values = {}
     for name in sorted({folder.partition("=")[0] for folder in folders if "=" in folder[1:]}):
         found = F.regexp_extract("file_name", f".*/{re.escape(name)}=([^/]*)/", 1)

@@ -125,7 +125,8 @@ def test_multi_hot_has_a_column_for_each_observed_tag(table, tmp_path):
     lists = [(1, ["IAB7.2", "IAB` =;{"]), (2, ["IAB1", long_tag]), (3, [])]
     wide = write_multi_hot(table("id int, interests array<string>", lists), "id", str(tmp_path))
     (block,) = wide.blocks
-    assert block.dtypes == [(name, "int") for name in ("id", "IAB1", "IAB7.2", long_tag, "IAB` =;{")]
+    names = ["id", "IAB1", "IAB7.2", long_tag, "IAB` =;{"]
+    assert block.dtypes == [(name, "int") for name in names]
     assert_same_rows(block, [(1, 0, 1, 0, 1), (2, 1, 0, 1, 0), (3, 0, 0, 0, 0)])
     assert_same_rows(wide.sparse(), [(1, 4, [1, 3]), (2, 4, [0, 2]), (3, 4, [])])
 

@@ -153,5 +153,6 @@ def test_mapping(check, n_entries):
 def test_sparse_vectors(table):
     lists = table("ones array<int>", [([1, 4],), ([],)]).coalesce(1)
     rows = lists.select(stored_indicators(5, F.col("ones")).alias("vector"))
-    vectors = [row.vector for row in store(rows, read_as=vector_schema(rows.schema, "vector")).collect()]
+    stored = store(rows, read_as=vector_schema(rows.schema, "vector"))
+    vectors = [row.vector for row in stored.collect()]
     assert vectors == [SparseVector(5, {1: 1.0, 4: 1.0}), SparseVector(5, {})]

@@ -195,7 +195,8 @@ def test_the_refreshed_model_is_better_on_new_rows_and_learns_each_batch_once(
 def test_refreshing_depends_on_neither_the_cores_nor_later_rows(
     spark, odd_dir, tmp_path, monkeypatch
 ):
-    early, late = ([row | {"bidfloor": price} for row in made_up.history(60)] for price in (0.1, 0.7))
+    history = made_up.history(60)
+    early, late = ([row | {"bidfloor": price} for row in history] for price in (0.1, 0.7))
     early[0] = early[0] | {"os": "ios", "bidfloor": None}
     for number, rows in enumerate([early, late]):
         made_up.write_file(tmp_path / "inbox" / f"{number}.parquet", "impressions", rows)
