@@ -69,6 +69,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system's scheme, which means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many names lead from the root of the file system to this path."""
     file_system, location = _resolve(spark, path)
