@@ -28,16 +28,10 @@ from clickloom.llm.documents import id_and_text
 from clickloom.llm.runs import Runs, offsets_of, ranges
 from clickloom.llm.seekable import FrameReader, FrameWriter
 from clickloom.llm.subwords import SubwordEncoder
-from clickloom.llm.tasks import (
-    Columns,
-    bounded_slices,
-    chunk_slices,
-    map_batches,
-    valid_text,
-)
+from clickloom.llm.tasks import Columns, bounded_slices, chunk_slices, map_batches, valid_text
 from clickloom.operators.parallelism import shuffle_width
 from clickloom.operators.pinning import pin
-from clickloom.sources.storage import escape_glob, exists
+from clickloom.sources.storage import escape_glob, exists, qualified
 
 TOKENS_PER_FILE = 1 << 27
 
@@ -68,7 +62,7 @@ def write_token_files(
     without an id come first, and rows that share an id are all written, in the order of their
     texts. A file is closed with the document that takes it to ``tokens_per_file``.
     """
-    spark = docs.sparkSession
+    spark, folder = docs.sparkSession, qualified(docs.sparkSession, folder)
     if exists(spark, folder):
         raise InputError(f"will not write token files to {folder}: it exists")
     encoder = SubwordEncoder(tokenizer_path)
@@ -111,6 +105,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the tokens of all earlier documents, and ``ids`` holds little-endian unsigned
     32-bit integers. A frame that fails its checksum is an error.
     """
+    folder = qualified(spark, folder)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -127,7 +122,7 @@ def fetch_documents(folder: str, doc_ids: DataFrame) -> DataFrame:
     Only the files whose range holds such an id are opened, and only those documents' frames are
     fetched and decompressed. Unknown and null ids give nothing, and repeated ones count once.
     """
-    spark = doc_ids.sparkSession
+    spark, folder = doc_ids.sparkSession, qualified(doc_ids.sparkSession, folder)
     # Like the listing of any table's files, this has one entry for some hundred megabytes.
     listing = read_manifest(spark, folder).dropna().orderBy("start").toArrow()
     shared_listing = spark.sparkContext.broadcast(listing)
@@ -203,6 +198,6 @@ def _read_file(
 def _locate(folder: str, name: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path of a token file, for a folder as Hadoop spells it."""
     path = posixpath.join(folder, "frames", name)
-    if path.startswith(("/", "file:")):
+    if path.startswith("file:"):
         return fs.LocalFileSystem(), re.sub(r"^file:/*", "/", path)
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
