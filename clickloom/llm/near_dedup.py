@@ -128,15 +128,15 @@ class _LinkSearch:
         crowded = members.where(is_crowded)
 
         unlabelled = self._sets.withColumn("label", F.col("doc_id"))
-        first_tiles = self._keep(_first_look(crowded).join(unlabelled, "doc_id"))
+        first_tiles = self._keep(_with_own(self._keep(_first_look(crowded)), unlabelled))
         first_roots = connected_components(self._verify(first_tiles))
 
         whole_buckets = members.where(~is_crowded).withColumns(
             {"tile": F.col("bucket"), "side": F.lit(WITHIN)}
         )
         cut_buckets = self._open_tiles(self._keep(_labelled(crowded, first_roots)))
-        candidates = whole_buckets.select(*_TILE_COLUMNS).union(cut_buckets)
-        signed = candidates.join(_labelled(self._sets, first_roots), "doc_id")
+        candidates = self._keep(whole_buckets.select(*_TILE_COLUMNS).union(cut_buckets))
+        signed = _with_own(candidates, _labelled(self._sets, first_roots))
         survivors = map_batches(_by_tile(signed), partial(screen, self._similarity), signed.schema)
         return self._verify(self._keep(survivors)).union(first_roots)
 
@@ -186,7 +186,7 @@ class _LinkSearch:
     def _verify(self, tile_rows: DataFrame) -> DataFrame:
         needed, _ = KeyFilter(tile_rows.select("doc_id")).split(self._rows, F.col("doc_id"))
         texts = needed.withColumn("text", F.col("text").cast("binary"))
-        tiles = _by_tile(tile_rows.join(texts, "doc_id"))
+        tiles = _by_tile(_with_own(tile_rows, texts))
         return map_batches(tiles, partial(verify, self._similarity), "left long, right long")
 
 
@@ -218,6 +218,11 @@ def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("root", "doc_id")).drop("root")
 
 
+def _with_own(tile_rows: DataFrame, documents: DataFrame) -> DataFrame:
+    """Gives rows their document's columns. In a huge bucket, one document is in very many tiles."""
+    return join_salted(tile_rows, documents, "doc_id", "inner")
+
+
 def _by_tile(rows: DataFrame) -> DataFrame:
     spread = rows.repartition(shuffle_width(rows.sparkSession), "tile")
     return spread.sortWithinPartitions("tile", "side")
