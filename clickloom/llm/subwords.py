@@ -19,8 +19,9 @@ from tokenizers import Tokenizer
 from clickloom.errors import InputError
 from clickloom.llm.runs import Runs, Words, offsets_of, to_list
 
-# A memo of this many words takes about 80 MB in each Python worker.
+# A memo of so many words, none longer than this, takes about 80 MB in each Python worker.
 MEMO_WORDS = 500_000
+MEMO_WORD_LENGTH = 32
 
 _WORDS_PER_CALL = 512
 
@@ -56,8 +57,11 @@ class WordMemo:
         distinct = to_list(words.distinct)
         packed = list(map(self._known.get, distinct))
         missing = [code for code, ids in enumerate(packed) if ids is None]
-        for code, ids in zip(missing, self._encode_words([distinct[code] for code in missing])):
-            packed[code] = self._known[distinct[code]] = ids
+        new_words = [distinct[code] for code in missing]
+        for code, word, ids in zip(missing, new_words, self._encode_words(new_words)):
+            packed[code] = ids
+            if len(word) <= MEMO_WORD_LENGTH:
+                self._known[word] = ids
         in_order = pa.array(packed, pa.large_binary()).take(words.codes.values)
         by_word = Runs.unpack(in_order, self._dtype)
         return Runs(by_word.values, by_word.offsets[words.codes.offsets])
