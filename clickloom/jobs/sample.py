@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickloom.defaults import SPLIT_SEED
 from clickloom.errors import InputError
 from clickloom.operators.pinning import pin
-from clickloom.sources.storage import require_replaceable
+from clickloom.sources.storage import exists
 
 # The sample is one file, which one task writes.
 MAX_SAMPLE_LINES = 1_000_000
@@ -19,13 +19,14 @@ def sample_lines(lines: DataFrame, n_lines: int, path: str, seed: int = SPLIT_SE
     """Draws exactly ``n_lines`` rows, or all if there are fewer, and writes their ``raw_line``.
 
     Every row has the same chance, blank and broken lines too. The lines are written unchanged under
-    ``path``, in place of an earlier sample, and the jobs can read that folder as a feed. The same
-    files, settings and seed give the same sample.
+    ``path``, which the jobs can then read as a feed. The same files, settings and seed give the
+    same sample.
     """
     if not 0 <= n_lines <= MAX_SAMPLE_LINES:
         raise InputError(f"a sample can have from 0 to {MAX_SAMPLE_LINES} lines")
     folder = posixpath.join(path, "sample.json")
-    require_replaceable(lines.sparkSession, folder, "txt")
+    if exists(lines.sparkSession, folder):
+        raise InputError(f"{path} already holds a sample")
 
     # The smallest lots are drawn. Ten standard deviations to spare leave enough under the cutoff.
     cutoff = (n_lines + 10 * math.sqrt(n_lines) + 100) / max(lines.count(), 1)

@@ -10,6 +10,7 @@ A pass reads the stored groups and adds up one gradient. It writes and joins not
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -214,17 +215,14 @@ class EliminationDesign:
                 local = _Groups(batch, weights, objective).local
                 yield {"value_index": batch["value_index"], "weight": local}
 
-        local = _map_groups(groups.dropna(), shared, solve, "value_index int, weight double")
         with_flags_off = np.append(shared[:-1], shared[-1] + shared[self._gains].sum() / 2)
         by_place = pa.table({"place": np.arange(self._size), "shared": with_flags_off})
         others = self._terms.join(groups.sparkSession.createDataFrame(by_place), "place")
-        columns = [*self._index.table.columns, "weight"]
-        return pin(
-            self._terms.where(F.isnull("place"))
-            .join(local, "value_index")
-            .select(columns)
-            .union(others.withColumn("weight", F.expr("factor * shared + 0")).select(columns))
-        )
+        others = others.withColumn("weight", F.expr("factor * shared + 0"))
+        columns, schema = [*self._index.table.columns, "weight"], "value_index int, weight double"
+        with _mapped_groups(groups.dropna(), shared, solve, schema) as local:
+            own = self._terms.where(F.isnull("place")).join(local, "value_index")
+            return pin(own.select(columns).union(others.select(columns)))
 
 
 def _weight_of(n_rows, n_clicks):
@@ -243,18 +241,23 @@ def _loss_and_gradient(
         places = np.flatnonzero(gradient)
         yield {"place": np.append(places, _LOSS_PLACE), "part": np.append(gradient[places], loss)}
 
-    parts = _map_groups(groups, shared, add_up, "place bigint, part double")
-    places, sums = map(np.asarray, parts.groupBy("place").sum("part").toArrow())
+    with _mapped_groups(groups, shared, add_up, "place bigint, part double") as parts:
+        places, sums = map(np.asarray, parts.groupBy("place").sum("part").toArrow())
     totals = np.zeros(len(shared) + 1)
     totals[places] = sums
     return totals[_LOSS_PLACE], totals[:-1]
 
 
-def _map_groups(groups: DataFrame, shared: np.ndarray, task: Callable, schema: str) -> DataFrame:
+@contextmanager
+def _mapped_groups(
+    groups: DataFrame, shared: np.ndarray, task: Callable, schema: str
+) -> Iterator[DataFrame]:
+    """What a task makes of each partition and the weights, which are broadcast for the block."""
     ship_package(groups.sparkSession)
     weights = groups.sparkSession.sparkContext.broadcast(shared)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(pa.record_batch, task(filter(len, batches), weights.value))
 
-    return groups.mapInArrow(run, schema)
+    yield groups.mapInArrow(run, schema)
+    weights.destroy()

@@ -18,6 +18,7 @@ from clickloom.jobs.retrain import retrain
 from clickloom.jobs.sample import sample_lines
 from clickloom.jobs.train import train
 from clickloom.models.persistence import save_model
+from clickloom.models.scorecard import Scorecard
 from clickloom.operators.cleaning import learn_statistics
 from clickloom.operators.splitting import split_bucket
 from clickloom.plans.inputs import served_model
@@ -184,15 +185,17 @@ def test_every_different_delivery_for_a_day_is_merged(spark, table, odd_dir, tmp
     assert times == {made_up.MONDAY.timestamp(): 10, corrected.timestamp(): 10}
 
 
-def test_only_a_better_model_is_promoted(spark, history_dir, plain_history, tmp_path):
+def test_only_a_better_model_is_promoted(spark, history, history_dir, plain_history, tmp_path):
     rows, path = read_table(spark, history_dir, "impressions"), str(tmp_path)
-    save_model(spark, served_model(spark, history_dir), path)
+    save_model(spark, Scorecard.constant(history.training.index, 0, 0.5), path)
     serving, retrained = retrain(rows, path).collect()
     y = brute_force.labels(plain_history.test)
     best = brute_force.one_hot_probabilities(plain_history.train, plain_history.test, made_up.TAGS)
-    loss = np.average(-np.log(np.where(y, best, 1 - best)), weights=np.where(y, 0.985, 0.015))
+    weights = np.where(y, 0.985, 0.015)
+    loss = np.average(-np.log(np.where(y, best, 1 - best)), weights=weights)
     assert retrained == ("retrained", len(y), y.sum(), pytest.approx(loss, abs=0.002), True)
-    assert serving.test_loss > retrained.test_loss and not serving.deployed
+    never_clicks = np.average(-np.log(1e-15) * y, weights=weights)
+    assert (serving.test_loss, serving.deployed) == (pytest.approx(never_clicks), False)
 
     is_training = split_bucket("row_id") < 80
     misleading = rows.withColumn("label", F.when(is_training, ~rows.label).otherwise(rows.label))
@@ -203,10 +206,12 @@ def test_only_a_better_model_is_promoted(spark, history_dir, plain_history, tmp_
 
 def test_a_sample_is_exact_even_and_repeatable(spark, tmp_path):
     lines = spark.range(0, 20_000, 1, 5).selectExpr("id", "repeat(' {é', id % 3) AS raw_line")
-    drawn = sample_lines(lines, 1000, str(tmp_path)).collect()
+    drawn = sample_lines(lines, 1000, str(tmp_path / "first")).collect()
     assert len({row.id for row in drawn}) == 1000
     assert all(60 < n < 140 for n in np.bincount([row.id // 2000 for row in drawn], minlength=10))
-    assert sample_lines(lines, 1000, str(tmp_path)).collect() == drawn
-    written = read_lines(spark, str(tmp_path)).collect()
+    assert sample_lines(lines, 1000, str(tmp_path / "again")).collect() == drawn
+    written = read_lines(spark, str(tmp_path / "first")).collect()
     assert Counter(row.raw_line for row in written) == Counter(row.raw_line for row in drawn)
-    assert sample_lines(lines.limit(7), 1000, str(tmp_path)).count() == 7
+    assert sample_lines(lines.limit(7), 1000, str(tmp_path / "few")).count() == 7
+    with pytest.raises(InputError, match="already"):
+        sample_lines(lines, 1, str(tmp_path / "first"))
