@@ -1,7 +1,8 @@
 """From raw documents to a shuffled, tokenised training mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of the documents.
+but the last return the columns of the documents, further ones included, with unchanged values.
+Every stage reads texts whole, and gives an empty table for an empty one.
 """
 
 from functools import partial
@@ -21,28 +22,44 @@ from clickloom.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are far from every language that the corpus has labels for."""
+    """Drops documents that are far from every language that the corpus has labels for.
+
+    Null and empty texts go, like any without a letter. A null ``lang`` only means that nothing is
+    learned from the row. Repeated rows stay or go together.
+    """
     docs = use_all_cores(docs)
     return fit_language_model(docs).drop_rejected(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each text."""
+    """Keeps one document of each text: that with the largest id, and one of a repeated row.
+
+    A null text equals the empty one, and a null id loses to any other.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group that is linked by sharing 80% of five-word shingles."""
+    """Keeps one document of each group that is linked by sharing 80% of five-word shingles.
+
+    That is the one with the smallest id, and one of a repeated row. Rows without words or id stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draws documents, some of them twice, until each source has its weight, and shuffles them."""
+    """Draws documents, some of them twice, until each source has its weight, and shuffles them.
+
+    The null source is a source. Texts without words go, and a repeated row counts each time.
+    """
     return Mixture(docs, RECIPE).documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces each text by its SentencePiece ids, which are decoded again as a check."""
+    """Replaces each text by its SentencePiece ids, which are decoded again as a check.
+
+    Every row stays, in its place. A null text gets null ids, and an empty one an empty list.
+    """
     return encode_pieces(docs, vocabulary_path(PIECE_FILE), verify=True).drop("text")
 
 
