@@ -54,6 +54,12 @@ def test_nothing_is_learned_from_an_empty_table(documents):
     assert (found.lang_pred, found.score, found.rejected) == ("und", 0, True)
 
 
+def test_a_tie_goes_to_the_language_that_sorts_first(documents):
+    docs = documents([(1, "the same text", "zz"), (2, "the same text", "aa")])
+    found = fit_language_model(docs).identify(docs).collect()
+    assert [(row.lang_pred, row.rejected) for row in found] == [("aa", False)] * 2
+
+
 def test_too_many_labels_are_refused(documents, monkeypatch):
     monkeypatch.setattr(language, "MAX_CENTROIDS", 8)
     with pytest.raises(InputError, match="centroids"):

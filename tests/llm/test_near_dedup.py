@@ -77,6 +77,10 @@ def test_one_document_of_each_group_stays(documents):
     assert_same_rows(staying.select("doc_id", "text"), expected)
 
 
+def test_an_empty_table(documents):
+    assert find_near_duplicates(documents([])).collect() == []
+
+
 @pytest.mark.parametrize("broadcast_bytes", [components.MAX_BROADCAST_BYTES, 0])
 def test_components_of_paths_and_hubs(table, monkeypatch, as_if_huge, broadcast_bytes):
     monkeypatch.setattr(components, "MAX_BROADCAST_BYTES", broadcast_bytes)
