@@ -23,8 +23,8 @@ def feed(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def model(spark, feed):
-    folder = feed.parent / "model"
+def model(spark, feed, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("model")
     options = ["--classifier", "naive_bayes", "--min-os-rows", 20, "--zone", "Europe/Paris"]
     run("train", feed, folder, "--random-split", *options)
     return folder

@@ -8,7 +8,6 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from clickloom.errors import InputError
 from clickloom.jobs import predict as scoring_job
@@ -17,10 +16,9 @@ from clickloom.jobs.predict import predict
 from clickloom.jobs.retrain import retrain
 from clickloom.jobs.sample import sample_lines
 from clickloom.jobs.train import train
-from clickloom.models.persistence import save_model
+from clickloom.models.persistence import load_model, save_model
 from clickloom.models.scorecard import Scorecard
 from clickloom.operators.cleaning import learn_statistics
-from clickloom.operators.splitting import split_bucket
 from clickloom.plans.inputs import served_model
 from clickloom.plans.scoring import UPSERT_DAILY_PREDICTIONS_SQL
 from clickloom.sources.json_feed import read_lines
@@ -196,12 +194,13 @@ def test_only_a_better_model_is_promoted(spark, history, history_dir, plain_hist
     assert retrained == ("retrained", len(y), y.sum(), pytest.approx(loss, abs=0.002), True)
     never_clicks = np.average(-np.log(1e-15) * y, weights=weights)
     assert (serving.test_loss, serving.deployed) == (pytest.approx(never_clicks), False)
+    assert load_model(spark, path).model.notes["converged"]
 
-    is_training = split_bucket("row_id") < 80
-    misleading = rows.withColumn("label", F.when(is_training, ~rows.label).otherwise(rows.label))
-    kept, refused = retrain(misleading, path).collect()
-    assert kept.test_loss == pytest.approx(retrained.test_loss)
-    assert (kept.deployed, refused.deployed, len(list(tmp_path.iterdir()))) == (True, False, 2)
+    # On so few rows a fit is mostly noise, and the made-up weights do better.
+    save_model(spark, served_model(spark, history_dir), path)
+    kept, refused = retrain(rows, path).collect()
+    assert kept.test_loss < refused.test_loss
+    assert (kept.deployed, refused.deployed, len(list(tmp_path.iterdir()))) == (True, False, 3)
 
 
 def test_a_sample_is_exact_even_and_repeatable(spark, tmp_path):
