@@ -189,7 +189,8 @@ FORMATS = (
         r"(?P<value>(?=[^\s\"']{0,255}\d)[^\s\"']{8,256})",
     ),
     _number("iban", _iban, r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"),
-    _number("card", _card, r"[2-6]\d{3}(?:\d{9,15}|([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))"),
+    _number("card", _card, r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}"),
+    _number("card", _card, r"[2-6]\d{3}(?:\d{9,15}|([ -])\d{6}\1\d{4,5})"),
     _number("ssn", _ssn, r"(\d{3})-(\d\d)-(\d{4})"),
     _number("ipv4", _ipv4, r"(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})"),
     _number("date", _date, rf"{_YEAR}(?P<mark>[-/]){_MONTH}(?P=mark){_DAY}", end=r"(?:\b|(?=T\d))"),
