@@ -18,12 +18,16 @@ Columns = Mapping[str, pa.Array | np.ndarray | list]
 
 CHUNK_BYTES = 2 << 20
 
+# Spark's default batches of documents are far larger than a chunk, and both its side and Python's
+# keep several copies of one. Unless the session has a limit of its own, it is given this one.
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def computed(
     spark: SparkSession, argument: Column, compute: Callable[[pa.Array], Columns], schema: str
 ) -> Column:
     """A struct of the columns that ``compute`` makes of each chunk of the argument's values."""
-    ship_package(spark)
+    _prepare(spark)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -49,7 +53,7 @@ def map_batches(
     schema: str | StructType,
 ) -> DataFrame:
     """The rows that ``convert`` makes of each partition, cast to the schema."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(fields)
 
@@ -98,6 +102,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(unfinished)
 
 
+def _prepare(spark: SparkSession) -> None:
+    ship_package(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, CHUNK_BYTES)
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def typed(values, field: pa.Field) -> pa.Array:
         is_arrow = isinstance(values, pa.Array)
