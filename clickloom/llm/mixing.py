@@ -158,7 +158,7 @@ class Mixture:
         doc_id, text = column(id_column).cast("long"), text_or_empty(text_column)
         source = column(source_column).cast("string")
         lot = F.xxhash64(F.lit(recipe.seed), doc_id, source.isNull(), source, text)
-        self._identity = F.struct(lot.alias("lot"), doc_id.alias("doc_id"))
+        self._identity = F.struct(lot.alias("lot"), doc_id.alias("doc_id"), source.alias("source"))
         sized = use_all_cores(docs).select(
             doc_id.alias("doc_id"),
             source.alias("source"),
@@ -199,8 +199,14 @@ class Mixture:
         Rows that agree in id, source and text are all stood for by one of them.
         """
         rows = self._docs.select(self._identity.alias("identity"), F.struct("*").alias("row"))
+
+        # A source is drawn from by descending lot, so the scan can leave out all below the last.
+        last_lots = self._draws.groupBy("source").agg(F.min("lot").alias("lot"))
+        is_drawn = F.expr("identity.source <=> source AND identity.lot >= lot")
+        rows = rows.join(F.broadcast(last_lots), is_drawn, "left_semi")
         rows = first_of_each(rows, F.col("identity"), F.col("identity"))
-        draws = self._draws.select(F.struct("lot", "doc_id").alias("identity"), "shard", "turn")
+
+        draws = self._draws.selectExpr("struct(lot, doc_id, source) AS identity", "shard", "turn")
         shards = draws.join(rows, "identity").repartition("shard")
         return shards.sortWithinPartitions("shard", "turn").select("row.*")
 
