@@ -155,8 +155,7 @@ class _LinkSearch:
             F.count("*").alias("bucket_size"), F.sum("load").alias("bucket_load")
         )
         shared = self._keep(buckets.where(F.col("bucket_size") > 1))
-        in_company, _ = KeyFilter(shared.select("bucket")).split(banded, F.col("bucket"))
-        return join_salted(in_company, shared, "bucket", "inner")
+        return join_salted(banded, shared, "bucket", "inner")
 
     def _open_tiles(self, crowded: DataFrame) -> DataFrame:
         """Tiles that cover all pairs of the crowded buckets, but those within their cores.
