@@ -35,6 +35,8 @@ def find_exact_duplicates(
 
     ``keep_id`` is the largest id among the rows with an equal text. A null id loses to any other.
     Repeated rows each count in ``group_size``, and are all ``kept`` if their id is the largest.
+
+    Texts of any length count whole. Further columns are ignored, and an empty table gives no rows.
     """
     survivors = _surviving_prefixes(docs, text_column, prefix_characters)
     survives = spare_name(docs, "survives")

@@ -58,6 +58,9 @@ class LanguageModel:
         Only the text is read, row by row. If it is null or has no letter, or if no language was
         learned, the language is ``und``, the score 0 and the row rejected. A tie goes to the
         language that sorts first.
+
+        Texts of any length count whole. Further columns stay unless a new one has their name, and
+        an empty table gives no rows.
         """
         compute = _classifier(docs.sparkSession, self, min_closeness)
         return with_computed(docs, valid_text(text_column), compute, _RESULT)

@@ -78,6 +78,8 @@ def scan_licenses(
 
     Null and empty texts have no license. Rows that share an id, also the null id, give one row with
     the matches of all their texts.
+
+    Texts of any length count whole. Further columns are ignored, and an empty table gives no rows.
     """
     catalogue = _catalogue(docs.sparkSession, templates, matching)
     rows = id_and_text(docs, id_column, text_column)

@@ -144,6 +144,8 @@ class Mixture:
 
     The null source is a source like any other. A null or empty text has no words and is never
     drawn. Rows without an id are drawn like others, and a repeated row counts each time.
+
+    Texts of any length count whole. Further columns play no part, and an empty table gives no rows.
     """
 
     def __init__(

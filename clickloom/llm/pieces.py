@@ -24,6 +24,9 @@ def encode_pieces(
 
     With ``verify`` the ids are decoded at once, and ``round_trips`` says whether that gives the
     text back. It doesn't where the model normalises the text, or reads a literal U+2581 as a space.
+
+    Texts of any length count whole. Further columns stay unless a new one has their name, and an
+    empty table gives no rows.
     """
     model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_path))
 

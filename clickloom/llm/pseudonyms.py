@@ -38,6 +38,9 @@ def pseudonymize(
     value is its own pseudonym. A null text stays null, and any text without personal data stays as
     it is. Rows are treated one by one, so ids and repeats don't matter. Whoever has the key can
     undo the replacement, so it must be kept like the data itself.
+
+    Texts of any length count whole. Further columns stay unless a new one has their name, and an
+    empty table gives no rows.
     """
     if len(key) < MIN_KEY_BYTES:
         raise InputError(f"the key must have at least {MIN_KEY_BYTES} bytes")

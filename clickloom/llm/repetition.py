@@ -58,6 +58,9 @@ def apply_repetition_rules(
     Words are compared exactly. Occurrences may overlap, and the first one counts too. A null or
     empty text has measures of 0 and fails for having too few words. Rows are treated one by one,
     so ids and repeats don't matter.
+
+    Texts of any length count whole. Further columns stay unless a new one has their name, and an
+    empty table gives no rows.
     """
     return with_computed(docs, valid_text(text_column), partial(measure, rules=rules), _RESULT)
 

@@ -61,6 +61,8 @@ def write_token_files(
     Returns the manifest. The folder must be new. A null or empty text is just the end id. Rows
     without an id come first, and rows that share an id are all written, in the order of their
     texts. A file is closed with the document that takes it to ``tokens_per_file``.
+
+    Texts of any length count whole. Further columns are ignored, and an empty table gives no file.
     """
     spark, folder = docs.sparkSession, qualified(docs.sparkSession, folder)
     if exists(spark, folder):
