@@ -115,10 +115,9 @@ class OneHotEncoding:
         positioned = self.with_column_positions(rows).withColumn(
             "_tags", self.index.vocabulary.positions_in("interests")
         )
-        flags = F.transform(
-            off, lambda place, tag: F.when(F.array_contains("_tags", tag), on[tag]).otherwise(place)
-        )
-        ones = positioned.select(*keep, F.concat("column_positions", flags).alias("features"))
+        present, cleared = (F.transform("_tags", lambda tag: at[tag]) for at in (on, off))
+        places = F.concat("column_positions", F.array_except(off, cleared), present)
+        ones = positioned.select(*keep, F.sort_array(places).alias("features"))
         vector = stored_indicators(self.size, F.col("features"))
         return _store_vectors(ones.withColumn("features", vector), "features")
 
@@ -130,12 +129,11 @@ class OneHotEncoding:
         """
         vector, n_columns = F.unwrap_udt("features"), len(self.index.columns)
         ones, on = vector["indices"], self._flag_places(FLAG_ON)
-        flags = F.slice(ones, n_columns + 1, len(self.index.vocabulary))
         return encoded.withColumns(
             {
                 "vector_size": vector["size"],
                 "column_positions": F.slice(ones, 1, n_columns),
-                "tag_positions": F.filter(flags, lambda place, tag: place == on[tag]),
+                "tag_positions": F.array_intersect(ones, on),
                 "position_sum": _array_sum(ones),
             }
         ).drop("features")
