@@ -30,7 +30,7 @@ from clickloom.llm.subwords import WordMemo, id_type
 SPACE = "▁"
 
 _Kind = ModelProto.SentencePiece
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 17
 
 
 class PieceModel:

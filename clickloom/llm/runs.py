@@ -106,6 +106,16 @@ class Words:
         is_word = pc.binary_length(encoded.dictionary).to_numpy() > 0
         return cls(codes.where(is_word[codes.values]), encoded.dictionary)
 
+    def places_in(self, vocabulary: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """Where each distinct word stands in a larger list of distinct words, or -1.
+
+        The list is looked up among the words, so it needs no hash table of its own.
+        """
+        codes = pc.index_in(vocabulary, self.distinct.cast(vocabulary.type))
+        places = np.full(len(self.distinct), -1)
+        places[codes.drop_null().to_numpy()] = np.flatnonzero(codes.is_valid())
+        return places
+
     def totals(self, numbers: np.ndarray) -> np.ndarray:
         """Adds up, text by text, numbers that are given for each distinct word."""
         return self.codes.totals(numbers[self.codes.values])

@@ -8,20 +8,19 @@ import json
 import os
 from collections.abc import Callable, Iterable
 from functools import cached_property
-from itertools import islice
 from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from clickloom.errors import InputError
 from clickloom.llm.runs import Runs, Words, offsets_of, to_list
 
-# A memo of so many words, none longer than this, takes about 80 MB in each Python worker.
-MEMO_WORDS = 500_000
-MEMO_WORD_LENGTH = 32
+# The size of each Python worker's memo, which is enough for about a million words.
+MEMO_BYTES = 24 << 20
 
 _WORDS_PER_CALL = 512
 
@@ -48,24 +47,32 @@ class WordMemo:
     def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], dtype: np.dtype):
         self._encode_words = encode_words
         self._dtype = dtype
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.float32)
 
     def encode(self, words: Words) -> Runs:
-        if len(self._known) > MEMO_WORDS:
-            # The words that were met first are mostly the frequent ones.
-            self._known = dict(islice(self._known.items(), MEMO_WORDS * 2 // 3))
-        distinct = to_list(words.distinct)
-        packed = list(map(self._known.get, distinct))
-        missing = [code for code, ids in enumerate(packed) if ids is None]
-        new_words = [distinct[code] for code in missing]
-        for code, word, ids in zip(missing, new_words, self._encode_words(new_words)):
-            packed[code] = ids
-            if len(word) <= MEMO_WORD_LENGTH:
-                self._known[word] = ids
-        in_order = pa.array(packed, pa.large_binary()).take(words.codes.values)
-        by_word = Runs.unpack(in_order, self._dtype)
+        places = words.places_in(self._words)
+        new_words = words.distinct.filter(places < 0).cast(pa.string())
+        new_ids = pa.array(self._encode_words(to_list(new_words)), pa.binary())
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        self._uses = np.pad(self._uses, (0, len(new_words)))
+        self._uses[places] += 1
+
+        by_word = Runs.unpack(self._ids.take(places).take(words.codes.values), self._dtype)
+        if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
+            self._forget()
         return Runs(by_word.values, by_word.offsets[words.codes.offsets])
 
+    def _forget(self) -> None:
+        """Keeps the words with the most uses for their size, and lets those uses fade."""
+        sizes = sum(pc.binary_length(part).to_numpy() + 4 for part in (self._words, self._ids))
+        best = np.argsort(-self._uses / sizes.astype(np.float32))
+        kept = best[np.cumsum(sizes[best]) <= MEMO_BYTES * 3 // 4]
+        self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+        self._uses = self._uses[kept] / 2
+
 
 class SubwordEncoder:
     """A tokenizer of the ``tokenizers`` library, in a form that can be broadcast.

@@ -111,7 +111,7 @@ def test_encoding_word_by_word_equals_the_library(texts):
 
 
 def test_a_full_memo_forgets_without_harm(monkeypatch):
-    monkeypatch.setattr(subwords, "MEMO_WORDS", 20)
+    monkeypatch.setattr(subwords, "MEMO_BYTES", 500)
     for text in (prose(100, seed) for seed in range(5)):
         assert ENCODER.encode(pa.array([text])).values.tolist() == TOKENIZER.encode(text).ids
 
