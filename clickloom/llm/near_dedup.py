@@ -138,7 +138,7 @@ class _LinkSearch:
         candidates = self._keep(whole_buckets.select(*_TILE_COLUMNS).union(cut_buckets))
         signed = _with_own(candidates, _labelled(self._sets, first_roots))
         survivors = map_batches(_by_tile(signed), partial(screen, self._similarity), signed.schema)
-        return self._verify(self._keep(survivors)).union(first_roots)
+        return self._keep(self._verify(self._keep(survivors))).union(first_roots)
 
     def _bucket_members(self) -> DataFrame:
         """A row for each document and band in which it has company."""
