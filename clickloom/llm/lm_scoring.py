@@ -9,13 +9,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.attention import AttentionModel
 from clickloom.llm.documents import column, text_or_empty
 from clickloom.llm.lm_training import Training, fit_attention
-from clickloom.llm.runs import Runs, offsets_of
+from clickloom.llm.runs import Runs, Words, offsets_of
 from clickloom.llm.subwords import SubwordEncoder, id_type
 from clickloom.llm.tasks import Columns, with_computed
 from clickloom.llm.unigrams import FrequentWords, count_words
@@ -42,8 +43,9 @@ def score_documents(
     * ``base_score``, the same under the smoothed unigram model, for ``n_tokens`` tokens of which
       ``n_known`` occur among the ``train_tokens`` of the training rows.
 
-    A null or empty text is just an end. Every row is scored and learned from on its own, also if
-    its id is null or repeated. Without training rows, all subwords are equally likely.
+    Both models see A to Z in lower case. A null or empty text is just an end. Every row is scored
+    and learned from on its own, also if its id is null or repeated. Without training rows, all
+    subwords are equally likely.
     """
     spark, encoder = docs.sparkSession, SubwordEncoder(tokenizer_path)
     rows = docs.select(
@@ -92,8 +94,10 @@ def _encode(
     shared = rows.sparkSession.sparkContext.broadcast((encoder, frequent))
 
     def compute(texts: pa.Array) -> Columns:
-        subwords, words = shared.value
-        return {"subwords": subwords.encode(texts).pack(), **words.score(texts)}
+        subwords, unigrams = shared.value
+        lowered = pc.ascii_lower(texts)
+        words = Words.split(lowered)
+        return {"subwords": subwords.encode(lowered, words).pack(), **unigrams.score(words)}
 
     schema = (
         "subwords binary, n_tokens long, n_known long, base_score double, rare_words array<string>"

@@ -89,10 +89,10 @@ class SubwordEncoder:
         self.dtype = id_type(self.n_ids)
         self.word_by_word = _ignores_white_space(tokenizer)
 
-    def encode(self, texts: pa.Array) -> Runs:
-        """The ids of each text. Null counts as empty."""
+    def encode(self, texts: pa.Array, words: Words | None = None) -> Runs:
+        """The ids of each text. Null counts as empty. A caller that has the words may give them."""
         if self.word_by_word:
-            return self._memo.encode(Words.split(texts))
+            return self._memo.encode(words or Words.split(texts))
         ids = [
             np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
             for text in to_list(texts.fill_null(""))

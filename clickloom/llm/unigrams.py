@@ -7,8 +7,6 @@ spread, are joined to the table.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import repeat
 from typing import Self
 
 import numpy as np
@@ -17,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.runs import Words, to_list
+from clickloom.llm.runs import Words
 from clickloom.llm.tasks import Columns, chunk_slices, map_batches
 from clickloom.operators.joins import join_salted
 
@@ -57,11 +55,11 @@ class FrequentWords:
     def denominator(self) -> float:
         return self.n_tokens + SMOOTHING * (self.n_distinct + 1)
 
-    def score(self, texts: pa.Array) -> Columns:
+    def score(self, words: Words) -> Columns:
         """Each text's ``n_tokens``, its ``rare_words``, and the other tokens' part of the rest."""
-        words = Words.split(pc.ascii_lower(texts))
-        found = map(self._count_of.get, to_list(words.distinct), repeat(0))
-        counts, n_ends = np.fromiter(found, np.int64), self._count_of.get(_END, 0)
+        listed = np.append(self.table["count"].to_numpy(), 0)
+        counts = listed[words.places_in(self.table["word"])]
+        n_ends = listed[pc.index(self.table["word"], _END).as_py()]
         known_scores = np.where(counts > 0, self._log10_probability(counts), 0)
         rare = words.codes.where((counts == 0)[words.codes.values])
         return {
@@ -87,10 +85,6 @@ class FrequentWords:
     def _log10_probability(self, counts: np.ndarray | int) -> np.ndarray:
         return np.log10((counts + SMOOTHING) / self.denominator)
 
-    @cached_property
-    def _count_of(self) -> dict[str, int]:
-        return dict(zip(*map(to_list, self.table.columns)))
-
 
 def count_words(texts: DataFrame) -> DataFrame:
     """Each ``word`` of the column ``text`` with its ``count``."""
