@@ -9,6 +9,7 @@ import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from ipaddress import IPv6Address
 from math import prod
 
 # Takes a value's number and how many values there are, and gives the number of its pseudonym.
@@ -20,6 +21,10 @@ FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
 _MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+
+# The days of a month whose ordinal doesn't end in "th".
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 
 # The valid areas, groups and serials of US social security numbers.
 _SSN_PARTS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000))
@@ -30,6 +35,31 @@ _PHONE_PARTS = (range(200, 1000), range(200, 1000), range(10_000))
 # The parts of an IPv4 address that have one, two and three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
+# The IPv6 addresses that share their first group, which tells the kind of address and stays.
+_IPV6_SIBLINGS = 1 << 112
+
+# The letters of email addresses: ASCII, two blocks of accented Latin, Greek, Cyrillic, Vietnamese.
+# Scripts that are written without spaces are left out, as their words would run into the address.
+_LETTER_BLOCKS = [
+    "".join(filter(str.isalpha, map(chr, range(ord(first), ord(last) + 1))))
+    for first, last in ("Az", "Àÿ", "Āț", "Άώ", "Ѐџ", "Ạỹ")
+]
+
+
+def _small_letters(block: str) -> str:
+    """The small letters that have a capital of their own in the block."""
+    capitals = set(filter(str.isupper, block))
+    return "".join(it for it in block if it.upper() in capitals and it.upper().lower() == it)
+
+
+# Each digit and small letter, with all that can take its place.
+_ALPHABET_OF = {
+    symbol: alphabet
+    for alphabet in (string.digits, *map(_small_letters, _LETTER_BLOCKS))
+    for symbol in alphabet
+}
+_SYMBOL = re.compile(f"[{''.join(symbol + symbol.upper() for symbol in _ALPHABET_OF)}]")
+
 
 @dataclass(frozen=True)
 class Format:
@@ -56,21 +86,26 @@ def _permute_parts(parts: Sequence, choices: Sequence[Sequence], permute: Permut
 
 
 def _symbols(text: str) -> str:
-    return re.sub("[^0-9A-Za-z]", "", text).lower()
+    return "".join(map(str.lower, _SYMBOL.findall(text)))
+
+
+def _in_case_of(old: str, new: str) -> str:
+    """The new word in capitals or in small letters, if the old one has only those."""
+    if old.isupper():
+        return new.upper()
+    return new.lower() if old.islower() else new
 
 
 def _in_layout(layout: str, symbols: Sequence[str]) -> str:
     """Puts other letters and digits in the places of a text's own, in the case that those have."""
     rest = iter(symbols)
-    return re.sub(
-        "[0-9A-Za-z]", lambda old: next(rest).upper() if old[0].isupper() else next(rest), layout
-    )
+    return _SYMBOL.sub(lambda old: _in_case_of(old[0], next(rest)), layout)
 
 
 def _scramble(text: str, permute: Permute) -> str:
-    """Turns digits into digits and letters into letters, all as one value."""
+    """Turns digits into digits and letters into letters of their script, all as one value."""
     symbols = _symbols(text)
-    choices = [string.digits if symbol.isdigit() else string.ascii_lowercase for symbol in symbols]
+    choices = [_ALPHABET_OF[symbol] for symbol in symbols]
     return _in_layout(text, _permute_parts(symbols, choices, permute))
 
 
@@ -107,6 +142,17 @@ def _ipv4(match: re.Match, permute: Permute) -> str | None:
     return _numbers(match, [_OCTETS[len(octet)] for octet in match.groups()], permute)
 
 
+def _ipv6(match: re.Match, permute: Permute) -> str | None:
+    try:
+        address = IPv6Address(match[0])
+    except ValueError:
+        return None
+    first_group, rest = divmod(int(address), _IPV6_SIBLINGS)
+    other = IPv6Address(first_group * _IPV6_SIBLINGS + permute(rest, _IPV6_SIBLINGS))
+    is_padded = match[0].lower() == address.exploded
+    return _in_case_of(match[0], other.exploded if is_padded else other.compressed)
+
+
 def _international_phone(match: re.Match, permute: Permute) -> str | None:
     digits = _symbols(match[0])
     if not 8 <= len(digits) <= 15:
@@ -147,19 +193,27 @@ def _iban(match: re.Match, permute: Permute) -> str | None:
 
 def _date(match: re.Match, permute: Permute) -> str | None:
     month = match["month"]
-    names = _MONTHS if month in _MONTHS else [name[:3] for name in _MONTHS]
+    number = int(month) if month.isdigit() else _SHORT_MONTHS.index(month[:3].title()) + 1
     try:
-        number = int(month) if month.isdigit() else names.index(month) + 1
         day = date(int(match["year"]), number, int(match["day"]))
     except ValueError:
         return None
     days = range(FIRST_DATE.toordinal(), LAST_DATE.toordinal() + 1)
     ordinals = _permute_parts([day.toordinal()], [days], permute)
-    if ordinals is None:
-        return None
-    other = date.fromordinal(ordinals[0])
-    other_month = other.month if month.isdigit() else names[other.month - 1]
-    return _with_groups(match, {"year": other.year, "month": other_month, "day": other.day})
+    return ordinals and _in_notation(match, date.fromordinal(ordinals[0]))
+
+
+def _in_notation(match: re.Match, day: date) -> str:
+    """Writes a day the way that the matched date is written."""
+    values = {"year": day.year, "month": day.month, "day": day.day}
+    if (month := match["month"]).isalpha():
+        # "May" is short as well, and between hyphens all names are.
+        names = _MONTHS if month.title() in _MONTHS and "-" not in match[0] else _SHORT_MONTHS
+        values["month"] = _in_case_of(month, names[day.month - 1])
+    if ending := match.groupdict().get("ending"):
+        values["day"] = str(day.day)
+        values["ending"] = _in_case_of(ending, _ORDINAL_ENDINGS.get(day.day, "th"))
+    return _with_groups(match, values)
 
 
 def _format(kind: str, replace: Callable, pattern: str) -> Format:
@@ -171,15 +225,29 @@ def _number(kind: str, replace: Callable, pattern: str, end: str = r"(?!\w|\.\d)
     return _format(kind, replace, rf"(?<!\w)(?<!\d[.-]){pattern}{end}")
 
 
+def _date_format(pattern: str, end: str = r"(?!\w|\.\d)") -> Format:
+    """Unlike other numbers, a date may follow a digit and a hyphen, as at the end of a period.
+
+    One with hyphens of its own must then follow a whole date, or it is part of some longer number.
+    """
+    after_date = r"(?<=\d{4}-\d\d-\d\d-|\d\d-\d\d-\d{4}-)"
+    within_number = r"(?<=\d-)\d+-\d"
+    return _format("date", _date, rf"\b(?<!\d\.)(?:{after_date}|(?!{within_number})){pattern}{end}")
+
+
+_LETTERS = "".join(_LETTER_BLOCKS)
 _YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
-_MONTH_NAME = f"(?P<month>{'|'.join(_MONTHS + [name[:3] for name in _MONTHS])})"
+_MONTH_NAME = f"(?P<month>(?i:{'|'.join([*_MONTHS, 'Sept', *_SHORT_MONTHS])}))"
+_SHORT_MONTH_NAME = f"(?P<month>(?i:{'|'.join(_SHORT_MONTHS)}))"
+_DAY_OR_ORDINAL = f"{_DAY}(?P<ending>(?i:st|nd|rd|th))?"
 
 # Where two formats match the same characters, the earlier one counts.
 FORMATS = (
     _format(
         "email",
         _value,
-        r"(?<![\w.%+-])(?P<value>[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8})[A-Za-z]{2,24}\b",
+        rf"(?<![\w{_LETTERS}.%+-])(?P<value>[\w{_LETTERS}.%+-]{{1,64}}+@"
+        rf"(?:[\d{_LETTERS}-]{{1,63}}+\.){{1,8}})[{_LETTERS}]{{2,24}}(?!\w)",
     ),
     _format("credential", _value, r"\b(?:AKIA|ASIA)(?P<value>[A-Z0-9]{16})\b"),
     _format(
@@ -192,12 +260,16 @@ FORMATS = (
     _number("card", _card, r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}"),
     _number("card", _card, r"[2-6]\d{3}(?:\d{9,15}|([ -])\d{6}\1\d{4,5})"),
     _number("ssn", _ssn, r"(\d{3})-(\d\d)-(\d{4})"),
+    _number("ipv6", _ipv6, r"(?i:(?:[23][\da-f]{3}|fe80)(?:::?[\da-f]{1,4}\b){2,7})"),
     _number("ipv4", _ipv4, r"(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})"),
-    _number("date", _date, rf"{_YEAR}(?P<mark>[-/]){_MONTH}(?P=mark){_DAY}", end=r"(?:\b|(?=T\d))"),
-    _number("date", _date, rf"{_MONTH}/{_DAY}/{_YEAR}"),
-    _number("date", _date, rf"{_DAY}(?P<mark>[-./]){_MONTH}(?P=mark){_YEAR}"),
-    _number("date", _date, rf"{_MONTH_NAME}\.? {_DAY},? {_YEAR}"),
-    _number("date", _date, rf"{_DAY} {_MONTH_NAME},? {_YEAR}"),
+    _date_format(rf"{_YEAR}(?P<mark>[-/]){_MONTH}(?P=mark){_DAY}", end=r"(?:\b|(?=T\d))"),
+    _date_format(rf"{_YEAR}\.(?P<month>\d\d)\.(?P<day>\d\d)"),
+    _date_format(rf"{_MONTH}/{_DAY}/{_YEAR}"),
+    _date_format(rf"{_DAY}(?P<mark>[-./]){_MONTH}(?P=mark){_YEAR}"),
+    _date_format(rf"{_MONTH}-{_DAY}-{_YEAR}"),
+    _date_format(rf"{_DAY}-{_SHORT_MONTH_NAME}-{_YEAR}"),
+    _date_format(rf"{_MONTH_NAME}\.? {_DAY_OR_ORDINAL},? {_YEAR}"),
+    _date_format(rf"{_DAY_OR_ORDINAL} (?:(?i:of) )?{_MONTH_NAME}[.,]? {_YEAR}"),
     _number(
         "phone",
         _north_american_phone,
