@@ -63,10 +63,14 @@ _SYMBOL = re.compile(f"[{''.join(symbol + symbol.upper() for symbol in _ALPHABET
 
 @dataclass(frozen=True)
 class Format:
-    """``replace`` gives the pseudonym of what the pattern matched, or None if that isn't valid."""
+    """``replace`` gives the pseudonym of what the pattern matched, or None if that isn't valid.
+
+    ``hint`` is a looser pattern that Arrow can run. A text without it has no value of the format.
+    """
 
     kind: str
     pattern: re.Pattern
+    hint: str
     replace: Callable[[re.Match, Permute], str | None]
 
 
@@ -216,13 +220,14 @@ def _in_notation(match: re.Match, day: date) -> str:
     return _with_groups(match, values)
 
 
-def _format(kind: str, replace: Callable, pattern: str) -> Format:
-    return Format(kind, re.compile(pattern, re.ASCII), replace)
+def _format(kind: str, replace: Callable, pattern: str, hint: str) -> Format:
+    """Arrow's patterns can't refer back, so in the hint a repeated separator may be anything."""
+    return Format(kind, re.compile(pattern, re.ASCII), hint.replace(_SAME_MARK, ".?"), replace)
 
 
 def _number(kind: str, replace: Callable, pattern: str, end: str = r"(?!\w|\.\d)") -> Format:
     """A format that only counts where it isn't part of a longer word or number."""
-    return _format(kind, replace, rf"(?<!\w)(?<!\d[.-]){pattern}{end}")
+    return _format(kind, replace, rf"(?<!\w)(?<!\d[.-]){pattern}{end}", hint=pattern)
 
 
 def _date_format(pattern: str, end: str = r"(?!\w|\.\d)") -> Format:
@@ -232,10 +237,13 @@ def _date_format(pattern: str, end: str = r"(?!\w|\.\d)") -> Format:
     """
     after_date = r"(?<=\d{4}-\d\d-\d\d-|\d\d-\d\d-\d{4}-)"
     within_number = r"(?<=\d-)\d+-\d"
-    return _format("date", _date, rf"\b(?<!\d\.)(?:{after_date}|(?!{within_number})){pattern}{end}")
+    start = rf"\b(?<!\d\.)(?:{after_date}|(?!{within_number}))"
+    return _format("date", _date, f"{start}{pattern}{end}", hint=pattern)
 
 
+_SAME_MARK = "(?P=mark)"
 _LETTERS = "".join(_LETTER_BLOCKS)
+_SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']? ?[=:]"
 _YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _MONTH_NAME = f"(?P<month>(?i:{'|'.join([*_MONTHS, 'Sept', *_SHORT_MONTHS])}))"
 _SHORT_MONTH_NAME = f"(?P<month>(?i:{'|'.join(_SHORT_MONTHS)}))"
@@ -248,17 +256,18 @@ FORMATS = (
         _value,
         rf"(?<![\w{_LETTERS}.%+-])(?P<value>[\w{_LETTERS}.%+-]{{1,64}}+@"
         rf"(?:[\d{_LETTERS}-]{{1,63}}+\.){{1,8}})[{_LETTERS}]{{2,24}}(?!\w)",
+        hint="@",
     ),
-    _format("credential", _value, r"\b(?:AKIA|ASIA)(?P<value>[A-Z0-9]{16})\b"),
+    _format("credential", _value, r"\b(?:AKIA|ASIA)(?P<value>[A-Z0-9]{16})\b", hint="AKIA|ASIA"),
     _format(
         "credential",
         _value,
-        r"(?i:password|passwd|secret|token|api[_-]?key)[\"']? ?[=:] ?[\"']?"
-        r"(?P<value>(?=[^\s\"']{0,255}\d)[^\s\"']{8,256})",
+        _SECRET_NAME + r" ?[\"']?(?P<value>(?=[^\s\"']{0,255}\d)[^\s\"']{8,256})",
+        hint=_SECRET_NAME,
     ),
     _number("iban", _iban, r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"),
-    _number("card", _card, r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}"),
-    _number("card", _card, r"[2-6]\d{3}(?:\d{9,15}|([ -])\d{6}\1\d{4,5})"),
+    _number("card", _card, r"\d{4}(?P<mark>[ -]?)\d{4}(?P=mark)\d{4}(?P=mark)\d{4}"),
+    _number("card", _card, r"[2-6]\d{3}(?:\d{9,15}|(?P<mark>[ -])\d{6}(?P=mark)\d{4,5})"),
     _number("ssn", _ssn, r"(\d{3})-(\d\d)-(\d{4})"),
     _number("ipv6", _ipv6, r"(?i:(?:[23][\da-f]{3}|fe80)(?:::?[\da-f]{1,4}\b){2,7})"),
     _number("ipv4", _ipv4, r"(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})"),

@@ -50,13 +50,26 @@ def pseudonymize(
 
     def compute(texts: pa.Array) -> Columns:
         results, spans = to_list(texts), [[]] * len(texts)
-        for row in np.flatnonzero(pc.match_substring_regex(texts, HINT_PATTERN).fill_null(False)):
-            results[row], spans[row] = pseudonymize_text(results[row], key, formats)
+        for row, possible in possible_formats(texts, formats).items():
+            results[row], spans[row] = pseudonymize_text(results[row], key, possible)
         return {"pseudonymized": results, "n_replaced": list(map(len, spans)), "replaced": spans}
 
     return with_computed(docs, valid_text(text_column), compute, _RESULT)
 
 
+def possible_formats(texts: pa.Array, formats: Sequence[Format]) -> dict[int, list[Format]]:
+    """For each row that may have personal data, the formats that it may have, in their order.
+
+    Arrow's automata rule out most formats, at a small part of the cost of searching for them.
+    """
+    rows = np.flatnonzero(pc.match_substring_regex(texts, HINT_PATTERN).fill_null(False))
+    suspects, by_row = texts.take(rows), {}
+    for entry in formats:
+        for row in rows[np.flatnonzero(pc.match_substring_regex(suspects, entry.hint))].tolist():
+            by_row.setdefault(row, []).append(entry)
+    return by_row
+
+
 def pseudonymize_text(
     text: str, key: bytes, formats: Sequence[Format] = FORMATS
 ) -> tuple[str, list[tuple[str, int, int]]]:
