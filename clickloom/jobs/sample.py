@@ -32,5 +32,5 @@ def sample_lines(lines: DataFrame, n_lines: int, path: str, seed: int = SPLIT_SE
     cutoff = (n_lines + 10 * math.sqrt(n_lines) + 100) / max(lines.count(), 1)
     lots = lines.withColumn("_lot", F.rand(seed)).where(F.col("_lot") < cutoff)
     drawn = pin(lots.orderBy("_lot").limit(n_lines).drop("_lot"))
-    drawn.select("raw_line").write.mode("overwrite").text(folder)
+    drawn.select("raw_line").write.text(folder)
     return drawn

@@ -69,9 +69,11 @@ def is_pipeline(spark: SparkSession, path: str) -> bool:
 def export_pipeline(model: Scorecard, path: str) -> None:
     """Saves a scorecard in Spark's format, in place of an earlier pipeline. No margin changes."""
     spark = model.weights.sparkSession
-    n_entries = storage.count_matches(spark, f"{storage.escape_glob(path)}/*")
-    if (n_entries or storage.is_file(spark, path)) and not is_pipeline(spark, path):
-        raise InputError(f"will not replace {path}: it is not a saved pipeline")
+    folder = storage.escape_glob(path)
+    own_parts = f"{folder}/{{metadata,stages}}"
+    n_own = storage.count_matches(spark, own_parts) if is_pipeline(spark, path) else 0
+    if storage.is_file(spark, path) or storage.count_matches(spark, f"{folder}/*") > n_own:
+        raise InputError(f"will not replace {path}: it holds something other than a saved pipeline")
 
     baseline, gains = _relative_weights(model)
     texts = {column: column for column in FEATURE_COLUMNS} | {"bidfloor": _PRICE_SQL}

@@ -162,3 +162,9 @@ def test_an_exported_model_needs_only_spark_and_replaces_only_a_pipeline(
     np.testing.assert_allclose(by_row_id(scored, "margin", "prediction"), expected, atol=1e-9)
     with pytest.raises(InputError, match="will not replace"):
         export_pipeline(model, str(tmp_path))
+
+    notes = tmp_path / "pipeline" / "notes.txt"
+    notes.write_text("kept beside the model")
+    with pytest.raises(InputError, match="will not replace"):
+        export_pipeline(model, path)
+    assert notes.exists()
