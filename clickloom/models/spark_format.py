@@ -89,7 +89,8 @@ def export_pipeline(model: Scorecard, path: str) -> None:
     java_model = spark._jvm.org.apache.spark.ml.classification.LogisticRegressionModel
     classifier = LogisticRegressionModel(java_model("click_model", coefficients, baseline))
     stages = [namer, vectorizer, classifier.setThreshold(model.threshold)]
-    PipelineModel(stages).write().overwrite().save(path)
+    with storage.replacing(spark, path) as target:
+        PipelineModel(stages).save(target)
 
 
 def _relative_weights(model: Scorecard) -> tuple[float, dict[str, float]]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from clickloom.functions.text import quoted
-from clickloom.sources.storage import escape_glob, require_replaceable
+from clickloom.sources.storage import escape_glob, replacing, require_replaceable
 
 _DIALECT = {
     "header": True,
@@ -28,7 +28,8 @@ _DIALECT = {
 def write_csv(rows: DataFrame, path: str) -> None:
     """Writes one CSV part with a header per partition, in place of an earlier output."""
     require_replaceable(rows.sparkSession, path, "csv")
-    nested_as_json(rows).write.options(**_DIALECT).csv(path, mode="overwrite")
+    with replacing(rows.sparkSession, path) as target:
+        nested_as_json(rows).write.options(**_DIALECT).csv(target)
 
 
 def nested_as_json(rows: DataFrame) -> DataFrame:

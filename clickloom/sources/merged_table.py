@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.sources.storage import escape_glob, glob
+from clickloom.sources.storage import escape_glob, glob, set_aside
 from clickloom.sources.tables import small_table
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -77,8 +77,8 @@ class MergedTable:
     def _write(self, rows: DataFrame, versions: list[_Version], kind: str, batch: str) -> None:
         number = versions[-1].number + 1 if versions else 0
         folder = posixpath.join(self._path, f"{number:08d}_{kind}_{batch}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder, mode="overwrite")
+        set_aside(self._spark, folder)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def _versions(self) -> list[_Version]:
         versions = []

@@ -4,12 +4,18 @@ import posixpath
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Self
 
 from pyspark.sql import SparkSession
 
 from clickloom.errors import InputError
 
+# The folder beside an output that keeps its earlier versions. Spark's readers pass over it.
+SUPERSEDED = ".superseded"
+
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -122,14 +128,45 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
-    if not file_system.rename(draft, location):
-        raise OSError(f"could not publish {path}")
+    _rename(file_system, draft, location)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Gives a free path to write to, and makes what was written the content of ``path``.
+
+    An earlier output stays readable until the new one is complete, and is then kept by
+    :func:`set_aside`. A write that fails leaves it where it was.
+    """
+    file_system, location = _resolve(spark, qualified(spark, path))
+    if not file_system.exists(location):
+        yield path
+        return
+    draft = _beside(spark, location, f".draft-{uuid.uuid4().hex}")
+    try:
+        yield draft.toString()
+    except BaseException:
+        file_system.delete(draft, True)
+        raise
+    set_aside(spark, path)
+    _rename(file_system, draft, location)
+    spark.catalog.refreshByPath(path)
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Frees a path. What it holds is kept under :data:`SUPERSEDED`, with its name and the time."""
+    file_system, location = _resolve(spark, qualified(spark, path))
+    if file_system.exists(location):
+        archive = _beside(spark, location, SUPERSEDED)
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        file_system.mkdirs(archive)
+        _rename(file_system, location, archive.suffix(f"/{location.getName()}.{version}"))
 
 
 def require_replaceable(spark: SparkSession, path: str, file_format: str) -> None:
     """Refuses an output path that holds anything but an earlier Spark write in this format.
 
-    Spark's overwrite mode would otherwise clear whatever folder a mistyped argument names.
+    A mistyped argument would otherwise displace whatever folder it names.
     """
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
@@ -140,6 +177,15 @@ def require_replaceable(spark: SparkSession, path: str, file_format: str) -> Non
         raise InputError(f"will not replace {path}: it is not the output of an earlier run")
 
 
+def _beside(spark: SparkSession, location, name: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), name)
+
+
+def _rename(file_system, source, target) -> None:
+    if not file_system.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

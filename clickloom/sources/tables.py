@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickloom.sources.storage import escape_glob, exists, is_file, require_replaceable
+from clickloom.sources.storage import escape_glob, exists, is_file, replacing, require_replaceable
 from clickloom.vocabulary import TagVocabulary
 
 # A backlog is worked off in micro-batches of this much input. It is the same on every cluster, so
@@ -69,5 +69,6 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Writes rows as Parquet in place of an earlier output, and returns the stored table."""
     spark = rows.sparkSession
     require_replaceable(spark, path, "parquet")
-    rows.write.parquet(path, mode="overwrite")
+    with replacing(spark, path) as target:
+        rows.write.parquet(target)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clickloom.sources.storage import replacing
 from clickloom.sources.tables import read_if_written
 
 
@@ -51,7 +52,8 @@ class BatchFolders:
         self._schema = schema
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self._path}/batch={batch_id}", mode="overwrite")
+        with replacing(self._spark, f"{self._path}/batch={batch_id}") as target:
+            rows.write.parquet(target)
 
     def read(self) -> DataFrame:
         return read_if_written(self._spark, self._path, self._schema).drop("batch")

@@ -18,7 +18,7 @@ from clickloom.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR
 from clickloom.operators.frequencies import not_null
 from clickloom.operators.joins import join_measured, join_salted
 from clickloom.operators.pinning import pin_measured, scratch_tables
-from clickloom.sources.storage import escape_glob, exists
+from clickloom.sources.storage import escape_glob, exists, set_aside
 from clickloom.sources.tables import small_table
 from clickloom.streaming.base import BatchFolders, StreamJob
 
@@ -78,19 +78,23 @@ class ScoreMatching(StreamJob):
                 pairs = pairs.union(self._pairs(old_scores, impressions))
                 pairs = pairs.union(self._pairs(scores, old_impressions))
             self._matches.append(batch_id, pairs)
-            self._append_to_log(new)
+            self._append_to_log(new, batch_id)
 
-    def _append_to_log(self, new: DataFrame) -> None:
-        """Writes one file per hour, or more for a large one. A replay replaces its own folders."""
+    def _append_to_log(self, new: DataFrame, batch_id: int) -> None:
+        """Writes one file per hour, or more for a large one.
+
+        A replay first sets aside what the stopped attempt wrote, committed or not.
+        """
+        own_folders = (f"hour={hour}/batch={batch_id}" for hour in _hours(new))
+        for folder in ("_temporary", *own_folders):
+            set_aside(self.spark, f"{self._log}/{folder}")
         by_hour = new.hint("rebalance", "hour").sortWithinPartitions("hour", "batch", "is_score")
-        writer = by_hour.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
-        writer.partitionBy("hour", "batch").parquet(self._log)
+        by_hour.write.partitionBy("hour", "batch").parquet(self._log, mode="append")
 
     def _earlier_partners(self, new: DataFrame, batch_id: int, is_score: bool) -> DataFrame:
         """The logged scores or impressions that share a key and can be in time for the new rows."""
         reach, ahead = math.ceil(self._max_delay / SECONDS_PER_HOUR), 1 if is_score else -1
-        own_hours = (row.hour for row in new.select("hour").distinct().collect())
-        hours = {hour + ahead * offset for hour in own_hours for offset in range(reach + 1)}
+        hours = {hour + ahead * offset for hour in _hours(new) for offset in range(reach + 1)}
         folders = [f"{self._log}/hour={hour}" for hour in sorted(hours)]
         logged = [escape_glob(folder) for folder in folders if exists(self.spark, folder)]
         if not logged:
@@ -115,3 +119,7 @@ class ScoreMatching(StreamJob):
             "os",
             floor_divide(delay, MICROS_PER_SECOND).alias("delay_seconds"),
         )
+
+
+def _hours(rows: DataFrame) -> list[int]:
+    return [row.hour for row in not_null(rows, "hour").select("hour").distinct().collect()]

@@ -13,7 +13,7 @@ from clickloom.errors import InputError
 from clickloom.operators.pinning import store, temporarily_stored
 from clickloom.sources.csv_folder import read_csv, write_csv
 from clickloom.sources.merged_table import MergedTable
-from clickloom.sources.storage import exists, shared_folder, work_folder
+from clickloom.sources.storage import SUPERSEDED, exists, shared_folder, work_folder
 from clickloom.sources.tables import replace_table
 from tests.compare import assert_same_rows
 
@@ -61,6 +61,35 @@ def test_foreign_files_are_never_replaced(spark, tmp_path, write):
     assert precious.read_text() == "{}"
 
 
+@pytest.mark.parametrize("write", [write_csv, replace_table])
+def test_a_replaced_output_is_kept(spark, tmp_path, write):
+    def content(folder) -> dict[str, bytes]:
+        return {file.name: file.read_bytes() for file in folder.glob("part-*")}
+
+    output = tmp_path / "output"
+    write(spark.range(3), str(output))
+    earlier = content(output)
+    write(spark.range(5), str(output))
+    (kept,) = (tmp_path / SUPERSEDED).iterdir()
+    assert kept.name.startswith("output.") and content(kept) == earlier
+    assert content(output) and content(output).keys().isdisjoint(earlier)
+
+
+def test_a_failed_write_leaves_the_earlier_output(spark, tmp_path):
+    output = str(tmp_path / "output")
+    replace_table(spark.range(3), output)
+    with pytest.raises(Exception, match="on purpose"):
+        replace_table(spark.range(3).selectExpr("bigint(raise_error('on purpose')) AS id"), output)
+    assert_same_rows(spark.read.parquet(output), spark.range(3))
+    assert not (tmp_path / SUPERSEDED).exists()
+
+
+def test_a_table_can_be_replaced_by_rows_read_from_it(spark, tmp_path):
+    output = str(tmp_path / "output")
+    earlier = replace_table(spark.range(3), output)
+    assert_same_rows(replace_table(earlier.selectExpr("id + 3 AS id"), output), spark.range(3, 6))
+
+
 def totals_table(spark, path, max_changes: int) -> MergedTable:
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))

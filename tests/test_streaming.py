@@ -1,6 +1,7 @@
 """The streaming jobs, fed out of order, with restarts and replayed batches."""
 
 import os
+import shutil
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -138,6 +139,10 @@ def test_matching_whichever_side_comes_first(spark, odd_dir, tmp_path):
     deliver(("score_log", 0), ("impressions", 1))
     deliver(("score_log", 1))
     forget_last_commit(job)
+    # A stop can also leave the files of finished tasks, which the next write must not adopt.
+    log = Path(job.path("arrivals"))
+    for folder in list(log.glob("hour=*/batch=1")):
+        shutil.copytree(folder, log / "_temporary/0/task_0_0000_m_000000" / folder.relative_to(log))
     result = deliver(("impressions", 0))
     assert_matches_sql(result, streams.STREAM_PREDICTION_JOIN_BACK_SQL, odd_dir)
 
