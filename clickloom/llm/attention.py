@@ -131,16 +131,17 @@ class _Pass:
 
         self.embedded = layers.tokens.take(windows.inputs, axis=0)
         self.embedded += layers.positions
-        self.queries = _times(self.embedded, layers.match)
-        self.attention = _exponentials(self.queries @ self.embedded.mT)
+        self.queries = self.embedded @ layers.match
+        self.keys = _transposed(self.embedded)
+        self.attention = _exponentials(self.queries @ self.keys)
         self.attention *= np.tri(context, dtype=self.attention.dtype)
         self.attention /= _row_totals(self.attention)
         self.attended = self.attention @ self.embedded
 
         # Only scored places matter from here on.
         self.scored = np.flatnonzero(windows.scored)
-        self.mixed = _flat(self.embedded + _times(self.attended, layers.value)).take(self.scored, 0)
-        self.active = np.maximum(self.mixed @ layers.expand.T, 0)
+        self.mixed = _flat(self.embedded + self.attended @ layers.value).take(self.scored, 0)
+        self.active = np.maximum(self.mixed @ _transposed(layers.expand), 0)
 
         # The last row is zero, for the tree's unused places. The last column is one, for its bias.
         self.hidden = np.zeros((len(self.scored) + 1, self.mixed.shape[1]), self.mixed.dtype)
@@ -166,17 +167,17 @@ class _Pass:
             yield starts[-1] + (nodes[:, None] * ARITY + np.arange(ARITY)).ravel(), _flat(d_weights)
         d_hidden[:, -1] = 0
 
-        d_active = d_hidden @ layers.contract.T
+        d_active = d_hidden @ _transposed(layers.contract)
         d_active *= self.active > 0
         d_mixed = np.zeros_like(self.embedded)
         _add_rows(_flat(d_mixed), self.scored, d_hidden + d_active @ layers.expand)
 
-        d_attended = _times(d_mixed, layers.value.T)
-        d_scores = d_attended @ self.embedded.mT
+        d_attended = d_mixed @ _transposed(layers.value)
+        d_scores = d_attended @ self.keys
         d_scores -= _row_totals(d_scores * self.attention)
         d_scores *= self.attention
         d_queries = d_scores @ self.embedded
-        d_embedded = d_mixed + _times(d_queries, layers.match.T)
+        d_embedded = d_mixed + d_queries @ _transposed(layers.match)
         d_embedded += self.attention.mT @ d_attended
         d_embedded += d_scores.mT @ self.queries
 
@@ -198,7 +199,7 @@ class _Pass:
         by_node = self.layers.branches.reshape(-1, ARITY, self.hidden.shape[1])
         for level in self.model.tree.levels(self.windows.targets[self.windows.scored]):
             hidden, weights = self.hidden.take(level.stacked, axis=0), by_node.take(level.nodes, 0)
-            yield level, hidden, weights, _exponentials(hidden @ weights.mT)
+            yield level, hidden, weights, _exponentials(hidden @ _transposed(weights))
 
 
 def _layer_starts(architecture: Architecture, tree: CodeTree) -> list[int]:
@@ -210,14 +211,14 @@ def _flat(stacks: np.ndarray) -> np.ndarray:
     return stacks.reshape(-1, stacks.shape[-1])
 
 
-def _times(stacks: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """Every stack times one square matrix, as a single product."""
-    return (_flat(stacks) @ matrix).reshape(stacks.shape)
+def _transposed(stacks: np.ndarray) -> np.ndarray:
+    """A copy, since small products take twice as long with a transposed view on the right."""
+    return np.ascontiguousarray(stacks.mT)
 
 
 def _row_totals(stacks: np.ndarray) -> np.ndarray:
     """Each row's sum in all its places. For short rows, a product is faster than ``sum``."""
-    return _times(stacks, np.ones((stacks.shape[-1],) * 2, stacks.dtype))
+    return stacks @ np.ones((stacks.shape[-1],) * 2, stacks.dtype)
 
 
 def _exponentials(scores: np.ndarray) -> np.ndarray:
