@@ -2,15 +2,18 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom.functions.numbers import binarize
 from clickloom.operators.categories import INTERCEPT, category_sums
 from clickloom.operators.cleaning import FEATURE_COLUMNS
 from clickloom.operators.indexing import CategoryIndex
-from clickloom.operators.pinning import observe
+from clickloom.operators.pinning import observe, stored_in_parts
 from clickloom.vocabulary import TagVocabulary
 
 # Each step of an iterative fit is a Spark job. Tasks smaller than this cost more than they save.
@@ -66,10 +69,22 @@ class TrainingSet:
         worthwhile = min(self.n_rows // _MIN_ROWS_PER_TASK + 1, cores)
         return max(worthwhile, self._fewest_tasks)
 
+    @contextmanager
+    def stored_in_tasks(
+        self, encoded: DataFrame, read_as: StructType | None = None
+    ) -> Iterator[DataFrame]:
+        """Keeps an encoded form of the rows for the block, so that tasks need no shuffle of it."""
+        rows_per_file = MAX_ROWS_PER_TASK // 2
+        with stored_in_parts(encoded, self._fewest_tasks, rows_per_file, read_as) as stored:
+            yield self.in_tasks(stored)
+
     def in_tasks(self, encoded: DataFrame) -> DataFrame:
-        """A stored form of the rows, in :attr:`n_tasks` partitions or fewer of bounded size."""
-        is_coarse = encoded.rdd.getNumPartitions() < self._fewest_tasks
-        return encoded.repartition(self.n_tasks) if is_coarse else encoded.coalesce(self.n_tasks)
+        """A stored form of the rows, in about :attr:`n_tasks` partitions of bounded size."""
+        n_parts = encoded.rdd.getNumPartitions()
+        if n_parts < self._fewest_tasks:
+            return encoded.repartition(self.n_tasks)
+        # Merging only some of the partitions would double the time of the longest task.
+        return encoded.coalesce(self.n_tasks) if n_parts >= 2 * self.n_tasks else encoded
 
     @property
     def _fewest_tasks(self) -> int:

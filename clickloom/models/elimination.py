@@ -39,7 +39,7 @@ _LOSS_PLACE = -1
 
 
 @dataclass(frozen=True)
-class _Objective:
+class Objective:
     """The mean weighted loss, and penalties on the scale of each indicator's deviation."""
 
     total_weight: float
@@ -56,7 +56,7 @@ class _Objective:
 class _Groups:
     """One batch of stored groups under given shared weights, with the best local weights."""
 
-    def __init__(self, batch: pa.RecordBatch, shared: np.ndarray, objective: _Objective):
+    def __init__(self, batch: pa.RecordBatch, shared: np.ndarray, objective: Objective):
         rows = batch["rows"].flatten()
         self._group = batch["rows"].value_parent_indices().to_numpy()
         self._label = rows.field("label").to_numpy()
@@ -124,8 +124,7 @@ class EliminationDesign:
             raise InputError(f"the features besides {self._wide} have too many values to fit")
 
         is_wide = (F.col("feature") == self._wide) & F.isnotnull("category")
-        frequent = index.table.where(is_wide & (F.col("n_rows") > MAX_GROUP_ROWS))
-        n_frequent = min(room, frequent.count())
+        n_frequent = self._n_shared(index.table.where(is_wide), room)
         self._local = range(n_frequent, index.n_values(self._wide))
         sizes[self._wide] -= len(self._local)
         self._starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
@@ -168,16 +167,23 @@ class EliminationDesign:
         return local.union(encoded.where(F.isnull("value_index")).withColumn("row", F.array("row")))
 
     def fit(
-        self, groups: DataFrame, l2: float, l1: float, tolerance: float, max_iterations: int
+        self,
+        groups: DataFrame,
+        l2: float,
+        l1: float,
+        tolerance: float,
+        max_iterations: int,
+        start: np.ndarray | None = None,
     ) -> tuple[DataFrame, Minimum]:
         """The dictionaries with a ``weight``, from the stored :meth:`groups`, and how it went.
 
-        As in ``pyspark.ml``, the search is over centred and standardised indicators.
+        As in ``pyspark.ml``, the search is over centred and standardised indicators. It can
+        ``start`` at the point where an earlier search ended.
         """
         n_rows, n_clicks = self._training.n_rows, self._training.n_clicks
         total = _weight_of(n_rows, n_clicks)
         squares = CLICK_WEIGHT**2 * n_clicks + NO_CLICK_WEIGHT**2 * (n_rows - n_clicks)
-        objective = _Objective(total, squares, l2, l1)
+        objective = Objective(total, squares, l2, l1)
 
         own = self._own_weights()
         deviation = objective.deviation(own)
@@ -192,15 +198,30 @@ class EliminationDesign:
             return shared
 
         def smooth(point: np.ndarray) -> tuple[float, np.ndarray]:
-            loss, gradient = _loss_and_gradient(groups, unscaled(point), objective)
+            loss, gradient = self._evaluate(groups, unscaled(point), objective)
             centred = gradient - mean * gradient[-1]
             return loss + ridge @ point**2 / 2, centred * scale + ridge * point
 
-        start = np.zeros(self._size)
-        start[-1] = np.log(CLICK_WEIGHT * n_clicks / (NO_CLICK_WEIGHT * (n_rows - n_clicks)))
+        if start is None:
+            start = np.zeros(self._size)
+            start[-1] = np.log(CLICK_WEIGHT * n_clicks / (NO_CLICK_WEIGHT * (n_rows - n_clicks)))
         minimum = minimize(smooth, start, lasso, tolerance, max_iterations)
         return self._weight_table(groups, unscaled(minimum.point), objective), minimum
 
+    def _n_shared(self, values: DataFrame, room: int) -> int:
+        """How many of the widest feature's values should have a shared weight."""
+        return min(room, values.where(F.col("n_rows") > MAX_GROUP_ROWS).count())
+
+    def _evaluate(
+        self, groups: DataFrame, shared: np.ndarray, objective: Objective
+    ) -> tuple[float, np.ndarray]:
+        def add_batch(batch: pa.RecordBatch, weights: np.ndarray, gradient: np.ndarray) -> float:
+            solved = _Groups(batch, weights, objective)
+            solved.add_gradient(gradient)
+            return solved.loss()
+
+        return loss_and_gradient(groups, shared, add_batch)
+
     def _own_weights(self) -> np.ndarray:
         """For each shared place, the weight of the rows that have it."""
         counted = self._terms.where("place IS NOT NULL AND factor > 0")
@@ -208,36 +229,40 @@ class EliminationDesign:
         return np.bincount(places, _weight_of(*counts), self._size)
 
     def _weight_table(
-        self, groups: DataFrame, shared: np.ndarray, objective: _Objective
+        self, groups: DataFrame, shared: np.ndarray, objective: Objective
     ) -> DataFrame:
         def solve(batches: Iterable[pa.RecordBatch], weights: np.ndarray) -> Iterator[dict]:
             for batch in batches:
                 local = _Groups(batch, weights, objective).local
                 yield {"value_index": batch["value_index"], "weight": local}
 
-        with_flags_off = np.append(shared[:-1], shared[-1] + shared[self._gains].sum() / 2)
-        by_place = pa.table({"place": np.arange(self._size), "shared": with_flags_off})
-        others = self._terms.join(groups.sparkSession.createDataFrame(by_place), "place")
-        others = others.withColumn("weight", F.expr("factor * shared + 0"))
-        columns, schema = [*self._index.table.columns, "weight"], "value_index int, weight double"
+        others, schema = self._shared_table(shared), "value_index int, weight double"
         with _mapped_groups(groups.dropna(), shared, solve, schema) as local:
             own = self._terms.where(F.isnull("place")).join(local, "value_index")
-            return pin(own.select(columns).union(others.select(columns)))
+            return pin(own.select(others.columns).union(others))
+
+    def _shared_table(self, shared: np.ndarray) -> DataFrame:
+        with_flags_off = np.append(shared[:-1], shared[-1] + shared[self._gains].sum() / 2)
+        by_place = pa.table({"place": np.arange(self._size), "shared": with_flags_off})
+        terms = self._terms.join(self._terms.sparkSession.createDataFrame(by_place), "place")
+        return terms.selectExpr(*self._index.table.columns, "factor * shared + 0 AS weight")
 
 
 def _weight_of(n_rows, n_clicks):
     return CLICK_WEIGHT * n_clicks + NO_CLICK_WEIGHT * (n_rows - n_clicks)
 
 
-def _loss_and_gradient(
-    groups: DataFrame, shared: np.ndarray, objective: _Objective
+def loss_and_gradient(
+    groups: DataFrame,
+    shared: np.ndarray,
+    add_batch: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], float],
 ) -> tuple[float, np.ndarray]:
+    """One pass. Given the weights, ``add_batch`` adds to a gradient and returns a batch's loss."""
+
     def add_up(batches: Iterable[pa.RecordBatch], weights: np.ndarray) -> Iterator[dict]:
         loss, gradient = 0.0, np.zeros(len(weights))
         for batch in batches:
-            solved = _Groups(batch, weights, objective)
-            loss += solved.loss()
-            solved.add_gradient(gradient)
+            loss += add_batch(batch, weights, gradient)
         places = np.flatnonzero(gradient)
         yield {"place": np.append(places, _LOSS_PLACE), "part": np.append(gradient[places], loss)}
 

@@ -24,10 +24,11 @@ from clickloom.functions.fields import class_weight
 from clickloom.functions.vectors import stored_indicators, vector_schema
 from clickloom.models.base import TrainingSet
 from clickloom.models.elimination import EliminationDesign
+from clickloom.models.packed import PackedDesign
 from clickloom.models.scorecard import Scorecard
 from clickloom.operators.categories import FLAG_OFF, FLAG_ON, INTERCEPT
 from clickloom.operators.indexing import CategoryIndex
-from clickloom.operators.pinning import pin, temporarily_stored
+from clickloom.operators.pinning import pin
 from clickloom.operators.vectors import OneHotEncoding, VectorLayout
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,9 @@ log = logging.getLogger(__name__)
 # At this limit a copy takes 32 MB. Of a larger model, most weights are kept out of the vector.
 MAX_COEFFICIENTS = 4_000_000
 
+# pyspark.ml also caches the vectors, anew for each penalty. At this limit they take about 1 GB.
+MAX_CACHED_ROWS = 5_000_000
+
 # The tasks' gradients are added up in a tree, in which one task takes about this many.
 _GRADIENTS_PER_MERGE = 32
 
@@ -77,7 +81,9 @@ def fit_penalties(
 
     design = _SparseDesign(training.index)
     if design.size > MAX_COEFFICIENTS:
-        fits = list(_fit_by_elimination(training, penalties, l1_share, max_iterations))
+        fits = _fit_in_passes(EliminationDesign, training, penalties, l1_share, max_iterations)
+    elif training.n_rows > MAX_CACHED_ROWS:
+        fits = _fit_in_passes(PackedDesign, training, penalties, l1_share, max_iterations)
     else:
         with _for_fitting(design.with_stored_vector(training.rows), training) as vectors:
             solved = [_solve(vectors, penalty, l1_share, max_iterations) for penalty in penalties]
@@ -168,8 +174,8 @@ class _Solution(NamedTuple):
 def _for_fitting(rows: DataFrame, training: TrainingSet) -> Iterator[DataFrame]:
     """Writes ``features`` in their stored form, and reads them back as weighted vectors."""
     rows = rows.select("features", "label")
-    with temporarily_stored(rows, read_as=vector_schema(rows.schema, "features")) as vectors:
-        yield training.in_tasks(vectors).withColumn("weight", class_weight(F.col("label")))
+    with training.stored_in_tasks(rows, vector_schema(rows.schema, "features")) as vectors:
+        yield vectors.withColumn("weight", class_weight(F.col("label")))
 
 
 def _solve(
@@ -190,17 +196,26 @@ def _solve(
     return _Solution(model.coefficients.toArray(), model.intercept, notes)
 
 
-def _fit_by_elimination(
-    training: TrainingSet, penalties: Sequence[float], l1_share: float, max_iterations: int
-) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
-    """The same objective, search and stopping rule as in :func:`_solve`, on fewer unknowns."""
-    design = EliminationDesign(training)
-    with temporarily_stored(design.groups()) as stored:
-        groups = training.in_tasks(stored)
-        for penalty in penalties:
+def _fit_in_passes(
+    kind: type[EliminationDesign],
+    training: TrainingSet,
+    penalties: Sequence[float],
+    l1_share: float,
+    max_iterations: int,
+) -> list[tuple[DataFrame, dict[str, Any]]]:
+    """The same objective, search and stopping rule as in :func:`_solve`, without vectors.
+
+    A weak penalty takes the most passes, so each search starts from the next stronger one's result.
+    """
+    design, fits, start = kind(training), {}, None
+    with training.stored_in_tasks(design.groups()) as groups:
+        for penalty in sorted(set(penalties), reverse=True):
             l2, l1 = penalty * (1 - l1_share), penalty * l1_share
-            weights, search = design.fit(groups, l2, l1, _gradient_tolerance(l2), max_iterations)
-            yield weights, _report(search.iterations, search.converged)
+            tolerance = _gradient_tolerance(l2)
+            weights, search = design.fit(groups, l2, l1, tolerance, max_iterations, start)
+            fits[penalty] = weights, _report(search.iterations, search.converged)
+            start = search.point
+    return [fits[penalty] for penalty in penalties]
 
 
 def _gradient_tolerance(l2_penalty: float) -> float:

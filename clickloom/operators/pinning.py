@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
@@ -17,6 +17,9 @@ from clickloom.sources.storage import ScratchFolder, escape_glob, shared_folder
 
 _FIELD_OVERHEAD_BYTES = 16
 
+# A scan can only be cut between row groups. These stay small even where single rows are large.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 1 << 20, "parquet.page.size.row.check.min": 1}
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -75,6 +78,24 @@ def temporarily_stored(
         yield _write(rows, folder, read_as or rows.schema, partition_by)
 
 
+@contextmanager
+def stored_in_parts(
+    rows: DataFrame, n_parts: int, rows_per_file: int, read_as: StructType | None = None
+) -> Iterator[DataFrame]:
+    """As :func:`temporarily_stored`, but read in ``n_parts`` partitions or more, with no shuffle.
+
+    Spark sizes a scan's tasks by bytes, so a compact table otherwise has very many rows in each.
+    """
+    spark, schema = rows.sparkSession, read_as or rows.schema
+    options = _SMALL_ROW_GROUPS | {"maxRecordsPerFile": rows_per_file}
+    with ScratchFolder(spark) as folder:
+        stored = _write(rows, folder, schema, (), **options)
+        if stored.rdd.getNumPartitions() < n_parts:
+            reader = _with_finer_scans(spark, n_parts).read
+            stored = reader.schema(schema).parquet(escape_glob(folder.path))
+        yield stored
+
+
 @contextmanager
 def scratch_tables() -> Iterator[Callable[..., DataFrame]]:
     """Gives a function like :func:`store`, whose tables are all removed when the block ends."""
@@ -83,13 +104,28 @@ def scratch_tables() -> Iterator[Callable[..., DataFrame]]:
 
 
 def _write(
-    rows: DataFrame, folder: ScratchFolder, schema: StructType, partition_by: Sequence[str]
+    rows: DataFrame,
+    folder: ScratchFolder,
+    schema: StructType,
+    partition_by: Sequence[str],
+    **options: int,
 ) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(folder.path, mode="append")
+    rows.write.options(**options).partitionBy(*partition_by).parquet(folder.path, mode="append")
     stored = rows.sparkSession.read.schema(schema).parquet(escape_glob(folder.path))
     return stored.select(*map(quoted, schema.names)) if partition_by else stored
 
 
+def _with_finer_scans(spark: SparkSession, n_parts: int) -> SparkSession:
+    """A copy of the session, so that the caller's other scans are cut as they were."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    session.conf.set("spark.sql.files.minPartitionNum", n_parts)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    return session
+
+
 def _field_bytes(field: StructField) -> str:
     value = quoted(field.name)
     if not isinstance(field.dataType, AtomicType):
