@@ -15,7 +15,7 @@ from clickloom.functions.literals import mapping
 from clickloom.models.base import ClickModel, TrainingSet
 from clickloom.models.components import PrincipalComponents
 from clickloom.operators.indexing import CategoryIndex
-from clickloom.operators.pinning import scratch_tables
+from clickloom.operators.pinning import temporarily_stored
 from clickloom.operators.vectors import VectorLayout
 from clickloom.sources.tables import small_table
 
@@ -142,17 +142,17 @@ def fit_tree(
     of a 0/1 label is half its Gini impurity.
     """
     index = training.index
-    with scratch_tables() as keep:
-        encoded = keep(index.encode(training.rows).drop(*index.columns))
+    with temporarily_stored(index.encode(training.rows).drop(*index.columns)) as encoded:
         components = PrincipalComponents.fit(encoded, VectorLayout.of_indexes(index), n_components)
         if training.only_class is not None:
             root = Node(1, training.n_rows, float(training.only_class))
             return TreeModel(index, components, root)
 
-        points = keep(components.project(encoded).select("label", *components.names))
+        points = components.project(encoded).select("label", *components.names)
         features = array_to_vector(F.array(*components.names)).alias("features")
         grower = DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, seed=SPLIT_SEED)
-        grown = grower.fit(training.in_tasks(points).select(features, "label"))
+        with training.stored_in_tasks(points) as stored:
+            grown = grower.fit(stored.select(features, "label"))
     return TreeModel(index, components, _read_node(grown._call_java("rootNode"), components.names))
 
 

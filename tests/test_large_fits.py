@@ -70,3 +70,8 @@ def test_the_backtest_shuffles_no_vectors(spark, history_dir, in_small_tasks):
 @pytest.mark.usefixtures("too_many_to_cache")
 def test_the_backtest_on_packed_rows_equals_an_exact_one(spark, history_dir):
     test_selection.test_weekly_backtest(spark, history_dir)
+
+
+def test_the_comparison_shuffles_neither_vectors_nor_components(in_small_tasks, plain_history):
+    compared = in_small_tasks(training.holdout_compare_models, n_fits=3)
+    assert [row.test_rows for row in compared] == [len(plain_history.test)] * 4
