@@ -75,3 +75,9 @@ def test_the_backtest_on_packed_rows_equals_an_exact_one(spark, history_dir):
 def test_the_comparison_shuffles_neither_vectors_nor_components(in_small_tasks, plain_history):
     compared = in_small_tasks(training.holdout_compare_models, n_fits=3)
     assert [row.test_rows for row in compared] == [len(plain_history.test)] * 4
+
+
+def test_retraining_shuffles_no_vectors(spark, history_dir, in_small_tasks):
+    found = in_small_tasks(training.retrain_and_promote)
+    expected = sorted(training.retrain_and_promote(spark, history_dir).collect())
+    assert [tuple(row) for row in found] == [pytest.approx(tuple(row)) for row in expected]
