@@ -81,3 +81,9 @@ def test_retraining_shuffles_no_vectors(spark, history_dir, in_small_tasks):
     found = in_small_tasks(training.retrain_and_promote)
     expected = sorted(training.retrain_and_promote(spark, history_dir).collect())
     assert [tuple(row) for row in found] == [pytest.approx(tuple(row)) for row in expected]
+
+
+def test_exporting_weights_shuffles_no_vectors(spark, history_dir, in_small_tasks):
+    found = in_small_tasks(training.logistic_coefficients)
+    expected = sorted(training.logistic_coefficients(spark, history_dir).collect())
+    assert [tuple(row) for row in found] == [pytest.approx(tuple(row)) for row in expected]
