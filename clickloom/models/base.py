@@ -71,20 +71,23 @@ class TrainingSet:
 
     @contextmanager
     def stored_in_tasks(
-        self, encoded: DataFrame, read_as: StructType | None = None
+        self, encoded: DataFrame, read_as: StructType | None = None, share: float = 1.0
     ) -> Iterator[DataFrame]:
-        """Keeps an encoded form of the rows for the block, so that tasks need no shuffle of it."""
-        rows_per_file = MAX_ROWS_PER_TASK // 2
-        with stored_in_parts(encoded, self._fewest_tasks, rows_per_file, read_as) as stored:
-            yield self.in_tasks(stored)
+        """Keeps an encoded form of the rows for the block, so that tasks need no shuffle of it.
 
-    def in_tasks(self, encoded: DataFrame) -> DataFrame:
+        A ``share`` of the rows gets that share of the tasks.
+        """
+        fewest, rows_per_file = math.ceil(share * self._fewest_tasks), MAX_ROWS_PER_TASK // 2
+        with stored_in_parts(encoded, fewest, rows_per_file, read_as) as stored:
+            yield self.in_tasks(stored, share)
+
+    def in_tasks(self, encoded: DataFrame, share: float = 1.0) -> DataFrame:
         """A stored form of the rows, in about :attr:`n_tasks` partitions of bounded size."""
-        n_parts = encoded.rdd.getNumPartitions()
-        if n_parts < self._fewest_tasks:
-            return encoded.repartition(self.n_tasks)
+        n_parts, n_tasks = encoded.rdd.getNumPartitions(), math.ceil(share * self.n_tasks) or 1
+        if n_parts < share * self._fewest_tasks:
+            return encoded.repartition(n_tasks)
         # Merging only some of the partitions would double the time of the longest task.
-        return encoded.coalesce(self.n_tasks) if n_parts >= 2 * self.n_tasks else encoded
+        return encoded.coalesce(n_tasks) if n_parts >= 2 * n_tasks else encoded
 
     @property
     def _fewest_tasks(self) -> int:

@@ -12,7 +12,9 @@ A pass reads the stored groups and adds up one gradient. It writes and joins not
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +55,12 @@ class Objective:
         return np.sqrt(spread / (self.total_weight**2 - self.total_squared_weight))
 
 
+class Search(NamedTuple):
+    shared: np.ndarray
+    objective: Objective
+    minimum: Minimum
+
+
 class _Groups:
     """One batch of stored groups under given shared weights, with the best local weights."""
 
@@ -166,7 +174,7 @@ class EliminationDesign:
         local = encoded.dropna().groupBy("value_index").agg(F.collect_list("row").alias("rows"))
         return local.union(encoded.where(F.isnull("value_index")).withColumn("row", F.array("row")))
 
-    def fit(
+    def search(
         self,
         groups: DataFrame,
         l2: float,
@@ -174,18 +182,18 @@ class EliminationDesign:
         tolerance: float,
         max_iterations: int,
         start: np.ndarray | None = None,
-    ) -> tuple[DataFrame, Minimum]:
-        """The dictionaries with a ``weight``, from the stored :meth:`groups`, and how it went.
+    ) -> Search:
+        """The best shared weights for the stored :meth:`groups`, and how it went.
 
         As in ``pyspark.ml``, the search is over centred and standardised indicators. It can
         ``start`` at the point where an earlier search ended.
         """
-        n_rows, n_clicks = self._training.n_rows, self._training.n_clicks
+        n_rows, n_clicks = self._counts[:, -1].tolist()
         total = _weight_of(n_rows, n_clicks)
         squares = CLICK_WEIGHT**2 * n_clicks + NO_CLICK_WEIGHT**2 * (n_rows - n_clicks)
         objective = Objective(total, squares, l2, l1)
 
-        own = self._own_weights()
+        own = _weight_of(*self._counts)
         deviation = objective.deviation(own)
         scale = np.divide(1, deviation, out=np.zeros(self._size), where=deviation > 0)
         mean, ridge, lasso = own / total, np.full(self._size, l2), np.full(self._size, l1)
@@ -206,7 +214,7 @@ class EliminationDesign:
             start = np.zeros(self._size)
             start[-1] = np.log(CLICK_WEIGHT * n_clicks / (NO_CLICK_WEIGHT * (n_rows - n_clicks)))
         minimum = minimize(smooth, start, lasso, tolerance, max_iterations)
-        return self._weight_table(groups, unscaled(minimum.point), objective), minimum
+        return Search(unscaled(minimum.point), objective, minimum)
 
     def _n_shared(self, values: DataFrame, room: int) -> int:
         """How many of the widest feature's values should have a shared weight."""
@@ -222,22 +230,24 @@ class EliminationDesign:
 
         return loss_and_gradient(groups, shared, add_batch)
 
-    def _own_weights(self) -> np.ndarray:
-        """For each shared place, the weight of the rows that have it."""
+    @cached_property
+    def _counts(self) -> np.ndarray:
+        """The rows, and below them the clicks, that have each shared place."""
         counted = self._terms.where("place IS NOT NULL AND factor > 0")
         places, *counts = map(np.asarray, counted.select("place", "n_rows", "n_clicks").toArrow())
-        return np.bincount(places, _weight_of(*counts), self._size)
+        return np.array([np.bincount(places, count, self._size) for count in counts])
+
+    def weight_table(self, groups: DataFrame, found: Search) -> DataFrame:
+        """The dictionaries with a ``weight``."""
+        shared, objective = found.shared, found.objective
 
-    def _weight_table(
-        self, groups: DataFrame, shared: np.ndarray, objective: Objective
-    ) -> DataFrame:
         def solve(batches: Iterable[pa.RecordBatch], weights: np.ndarray) -> Iterator[dict]:
             for batch in batches:
                 local = _Groups(batch, weights, objective).local
                 yield {"value_index": batch["value_index"], "weight": local}
 
         others, schema = self._shared_table(shared), "value_index int, weight double"
-        with _mapped_groups(groups.dropna(), shared, solve, schema) as local:
+        with mapped_groups(groups.dropna(), shared, solve, schema) as local:
             own = self._terms.where(F.isnull("place")).join(local, "value_index")
             return pin(own.select(others.columns).union(others))
 
@@ -266,7 +276,7 @@ def loss_and_gradient(
         places = np.flatnonzero(gradient)
         yield {"place": np.append(places, _LOSS_PLACE), "part": np.append(gradient[places], loss)}
 
-    with _mapped_groups(groups, shared, add_up, "place bigint, part double") as parts:
+    with mapped_groups(groups, shared, add_up, "place bigint, part double") as parts:
         places, sums = map(np.asarray, parts.groupBy("place").sum("part").toArrow())
     totals = np.zeros(len(shared) + 1)
     totals[places] = sums
@@ -274,7 +284,7 @@ def loss_and_gradient(
 
 
 @contextmanager
-def _mapped_groups(
+def mapped_groups(
     groups: DataFrame, shared: np.ndarray, task: Callable, schema: str
 ) -> Iterator[DataFrame]:
     """What a task makes of each partition and the weights, which are broadcast for the block."""

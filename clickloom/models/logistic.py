@@ -23,7 +23,7 @@ from clickloom.errors import InputError
 from clickloom.functions.fields import class_weight
 from clickloom.functions.vectors import stored_indicators, vector_schema
 from clickloom.models.base import TrainingSet
-from clickloom.models.elimination import EliminationDesign
+from clickloom.models.elimination import EliminationDesign, Search
 from clickloom.models.packed import PackedDesign
 from clickloom.models.scorecard import Scorecard
 from clickloom.operators.categories import FLAG_OFF, FLAG_ON, INTERCEPT
@@ -74,15 +74,14 @@ def fit_penalties(
     max_iterations: int = MAX_ITERATIONS,
 ) -> list[Scorecard]:
     """The main model for each of several penalties. The rows are encoded only once."""
-    if min(penalties) <= 0:
-        raise InputError("a penalty must be positive, or rare categories get no finite weight")
+    require_positive(penalties)
     if training.only_class is not None:
         return [Scorecard.constant(training.index, training.only_class, threshold)] * len(penalties)
 
     design = _SparseDesign(training.index)
     if design.size > MAX_COEFFICIENTS:
         fits = _fit_in_passes(EliminationDesign, training, penalties, l1_share, max_iterations)
-    elif training.n_rows > MAX_CACHED_ROWS:
+    elif is_worth_packing(training):
         fits = _fit_in_passes(PackedDesign, training, penalties, l1_share, max_iterations)
     else:
         with _for_fitting(design.with_stored_vector(training.rows), training) as vectors:
@@ -109,6 +108,17 @@ def fit_scaled_logistic(
     return Scorecard.linear_in_indexes(index, slopes, fit.intercept, threshold, fit.notes)
 
 
+def require_positive(penalties: Sequence[float]) -> None:
+    if min(penalties) <= 0:
+        raise InputError("a penalty must be positive, or rare categories get no finite weight")
+
+
+def is_worth_packing(training: TrainingSet) -> bool:
+    """Whether the rows are too many to cache, while the main model's weights fit in one vector."""
+    is_long = training.n_rows > MAX_CACHED_ROWS and training.only_class is None
+    return is_long and _SparseDesign(training.index).size <= MAX_COEFFICIENTS
+
+
 def active_weights(model: Scorecard) -> DataFrame:
     """The indicators that have kept a weight other than 0."""
     is_active = (F.col("weight") != 0) & (F.col("feature") != INTERCEPT)
@@ -203,19 +213,30 @@ def _fit_in_passes(
     l1_share: float,
     max_iterations: int,
 ) -> list[tuple[DataFrame, dict[str, Any]]]:
+    design = kind(training)
+    with training.stored_in_tasks(design.groups()) as groups:
+        searches = search_penalties(design, groups, penalties, l1_share, max_iterations)
+        return [(design.weight_table(groups, found), notes) for found, notes in searches]
+
+
+def search_penalties(
+    design: EliminationDesign,
+    groups: DataFrame,
+    penalties: Sequence[float],
+    l1_share: float = 0.0,
+    max_iterations: int = MAX_ITERATIONS,
+) -> list[tuple[Search, dict[str, Any]]]:
     """The same objective, search and stopping rule as in :func:`_solve`, without vectors.
 
     A weak penalty takes the most passes, so each search starts from the next stronger one's result.
     """
-    design, fits, start = kind(training), {}, None
-    with training.stored_in_tasks(design.groups()) as groups:
-        for penalty in sorted(set(penalties), reverse=True):
-            l2, l1 = penalty * (1 - l1_share), penalty * l1_share
-            tolerance = _gradient_tolerance(l2)
-            weights, search = design.fit(groups, l2, l1, tolerance, max_iterations, start)
-            fits[penalty] = weights, _report(search.iterations, search.converged)
-            start = search.point
-    return [fits[penalty] for penalty in penalties]
+    searches, start = {}, None
+    for penalty in sorted(set(penalties), reverse=True):
+        l2, l1 = penalty * (1 - l1_share), penalty * l1_share
+        found = design.search(groups, l2, l1, _gradient_tolerance(l2), max_iterations, start)
+        searches[penalty] = found, _report(found.minimum.iterations, found.minimum.converged)
+        start = found.minimum.point
+    return [searches[penalty] for penalty in penalties]
 
 
 def _gradient_tolerance(l2_penalty: float) -> float:

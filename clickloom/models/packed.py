@@ -5,42 +5,152 @@ row is its category numbers, some 20 bytes, packed once into blocks for all pena
 the stored blocks and caches nothing. The objective and its optimum are the same.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from copy import copy
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickloom.defaults import CLICK_WEIGHT, NO_CLICK_WEIGHT
-from clickloom.models.elimination import EliminationDesign, Objective, loss_and_gradient
+from clickloom.models.elimination import (
+    EliminationDesign,
+    Objective,
+    Search,
+    loss_and_gradient,
+    mapped_groups,
+)
 from clickloom.operators.indexing import index_name
-from clickloom.operators.pinning import pin
+from clickloom.operators.pinning import pin, store
 
 _BLOCK_ROWS = 10_000
 
+# Blocks stay compressed on their way from the file to Python, which every pass repeats.
+_CODEC = "zstd"
+
+
+class _Block:
+    """Some rows, each with its label and the places of its weights."""
+
+    def __init__(self, rows: pa.RecordBatch, starts: dict[str, int], first_tag: int):
+        self.label = rows["label"].to_numpy().astype(float)
+        self._values = [_places(rows[name], start) for name, start in starts.items()]
+        self._tags = _places(rows["tags"].flatten(), first_tag)
+        self._tagged = rows["tags"].value_parent_indices().to_numpy()
+
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        margin = np.bincount(self._tagged, weights.take(self._tags), len(self.label)) + weights[-1]
+        for places in self._values:
+            margin += weights.take(places)
+        return margin
+
+    def add_to(self, sums: np.ndarray, amounts: np.ndarray) -> None:
+        """Adds each row's amount at each of its places."""
+        for places in self._values:
+            np.add.at(sums, places, amounts)
+        np.add.at(sums, self._tags, amounts.take(self._tagged))
+        sums[-1] += amounts.sum()
+
+    def add_gradient(self, weights: np.ndarray, gradient: np.ndarray) -> float:
+        """Returns the weighted sum of the rows' losses, and adds its gradient to the given one."""
+        label, margin = self.label, self.margins(weights)
+        weight = NO_CLICK_WEIGHT + (CLICK_WEIGHT - NO_CLICK_WEIGHT) * label
+        of_likelier_class = 1 / (1 + np.exp(-np.abs(margin)))
+        probability = 0.5 + np.copysign(of_likelier_class - 0.5, margin)
+        self.add_to(gradient, weight * (probability - label))
+        return (weight * (np.maximum(margin, 0) - label * margin - np.log(of_likelier_class))).sum()
+
+
+@dataclass(frozen=True)
+class _Format:
+    """What a task needs to read blocks: their schema, and each feature's first place."""
+
+    schema: pa.Schema
+    starts: dict[str, int]
+    first_tag: int
+
+    def unpack(self, batch: pa.RecordBatch) -> Iterator[_Block]:
+        for block, n_bytes in zip(batch["block"], batch["n_bytes"].to_pylist()):
+            content = pa.decompress(block.as_buffer(), n_bytes, _CODEC)
+            rows = pa.ipc.read_record_batch(content, self.schema)
+            yield _Block(rows, self.starts, self.first_tag)
+
 
 class PackedDesign(EliminationDesign):
     """The design in which all weights are shared, so that any rows can form a group."""
 
     def groups(self) -> DataFrame:
-        """The rows as they lie, in binary Arrow batches, one to a ``block``."""
-        index, schema = self._index, self._block_schema()
+        return self.pack(self._training.rows)
+
+    def pack(self, cleaned: DataFrame) -> DataFrame:
+        """The rows as they lie, in compressed Arrow batches, one to a ``block``."""
+        index, schema = self._index, self._format.schema
 
-        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), _BLOCK_ROWS):
-                    block = batch.slice(start, _BLOCK_ROWS).cast(schema)
-                    yield pa.record_batch({"block": [block.serialize().to_pybytes()]})
-
-        encoded = index.encode(self._training.rows)
-        encoded = encoded.withColumn("tags", index.vocabulary.positions_in("interests"))
-        return encoded.select(schema.names).mapInArrow(pack, "block binary")
-
-    def _block_schema(self) -> pa.Schema:
+                    rows = batch.slice(start, _BLOCK_ROWS).cast(schema).serialize()
+                    block = pa.compress(rows, _CODEC, asbytes=True)
+                    yield pa.record_batch({"block": [block], "n_bytes": [rows.size]})
+
+        tags = index.vocabulary.positions_in("interests")
+        encoded = index.encode(cleaned).withColumn("tags", tags)
+        return encoded.select(schema.names).mapInArrow(blocks, "block binary, n_bytes bigint")
+
+    def for_part(self, blocks: DataFrame) -> Self:
+        """The design of a search on only these rows. Values that they lack stay at 0."""
+        form = self._format
+
+        def count(batch: pa.RecordBatch, _: np.ndarray, counts: np.ndarray) -> float:
+            rows, clicks = counts.reshape(2, -1)
+            for block in form.unpack(batch):
+                block.add_to(rows, np.ones_like(block.label))
+                block.add_to(clicks, block.label)
+            return 0.0
+
+        part = copy(self)
+        part._counts = loss_and_gradient(blocks, np.zeros(2 * self._size), count)[1].reshape(2, -1)
+        return part
+
+    @property
+    def has_both_classes(self) -> bool:
+        n_rows, n_clicks = self._counts[:, -1].tolist()
+        return 0 < n_clicks < n_rows
+
+    def scores(self, blocks: DataFrame, searches: Sequence[Search]) -> DataFrame:
+        """Stores each row's ``label`` and log-odds ``score``, for each search by its ``number``."""
+        form = self._format
+
+        def score(batches: Iterable[pa.RecordBatch], models: np.ndarray) -> Iterator[dict]:
+            for block in (block for batch in batches for block in form.unpack(batch)):
+                label = block.label.astype(np.int32)
+                for number, weights in enumerate(models):
+                    numbers = np.full_like(label, number)
+                    yield {"label": label, "number": numbers, "score": block.margins(weights)}
+
+        # A value that the search has not seen takes the weight of its feature's null.
+        models = np.array([found.shared for found in searches])
+        for column in self._index.columns:
+            start = self._starts[column]
+            null = start + self._index.n_values(column)
+            models[:, start + np.flatnonzero(self._counts[0, start:null] == 0)] = models[:, [null]]
+        with mapped_groups(blocks, models, score, "label int, number int, score double") as scores:
+            return store(scores)
+
+    def weight_table(self, groups: DataFrame, found: Search) -> DataFrame:
+        return pin(self._shared_table(found.shared))
+
+    @cached_property
+    def _format(self) -> _Format:
         index = self._index
         numbers = {index_name(c): _narrowest(index.n_values(c)) for c in index.columns}
         tags = pa.list_(_narrowest(len(index.vocabulary)))
-        return pa.schema({"label": pa.uint8(), "tags": tags, **numbers})
+        schema = pa.schema({"label": pa.uint8(), "tags": tags, **numbers})
+        starts = {index_name(column): self._starts[column] for column in index.columns}
+        return _Format(schema, starts, self._gains.start)
 
     def _n_shared(self, values: DataFrame, room: int) -> int:
         return self._index.n_values(self._wide)
@@ -48,49 +158,18 @@ class PackedDesign(EliminationDesign):
     def _evaluate(
         self, groups: DataFrame, shared: np.ndarray, objective: Objective
     ) -> tuple[float, np.ndarray]:
-        schema, first_tag = self._block_schema(), self._gains.start
-        starts = {index_name(column): self._starts[column] for column in self._index.columns}
+        form = self._format
 
         def add_batch(batch: pa.RecordBatch, weights: np.ndarray, gradient: np.ndarray) -> float:
-            blocks = (pa.ipc.read_record_batch(b.as_buffer(), schema) for b in batch["block"])
-            return sum(_add_block(block, starts, first_tag, weights, gradient) for block in blocks)
+            return sum(block.add_gradient(weights, gradient) for block in form.unpack(batch))
 
         loss, gradient = loss_and_gradient(groups, shared, add_batch)
         return loss / objective.total_weight, gradient / objective.total_weight
 
-    def _weight_table(
-        self, groups: DataFrame, shared: np.ndarray, objective: Objective
-    ) -> DataFrame:
-        return pin(self._shared_table(shared))
-
 
 def _narrowest(largest: int) -> pa.DataType:
     return pa.from_numpy_dtype(np.min_scalar_type(largest))
 
 
-def _add_block(
-    block: pa.RecordBatch,
-    starts: dict[str, int],
-    first_tag: int,
-    weights: np.ndarray,
-    gradient: np.ndarray,
-) -> float:
-    """Returns the weighted sum of the rows' losses, and adds its gradient to the given one."""
-    label = block["label"].to_numpy().astype(float)
-    places = [block[name].to_numpy().astype(np.intp) + start for name, start in starts.items()]
-    tagged = block["tags"].value_parent_indices().to_numpy()
-    tags = block["tags"].flatten().to_numpy().astype(np.intp) + first_tag
-
-    margin = np.bincount(tagged, weights[tags], len(label)) + weights[-1]
-    for place in places:
-        margin += weights[place]
-    row_weight = NO_CLICK_WEIGHT + (CLICK_WEIGHT - NO_CLICK_WEIGHT) * label
-    of_likelier_class = 1 / (1 + np.exp(-np.abs(margin)))
-    losses = np.maximum(margin, 0) - label * margin - np.log(of_likelier_class)
-    errors = row_weight * (0.5 + np.copysign(of_likelier_class - 0.5, margin) - label)
-
-    for place in places:
-        np.add.at(gradient, place, errors)
-    np.add.at(gradient, tags, errors[tagged])
-    gradient[-1] += errors.sum()
-    return (row_weight * losses).sum()
+def _places(numbers: pa.Array, start: int) -> np.ndarray:
+    return np.add(numbers.to_numpy(), start, dtype=np.intp)

@@ -11,12 +11,8 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import utc_week
 from clickloom.models.base import ClickModel, TrainingSet
-from clickloom.models.logistic import (
-    fit_one_hot_logistic,
-    fit_penalties,
-    fit_scaled_logistic,
-    fit_sparse_logistic,
-)
+from clickloom.models.folds import in_folds
+from clickloom.models.logistic import fit_one_hot_logistic, fit_scaled_logistic, fit_sparse_logistic
 from clickloom.models.naive_bayes import fit_naive_bayes
 from clickloom.models.scorecard import Scorecard
 from clickloom.models.tree import fit_tree
@@ -76,23 +72,25 @@ def cross_validate(
 ) -> CrossValidation:
     """Chooses the main model's penalty by mean ROC area; a tie goes to the larger penalty.
 
-    A row's fold is its split ``bucket`` modulo ``n_folds``. Each fold is encoded once for all
-    penalties, with dictionaries that have not seen the held-out rows.
+    A row's fold is its split ``bucket`` modulo ``n_folds``. A value that occurs only in the
+    held-out rows counts as unseen.
     """
     spark = cleaned.sparkSession
+    with in_folds(cleaned, vocabulary, n_folds) as folds:
+
+        def held_out_scores(fold: int) -> DataFrame:
+            return folds.held_out_scores(fold, penalties).withColumn("fold", F.lit(fold))
+
+        scores = reduce(DataFrame.union, side_by_side(spark, held_out_scores, range(n_folds)))
+        results, best = _choose_penalty(scores, penalties, n_folds)
+        return CrossValidation(small_table(spark, results, _FOLDS_SCHEMA), best, folds.fit(best))
 
-    def held_out_scores(fold: int) -> DataFrame:
-        is_held_out = F.col("bucket") % n_folds == fold
-        models = fit_penalties(TrainingSet(cleaned.where(~is_held_out), vocabulary), penalties)
-        scored = cleaned.where(is_held_out)
-        margins = [f"margin_{number}" for number in range(len(penalties))]
-        for model, name in zip(models, margins):
-            scored = model.with_margin(scored, name)
-        scores = F.posexplode(F.array(*margins)).alias("number", "score")
-        return store(scored.select(F.lit(fold).alias("fold"), "label", scores))
 
+def _choose_penalty(
+    scores: DataFrame, penalties: Sequence[float], n_folds: int
+) -> tuple[list[tuple], float]:
+    """The result for each candidate and fold, and the best penalty."""
     by = ["number", "fold"]
-    scores = reduce(DataFrame.union, side_by_side(spark, held_out_scores, range(n_folds)))
     measured = score_curve(scores, by).groupBy(*by).agg(*curve_size(), roc_area()).collect()
     results = {(number, fold): figures for number, fold, *figures in measured}
 
@@ -106,8 +104,7 @@ def cross_validate(
         for number, penalty in enumerate(penalties)
         for fold in range(n_folds)
     ]
-    model = fit_one_hot_logistic(TrainingSet(cleaned, vocabulary), penalties[best])
-    return CrossValidation(small_table(spark, folds, _FOLDS_SCHEMA), penalties[best], model)
+    return folds, penalties[best]
 
 
 def weekly_backtest(impressions: DataFrame, vocabulary: TagVocabulary) -> DataFrame:

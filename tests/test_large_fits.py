@@ -1,14 +1,17 @@
 """Fits to more rows than the cluster's cores can take in one task each."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from clickloom.models import base, logistic, packed
+from clickloom.models.folds import in_folds
 from clickloom.operators.pinning import stored_in_parts
 from clickloom.plans import training
-from tests import test_selection
+from tests import test_logistic, test_selection
 
 ROWS_PER_TASK = 150
 
@@ -87,3 +90,30 @@ def test_exporting_weights_shuffles_no_vectors(spark, history_dir, in_small_task
     found = in_small_tasks(training.logistic_coefficients)
     expected = sorted(training.logistic_coefficients(spark, history_dir).collect())
     assert [tuple(row) for row in found] == [pytest.approx(tuple(row)) for row in expected]
+
+
+@pytest.mark.usefixtures("too_many_to_cache")
+def test_cross_validation_packs_each_fold_once_and_equals_an_exact_one(
+    spark, history_dir, plain_history
+):
+    design = packed.PackedDesign
+    with mock.patch.object(design, "pack", autospec=True, side_effect=design.pack) as pack:
+        test_selection.test_cross_validation(spark, history_dir, plain_history)
+    assert sum(call.args[1].count() for call in pack.call_args_list) == len(plain_history.train)
+
+
+@pytest.mark.usefixtures("too_many_to_cache")
+def test_a_value_that_only_the_held_out_fold_has_is_scored_as_null(history, monkeypatch):
+    monkeypatch.setattr(base, "MAX_ROWS_PER_TASK", 1000)
+    ordinary = history.rows.drop("bucket", "label", "ad_type").limit(1).checkpoint()
+    rows = ordinary.selectExpr("*", "explode(sequence(0, 1999)) AS n").selectExpr(
+        "*",
+        "int(n < 400) AS bucket",
+        "n % 2 AS label",
+        "CASE WHEN n % 2 = 1 THEN NULL WHEN n < 400 THEN 'new' ELSE 'old' END AS ad_type",
+    )
+    with in_folds(rows, history.training.vocabulary, 2) as folds:
+        scores = [row.score for row in folds.held_out_scores(1, [0.3]).collect()]
+        model = folds.fit(0.3)
+    assert len(scores) == 400 and min(scores) == max(scores) > np.log(0.985 / 0.015)
+    assert model.lookups["ad_type"]["new"] < 0 < model.lookups["ad_type"].default
