@@ -117,3 +117,14 @@ def test_a_value_that_only_the_held_out_fold_has_is_scored_as_null(history, monk
         model = folds.fit(0.3)
     assert len(scores) == 400 and min(scores) == max(scores) > np.log(0.985 / 0.015)
     assert model.lookups["ad_type"]["new"] < 0 < model.lookups["ad_type"].default
+
+
+def test_the_sparse_model_shuffles_no_vectors(in_small_tasks, plain_history):
+    found = [row.probability for row in in_small_tasks(training.logistic_elastic_net)]
+    expected = test_logistic.exact(plain_history, l1_share=0.8)
+    np.testing.assert_allclose(found, expected, atol=test_logistic.TOLERANCE)
+
+
+@pytest.mark.usefixtures("too_many_to_cache")
+def test_the_sparse_model_of_packed_rows_equals_an_exact_one(history, plain_history):
+    test_logistic.test_sparse_model(history, plain_history)
