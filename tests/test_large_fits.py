@@ -128,3 +128,15 @@ def test_the_sparse_model_shuffles_no_vectors(in_small_tasks, plain_history):
 @pytest.mark.usefixtures("too_many_to_cache")
 def test_the_sparse_model_of_packed_rows_equals_an_exact_one(history, plain_history):
     test_logistic.test_sparse_model(history, plain_history)
+
+
+def test_the_main_model_shuffles_no_vectors(in_small_tasks, plain_history):
+    found = [row.probability for row in in_small_tasks(training.logistic_onehot)]
+    expected = test_logistic.exact(plain_history)
+    np.testing.assert_allclose(found, expected, atol=test_logistic.TOLERANCE)
+
+
+@pytest.mark.usefixtures("too_many_to_cache")
+def test_the_weights_of_packed_rows_minimise_the_objective(spark, history_dir, plain_history):
+    check = test_logistic.test_exported_weights_minimise_the_one_hot_objective
+    check(spark, history_dir, plain_history)
