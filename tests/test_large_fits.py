@@ -140,3 +140,9 @@ def test_the_main_model_shuffles_no_vectors(in_small_tasks, plain_history):
 def test_the_weights_of_packed_rows_minimise_the_objective(spark, history_dir, plain_history):
     check = test_logistic.test_exported_weights_minimise_the_one_hot_objective
     check(spark, history_dir, plain_history)
+
+
+def test_the_scaled_model_shuffles_no_vectors(spark, history_dir, in_small_tasks):
+    found = in_small_tasks(training.logistic_scaled)
+    expected = sorted(training.logistic_scaled(spark, history_dir).collect())
+    assert [tuple(row) for row in found] == [pytest.approx(tuple(row)) for row in expected]
