@@ -42,7 +42,7 @@ def retrain(
     serving = load_model(spark, model_path)
     statistics = learn_statistics(impressions, min_os_rows)
     cleaned = clean(use_all_cores(impressions), statistics, [split_key], serving.zone)
-    with temporarily_stored(with_split(cleaned, split_key), ["split_part"]) as stored:
+    with temporarily_stored(with_split(cleaned, split_key)) as stored:
         train, test = parts(stored)
         training = TrainingSet(train, serving.model.vocabulary)
         retrained = fit_one_hot_logistic(training)

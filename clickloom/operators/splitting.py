@@ -46,7 +46,11 @@ def with_split(
 
 
 def parts(rows: DataFrame) -> Split:
-    """The two parts of a table that has a ``split_part`` column."""
+    """The two parts of a table that has a ``split_part`` column.
+
+    Store such a table as it is. Partitioning it by that column has each task sort all its rows,
+    and a full-size task then spills several times the bytes that it writes.
+    """
     return Split(*(rows.where(F.col("split_part") == part) for part in (TRAIN, TEST)))
 
 
