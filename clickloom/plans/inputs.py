@@ -40,7 +40,7 @@ def split_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout(spark: SparkSession, data_dir: str) -> Holdout:
     """Cleans and splits the impressions once, for a fit that reads them several times."""
-    rows = store(split_history(spark, data_dir), partition_by=["split_part"])
+    rows = store(split_history(spark, data_dir))
     return Holdout(rows, TrainingSet(parts(rows).train, read_vocabulary(spark, data_dir)))
 
 

@@ -38,3 +38,9 @@ def test_retraining_sorts_no_rows(spark, history_dir, plain_history, stored_spli
     report = training.retrain_and_promote(spark, history_dir).collect()
     assert [row.test_rows for row in report] == [len(plain_history.test)] * 2
     assert_whole_and_unsorted(stored_splits, plain_history)
+
+
+def test_exporting_weights_sorts_no_rows(spark, history_dir, plain_history, stored_splits):
+    weights = training.logistic_coefficients(spark, history_dir)
+    assert weights.where("feature = 'intercept'").first().train_rows == len(plain_history.train)
+    assert_whole_and_unsorted(stored_splits, plain_history)
