@@ -44,3 +44,8 @@ def test_exporting_weights_sorts_no_rows(spark, history_dir, plain_history, stor
     weights = training.logistic_coefficients(spark, history_dir)
     assert weights.where("feature = 'intercept'").first().train_rows == len(plain_history.train)
     assert_whole_and_unsorted(stored_splits, plain_history)
+
+
+def test_the_sparse_model_sorts_no_rows(spark, history_dir, plain_history, stored_splits):
+    assert training.logistic_elastic_net(spark, history_dir).count() == len(plain_history.rows)
+    assert_whole_and_unsorted(stored_splits, plain_history)
