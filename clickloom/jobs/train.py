@@ -80,7 +80,7 @@ def train(
             statistics = learn_statistics(feed.records, min_os_rows)
             rows = clean(feed.records, statistics, keys, zone)
             rows = with_split(rows, *keys) if keys else split_at_random(rows).labelled()
-            split = parts(keep(rows, partition_by=["split_part"]))
+            split = parts(keep(rows))
 
         training = TrainingSet(split.train, vocabulary)
         if not training.n_rows:

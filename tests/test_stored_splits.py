@@ -49,3 +49,16 @@ def test_exporting_weights_sorts_no_rows(spark, history_dir, plain_history, stor
 def test_the_sparse_model_sorts_no_rows(spark, history_dir, plain_history, stored_splits):
     assert training.logistic_elastic_net(spark, history_dir).count() == len(plain_history.rows)
     assert_whole_and_unsorted(stored_splits, plain_history)
+
+
+def test_the_main_model_sorts_no_rows(spark, history_dir, plain_history, stored_splits):
+    assert training.logistic_onehot(spark, history_dir).count() == len(plain_history.rows)
+    assert_whole_and_unsorted(stored_splits, plain_history)
+
+
+def test_the_training_job_sorts_no_rows(spark, tmp_path, stored_splits):
+    feed = write_feed(tmp_path / "history.json", made_up.history())
+    report = train(spark, feed, str(tmp_path / "model"), vocabulary=TagVocabulary(made_up.TAGS))
+    plain = brute_force.History(made_up.history(), made_up.TAGS, key="impression_id")
+    assert report.metrics.first().n_rows == len(plain.test)
+    assert_whole_and_unsorted(stored_splits, plain)
