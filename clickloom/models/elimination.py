@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from clickloom.defaults import CLICK_WEIGHT, NO_CLICK_WEIGHT
 from clickloom.errors import InputError
 from clickloom.functions.literals import mapping
 from clickloom.models.base import TrainingSet
-from clickloom.models.quasi_newton import Minimum, minimize
+from clickloom.models.quasi_newton import Minimum, minimize_standardised
 from clickloom.operators.categories import FLAG_OFF, FLAG_ON, INTERCEPT
 from clickloom.operators.indexing import index_name
 from clickloom.operators.pinning import pin
@@ -49,10 +49,21 @@ class Objective:
     l2: float
     l1: float
 
+    @classmethod
+    def of_rows(cls, n_rows: int, n_clicks: int, l2: float, l1: float) -> Self:
+        squares = CLICK_WEIGHT**2 * n_clicks + NO_CLICK_WEIGHT**2 * (n_rows - n_clicks)
+        return cls(weight_of(n_rows, n_clicks), squares, l2, l1)
+
     def deviation(self, own_weight: np.ndarray) -> np.ndarray:
         """The unbiased weighted standard deviation of indicators whose rows weigh so much."""
-        spread = np.maximum(own_weight * (self.total_weight - own_weight), 0)
-        return np.sqrt(spread / (self.total_weight**2 - self.total_squared_weight))
+        return self._unbiased(own_weight * (self.total_weight - own_weight))
+
+    def deviation_of_numbers(self, sums: np.ndarray, squares: np.ndarray) -> np.ndarray:
+        """The same for any numbers, from their weighted sums and those of their squares."""
+        return self._unbiased(self.total_weight * squares - sums**2)
+
+    def _unbiased(self, spread: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.maximum(spread, 0) / (self.total_weight**2 - self.total_squared_weight))
 
 
 class Search(NamedTuple):
@@ -70,10 +81,10 @@ class _Groups:
         self._label = rows.field("label").to_numpy()
         self._row = rows.field("places").value_parent_indices().to_numpy()
         self._place = rows.field("places").flatten().to_numpy()
-        self._weight = _weight_of(1, self._label) / objective.total_weight
+        self._weight = weight_of(1, self._label) / objective.total_weight
         self._offset = np.bincount(self._row, shared[self._place])
 
-        own_weight = _weight_of(np.bincount(self._group), np.bincount(self._group, self._label))
+        own_weight = weight_of(np.bincount(self._group), np.bincount(self._group, self._label))
         deviation = objective.deviation(own_weight) * np.asarray(batch["value_index"].is_valid())
         self._l2, self._l1 = objective.l2 * deviation**2, objective.l1 * deviation
         self.local = self._solve(is_free=deviation > 0)
@@ -189,32 +200,19 @@ class EliminationDesign:
         ``start`` at the point where an earlier search ended.
         """
         n_rows, n_clicks = self._counts[:, -1].tolist()
-        total = _weight_of(n_rows, n_clicks)
-        squares = CLICK_WEIGHT**2 * n_clicks + NO_CLICK_WEIGHT**2 * (n_rows - n_clicks)
-        objective = Objective(total, squares, l2, l1)
-
-        own = _weight_of(*self._counts)
-        deviation = objective.deviation(own)
-        scale = np.divide(1, deviation, out=np.zeros(self._size), where=deviation > 0)
-        mean, ridge, lasso = own / total, np.full(self._size, l2), np.full(self._size, l1)
+        objective = Objective.of_rows(n_rows, n_clicks, l2, l1)
+        own = weight_of(*self._counts[:, :-1])
+        ridge = np.full(len(own), l2)
         ridge[self._gains] /= 2
-        scale[-1], mean[-1], ridge[-1], lasso[-1] = 1, 0, 0, 0
-
-        def unscaled(point: np.ndarray) -> np.ndarray:
-            shared = point * scale
-            shared[-1] -= mean @ shared
-            return shared
-
-        def smooth(point: np.ndarray) -> tuple[float, np.ndarray]:
-            loss, gradient = self._evaluate(groups, unscaled(point), objective)
-            centred = gradient - mean * gradient[-1]
-            return loss + ridge @ point**2 / 2, centred * scale + ridge * point
-
-        if start is None:
-            start = np.zeros(self._size)
-            start[-1] = np.log(CLICK_WEIGHT * n_clicks / (NO_CLICK_WEIGHT * (n_rows - n_clicks)))
-        minimum = minimize(smooth, start, lasso, tolerance, max_iterations)
-        return Search(unscaled(minimum.point), objective, minimum)
+        shared, minimum = minimize_standardised(
+            lambda weights: self._evaluate(groups, weights, objective),
+            intercept_only(self._size, n_rows, n_clicks) if start is None else start,
+            (own / objective.total_weight, objective.deviation(own)),
+            (ridge, l1),
+            tolerance,
+            max_iterations,
+        )
+        return Search(shared, objective, minimum)
 
     def _n_shared(self, values: DataFrame, room: int) -> int:
         """How many of the widest feature's values should have a shared weight."""
@@ -258,10 +256,16 @@ class EliminationDesign:
         return terms.selectExpr(*self._index.table.columns, "factor * shared + 0 AS weight")
 
 
-def _weight_of(n_rows, n_clicks):
+def weight_of(n_rows, n_clicks):
     return CLICK_WEIGHT * n_clicks + NO_CLICK_WEIGHT * (n_rows - n_clicks)
 
 
+def intercept_only(size: int, n_rows: int, n_clicks: int) -> np.ndarray:
+    """The best weights that are all 0 but for the last, the intercept."""
+    odds = CLICK_WEIGHT * n_clicks / (NO_CLICK_WEIGHT * (n_rows - n_clicks))
+    return np.append(np.zeros(size - 1), np.log(odds))
+
+
 def loss_and_gradient(
     groups: DataFrame,
     shared: np.ndarray,

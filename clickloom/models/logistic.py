@@ -24,7 +24,7 @@ from clickloom.functions.fields import class_weight
 from clickloom.functions.vectors import stored_indicators, vector_schema
 from clickloom.models.base import TrainingSet
 from clickloom.models.elimination import EliminationDesign, Search
-from clickloom.models.packed import PackedDesign
+from clickloom.models.packed import PackedDesign, search_slopes
 from clickloom.models.scorecard import Scorecard
 from clickloom.operators.categories import FLAG_OFF, FLAG_ON, INTERCEPT
 from clickloom.operators.indexing import CategoryIndex
@@ -101,9 +101,13 @@ def fit_scaled_logistic(
     index = training.index
     if training.only_class is not None:
         return Scorecard.constant(index, training.only_class, threshold)
-    encoded = VectorLayout.of_indexes(index).with_stored_vector(index.encode(training.rows))
-    with _for_fitting(encoded, training) as vectors:
-        fit = _solve(vectors, penalty)
+    if training.n_rows > MAX_CACHED_ROWS:
+        found, end = search_slopes(training, penalty, _gradient_tolerance(penalty), MAX_ITERATIONS)
+        fit = _Solution(found[:-1], float(found[-1]), _report(end.iterations, end.converged))
+    else:
+        encoded = VectorLayout.of_indexes(index).with_stored_vector(index.encode(training.rows))
+        with _for_fitting(encoded, training) as vectors:
+            fit = _solve(vectors, penalty)
     slopes = dict(zip((*index.columns, *index.vocabulary), fit.coefficients.tolist()))
     return Scorecard.linear_in_indexes(index, slopes, fit.intercept, threshold, fit.notes)
 

@@ -1,4 +1,4 @@
-"""Fitting the one-hot logistic model to more rows than are worth caching as vectors.
+"""Fitting the logistic models to more rows than are worth caching as vectors.
 
 For each penalty, ``pyspark.ml`` decodes every vector twice and caches it at some 200 bytes. Here a
 row is its category numbers, some 20 bytes, packed once into blocks for all penalties. A pass reads
@@ -14,16 +14,21 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickloom.defaults import CLICK_WEIGHT, NO_CLICK_WEIGHT
+from clickloom.models.base import TrainingSet
 from clickloom.models.elimination import (
     EliminationDesign,
     Objective,
     Search,
+    intercept_only,
     loss_and_gradient,
     mapped_groups,
+    weight_of,
 )
-from clickloom.operators.indexing import index_name
+from clickloom.models.quasi_newton import Minimum, minimize_standardised
+from clickloom.operators.indexing import CategoryIndex, index_name
 from clickloom.operators.pinning import pin, store
 
 _BLOCK_ROWS = 10_000
@@ -64,6 +69,25 @@ class _Block:
         return (weight * (np.maximum(margin, 0) - label * margin - np.log(of_likelier_class))).sum()
 
 
+class _NumberBlock(_Block):
+    """Rows whose columns have one weight each, which is multiplied by the category's number."""
+
+    def __init__(self, rows: pa.RecordBatch, starts: dict[str, int], first_tag: int):
+        super().__init__(rows, {}, first_tag)
+        self._numbers = {at: rows[name].to_numpy().astype(float) for name, at in starts.items()}
+
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        margin = super().margins(weights)
+        for place, numbers in self._numbers.items():
+            margin += weights[place] * numbers
+        return margin
+
+    def add_to(self, sums: np.ndarray, amounts: np.ndarray) -> None:
+        super().add_to(sums, amounts)
+        for place, numbers in self._numbers.items():
+            sums[place] += (amounts * numbers).sum()
+
+
 @dataclass(frozen=True)
 class _Format:
     """What a task needs to read blocks: their schema, and each feature's first place."""
@@ -71,12 +95,39 @@ class _Format:
     schema: pa.Schema
     starts: dict[str, int]
     first_tag: int
+    kind: type[_Block] = _Block
+
+    def pack(self, index: CategoryIndex, cleaned: DataFrame) -> DataFrame:
+        """The rows as they lie, in compressed Arrow batches, one to a ``block``."""
+        schema = self.schema
+
+        def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), _BLOCK_ROWS):
+                    rows = batch.slice(start, _BLOCK_ROWS).cast(schema).serialize()
+                    block = pa.compress(rows, _CODEC, asbytes=True)
+                    yield pa.record_batch({"block": [block], "n_bytes": [rows.size]})
+
+        tags = index.vocabulary.positions_in("interests")
+        encoded = index.encode(cleaned).withColumn("tags", tags)
+        return encoded.select(schema.names).mapInArrow(blocks, "block binary, n_bytes bigint")
 
     def unpack(self, batch: pa.RecordBatch) -> Iterator[_Block]:
         for block, n_bytes in zip(batch["block"], batch["n_bytes"].to_pylist()):
             content = pa.decompress(block.as_buffer(), n_bytes, _CODEC)
             rows = pa.ipc.read_record_batch(content, self.schema)
-            yield _Block(rows, self.starts, self.first_tag)
+            yield self.kind(rows, self.starts, self.first_tag)
+
+    def mean_loss(
+        self, blocks: DataFrame, shared: np.ndarray, objective: Objective
+    ) -> tuple[float, np.ndarray]:
+        """One pass for the rows' weighted mean loss and its gradient."""
+
+        def add_batch(batch: pa.RecordBatch, weights: np.ndarray, gradient: np.ndarray) -> float:
+            return sum(block.add_gradient(weights, gradient) for block in self.unpack(batch))
+
+        loss, gradient = loss_and_gradient(blocks, shared, add_batch)
+        return loss / objective.total_weight, gradient / objective.total_weight
 
 
 class PackedDesign(EliminationDesign):
@@ -86,19 +137,7 @@ class PackedDesign(EliminationDesign):
         return self.pack(self._training.rows)
 
     def pack(self, cleaned: DataFrame) -> DataFrame:
-        """The rows as they lie, in compressed Arrow batches, one to a ``block``."""
-        index, schema = self._index, self._format.schema
-
-        def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, len(batch), _BLOCK_ROWS):
-                    rows = batch.slice(start, _BLOCK_ROWS).cast(schema).serialize()
-                    block = pa.compress(rows, _CODEC, asbytes=True)
-                    yield pa.record_batch({"block": [block], "n_bytes": [rows.size]})
-
-        tags = index.vocabulary.positions_in("interests")
-        encoded = index.encode(cleaned).withColumn("tags", tags)
-        return encoded.select(schema.names).mapInArrow(blocks, "block binary, n_bytes bigint")
+        return self._format.pack(self._index, cleaned)
 
     def for_part(self, blocks: DataFrame) -> Self:
         """The design of a search on only these rows. Values that they lack stay at 0."""
@@ -146,11 +185,8 @@ class PackedDesign(EliminationDesign):
     @cached_property
     def _format(self) -> _Format:
         index = self._index
-        numbers = {index_name(c): _narrowest(index.n_values(c)) for c in index.columns}
-        tags = pa.list_(_narrowest(len(index.vocabulary)))
-        schema = pa.schema({"label": pa.uint8(), "tags": tags, **numbers})
         starts = {index_name(column): self._starts[column] for column in index.columns}
-        return _Format(schema, starts, self._gains.start)
+        return _Format(_schema(index), starts, self._gains.start)
 
     def _n_shared(self, values: DataFrame, room: int) -> int:
         return self._index.n_values(self._wide)
@@ -158,13 +194,51 @@ class PackedDesign(EliminationDesign):
     def _evaluate(
         self, groups: DataFrame, shared: np.ndarray, objective: Objective
     ) -> tuple[float, np.ndarray]:
-        form = self._format
-
-        def add_batch(batch: pa.RecordBatch, weights: np.ndarray, gradient: np.ndarray) -> float:
-            return sum(block.add_gradient(weights, gradient) for block in form.unpack(batch))
-
-        loss, gradient = loss_and_gradient(groups, shared, add_batch)
-        return loss / objective.total_weight, gradient / objective.total_weight
+        return self._format.mean_loss(groups, shared, objective)
+
+
+def search_slopes(
+    training: TrainingSet, penalty: float, tolerance: float, max_iterations: int
+) -> tuple[np.ndarray, Minimum]:
+    """The best slope of each feature's index, followed by the intercept, and how it went."""
+    index = training.index
+    features = (*index.columns, *index.vocabulary)
+    starts = {index_name(column): place for place, column in enumerate(index.columns)}
+    form = _Format(_schema(index), starts, len(starts), _NumberBlock)
+    objective = Objective.of_rows(training.n_rows, training.n_clicks, penalty, 0.0)
+    sums, squares = _index_sums(index, features)
+
+    # Blocks list the tags that a row has, while an inverted tag's index is 1 where it is absent.
+    inverted = np.flatnonzero(np.isin(features, index.inverted_tags()))
+    mean = sums / objective.total_weight
+    mean[inverted] = 1 - mean[inverted]
+    with training.stored_in_tasks(form.pack(index, training.rows)) as blocks:
+        slopes, minimum = minimize_standardised(
+            lambda weights: form.mean_loss(blocks, weights, objective),
+            intercept_only(len(features) + 1, training.n_rows, training.n_clicks),
+            (mean, objective.deviation_of_numbers(sums, squares)),
+            (objective.l2, objective.l1),
+            tolerance,
+            max_iterations,
+        )
+    slopes[-1] += slopes[inverted].sum()
+    slopes[inverted] *= -1
+    return slopes, minimum
+
+
+def _index_sums(index: CategoryIndex, features: Sequence[str]) -> np.ndarray:
+    """The weighted sum of each feature's index over all rows, and below it that of its square."""
+    number = F.col("value_index")
+    weighted = weight_of(F.col("n_rows"), F.col("n_clicks")) * number
+    sums = index.table.groupBy("feature").agg(F.sum(weighted), F.sum(weighted * number))
+    by_feature = {feature: both for feature, *both in sums.collect()}
+    return np.array([by_feature[feature] for feature in features]).T
+
+
+def _schema(index: CategoryIndex) -> pa.Schema:
+    numbers = {index_name(c): _narrowest(index.n_values(c)) for c in index.columns}
+    tags = pa.list_(_narrowest(len(index.vocabulary)))
+    return pa.schema({"label": pa.uint8(), "tags": tags, **numbers})
 
 
 def _narrowest(largest: int) -> pa.DataType:

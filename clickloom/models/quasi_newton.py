@@ -63,6 +63,38 @@ def minimize(
         iterations += 1
 
 
+def minimize_standardised(
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    start: np.ndarray,
+    moments: tuple[np.ndarray, np.ndarray],
+    penalties: tuple[np.ndarray | float, np.ndarray | float],
+    tolerance: float,
+    max_iterations: int,
+) -> tuple[np.ndarray, Minimum]:
+    """The best weights of a linear model, with the intercept last, and how the search went.
+
+    The ``start``, the search and the L2 and L1 ``penalties`` are on the scale of features that are
+    standardised by their ``moments``, a mean and a deviation. ``loss`` and the result are not.
+    """
+    mean, deviation = moments
+    scale = np.divide(1, deviation, out=np.zeros(len(mean)), where=deviation > 0)
+    ridge, lasso = (np.append(np.broadcast_to(penalty, len(mean)), 0) for penalty in penalties)
+    mean, scale = np.append(mean, 0), np.append(scale, 1)
+
+    def unscaled(point: np.ndarray) -> np.ndarray:
+        weights = point * scale
+        weights[-1] -= mean @ weights
+        return weights
+
+    def smooth(point: np.ndarray) -> tuple[float, np.ndarray]:
+        value, gradient = loss(unscaled(point))
+        centred = gradient - mean * gradient[-1]
+        return value + ridge @ point**2 / 2, centred * scale + ridge * point
+
+    minimum = minimize(smooth, start, lasso, tolerance, max_iterations)
+    return unscaled(minimum.point), minimum
+
+
 def _times_inverse_hessian(
     vector: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]
 ) -> np.ndarray:

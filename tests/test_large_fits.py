@@ -12,6 +12,7 @@ from clickloom.models.folds import in_folds
 from clickloom.operators.pinning import stored_in_parts
 from clickloom.plans import training
 from tests import test_logistic, test_selection
+from tests.compare import by_row_id
 
 ROWS_PER_TASK = 150
 
@@ -146,3 +147,22 @@ def test_the_scaled_model_shuffles_no_vectors(spark, history_dir, in_small_tasks
     found = in_small_tasks(training.logistic_scaled)
     expected = sorted(training.logistic_scaled(spark, history_dir).collect())
     assert [tuple(row) for row in found] == [pytest.approx(tuple(row)) for row in expected]
+
+
+@pytest.mark.usefixtures("too_many_to_cache")
+def test_the_scaled_model_of_packed_rows_equals_an_exact_one(spark, history_dir, plain_history):
+    test_logistic.test_scaled_model(spark, history_dir, plain_history)
+
+
+def test_packing_keeps_the_scaled_model_of_constant_and_null_features(history, request):
+    always = F.array_union("interests", F.array(F.lit("IAB1")))
+    constants = {"os": F.lit("ios"), "ad_type": F.lit(None).cast("string"), "interests": always}
+    rows = history.training.rows.withColumns(constants)
+    constant = base.TrainingSet(rows, history.training.vocabulary)
+    expected = by_row_id(logistic.fit_scaled_logistic(constant).score(history.rows), "probability")
+    request.getfixturevalue("too_many_to_cache")
+    model = logistic.fit_scaled_logistic(constant)
+    found = by_row_id(model.score(history.rows), "probability")
+    np.testing.assert_allclose(found, expected, atol=1e-3)
+    active = {row.feature for row in logistic.active_weights(model).collect()}
+    assert model.notes["converged"] and not active & {"os", "ad_type", "IAB1", "IAB26"}

@@ -62,3 +62,8 @@ def test_the_training_job_sorts_no_rows(spark, tmp_path, stored_splits):
     plain = brute_force.History(made_up.history(), made_up.TAGS, key="impression_id")
     assert report.metrics.first().n_rows == len(plain.test)
     assert_whole_and_unsorted(stored_splits, plain)
+
+
+def test_the_scaled_model_sorts_no_rows(spark, history_dir, plain_history, stored_splits):
+    assert training.logistic_scaled(spark, history_dir).count() == len(plain_history.rows)
+    assert_whole_and_unsorted(stored_splits, plain_history)
