@@ -2,8 +2,9 @@
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -26,6 +27,7 @@ from clickloom.models.base import TrainingSet
 from clickloom.models.elimination import EliminationDesign, Search
 from clickloom.models.packed import PackedDesign, search_slopes
 from clickloom.models.scorecard import Scorecard
+from clickloom.models.screening import ScreenedDesign, most_values_kept
 from clickloom.operators.categories import FLAG_OFF, FLAG_ON, INTERCEPT
 from clickloom.operators.indexing import CategoryIndex
 from clickloom.operators.pinning import pin
@@ -40,6 +42,10 @@ MAX_COEFFICIENTS = 4_000_000
 # pyspark.ml also caches the vectors, anew for each penalty. At this limit they take about 1 GB.
 MAX_CACHED_ROWS = 5_000_000
 
+# Each task shuffles a whole gradient at every step, even where a sparse model's weights stay at 0.
+# At this limit a gradient takes 0.8 MB.
+MAX_UNSCREENED_COEFFICIENTS = 100_000
+
 # The tasks' gradients are added up in a tree, in which one task takes about this many.
 _GRADIENTS_PER_MERGE = 32
 
@@ -79,7 +85,11 @@ def fit_penalties(
         return [Scorecard.constant(training.index, training.only_class, threshold)] * len(penalties)
 
     design = _SparseDesign(training.index)
-    if design.size > MAX_COEFFICIENTS:
+    l1 = min(penalties) * l1_share
+    if _is_worth_screening(training, design.size, l1):
+        screened = partial(ScreenedDesign, l1=l1)
+        fits = _fit_in_passes(screened, training, penalties, l1_share, max_iterations)
+    elif design.size > MAX_COEFFICIENTS:
         fits = _fit_in_passes(EliminationDesign, training, penalties, l1_share, max_iterations)
     elif is_worth_packing(training):
         fits = _fit_in_passes(PackedDesign, training, penalties, l1_share, max_iterations)
@@ -123,6 +133,13 @@ def is_worth_packing(training: TrainingSet) -> bool:
     return is_long and _SparseDesign(training.index).size <= MAX_COEFFICIENTS
 
 
+def _is_worth_screening(training: TrainingSet, n_coefficients: int, l1: float) -> bool:
+    """Whether the fit is large, while the weights that the L1 penalty allows fit in one vector."""
+    is_large = training.n_rows > MAX_CACHED_ROWS or n_coefficients > MAX_UNSCREENED_COEFFICIENTS
+    n_columns = len(training.index.columns)
+    return is_large and l1 > 0 and n_columns * most_values_kept(l1) <= MAX_COEFFICIENTS
+
+
 def active_weights(model: Scorecard) -> DataFrame:
     """The indicators that have kept a weight other than 0."""
     is_active = (F.col("weight") != 0) & (F.col("feature") != INTERCEPT)
@@ -211,7 +228,7 @@ def _solve(
 
 
 def _fit_in_passes(
-    kind: type[EliminationDesign],
+    kind: Callable[[TrainingSet], EliminationDesign],
     training: TrainingSet,
     penalties: Sequence[float],
     l1_share: float,

@@ -97,7 +97,8 @@ def feature_lookups(
     for feature, known in entries.items():
         default = known.pop(None, 0)
         if feature in joined:
-            part = table.where(F.col("feature") == feature)
+            # Most entries of a sparse model equal the default. Joining them could cost a shuffle.
+            part = table.where((F.col("feature") == feature) & ~F.col(value).eqNullSafe(default))
             lookups[feature] = joined_lookup(part, "category", value, default)
         else:
             lookups[feature] = InlineLookup(known, value_type, default)
