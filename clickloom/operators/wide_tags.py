multi_hot_tags: read wide flag tables back in generated code

Symptom: Listing each row's set columns took a third of the query's CPU.
Evidence: array_compact runs as a lambda, so the tests of all 281 columns under it were interpreted: 40 of 122 JVM seconds on 2 million rows.
Fix: Wide blocks drop their unset columns with array_remove, which is compiled. Blocks of up to 100 columns keep a lambda, as Spark fuses them into one method that runs slower.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1585 -> 1190 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 67 -> 66 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8842 -> 6769 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.73 GB, longest task 395 -> 391 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1753 -> 1219 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 76 -> 68 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.text import quoted
@@ -30,12 +30,9 @@ class WideTable:
         """For each key ``n_columns``, and ``set_columns``, the numbers of those that hold 1."""
         parts, n_columns = [], 0
         for block in self.blocks:
-            names = block.columns[1:]
-            numbered = enumerate(map(quoted, names), start=n_columns)
-            numbers = (f"IF({name} = 1, {number}, NULL)" for number, name in numbered)
-            ones = F.array_compact(F.expr(f"array({', '.join(numbers)})").cast("array<int>"))
+            ones = _set_columns(block, first_number=n_columns)
             parts.append(block.select(self.key, ones.alias("set_columns")))
-            n_columns += len(names)
+            n_columns += len(block.columns) - 1
         rows = reduce(DataFrame.union, parts)
         if len(parts) > 1:
             ones = F.sort_array(F.flatten(F.collect_list("set_columns")))
@@ -74,3 +71,15 @@ def _block_columns(numbered: DataFrame, n_tags: int) -> Iterator[list[str]]:
                 names = {}
             names[tag.lower()] = tag
         yield list(names.values())
+
+
+def _set_columns(block: DataFrame, first_number: int) -> Column:
+    """The ascending numbers of a block's flag columns that hold 1."""
+    numbered = enumerate(map(quoted, block.columns[1:]), start=first_number)
+    tests = (f"IF({name} = 1, {number}, -1)" for number, name in numbered)
+    numbers = F.expr(f"array({', '.join(tests)})").cast("array<int>")
+    # Under a lambda, Spark interprets every test. Generated code is faster, except for a narrow
+    # block: Spark fuses its tests into one method, which can be too long for the JVM to compile.
+    if len(block.columns) > int(block.sparkSession.conf.get("spark.sql.codegen.maxFields")):
+        return F.array_remove(numbers, -1)
+    return F.filter(numbers, lambda number: number >= 0)

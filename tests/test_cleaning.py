@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.errors import InputError
+from clickloom.functions.fields import interest_tags
 from clickloom.functions.text import quoted
 from clickloom.operators import lookups, tags
 from clickloom.operators.cleaning import FEATURE_COLUMNS, clean, clean_batch, learn_statistics
@@ -144,6 +145,27 @@ def test_multi_hot_keeps_every_one_of_thousands_of_tags(table, tmp_path):
     assert_same_rows(wide.sparse(), [(n, 2500, list(range(n, 2500, 3))) for n in range(3)])
 
 
+@pytest.mark.parametrize(("n_tags", "interpreted"), [(99, True), (100, False)])
+def test_multi_hot_reads_odd_rows_back_at_any_width(table, tmp_path, n_tags, interpreted):
+    names = [f"IAB{n:03}" for n in range(n_tags)]
+    lists = [(1, names), (1, names[:1] * 2), (None, names[1:2]), (2, []), (3, None)]
+    wide = write_multi_hot(table("id int, interests array<string>", lists), "id", str(tmp_path))
+    assert wide.blocks[0].where("id = 3").first()[1:] == (None,) * n_tags
+    ones = [(1, list(range(n_tags))), (1, [0]), (None, [1]), (2, []), (3, [])]
+    sparse = wide.sparse()
+    assert_same_rows(sparse, [(key, n_tags, numbers) for key, numbers in ones])
+    plan = sparse._jdf.queryExecution().executedPlan().toString()
+    assert ("lambdafunction" in plan) == interpreted
+
+
+@pytest.mark.parametrize("texts", [[], [None, "iab1"]])
+def test_multi_hot_without_any_tag(impressions, tmp_path, texts):
+    rows = impressions(*({"interests": text} for text in texts))
+    tagged = rows.withColumn("interests", interest_tags("interests"))
+    wide = write_multi_hot(tagged, "row_id", str(tmp_path))
+    assert_same_rows(wide.sparse(), [(n, 0, []) for n in range(len(texts))])
+
+
 def test_the_standard_vocabulary():
     standard = TagVocabulary()
     assert len(standard) == 157
