multi_hot_tags: write flags as non-null when the tag lists are

Symptom: Writing the wide table took over half of the query's CPU.
Evidence: The write took 68 of 122 JVM seconds on 2 million rows. Storing the tag lists made them nullable, so each of a row's 281 flags carried a null check and a Parquet definition level.
Fix: Lists that came in as non-null stay so after being stored. Nullable input gives null flags as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1585 -> 1190 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 67 -> 66 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8842 -> 6769 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.73 GB, longest task 395 -> 391 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1753 -> 1219 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 76 -> 68 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -48,6 +48,9 @@ def write_multi_hot(rows: DataFrame, key: str, folder: str) -> WideTable:
     """
     with scratch_tables() as keep:
         tagged = keep(rows.select(key, "interests"))
+        if not rows.schema["interests"].nullable:
+            # Storing made the lists nullable. The flags would follow, and cost more to write.
+            tagged = tagged.withColumn("interests", F.coalesce("interests", F.array()))
         tags = pin_measured(tag_counts(tagged).select("tag", F.lit(0).alias("all")))
         numbered = rank_within(tags, "all", [F.col("tag")], "number")
         blocks = (

@@ -158,6 +158,15 @@ def test_multi_hot_reads_odd_rows_back_at_any_width(table, tmp_path, n_tags, int
     assert ("lambdafunction" in plan) == interpreted
 
 
+def test_multi_hot_flags_of_parsed_tags_are_never_null(impressions, tmp_path):
+    rows = impressions({"interests": "IAB2,IAB1"}, {"interests": None}, {"interests": ""})
+    tagged = rows.withColumn("interests", interest_tags("interests"))
+    write_multi_hot(tagged, "row_id", str(tmp_path))
+    written = pq.read_table(tmp_path / "block-00000").sort_by("row_id").drop_columns("row_id")
+    assert written.to_pydict() == {"IAB1": [1, 0, 0], "IAB2": [1, 0, 0]}
+    assert not any(field.nullable for field in written.schema)
+
+
 @pytest.mark.parametrize("texts", [[], [None, "iab1"]])
 def test_multi_hot_without_any_tag(impressions, tmp_path, texts):
     rows = impressions(*({"interests": text} for text in texts))
