@@ -11,11 +11,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.errors import InputError
-from clickloom.llm.documents import column
+from clickloom.functions.literals import mapping
+from clickloom.llm.documents import column, spare_name
 from clickloom.llm.ngrams import N_FEATURES, count_ngrams, unit_weights
 from clickloom.llm.runs import to_list
 from clickloom.llm.tasks import (
@@ -27,6 +28,7 @@ from clickloom.llm.tasks import (
     with_computed,
 )
 from clickloom.operators.parallelism import shuffle_width
+from clickloom.operators.pinning import store
 from clickloom.sources.tables import small_table
 
 UNDETERMINED = "und"
@@ -38,20 +40,27 @@ MIN_CLOSENESS = 0.4
 MAX_CENTROIDS = 1024
 
 _CLUSTERING_STEPS = 8
-_RESULT = "lang_pred string, score double, rejected boolean"
+_NEAREST = "lang_pred string, score double, n_ngrams long"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``centroids`` has a unit column for each entry of ``languages`` and ``spreads``."""
+    """``centroids`` has a unit column for each entry of ``languages`` and ``spreads``.
+
+    ``spreads`` is None until they are learned.
+    """
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: tuple[str, ...]
-    spreads: tuple[float, ...]
+    spreads: tuple[float, ...] | None
 
     def identify(
-        self, docs: DataFrame, text_column: str = "text", min_closeness: float = MIN_CLOSENESS
+        self,
+        docs: DataFrame,
+        text_column: str = "text",
+        min_closeness: float = MIN_CLOSENESS,
+        spreads_from: Column | None = None,
     ) -> DataFrame:
         """Adds the nearest language ``lang_pred``, its cosine ``score``, and ``rejected``.
 
@@ -61,17 +70,32 @@ class LanguageModel:
 
         Texts of any length count whole. Further columns stay unless a new one has their name, and
         an empty table gives no rows.
+
+        If ``docs`` include the training rows, ``spreads_from`` may give their language, and null
+        for other rows. The spreads are then learned from the same cosines, which are computed now
+        and stored. That result has ``n_ngrams`` instead of the text, so that no text is copied.
         """
-        compute = _classifier(docs.sparkSession, self, min_closeness)
-        return with_computed(docs, valid_text(text_column), compute, _RESULT)
+        spark, text = docs.sparkSession, valid_text(text_column)
+        compute = _classifier(spark, self)
+        if spreads_from is None:
+            nearest = computed(spark, text, compute, _NEAREST)
+            found = {name: nearest[name] for name in ("lang_pred", "score")}
+            return docs.withColumns(found | {"rejected": self._rejects(nearest, min_closeness)})
+
+        label = spare_name(docs, "label")
+        labelled = docs.withColumn(label, F.when(_can_teach(spreads_from, text), spreads_from))
+        scored = store(with_computed(labelled, text, compute, _NEAREST).drop(text_column))
+        model = replace(self, spreads=_spreads(scored, label, self.languages))
+        rejected = model._rejects(F.struct("lang_pred", "score", "n_ngrams"), min_closeness)
+        return scored.withColumn("rejected", rejected).drop(label)
 
     def drop_rejected(
         self, docs: DataFrame, text_column: str = "text", min_closeness: float = MIN_CLOSENESS
     ) -> DataFrame:
         """The unchanged rows that :meth:`identify` does not reject."""
-        compute = _classifier(docs.sparkSession, self, min_closeness)
-        verdict = computed(docs.sparkSession, valid_text(text_column), compute, _RESULT)
-        return docs.where(~verdict["rejected"])
+        compute = _classifier(docs.sparkSession, self)
+        nearest = computed(docs.sparkSession, valid_text(text_column), compute, _NEAREST)
+        return docs.where(~self._rejects(nearest, min_closeness))
 
     def nearest(self, text: str | None) -> tuple[int, float, int]:
         """The nearest centroid or -1, its cosine, and the text's number of distinct n-grams."""
@@ -82,6 +106,15 @@ class LanguageModel:
         centroid = int(cosines.argmax())
         return centroid, min(float(cosines[centroid]), 1.0), len(features)
 
+    def _rejects(self, nearest: Column, min_closeness: float) -> Column:
+        """Whether a text has no nearest centroid, or is too far from it."""
+        if self.spreads is None:
+            raise InputError("the model has no spreads; call identify with spreads_from")
+        spread_of = mapping(dict(zip(self.languages, self.spreads)), "double")
+        n_ngrams = nearest["n_ngrams"]
+        expected = F.sqrt(n_ngrams / (n_ngrams + spread_of(nearest["lang_pred"])))
+        return F.when(n_ngrams > 0, nearest["score"] < min_closeness * expected).otherwise(True)
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -89,16 +122,20 @@ def fit_language_model(
     language_column: str = "lang",
     centroids_per_language: int = 4,
     max_clustered_texts: int = 1000,
+    learn_spreads: bool = True,
 ) -> LanguageModel:
     """Learns from the rows that have a language and a letter in their text.
 
     The document frequencies and the spreads come from all of these rows. The centroids come from
     spherical k-means on at most ``max_clustered_texts`` distinct texts per language, which are
     chosen by their hash.
+
+    Learning the spreads takes a pass over the texts. If these are to be identified anyway, it can
+    be left to :meth:`LanguageModel.identify`.
     """
     labelled = docs.select(
         column(language_column).cast("string").alias("lang"), valid_text(text_column).alias("text")
-    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    ).where(_can_teach(F.col("lang"), F.col("text")))
     max_languages = MAX_CENTROIDS // centroids_per_language
     sample, n_texts = _sample(labelled, max_clustered_texts, max_languages)
     idf = _inverse_frequencies(labelled, n_texts)
@@ -123,27 +160,24 @@ def fit_language_model(
     languages = tuple(row.lang for row in found)
     weights = np.frombuffer(b"".join(row.centroid for row in found), np.float32)
     centroids = weights.reshape(-1, N_FEATURES).T.copy()
-    model = LanguageModel(idf, centroids, languages, spreads=(1.0,) * len(found))
-    spreads = _spreads(labelled, model)
-    return replace(model, spreads=tuple(spreads.get(language) or 0.0 for language in languages))
+    model = LanguageModel(idf, centroids, languages, spreads=None)
+    if not learn_spreads:
+        return model
+    scored = with_computed(labelled, F.col("text"), _classifier(docs.sparkSession, model), _NEAREST)
+    return replace(model, spreads=_spreads(scored, "lang", languages))
+
+
+def _can_teach(language: Column, text: Column) -> Column:
+    return language.isNotNull() & text.rlike(r"\p{L}")
 
 
-def _classifier(
-    spark: SparkSession, model: LanguageModel, min_closeness: float
-) -> Callable[[pa.Array], Columns]:
+def _classifier(spark: SparkSession, model: LanguageModel) -> Callable[[pa.Array], Columns]:
     shared = spark.sparkContext.broadcast(model)
     languages = np.array([*model.languages, UNDETERMINED], object)
-    spreads = np.array([*model.spreads, 1.0])
 
     def classify(texts: pa.Array) -> Columns:
         centroid, cosine, n_ngrams = map(np.array, zip(*map(shared.value.nearest, to_list(texts))))
-        expected = np.sqrt(n_ngrams / (n_ngrams + spreads[centroid]))
-        return {
-            "lang_pred": languages[centroid],
-            "score": cosine,
-            "rejected": (centroid < 0) | (cosine < min_closeness * expected),
-            "n_ngrams": n_ngrams,
-        }
+        return {"lang_pred": languages[centroid], "score": cosine, "n_ngrams": n_ngrams}
 
     return classify
 
@@ -208,11 +242,10 @@ def _spherical_k_means(vectors: list[tuple[np.ndarray, np.ndarray]], k: int) ->
     return centroids
 
 
-def _spreads(labelled: DataFrame, model: LanguageModel) -> dict[str, float | None]:
+def _spreads(scored: DataFrame, label: str, languages: Iterable[str]) -> tuple[float, ...]:
     """Solves cosine² · (k + spread) = k on average, over the texts nearest their own language."""
-    schema = "lang_pred string, score double, n_ngrams long"
-    classify = _classifier(labelled.sparkSession, model, min_closeness=0.0)
-    scored = with_computed(labelled, F.col("text"), classify, schema)
-    squared = F.when(F.col("lang_pred") == F.col("lang"), F.col("score") ** 2)
+    own = F.col(label).cast("string")
+    squared = F.when(F.col("lang_pred") == own, F.col("score") ** 2)
     spread = F.try_divide(F.sum(F.col("n_ngrams") * (1 - squared)), F.sum(squared))
-    return dict(scored.groupBy("lang").agg(spread).collect())
+    spreads = dict(scored.groupBy(own).agg(spread).collect())
+    return tuple(spreads.get(language) or 0.0 for language in languages)

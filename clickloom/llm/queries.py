@@ -79,8 +79,9 @@ WINDOW equal AS (PARTITION BY normalised)
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model from which a quarter of them were held out."""
     docs = _texts(spark, data_dir, "lang").withColumn("held_out", _in_fold(2, 4))
-    model = fit_language_model(docs.where(~F.col("held_out")))
-    return model.identify(docs).drop("text", "lang")
+    model = fit_language_model(docs.where(~F.col("held_out")), learn_spreads=False)
+    training_labels = F.when(~F.col("held_out"), F.col("lang"))
+    return model.identify(docs, spreads_from=training_labels).drop("n_ngrams", "lang")
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:

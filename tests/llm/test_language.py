@@ -1,11 +1,13 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.errors import InputError
 from clickloom.llm import language, queries
 from clickloom.llm.language import fit_language_model
 from clickloom.llm.ngrams import count_ngrams
-from tests.compare import data_dir
+from clickloom.sources.tables import table_path
+from tests.compare import assert_same_rows, data_dir
 from tests.llm.corpus import ODD_TEXTS, by_id, given_documents, numbered, prose
 
 # One label covers two unlike kinds of text, as a language with two scripts would.
@@ -74,6 +76,46 @@ def test_ngrams_ignore_case_and_all_but_letters():
     assert features.tolist() == count_ngrams("ab ab")[0].tolist()
 
 
+def test_spreads_learned_while_identifying_equal_those_of_the_fit(documents):
+    rows = [(n, prose(2 + n, n, kind), LABELS[kind]) for kind in LABELS for n in range(40)]
+    rows += [*numbered(ODD_TEXTS), (None, prose(9, 1), "und"), (1, prose(9, 2), None), *rows[:5]]
+    docs, is_training = documents(rows), ~(F.col("doc_id") % 4).eqNullSafe(2)
+    fitted = fit_language_model(docs.where(is_training))
+    # So high a limit rejects about half of the texts, and so shows any change in the spreads.
+    expected = fitted.identify(docs, min_closeness=1.0).drop("text")
+
+    unfinished = fit_language_model(docs.where(is_training), learn_spreads=False)
+    labels = F.when(is_training, F.col("lang"))
+    found = unfinished.identify(docs, min_closeness=1.0, spreads_from=labels).drop("n_ngrams")
+    assert found.dtypes == expected.dtypes
+    assert_same_rows(found, expected)
+    assert 30 < found.where("rejected").count() < len(rows) - 30
+    with pytest.raises(InputError, match="no spreads"):
+        unfinished.drop_rejected(docs)
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "42", *(prose(30, n) for n in range(9))]])
+def test_the_query_scores_each_text_once(spark, documents, tmp_path, monkeypatch, texts):
+    n_scored, classifier = spark.sparkContext.accumulator(0), language._classifier
+
+    def counting_classifier(*arguments, **options):
+        classify = classifier(*arguments, **options)
+        return lambda chunk: n_scored.add(len(chunk)) or classify(chunk)
+
+    monkeypatch.setattr(language, "_classifier", counting_classifier)
+    documents(numbered(texts)).write.parquet(table_path(str(tmp_path), "documents"))
+    found = queries.document_languages(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "held_out", "lang_pred", "score", "rejected"]
+    assert len(found.collect()) == n_scored.value == len(texts)
+
+
+def test_a_fitted_model_sends_texts_to_python_once(model, documents):
+    docs = documents(numbered([prose(5, 1)]))
+    for result in (model.identify(docs), model.drop_rejected(docs)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("in_chunks(") == 1
+
+
 def test_held_out_accuracy(spark):
     found = by_id(queries.document_languages(spark, data_dir("sf0.01")))
     held_out = [row for row in given_documents("sf0.01") if found[row["doc_id"]]["held_out"]]
