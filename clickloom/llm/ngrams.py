@@ -22,22 +22,26 @@ def count_ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     Letters are lower-cased and keep their combining marks. Any run of other characters is one word
     boundary. A text without a letter has no n-grams.
     """
-    is_letter, in_word = _character_classes()
-    points = np.frombuffer(f" {text or ''} ".lower().encode("utf-32-le"), np.uint32)
-    if not is_letter.take(points).any():
+    if not any(map(str.isalpha, text or "")):
         return np.empty(0, np.uint32), np.empty(0, np.int64)
-    inside = in_word.take(points)
-    characters = np.where(inside, points, np.uint32(ord(" ")))
+    points = np.frombuffer(f" {text} ".lower().encode("utf-32-le"), np.uint32)
+    inside = _character_classes().take(points)
+    # Other characters become the space, which precedes all letters. np.where is slower here.
+    characters = np.maximum(points * inside, np.uint32(ord(" ")))
     characters = characters[np.concatenate([[True], inside[1:] | inside[:-1]])]
 
-    hashes, by_order = np.zeros(len(characters) + 1, np.uint32), []
-    for order in range(MAX_ORDER):
-        hashes = (hashes[:-1] + characters[order:]) * _ODD_MULTIPLIER
+    by_order = [characters * _ODD_MULTIPLIER]
+    for order in range(1, MAX_ORDER):
+        hashes = by_order[-1][:-1] + characters[order:]
+        hashes *= _ODD_MULTIPLIER
         by_order.append(hashes)
-    features = np.concatenate(by_order) >> (32 - FEATURE_BITS)
+    features = np.concatenate(by_order)
+    features >>= 32 - FEATURE_BITS
     features.sort()
-    bounds = np.flatnonzero(np.concatenate([[True], features[1:] != features[:-1], [True]]))
-    return features[bounds[:-1]], bounds[1:] - bounds[:-1]
+    is_bound = np.ones(len(features) + 1, bool)
+    np.not_equal(features[1:], features[:-1], out=is_bound[1:-1])
+    (bounds,) = is_bound.nonzero()
+    return features.take(bounds[:-1]), bounds[1:] - bounds[:-1]
 
 
 def unit_weights(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -47,9 +51,8 @@ def unit_weights(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> n
 
 
 @cache
-def _character_classes() -> tuple[np.ndarray, np.ndarray]:
-    """For each code point, whether it is a letter, and whether it is a letter or a mark."""
-    is_letter = np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
-    in_word = is_letter.copy()
+def _character_classes() -> np.ndarray:
+    """For each code point, whether it is a letter or a mark."""
+    in_word = np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
     in_word[[n for n in _MARK_PLANES if unicodedata.category(chr(n)).startswith("M")]] = True
-    return is_letter, in_word
+    return in_word

@@ -1,3 +1,6 @@
+import unicodedata
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +79,21 @@ def test_ngrams_ignore_case_and_all_but_letters():
     assert features.tolist() == count_ngrams("ab ab")[0].tolist()
 
 
+def test_ngrams_of_odd_texts_equal_a_plain_count():
+    def feature(gram: str) -> int:
+        hashed = 0
+        for character in gram:
+            hashed = (hashed + ord(character)) * 0x9E3779B1 % 2**32
+        return hashed >> 16
+
+    for text in [*ODD_TEXTS[:-1], "\u0301 \u0301", "1 " * 500 + "z"]:
+        lower = (text or "").lower()
+        words = "".join(c if unicodedata.category(c)[0] in "LM" else " " for c in lower).split()
+        line = f" {' '.join(words)} " if any(map(str.isalpha, lower)) else ""
+        grams = (line[at : at + n] for n in range(1, 5) for at in range(len(line) - n + 1))
+        assert list(zip(*count_ngrams(text))) == sorted(Counter(map(feature, grams)).items())
+
+
 def test_spreads_learned_while_identifying_equal_those_of_the_fit(documents):
     rows = [(n, prose(2 + n, n, kind), LABELS[kind]) for kind in LABELS for n in range(40)]
     rows += [*numbered(ODD_TEXTS), (None, prose(9, 1), "und"), (1, prose(9, 2), None), *rows[:5]]
